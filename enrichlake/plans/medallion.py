@@ -1,7 +1,7 @@
 """The batch lake: landed CSV files, typed in bronze, cleaned in silver and averaged in gold."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -25,6 +25,8 @@ from enrichlake.sources.tables import overwrite_verified, read_table
 
 log = logging.getLogger(__name__)
 
+HOPS = ("landing_to_bronze", "bronze_to_silver", "silver_to_gold")
+
 
 class HopFailed(RuntimeError):
     """A lake run stopped at this hop and table. Nothing after it was started."""
@@ -95,30 +97,40 @@ class Lake:
         totals = self.rules.totals(self.silver.read(RESULTS), self.silver.read(BIOS))
         return self.gold.overwrite(AVG_STATS, stamped(self.rules.means(totals)))
 
-    def run(self, run_folder: str | None = None) -> DataFrame:
-        """Run all hops in order and return gold. The first failure raises `HopFailed`.
+    def run_hop(self, hop: str, run_folder: str | None = None) -> dict[str, DataFrame]:
+        """Run one of `HOPS` and return its tables. The first failure raises `HopFailed`.
 
-        Each table that has been written and verified is recorded in ``run_folder``. Called
-        with the same folder again, the run resumes after the last recorded table.
+        Each table that has been written and verified is recorded in ``run_folder``, and a table
+        that is recorded there already is left alone.
         """
-        run_folder = run_folder or new_folder(self.spark, "lake-run")
-        steps = [
-            *(("landing_to_bronze", t, partial(self.load_bronze, t)) for t in self.tables),
-            *(("bronze_to_silver", t, partial(self.refine_silver, t)) for t in self.tables),
-            ("silver_to_gold", AVG_STATS, self.build_gold),
-        ]
-        for hop, table, step in steps:
-            record = f"{run_folder}/{hop}.{table}"
-            if files.exists(self.spark, record):
+        layer, steps = {
+            "landing_to_bronze": (self.bronze, self._for_each_table(self.load_bronze)),
+            "bronze_to_silver": (self.silver, self._for_each_table(self.refine_silver)),
+            "silver_to_gold": (self.gold, {AVG_STATS: self.build_gold}),
+        }[hop]
+        tables = {}
+        for table, step in steps.items():
+            record = run_folder and f"{run_folder}/{hop}.{table}"
+            if record and files.exists(self.spark, record):
                 log.info("%s: %s is done already", hop, table)
+                tables[table] = layer.read(table)
                 continue
             try:
-                step()
+                tables[table] = step()
             except Exception as error:
                 raise HopFailed(hop, table) from error
-            files.write_text(self.spark, record, "done")
+            if record:
+                files.write_text(self.spark, record, "done")
             log.info("%s: %s written and verified", hop, table)
-        return self.gold.read(AVG_STATS)
+        return tables
+
+    def run(self, run_folder: str | None = None) -> DataFrame:
+        """Run all hops in order and return gold. With the folder of a failed run, resume it."""
+        tables = [self.run_hop(hop, run_folder) for hop in HOPS]
+        return tables[-1][AVG_STATS]
+
+    def _for_each_table(self, step: Callable[[str], DataFrame]) -> dict[str, partial]:
+        return {table: partial(step, table) for table in self.tables}
 
 
 def restore_delivery(spark: SparkSession, data_dir: str, landing_folder: str) -> None:

@@ -3,10 +3,11 @@
 Rows are spread over buckets by their key. A write puts the buckets that it touches into a new
 version folder and then publishes a small manifest of the folders that are current. So a write
 is all or nothing, readers are never disturbed, and untouched buckets are neither read nor
-copied. A table has one writer at a time.
+copied. Of two writes that overlap in time, the one that finishes later fails.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
@@ -60,8 +61,7 @@ class KeyedTable:
         self.columns = columns
         self.keys = list(keys)
         self._bucket_by = self.keys if locality is None else [locality]
-        self._blank = _Manifest(0, None, n_buckets or spark.sparkContext.defaultParallelism, {})
-        self._written: _Manifest | None = None
+        self._last_seen = _Manifest(0, None, n_buckets or spark.sparkContext.defaultParallelism, {})
 
     @property
     def version(self) -> int:
@@ -122,23 +122,25 @@ class KeyedTable:
             self._commit(manifest, kept.unionByName(renewed.select(*self.columns)), touched, label)
 
     def retired_folders(self) -> list[str]:
-        """Folders that later writes replaced. A retention job may remove them; nothing here does."""
+        """Folders of replaced or failed writes. Nothing here removes them; a retention job may."""
         manifest = self._manifest()
-        written = (
-            f"v{version}/{bucket}"
-            for version in range(1, manifest.version)
-            for bucket in files.list_names(self.spark, f"{self.path}/v{version}")
+        settled = (
+            f"data/{write}/{bucket}"
+            for write in files.list_names(self.spark, f"{self.path}/data")
+            if int(write.partition("-")[0]) <= manifest.version
+            for bucket in files.list_names(self.spark, f"{self.path}/data/{write}")
         )
-        return [f"{self.path}/{name}" for name in written if name not in manifest.bucket_of_folder]
+        return [f"{self.path}/{name}" for name in settled if name not in manifest.bucket_of_folder]
 
     def _manifest(self) -> _Manifest:
-        if self._written:
-            return self._written
-        names = files.list_names(self.spark, f"{self.path}/manifests")
-        if not names:
-            return self._blank
-        text = files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}")
-        return _Manifest(**json.loads(text))
+        if files.exists(self.spark, self._manifest_path(self._last_seen.version + 1)):
+            newest = files.list_names(self.spark, f"{self.path}/manifests")[-1]
+            text = files.read_text(self.spark, f"{self.path}/manifests/{newest}")
+            self._last_seen = _Manifest(**json.loads(text))
+        return self._last_seen
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:012}.json"
 
     def _bucket(self, manifest: _Manifest) -> Column:
         return F.pmod(F.xxhash64(*self._bucket_by), F.lit(manifest.n_buckets)).alias("bucket")
@@ -162,22 +164,16 @@ class KeyedTable:
         self, manifest: _Manifest, rows: DataFrame, replaced: Collection[int], label: Label
     ) -> None:
         version = manifest.version + 1
-        (
-            rows.select(*self.columns, self._bucket(manifest))
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("bucket")
-            .parquet(f"{self.path}/v{version}")
-        )
+        write = f"data/{version}-{uuid.uuid4().hex[:8]}"
+        bucketed = rows.select(*self.columns, self._bucket(manifest)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{write}")
         folders = {
             folder: bucket
             for folder, bucket in manifest.bucket_of_folder.items()
             if bucket not in replaced
         }
-        for name in files.list_names(self.spark, f"{self.path}/v{version}"):
-            folders[f"v{version}/{name}"] = int(name.removeprefix("bucket="))
+        for name in files.list_names(self.spark, f"{self.path}/{write}"):
+            folders[f"{write}/{name}"] = int(name.removeprefix("bucket="))
         written = _Manifest(version, label, manifest.n_buckets, folders)
-        target = f"{self.path}/manifests/{version:012}.json"
-        files.write_text(self.spark, target, json.dumps(asdict(written)))
-        self._written = written
+        files.write_text(self.spark, self._manifest_path(version), json.dumps(asdict(written)))
+        self._last_seen = written

@@ -121,7 +121,7 @@ class LearningOdds:
         with cached(difference):
             self.cells.merge(difference, _add_cells, batch_id)
             refitted = _fit_version(self.cells.lookup(difference), batch_id + 1)
-            self.models.merge(refitted, label=batch_id)
+            self.models.merge(difference, lambda _stored, _difference: refitted, batch_id)
 
 
 def _add_cells(stored: DataFrame, difference: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from enrichlake import settings
 from enrichlake.schemas import (
     BIO_CHANGE_COLUMNS,
     BIO_COLUMNS,
@@ -22,6 +23,13 @@ from enrichlake.schemas import (
 NAN = float("nan")
 INF = float("inf")
 
+AS_IF_LARGE = {
+    settings.MAX_GROUP_ROWS: 12,
+    settings.MAX_BROADCAST_BYTES: 0,
+    settings.FILES_PER_BATCH: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def at(text: str) -> datetime:
     """A UTC instant from ISO 8601 text without a zone."""
@@ -97,7 +105,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float =
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
     """The columns and rows are those that DuckDB gives for the statement."""
     columns, expected = run_sql(data_dir, statement)
-    assert actual.columns == columns
+    assert actual.columns == columns, f"found {actual.columns}, expected {columns}"
     assert_rows(actual, expected)
 
 
