@@ -4,13 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrichlake.features import examples, field, history
-from enrichlake.models import medals, physique, ratings, strength
+from enrichlake.features import drift, examples, field, history
+from enrichlake.models import medals, physique, prices, ratings, strength
 from enrichlake.plans import bio_changes, incremental, medallion, snapshots, transfers
 from enrichlake.plans import enrichment as batch_enrichment
-from enrichlake.quality import deliveries, layers, topics
+from enrichlake.quality import contests, deliveries, layers, measures, topics
 from enrichlake.reports import averages, countries, rivals, spread, teams
 from enrichlake.streaming import (
+    dead_letters,
     decoding,
     deduplication,
     enrichment,
@@ -34,6 +35,7 @@ JOBS: dict[str, Job] = {
         medallion.silver_to_gold,
         medallion.medallion_run,
         incremental.silver_merge_delivery,
+        incremental.gold_after_delivery,
         incremental.gold_after_bio_changes,
         bio_changes.bio_history,
         bio_changes.results_with_bio_as_of,
@@ -48,12 +50,14 @@ JOBS: dict[str, Job] = {
         transfers.database_extract,
         transfers.database_append_stats,
         enrichment.enrichment_stream,
+        enrichment.enrichment_lossless,
         enrichment.publish_and_enrich,
         enrichment.snapshot_history,
         enrichment.stream_enriched_results,
         decoding.parse_result_messages,
         decoding.read_back_stats,
-        decoding.message_dead_letters,
+        dead_letters.message_dead_letters,
+        dead_letters.dead_letter_replay,
         upserts.stream_changed_groups_upsert,
         upserts.current_stats_upsert,
         upserts.bio_apply_changes,
@@ -77,10 +81,16 @@ JOBS: dict[str, Job] = {
         layers.stream_batch_parity,
         topics.topic_offset_gaps,
         topics.topic_table_reconciliation,
+        topics.message_delay_profile,
+        topics.snapshot_completeness,
+        contests.contest_integrity,
+        contests.result_corrections,
+        measures.bio_measure_repair,
         examples.medal_feature_table,
         history.prior_avg_features,
         history.prior_form_features,
         field.field_relative_features,
+        drift.feature_drift,
         averages.avg_stats_cube,
         averages.avg_stats_per_athlete,
         averages.physique_trend,
@@ -94,6 +104,7 @@ JOBS: dict[str, Job] = {
         medals.medal_odds_ratios,
         medals.medal_model_backtest,
         medals.medal_model_tuning,
+        prices.contest_win_odds,
         ratings.athlete_ratings,
         strength.country_strength,
         physique.weight_from_height_model,

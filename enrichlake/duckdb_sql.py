@@ -101,6 +101,16 @@ messages AS (
         {json_texts("sport", "medal", "country_noc", "timestamp")}, {_INSTANT} AS event_time
     FROM {_documents("result_messages")})"""
 
+DECODED = f"""
+unwrapped AS (
+    SELECT *, coalesce(json_type(v) = 'VARCHAR', false) AS was_wrapped,
+        CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' ELSE v END AS payload
+    FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS v FROM result_messages)),
+decoded AS (
+    SELECT *, {json_integer("result_id")}, {json_integer("athlete_id")},
+        {json_texts("athlete_name", "sport", "medal", "country_noc", "timestamp")}
+    FROM (SELECT *, {json_object("payload")} AS doc FROM unwrapped))"""
+
 STATS = f"""
 stats AS (
     SELECT *, {json_texts("sport", "medal", "sex", "country_noc")},

@@ -1,6 +1,6 @@
 """What the feature jobs return, stated as DuckDB SQL for the tests."""
 
-from enrichlake.duckdb_sql import EXAMPLES, MEDALS, SILVER_PAIRS, finite, silver
+from enrichlake.duckdb_sql import EXAMPLES, MEDALS, MESSAGES, SILVER_PAIRS, finite, silver, tidy, utc
 
 MEDAL_FEATURE_TABLE = f"""
 WITH {EXAMPLES}
@@ -46,3 +46,29 @@ SELECT e.*, count(o.athlete_id) AS n_others, count(*) FILTER (o.height > e.heigh
     avg(o.height) AS others_height, avg(o.weight) AS others_weight
 FROM entrants e LEFT JOIN entrants o ON e.result_id = o.result_id AND e.athlete_id <> o.athlete_id
 GROUP BY ALL"""
+
+FEATURE_DRIFT = f"""
+WITH {MESSAGES},
+starts AS (
+    SELECT athlete_id, sport, false AS is_live FROM athlete_event_results
+    WHERE year({utc("held_at")}) < 2023
+    UNION ALL
+    SELECT athlete_id, sport, true FROM messages),
+pairs AS (
+    SELECT {tidy("sport")} AS sport, is_live, {tidy("sex")} AS sex,
+        {tidy("country_noc")} AS country_noc,
+        CAST(floor({finite("height")} / 5) AS VARCHAR) AS height,
+        CAST(floor({finite("weight")} / 5) AS VARCHAR) AS weight
+    FROM starts JOIN athlete_bio b USING (athlete_id)
+    WHERE sport IS NOT NULL AND {finite("b.height")} BETWEEN 100 AND 250
+        AND {finite("b.weight")} BETWEEN 25 AND 250),
+bins AS (
+    SELECT sport, feature, bin, count(*) FILTER (NOT is_live) AS a, count(*) FILTER (is_live) AS b
+    FROM pairs UNPIVOT INCLUDE NULLS (bin FOR feature IN (sex, country_noc, height, weight))
+    GROUP BY ALL),
+shares AS (
+    SELECT *, (a + 0.5) / sum(a + 0.5) OVER whole AS p, (b + 0.5) / sum(b + 0.5) OVER whole AS q
+    FROM bins WINDOW whole AS (PARTITION BY sport, feature))
+SELECT sport, feature, CAST(sum(a) AS BIGINT) AS n_trained, CAST(sum(b) AS BIGINT) AS n_live,
+    CASE WHEN sum(a) > 0 AND sum(b) > 0 THEN sum((q - p) * ln(q / p)) END AS psi
+FROM shares GROUP BY sport, feature"""

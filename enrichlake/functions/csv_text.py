@@ -1,14 +1,18 @@
 """Single lines of CSV: commas separate fields, quotes enclose one, a backslash escapes a quote."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from enrichlake.functions.values import as_integer
 from enrichlake.schemas import Columns, as_text, ddl
 
 CSV_FORMAT = {"sep": ",", "quote": '"', "escape": "\\"}
 
 # The quantifiers are possessive, so that a field of any length matches without recursion.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\[\s\S])*+"'
+_FIELD = r'(?:"(?:[^"\\]++|\\[\s\S])*+"|(?!"))[^,]*+'
 
 
 def csv_fields(line: Column, columns: Columns) -> Column:
@@ -21,16 +25,19 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[\x00-\x20]*\z")
 
 
-def outline(line: Column) -> Column:
-    """The line with a placeholder for each closed quoted field; every comma left is a separator."""
-    return F.regexp_replace(line, _QUOTED_FIELD, "_")
+def has_open_quote(line: Column) -> Column:
+    """Whether a field opens a quote that is never closed."""
+    return ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def has_open_quote(line_outline: Column) -> Column:
-    """Whether a field of an `outline` opens a quote that is never closed."""
-    return line_outline.startswith('"') | line_outline.contains(',"')
+def has_fields(line: Column, n_fields: int) -> Column:
+    """Whether the line has exactly so many fields, empty ones included, and closes its quotes."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
 
 
-def field_count(line_outline: Column) -> Column:
-    """The number of fields in an `outline`, empty ones included."""
-    return F.size(F.split(line_outline, ","))
+def begins_with_integers(line: Column, n_fields: int) -> Column:
+    """Whether the first fields are 64-bit integers, quoted or not. The rest is not parsed."""
+    head = F.substring_index(line, ",", n_fields)
+    fields = (F.split_part(head, F.lit(","), F.lit(n + 1)) for n in range(n_fields))
+    unquoted = (F.regexp_replace(field, r'\A"(.*)"\z', "$1") for field in fields)
+    return reduce(and_, (as_integer(field).isNotNull() for field in unquoted))

@@ -15,7 +15,11 @@ def strip_escapes(text: Column) -> Column:
     really holds a quote breaks, and an escaped tab leaves the letter ``t``. `json_string`
     unwraps without loss.
     """
-    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("")), r'\A"|"\z', "")
+    plain = F.replace(text, F.lit("\\"), F.lit(""))
+    opens, closes = plain.startswith('"'), plain.endswith('"')
+    n_leading, n_trailing = opens.cast("int"), closes.cast("int")
+    inner = F.substr(plain, n_leading + 1, F.length(plain) - n_leading - n_trailing)
+    return F.when(opens | closes, inner).otherwise(plain)
 
 
 def json_object(text: Column, fields: Columns, *, allow_nan: bool = False) -> Column:
@@ -55,4 +59,5 @@ def _json_value(text: Column, kind: str, allow_nan: bool) -> Column:
     # with a struct of nulls. As the element of an array, both make the whole result null.
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", options)
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    # Neither use of the array is conditional, so Spark shares one parse between the two.
+    return F.get(values, F.when(F.size(values) == 1, 0))

@@ -1,4 +1,4 @@
-"""How an entrant fared, read from the ``medal`` and ``place`` columns."""
+"""What the ``medal``, ``place`` and ``result_id`` of a result say."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def is_medal(medal: Column | str = "medal") -> Column:
     return F.coalesce(tidy(medal).isin(*MEDALS), F.lit(False))
 
 
+def medal_name(medal: Column | str = "medal") -> Column:
+    """``gold``, ``silver`` or ``bronze``; null for any other text."""
+    return F.when(is_medal(medal), tidy(medal))
+
+
 def medal_counts(weight: Column | int = 1) -> list[Column]:
     """Aggregates ``gold``, ``silver`` and ``bronze`` over rows whose ``medal`` is tidy."""
     return [
@@ -23,3 +28,8 @@ def place_number(place: Column | str = "place") -> Column:
     """The number in a place such as ``7`` or ``=7`` (a tie); null for ``DNF`` and the like."""
     digits = F.regexp_extract(place, r"\A *=?(\d{1,9}) *\z", 1)
     return F.nullif(digits, F.lit("")).cast("int")
+
+
+def contest_block() -> Column:
+    """The number of a contest's block of 4096 ids. Neighbouring contests change together."""
+    return F.shiftright("result_id", 12)

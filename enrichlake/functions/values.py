@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *[+-]?\d+ *\z"
 
 # The parts of an ISO 8601 time in its extended format.
-_DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def as_double(value: Column) -> Column:
@@ -35,21 +35,19 @@ def as_boolean(text: Column) -> Column:
 
 def as_instant(text: Column) -> Column:
     """An ISO 8601 time that names its zone, by ``Z`` or by an offset."""
-    return F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), _cast_zoned(text))
+    # Spark's cast only accepts a zone after seconds, which ISO 8601 lets a writer leave out.
+    with_seconds = F.overlay(text, F.lit(":00"), len("2024-07-14T09:30") + 1, 0)
+    return (
+        F.when(text.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_TO_THE_MINUTE}{_ZONE}\z"), with_seconds)
+        .try_cast("timestamp")
+    )
 
 
 def as_timestamp(text: Column) -> Column:
     """An ISO 8601 date, with or without a time. One without a zone is taken as UTC."""
-    return _cast_zoned(
-        F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00Z")))
-    )
-
-
-def _cast_zoned(text: Column) -> Column:
-    # Spark's cast only accepts a zone after seconds, which ISO 8601 lets a writer leave out.
-    return F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00").try_cast("timestamp")
+    completed = (F.concat(text, F.lit(ending)) for ending in ("Z", "T00:00Z"))
+    return F.coalesce(as_instant(text), *map(as_instant, completed))
 
 
 READERS = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichlake.features.examples import plausible, plausible_bios
 from enrichlake.functions.text import tidied
-from enrichlake.operators.joins import join_groups
+from enrichlake.operators.joins import join_summary
 from enrichlake.schemas import BIOS, MEASURES, RESULTS
 from enrichlake.scratch import materialize
 from enrichlake.sources.tables import read_table, read_tables
@@ -33,7 +33,7 @@ def impute_weights(results: DataFrame, bios: DataFrame) -> DataFrame:
     )
     on_line = F.col("avg_weight") + F.col("slope") * (F.col("height") - F.col("avg_height"))
     unweighed = cases.where(F.col("weight").isNull())
-    return join_groups(unweighed, lines, ["sport", "sex"], "left").select(
+    return join_summary(unweighed, lines, ["sport", "sex"], "left").select(
         "athlete_id",
         "sport",
         "sex",
@@ -58,7 +58,7 @@ def body_types(bios: DataFrame, n_types: int = N_BODY_TYPES) -> DataFrame:
         lambda rows: _cluster(rows, n_types),
         "sex string, square bigint, cluster_no int, centre_height double, centre_weight double",
     )
-    return join_groups(points, clusters, ["sex", "square"]).drop("square")
+    return join_summary(points, clusters, ["sex", "square"]).drop("square")
 
 
 def _with_squares(builds: DataFrame, n_types: int) -> DataFrame:
@@ -66,7 +66,8 @@ def _with_squares(builds: DataFrame, n_types: int) -> DataFrame:
     # for all clusters even if its athletes are nearly alike.
     rank = F.row_number().over(Window.partitionBy("sex").orderBy(*MEASURES))
     ranked = builds.select("sex", *MEASURES).distinct().withColumn("rank", rank)
-    marked = join_groups(builds, ranked.where(F.col("rank") <= n_types), ["sex", *MEASURES], "left")
+    first_few = ranked.where(F.col("rank") <= n_types)
+    marked = join_summary(builds, first_few, ["sex", *MEASURES], "left")
     row, column = (F.floor(F.col(m) / _SQUARE_SIDE) for m in MEASURES)
     square = F.coalesce(-F.col("rank"), row * _SQUARES_PER_ROW + column)
     return marked.select(*builds.columns, square.alias("square"))

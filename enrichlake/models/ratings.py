@@ -45,18 +45,19 @@ def rate_athletes(results: DataFrame, small_field: int = SMALL_FIELD) -> DataFra
     entries = materialize(_outcomes(results), "entries", partition_by="held_year")
     largest_fields = entries.groupBy("held_year").agg(F.max("field_size")).collect()
     ratings = empty_table(results.sparkSession, RATING_COLUMNS)
+    is_small, gain, grid_points = F.col("field_size") <= small_field, _gain(), _grid_points()
+    sums = [F.sum(name).alias(name) for name in ("rating", "n_contests")]
     for year, largest_field in sorted(largest_fields):
         entrants = (
             entries.where(F.col("held_year") == year)
             .join(ratings.drop("n_contests"), _ATHLETE, "left")
             .withColumn("rating", F.coalesce("rating", F.lit(0.0)))
         )
-        is_small = F.col("field_size") <= small_field
         fielded = _with_whole_field(entrants.where(is_small))
         if largest_field > small_field:
-            fielded = fielded.unionByName(_with_gridded_field(entrants.where(~is_small)))
-        gains = fielded.select(*_ATHLETE, _gain().alias("rating"), F.lit(1).alias("n_contests"))
-        sums = [F.sum(name).alias(name) for name in ("rating", "n_contests")]
+            large = entrants.where(~is_small)
+            fielded = fielded.unionByName(_with_gridded_field(large, grid_points))
+        gains = fielded.select(*_ATHLETE, gain.alias("rating"), F.lit(1).alias("n_contests"))
         ratings = materialize(ratings.unionByName(gains).groupBy(*_ATHLETE).agg(*sums), "ratings")
     # Only differences matter, so ratings are kept relative to the start until here.
     return ratings.withColumn("rating", F.col("rating") + START_RATING)
@@ -74,7 +75,11 @@ def _outcomes(results: DataFrame) -> DataFrame:
     entries = placed.dropna().groupBy(*_CONTEST, "athlete_id").agg(F.min("place").alias("place"))
     count = total(F.lit(1))
     standing = Scan(
-        F.col("place"), 10_000, before={"ahead": count}, tied={"level": count}, after={"behind": count}
+        F.col("place"),
+        stretch=10_000,
+        before={"ahead": count},
+        tied={"level": count},
+        after={"behind": count},
     )
     ranked = OrderedGroups.of(entries, _CONTEST, origin=placed).scan(standing).rows()
     return ranked.select(
@@ -90,11 +95,10 @@ def _with_whole_field(entrants: DataFrame) -> DataFrame:
     return entrants.withColumn("field", F.collect_list(point).over(Window.partitionBy(*_CONTEST)))
 
 
-def _with_gridded_field(entrants: DataFrame) -> DataFrame:
-    """Stand in for a large field by weights on a grid, as long as the range of its ratings.
+def _grid_points() -> Column:
+    """A rating spread over the eight nearest grid points, by Lagrange interpolation.
 
-    Each rating is spread over the eight nearest grid points by Lagrange interpolation. The Elo
-    curve is so smooth that this changes an expected outcome by less than 1e-12.
+    The Elo curve is so smooth that this changes an expected outcome by less than 1e-12.
     """
     scaled = F.col("rating") / _GRID_STEP
     fraction = scaled - F.floor(scaled)
@@ -105,8 +109,13 @@ def _with_gridded_field(entrants: DataFrame) -> DataFrame:
         )
         for node in _STENCIL
     )
+    return F.array(*points)
+
+
+def _with_gridded_field(entrants: DataFrame, grid_points: Column) -> DataFrame:
+    """Stand in for a large field by weights on a grid, as long as the range of its ratings."""
     fields = (
-        entrants.select(*_CONTEST, F.inline(F.array(*points)))
+        entrants.select(*_CONTEST, F.inline(grid_points))
         .groupBy(*_CONTEST, "rating")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*_CONTEST)

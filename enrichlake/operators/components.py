@@ -2,12 +2,15 @@
 
 In each pass every node moves to the neighbour, or itself, that has the least hash, and edges
 follow their ends. The graph shrinks by a constant factor in expectation, so the number of passes
-is logarithmic however long its chains are, and each pass costs less than the one before.
+is logarithmic however long its chains are, and each pass costs less than the one before. Once
+what is left is within the session's limit for one task, a union-find spares the last passes.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichlake import settings
 from enrichlake.operators.joins import join_groups
 from enrichlake.scratch import materialize
 
@@ -15,15 +18,15 @@ from enrichlake.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``, ``b`` with a ``component``: one of its nodes.
 
-    A node without neighbours takes part through an edge to itself.
+    Nodes are integers. One without neighbours takes part through an edge to itself.
     """
     moves = []
-    while not moves or not edges.isEmpty():
+    while not moves or edges.count() > settings.max_group_rows(edges.sparkSession):
         moves.append(materialize(_choose_moves(edges, seed=len(moves)), "moves"))
         edges = materialize(_contract(edges, moves[-1]), "edges")
 
     # Composing from the last pass backwards keeps all joins but the final one small.
-    labels = moves.pop()
+    labels = _unite_remainder(edges)
     for earlier in reversed(moves):
         onward = labels.select(F.col("node").alias("target"), F.col("target").alias("onward"))
         labels = join_groups(earlier, onward, ["target"], "left").select(
@@ -49,3 +52,20 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
+
+
+def _unite_remainder(edges: DataFrame) -> DataFrame:
+    def unite(remainder: pd.DataFrame) -> pd.DataFrame:
+        parent = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for a, b in remainder[["a", "b"]].itertuples(index=False):
+            parent[root(a)] = root(b)
+        return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "target"])
+
+    return edges.groupBy().applyInPandas(unite, "node bigint, target bigint")

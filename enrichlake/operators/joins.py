@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from enrichlake import settings
 from enrichlake.operators.cleaning import text_columns
 from enrichlake.operators.skew import HotKeys
+from enrichlake.scratch import materialize
 
 _SALT = "_salt"
 _BYTES_PER_FIELD = 16
@@ -27,6 +28,17 @@ def join_groups(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_groups` with a summary that is likely to be small, such as one row per sport.
+
+    The summary is stored first, so the planner sees its size before it shuffles anything. If it
+    is within Spark's broadcast limit, the rows stay where they are.
+    """
+    return join_groups(rows, materialize(summary, "summary"), keys, how)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows of scalar columns are within the session's limit, measured and not estimated."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
@@ -45,13 +57,15 @@ def join_stream(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join of a stream with a static dimension.
+    """An inner or left join of a stream with a dimension as it is now.
 
-    Stateful streams run without adaptive execution, so the strategy is chosen here, when the
-    stream starts. A dimension that is measured as small is broadcast. Otherwise the rows of the
-    ``hot_keys`` are dealt over all cores by their ``spread_by`` columns, and only the dimension
-    rows of those keys are copied to meet them.
+    The dimension is stored once, so no batch derives it again and it cannot outgrow the strategy,
+    which must be chosen here: stateful streams run without adaptive execution. A dimension that
+    is measured as small is broadcast. Otherwise the rows of the ``hot_keys`` are dealt over all
+    cores by their ``spread_by`` columns, and only the dimension rows of those keys are copied to
+    meet them.
     """
+    dimension = materialize(dimension, "dimension")
     if fits_broadcast(dimension):
         return stream.join(F.broadcast(dimension), key, how)
     hot = hot_keys()

@@ -1,5 +1,7 @@
 """From rows to JSON messages and back, for batches and streams alike."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from enrichlake.schemas import (
 
 PAYLOAD = "payload"
 
+Reader = Callable[[DataFrame, Columns], DataFrame]
+"""Adds the given fields of each message as columns, as `parse` and `decode` do."""
+
 
 def encode(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Each row as a record: a ``key`` from the named column, or null, and a JSON ``value``."""

@@ -1,6 +1,7 @@
 """What the batch jobs return, stated as DuckDB SQL for the tests."""
 
 from enrichlake.duckdb_sql import (
+    DECODED,
     LANDED_BIOS,
     LANDED_RESULTS,
     MEANS,
@@ -9,9 +10,6 @@ from enrichlake.duckdb_sql import (
     cleaned,
     finite,
     gold,
-    json_integer,
-    json_object,
-    json_texts,
     silver,
     tidy,
     utc,
@@ -29,14 +27,10 @@ SELECT CAST(result_id AS VARCHAR) AS key, '{{' || concat_ws(',', {_JSON_MEMBERS}
 FROM athlete_event_results"""
 
 DECODE_MESSAGES_LOSSLESSLY = f"""
-WITH valid AS (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS v FROM result_messages),
-unwrapped AS (
-    SELECT *, coalesce(json_type(v) = 'VARCHAR', false) AS was_wrapped,
-        CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' ELSE v END AS payload
-    FROM valid)
-SELECT msg_partition, msg_offset, was_wrapped, {json_integer("result_id")},
-    {json_integer("athlete_id")}, {json_texts("athlete_name", "sport", "medal", "country_noc")}
-FROM (SELECT *, {json_object("payload")} AS doc FROM unwrapped)"""
+WITH {DECODED}
+SELECT msg_partition, msg_offset, was_wrapped, result_id, athlete_id, athlete_name, sport, medal,
+    country_noc
+FROM decoded"""
 
 VALID_ATHLETE_BIO = f"""
 WITH {VALID_BIOS}
@@ -80,6 +74,10 @@ FROM (SELECT * FROM delivered
       UNION ALL
       SELECT * FROM athlete_event_results ANTI JOIN delivered USING (result_id))"""
 
+GOLD_AFTER_DELIVERY = f"""
+WITH merged AS ({SILVER_MERGE_DELIVERY}), {silver("merged")}, {gold()}
+SELECT * FROM gold"""
+
 GOLD_AFTER_BIO_CHANGES = f"""
 WITH {silver()},
 decisive AS (

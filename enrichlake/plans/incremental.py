@@ -1,10 +1,15 @@
 """Keeping silver and gold current from new deliveries and corrections, without a rebuild."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichlake.concurrency import concurrently
+from enrichlake.functions.outcomes import contest_block
 from enrichlake.operators.averages import GOLD_RULES
 from enrichlake.operators.cleaning import clean_text, to_silver
+from enrichlake.operators.joins import join_groups
 from enrichlake.plans.bio_changes import apply_changes, last_changes
 from enrichlake.schemas import (
     AVERAGES,
@@ -19,19 +24,15 @@ from enrichlake.schemas import (
 )
 from enrichlake.scratch import cached, materialize, new_folder
 from enrichlake.sources import landing
-from enrichlake.sources.averages_table import AveragesTable
+from enrichlake.sources.averages_table import AveragesTable, superseding
 from enrichlake.sources.keyed_table import KeyedTable
-from enrichlake.sources.tables import read_tables
-
-# Contests with neighbouring ids are delivered together, so blocks of 4096 ids share a bucket.
-_CONTEST_BLOCK_BITS = 12
+from enrichlake.sources.tables import read_table, read_tables
 
 
 def silver_results_table(spark: SparkSession, root: str) -> KeyedTable:
     """The silver results below a lake's root, stored so that single contests can be replaced."""
-    block = F.shiftright("result_id", _CONTEST_BLOCK_BITS)
     path = f"{root}/silver/{RESULTS}"
-    return KeyedTable(spark, path, RESULT_COLUMNS, ["result_id"], locality=block)
+    return KeyedTable(spark, path, RESULT_COLUMNS, ["result_id"], locality=contest_block())
 
 
 def merge_contests(silver: KeyedTable, delivery: DataFrame, rejects_path: str) -> None:
@@ -56,8 +57,11 @@ class IncrementalLake:
 
     def load(self, results: DataFrame, bios: DataFrame) -> None:
         """Build silver and gold from whole bronze tables."""
-        self.results.overwrite(to_silver(results))
-        self.bios.overwrite(to_silver(bios))
+        concurrently(
+            results.sparkSession,
+            partial(self.results.overwrite, to_silver(results)),
+            partial(self.bios.overwrite, to_silver(bios)),
+        )
         self._rebuild_gold_if_behind()
 
     def add_results(self, results: DataFrame) -> None:
@@ -67,25 +71,27 @@ class IncrementalLake:
         self.gold.add(added, self.bios.read(), self._silver_versions())
 
     def replace_contests(self, delivery: DataFrame) -> None:
-        """Merge a delivery contest by contest, and restate the groups of its old and new rows."""
+        """Merge a delivery contest by contest; gold counts the old rows out and the new ones in."""
         self._rebuild_gold_if_behind()
         with cached(delivery):
             before = self.results.lookup(delivery)
             merge_contests(self.results, delivery, self.rejects_path)
-            self._restate(before.unionByName(self.results.lookup(delivery)), self.bios.read())
+            self._revise_gold(superseding(before, self.results.lookup(delivery)), self.bios.read())
 
     def apply_bio_changes(self, changes: DataFrame) -> None:
-        """Apply each athlete's last change, and restate the groups that they leave or enter."""
+        """Apply each athlete's last change, and move their results between the gold groups."""
         self._rebuild_gold_if_behind()
-        with cached(clean_text(last_changes(changes))) as decisive:
-            before = self.bios.lookup(decisive)
-            self.bios.merge(decisive, apply_changes)
-            after = apply_changes(before, decisive)
-            self._restate(self.results.read(), before.unionByName(after))
-
-    def _restate(self, results: DataFrame, bios: DataFrame) -> None:
-        groups = materialize(GOLD_RULES.totals(results, bios).select(*GROUPS), "affected-groups")
-        self.gold.restate(groups, self.results.read(), self.bios.read(), self._silver_versions())
+        decisive = materialize(clean_text(last_changes(changes)), "decisive-changes")
+        before = materialize(self.bios.lookup(decisive), "changed-bios")
+        after = materialize(apply_changes(before, decisive), "changed-bios")
+        athletes = decisive.select("athlete_id")
+        self.bios.merge(athletes, lambda _stored, _athletes: after)
+        their_results = join_groups(self.results.read(), athletes, ["athlete_id"], "left_semi")
+        self._revise_gold(their_results, superseding(before, after))
+
+    def _revise_gold(self, results: DataFrame, bios: DataFrame) -> None:
+        current = self.results.read(), self.bios.read()
+        self.gold.revise((results, bios), current, self._silver_versions())
 
     def _rebuild_gold_if_behind(self) -> None:
         self.gold.rebuild(self.results.read(), self.bios.read(), self._silver_versions())
@@ -94,18 +100,32 @@ class IncrementalLake:
         return f"results {self.results.version}, bios {self.bios.version}"
 
 
+def archived_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived result files of a data folder, laid out as CSV again and read from there."""
+    folder = new_folder(spark, "landing")
+    landing.restore_files(read_table(spark, data_dir, LINE_ARCHIVES[RESULTS]), folder)
+    return landing.read_declared(spark, folder, RESULT_COLUMNS)
+
+
 def silver_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered result files into the silver results, contest by contest."""
-    results, lines = read_tables(spark, data_dir, RESULTS, LINE_ARCHIVES[RESULTS])
     root = new_folder(spark, "lake")
     silver = silver_results_table(spark, root)
-    silver.overwrite(to_silver(results))
-    landing.restore_files(lines, f"{root}/landing")
-    delivery = landing.read_declared(spark, f"{root}/landing", RESULT_COLUMNS)
+    load = partial(silver.overwrite, to_silver(read_table(spark, data_dir, RESULTS)))
+    delivery, _ = concurrently(spark, partial(archived_delivery, spark, data_dir), load)
     merge_contests(silver, delivery, f"{root}/rejected/{RESULTS}")
     return silver.read()
 
 
+def gold_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold, then revise it for a delivery that corrects some contests and adds others."""
+    lake = IncrementalLake(spark, new_folder(spark, "lake"))
+    load = partial(lake.load, *read_tables(spark, data_dir, RESULTS, BIOS))
+    delivery, _ = concurrently(spark, partial(archived_delivery, spark, data_dir), load)
+    lake.replace_contests(delivery)
+    return lake.gold.read().select(*GROUPS, "n_pairs", *AVERAGES)
+
+
 def gold_after_bio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, apply the bio change log and restate only the groups that it affects."""
     results, bios, changes = read_tables(spark, data_dir, RESULTS, BIOS, BIO_CHANGES)

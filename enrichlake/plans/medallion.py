@@ -1,12 +1,13 @@
 """The batch lake: landed CSV files, typed in bronze, cleaned in silver and averaged in gold."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enrichlake.concurrency import concurrently
 from enrichlake.operators.averages import GOLD_RULES, PairAverages, stamped
 from enrichlake.operators.cleaning import conform, stack, to_silver
 from enrichlake.schemas import (
@@ -29,7 +30,7 @@ HOPS = ("landing_to_bronze", "bronze_to_silver", "silver_to_gold")
 
 
 class HopFailed(RuntimeError):
-    """A lake run stopped at this hop and table. Nothing after it was started."""
+    """A lake run stopped at this hop and table. No later hop was started."""
 
     def __init__(self, hop: str, table: str):
         super().__init__(f"{hop} failed at table {table}")
@@ -62,7 +63,8 @@ class Layer:
 class Lake:
     """The folders of a lake and the hops between them. Each hop returns what it wrote.
 
-    ``tables`` lists the source tables with the column types known in advance, if any.
+    ``tables`` lists the source tables with the column types known in advance, if any. Gold pairs
+    two of them, ``facts`` and ``dimension``, by the ``rules``.
     """
 
     spark: SparkSession
@@ -71,6 +73,8 @@ class Lake:
     silver: Layer
     gold: Layer
     tables: Mapping[str, Columns] = field(default_factory=lambda: SOURCE_TABLES)
+    facts: str = RESULTS
+    dimension: str = BIOS
     rules: PairAverages = GOLD_RULES
 
     @classmethod
@@ -93,68 +97,72 @@ class Lake:
         return self.silver.overwrite(table, to_silver(typed))
 
     def build_gold(self) -> DataFrame:
-        """Average the silver bios over the silver results, stamped with the time of the run."""
-        totals = self.rules.totals(self.silver.read(RESULTS), self.silver.read(BIOS))
+        """Average the silver dimension over the silver facts, stamped with the time of the run."""
+        totals = self.rules.totals(self.silver.read(self.facts), self.silver.read(self.dimension))
         return self.gold.overwrite(AVG_STATS, stamped(self.rules.means(totals)))
 
     def run_hop(self, hop: str, run_folder: str | None = None) -> dict[str, DataFrame]:
-        """Run one of `HOPS` and return its tables. The first failure raises `HopFailed`.
+        """Run one of `HOPS`, its tables side by side, and return them or raise `HopFailed`.
 
         Each table that has been written and verified is recorded in ``run_folder``, and a table
         that is recorded there already is left alone.
         """
-        layer, steps = {
-            "landing_to_bronze": (self.bronze, self._for_each_table(self.load_bronze)),
-            "bronze_to_silver": (self.silver, self._for_each_table(self.refine_silver)),
-            "silver_to_gold": (self.gold, {AVG_STATS: self.build_gold}),
+        layer, tables, build = {
+            "landing_to_bronze": (self.bronze, self.tables, self.load_bronze),
+            "bronze_to_silver": (self.silver, self.tables, self.refine_silver),
+            "silver_to_gold": (self.gold, [AVG_STATS], lambda _table: self.build_gold()),
         }[hop]
-        tables = {}
-        for table, step in steps.items():
+
+        def build_once(table: str) -> DataFrame:
             record = run_folder and f"{run_folder}/{hop}.{table}"
             if record and files.exists(self.spark, record):
                 log.info("%s: %s is done already", hop, table)
-                tables[table] = layer.read(table)
-                continue
+                return layer.read(table)
             try:
-                tables[table] = step()
+                written = build(table)
             except Exception as error:
                 raise HopFailed(hop, table) from error
             if record:
                 files.write_text(self.spark, record, "done")
             log.info("%s: %s written and verified", hop, table)
-        return tables
+            return written
+
+        built = concurrently(self.spark, *(partial(build_once, table) for table in tables))
+        return dict(zip(tables, built, strict=True))
 
     def run(self, run_folder: str | None = None) -> DataFrame:
         """Run all hops in order and return gold. With the folder of a failed run, resume it."""
         tables = [self.run_hop(hop, run_folder) for hop in HOPS]
         return tables[-1][AVG_STATS]
 
-    def _for_each_table(self, step: Callable[[str], DataFrame]) -> dict[str, partial]:
-        return {table: partial(step, table) for table in self.tables}
-
 
 def restore_delivery(spark: SparkSession, data_dir: str, landing_folder: str) -> None:
     """Lay the archived CSV lines of both source tables out as files in a landing folder."""
-    for table, archive in LINE_ARCHIVES.items():
-        landing.restore_files(read_table(spark, data_dir, archive), f"{landing_folder}/{table}")
+
+    def restore(table: str) -> None:
+        lines = read_table(spark, data_dir, LINE_ARCHIVES[table])
+        landing.restore_files(lines, f"{landing_folder}/{table}")
+
+    concurrently(spark, *(partial(restore, table) for table in LINE_ARCHIVES))
 
 
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into bronze; returns both tables in their declared types."""
     lake = Lake.under(spark, new_folder(spark, "lake"))
     restore_delivery(spark, data_dir, lake.landing)
-    return stack({t: conform(lake.load_bronze(t), columns) for t, columns in lake.tables.items()})
+    bronze = lake.run_hop("landing_to_bronze")
+    return stack({table: conform(rows, lake.tables[table]) for table, rows in bronze.items()})
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the text of both source tables and drop duplicate rows; returns both silver tables."""
     lake = Lake.under(spark, new_folder(spark, "lake"))
     lake = replace(lake, bronze=Layer(spark, data_dir, ".parquet"))
-    return stack({table: lake.refine_silver(table) for table in lake.tables})
+    return stack(lake.run_hop("bronze_to_silver"))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write mean height and weight per sport, medal, sex and country, from the tables as they are."""
+    """Write mean height and weight per sport, medal, sex and country, without cleaning."""
     lake = Lake.under(spark, new_folder(spark, "lake"))
     lake = replace(lake, silver=Layer(spark, data_dir, ".parquet"))
     return lake.build_gold().select(*GROUPS, *AVERAGES)

@@ -1,40 +1,40 @@
 """Checks on delivered CSV files, which are read as lines so that faults keep their line numbers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichlake.functions.csv_text import csv_fields, field_count, has_open_quote, outline
+from enrichlake.concurrency import concurrently
+from enrichlake.functions import csv_text
 from enrichlake.functions.values import as_boolean, as_double, as_integer, as_timestamp
 from enrichlake.operators.cleaning import conform, stack
-from enrichlake.operators.messages import unpack
 from enrichlake.plans.medallion import Layer
 from enrichlake.schemas import BIOS, LINE_ARCHIVES, RESULTS, SOURCE_TABLES, Columns
 from enrichlake.scratch import new_folder
 from enrichlake.sources.landing import data_lines
 from enrichlake.sources.tables import read_table
 
-REQUIRED_IDS = {RESULTS: ("result_id", "athlete_id"), BIOS: ("athlete_id",)}
+# How many fields at the start of a line are ids, which every row must have.
+LEADING_IDS = {RESULTS: 2, BIOS: 1}
 
 # The kinds that a column can have besides text, narrowest first.
 _KINDS = {"integer": as_integer, "double": as_double, "boolean": as_boolean, "time": as_timestamp}
 
 
-def screen_lines(
-    lines: DataFrame, columns: Columns, ids: tuple[str, ...]
-) -> tuple[DataFrame, DataFrame]:
-    """Split the data lines into typed rows and rejected lines with the first ``reason`` found."""
-    parsed = unpack(data_lines(lines), csv_fields(F.col("line_text"), columns))
-    shape = outline(F.col("line_text"))
-    lacks_id = F.array_contains(F.array(*(as_integer(F.col(name)).isNull() for name in ids)), True)
-    judged = parsed.withColumn(
-        "reason",
-        F.when(has_open_quote(shape), "open_quote")
-        .when(field_count(shape) != len(columns), "field_count")
-        .when(lacks_id, "bad_id"),
-    )
-    is_sound = F.col("reason").isNull()
-    accepted = conform(judged.where(is_sound).select(*columns), columns)
-    return accepted, judged.where(~is_sound).select("file_name", "line_no", "reason", "line_text")
+def screen_lines(lines: DataFrame, columns: Columns, n_ids: int) -> tuple[DataFrame, DataFrame]:
+    """Split the data lines into typed rows and rejected lines with the first ``reason`` found.
+
+    A line is judged by patterns alone, so only the accepted ones go through the CSV parser.
+    """
+    line = F.col("line_text")
+    misshapen = F.when(csv_text.has_open_quote(line), "open_quote").otherwise("field_count")
+    is_whole = csv_text.has_fields(line, len(columns))
+    is_sound = is_whole & csv_text.begins_with_integers(line, n_ids)
+    reason = F.when(is_whole, "bad_id").otherwise(misshapen).alias("reason")
+    checked = data_lines(lines)
+    accepted = conform(_fields(checked.where(is_sound), columns), columns)
+    return accepted, checked.where(~is_sound).select("file_name", "line_no", reason, "line_text")
 
 
 def profile_columns(lines: DataFrame, columns: Columns) -> DataFrame:
@@ -42,8 +42,7 @@ def profile_columns(lines: DataFrame, columns: Columns) -> DataFrame:
 
     Values are counted first, so each different one is tested once.
     """
-    fields = data_lines(lines).select(csv_fields(F.col("line_text"), columns).alias("fields"))
-    cells = fields.select("fields.*").unpivot([], list(columns), "column_name", "value")
+    cells = _fields(data_lines(lines), columns).unpivot([], list(columns), "column_name", "value")
     value = F.col("value")
     counts = cells.groupBy("column_name", "value").count()
     # A count of nothing for each column lets a delivery without data lines be profiled too.
@@ -67,16 +66,21 @@ def profile_columns(lines: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def _fields(lines: DataFrame, columns: Columns) -> DataFrame:
+    fields = csv_text.csv_fields(F.col("line_text"), columns)
+    return lines.select(fields.alias("fields")).select("fields.*")
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write sound CSV lines to bronze and malformed ones to a quarantine, which is returned."""
     root = new_folder(spark, "lake")
     bronze, quarantine = Layer(spark, f"{root}/bronze"), Layer(spark, f"{root}/quarantine")
-    rejects = {}
+    loads, rejects = [], {}
     for table, columns in SOURCE_TABLES.items():
         lines = read_table(spark, data_dir, LINE_ARCHIVES[table])
-        accepted, rejects[table] = screen_lines(lines, columns, REQUIRED_IDS[table])
-        bronze.overwrite(table, accepted)
-    return quarantine.overwrite("lines", stack(rejects))
+        accepted, rejects[table] = screen_lines(lines, columns, LEADING_IDS[table])
+        loads.append(partial(bronze.overwrite, table, accepted))
+    return concurrently(spark, partial(quarantine.overwrite, "lines", stack(rejects)), *loads)[0]
 
 
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

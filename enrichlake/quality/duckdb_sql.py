@@ -1,13 +1,18 @@
 """What the audits return, stated as DuckDB SQL for the tests."""
 
 from enrichlake.duckdb_sql import (
+    DECODED,
     LANDED_BIOS,
     LANDED_RESULTS,
     MEANS,
+    MEDALS,
     MESSAGES,
+    PLACE,
+    STATS,
     VALID_BIOS,
     cleaned,
     gold,
+    json_texts,
     silver,
     tidy,
 )
@@ -139,3 +144,86 @@ counted AS (
 SELECT *, CASE WHEN n_topic = 0 THEN 'only_table' WHEN n_table = 0 THEN 'only_topic'
                WHEN n_topic > n_table THEN 'more_in_topic' ELSE 'more_in_table' END AS status
 FROM counted WHERE n_table <> n_topic"""
+
+MESSAGE_DELAY_PROFILE = f"""
+WITH {MESSAGES}, limits AS (SELECT unnest([1, 10, 60, 360, 1440, 10080, 43200]) AS limit_minutes)
+SELECT *, n_late / n_messages AS late_share
+FROM (SELECT {tidy("sport")} AS sport, limit_minutes, count(*) AS n_messages,
+          count(*) FILTER (msg_time > event_time + to_minutes(limit_minutes)) AS n_late
+      FROM messages, limits WHERE event_time IS NOT NULL GROUP BY ALL)"""
+
+SNAPSHOT_COMPLETENESS = f"""
+WITH {STATS},
+sent AS (
+    SELECT snapshot_at, [sport, medal, sex, country_noc] AS g, count(*) AS n,
+        count(DISTINCT [avg_height, avg_weight]) AS n_means
+    FROM stats WHERE snapshot_at IS NOT NULL GROUP BY ALL),
+debuts AS (SELECT min(snapshot_at) AS debut FROM sent GROUP BY g)
+SELECT snapshot_at, CAST(sum(n) AS BIGINT) AS n_messages, count(*) AS n_groups,
+    (SELECT count(*) FROM debuts WHERE debut = snapshot_at) AS n_new,
+    count(*) FILTER (n_means > 1) AS n_ambiguous,
+    (SELECT count(*) FROM debuts WHERE debut <= snapshot_at) - count(*) AS n_missing
+FROM sent GROUP BY snapshot_at"""
+
+_MEDAL = f"CASE WHEN {tidy('medal')} IN {MEDALS} THEN {tidy('medal')} END"
+
+CONTEST_INTEGRITY = f"""
+WITH entries AS (
+    SELECT *, {_MEDAL} AS given,
+        CASE {PLACE} WHEN 1 THEN 'gold' WHEN 2 THEN 'silver' WHEN 3 THEN 'bronze' END AS due
+    FROM athlete_event_results),
+contests AS (
+    SELECT result_id, count(*) AS n_rows, count(*) FILTER (due = 'gold') = 0 AS no_winner,
+        count(given) FILTER (given IS DISTINCT FROM due) > 0 AS medal_not_earned,
+        count(due) FILTER (given IS NULL) > 0 AS medal_withheld,
+        count(DISTINCT edition_id) > 1 AS several_editions,
+        count(DISTINCT held_at) > 1 AS several_times,
+        count(DISTINCT is_team) > 1 AS teams_and_individuals
+    FROM entries GROUP BY result_id)
+SELECT result_id, fault, n_rows
+FROM contests UNPIVOT (applies FOR fault IN (no_winner, medal_not_earned, medal_withheld,
+    several_editions, several_times, teams_and_individuals))
+WHERE applies"""
+
+RESULT_CORRECTIONS = f"""
+WITH {DECODED},
+sent AS (
+    SELECT *, CASE WHEN athlete_id = 1 THEN {tidy("athlete_name")} END AS unregistered_name,
+        {PLACE} AS placed, {_MEDAL} AS given
+    FROM (SELECT *, {json_texts("place")} FROM decoded)
+    WHERE result_id IS NOT NULL AND athlete_id IS NOT NULL)
+SELECT result_id, athlete_id, unregistered_name,
+    first(placed) OVER entry AS first_place, placed AS last_place,
+    first(given) OVER entry AS first_medal, given AS last_medal,
+    first(msg_time) OVER entry AS first_time, msg_time AS last_time
+FROM sent
+WINDOW entry AS (PARTITION BY result_id, athlete_id, unregistered_name
+                 ORDER BY msg_time, msg_partition, msg_offset)
+QUALIFY lead(msg_offset) OVER entry IS NULL
+    AND (first_place IS DISTINCT FROM placed OR first_medal IS DISTINCT FROM given)"""
+
+
+def _repaired(measure: str, unit: str, low: int, high: int) -> str:
+    def number(text: str) -> str:
+        return f"TRY_CAST({text} AS DOUBLE)"
+
+    ends = (number(f"regexp_extract({measure}, '^([0-9. ]+)-([0-9. ]+)$', {n})") for n in (1, 2))
+    readings = {
+        "as_given": number(measure),
+        "decimal_comma": number(f"replace({measure}, ',', '.')"),
+        "unit_suffix": number(f"regexp_replace(lower({measure}), '{unit} *$', '')"),
+        "range_middle": f"({' + '.join(ends)}) / 2",
+        "tenfold": f"{number(measure)} / 10",
+        "metres": f"{number(measure)} * 100" if measure == "height" else "NULL",
+    }
+    fits = {rule: f"WHEN {amount} BETWEEN {low} AND {high}" for rule, amount in readings.items()}
+    return f"""
+    CASE {" ".join(f"{fits[r]} THEN {readings[r]}" for r in fits)} END AS {measure}_{unit},
+    CASE {" ".join(f"{fits[r]} THEN '{r}'" for r in fits)}
+        WHEN trim({measure}, ' ') <> '' THEN 'unreadable' ELSE 'missing' END AS {measure}_rule"""
+
+
+BIO_MEASURE_REPAIR = f"""
+SELECT athlete_id, height, weight,
+    {_repaired("height", "cm", 100, 250)}, {_repaired("weight", "kg", 25, 250)}
+FROM athlete_bio"""

@@ -63,8 +63,17 @@ def _counts_per_athlete(bronze: DataFrame) -> DataFrame:
 
 
 def merged_rows(bronze: DataFrame) -> DataFrame:
-    """The cleaned rows that come more than once, with their numbers of copies and of spellings."""
-    spellings = bronze.groupBy(*bronze.columns).agg(F.count("*").alias("n_rows"))
+    """The cleaned rows that come more than once, with their numbers of copies and of spellings.
+
+    A first pass shuffles only hashes. The few rows whose hash repeats are then compared in full,
+    so a collision costs a little work and changes nothing.
+    """
+    texts = text_columns(bronze)
+    cleaned = (tidy(texts[name]) if name in texts else name for name in bronze.columns)
+    hashed = bronze.withColumn("_hash", F.xxhash64(*cleaned))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"), "repeated-hashes")
+    suspects = hashed.join(repeated, "_hash", "left_semi")
+    spellings = suspects.groupBy(*bronze.columns).agg(F.count("*").alias("n_rows"))
     return (
         clean_text(spellings)
         .groupBy(*bronze.columns)

@@ -1,18 +1,31 @@
-"""Checks that a topic holds what it should: no lost offsets, and the rows of its source table."""
+"""Checks that a topic holds what it should, in full and on time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichlake.functions.text import tidied
+from enrichlake.functions.times import DAY_MICROS, MINUTE_MICROS
+from enrichlake.functions.values import as_instant
 from enrichlake.operators.cleaning import stack
 from enrichlake.operators.joins import join_groups
-from enrichlake.operators.messages import parse_results
-from enrichlake.operators.ordered import OrderedGroups, Scan, greatest
-from enrichlake.schemas import MESSAGE_ID, RESULT_MESSAGES, RESULTS, STATS_MESSAGES
+from enrichlake.operators.messages import parse_results, parse_stats
+from enrichlake.operators.ordered import OrderedGroups, Scan, greatest, total
+from enrichlake.schemas import (
+    AVERAGES,
+    GROUPS,
+    MESSAGE_ID,
+    RESULT_MESSAGES,
+    RESULTS,
+    STATS_MESSAGES,
+)
 from enrichlake.scratch import materialize
 from enrichlake.sources.tables import read_table, read_tables
 
+# The limits on lateness to compare, from a minute to thirty days.
+LIMITS_IN_MINUTES = (1, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60)
+
 _OFFSETS_PER_STRETCH = 100_000
 
 
@@ -61,6 +74,70 @@ def reconcile(messages: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def lateness(messages: DataFrame, limits: Sequence[int] = LIMITS_IN_MINUTES) -> DataFrame:
+    """Per sport and limit, how many messages were sent more than that long after their contest.
+
+    Messages without an event time are not counted.
+    """
+    delay = F.unix_micros("msg_time") - F.unix_micros(as_instant(F.col("timestamp")))
+    delays = parse_results(messages, "sport", "timestamp").withColumn("delay", delay)
+    per_limit = (
+        F.struct(
+            F.lit(minutes).alias("limit_minutes"),
+            F.count("delay").alias("n_messages"),
+            F.count_if(F.col("delay") > minutes * MINUTE_MICROS).alias("n_late"),
+        )
+        for minutes in limits
+    )
+    return (
+        delays.groupBy(*tidied("sport"))
+        .agg(F.array(*per_limit).alias("limits"))
+        .select("sport", F.inline("limits"))
+        .where(F.col("n_messages") > 0)
+        .withColumn("late_share", F.col("n_late") / F.col("n_messages"))
+    )
+
+
+def snapshot_faults(messages: DataFrame) -> DataFrame:
+    """Per snapshot of an output topic, its groups and those that are missing or ambiguous.
+
+    A snapshot should repeat every group of all earlier ones, each with one pair of means.
+    """
+    means = F.struct(*AVERAGES)
+    sent = materialize(
+        parse_stats(messages)
+        .groupBy("snapshot_at", *GROUPS)
+        .agg(F.count("*").alias("n"), (F.min(means) != F.max(means)).alias("is_ambiguous")),
+        "sent-groups",
+    )
+    debuts = sent.groupBy(*GROUPS).agg(F.min("snapshot_at").alias("snapshot_at"))
+    snapshots = (
+        sent.unionByName(debuts, allowMissingColumns=True)
+        .groupBy(F.lit("all").alias("topic"), "snapshot_at")
+        .agg(
+            F.sum("n").alias("n_messages"),
+            F.count("n").alias("n_groups"),
+            F.count_if(F.col("n").isNull()).alias("n_new"),
+            F.count_if("is_ambiguous").alias("n_ambiguous"),
+        )
+    )
+    known = {"n_known": total(F.col("n_new"))}
+    in_order = Scan(F.unix_micros("snapshot_at"), DAY_MICROS, before=known, unique=True)
+    scanned = OrderedGroups.of(materialize(snapshots, "snapshots"), ["topic"]).scan(in_order).rows()
+    n_missing = F.col("n_known") + F.col("n_new") - F.col("n_groups")
+    return scanned.withColumn("n_missing", n_missing).drop("topic", "n_known")
+
+
+def message_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of messages each limit on lateness would set aside, to choose that limit."""
+    return lateness(read_table(spark, data_dir, RESULT_MESSAGES))
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find published snapshots that broke off, were sent twice or contradict themselves."""
+    return snapshot_faults(read_table(spark, data_dir, STATS_MESSAGES))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the runs of offsets missing from both topics, which the streams pass in silence."""
     names = (RESULT_MESSAGES, STATS_MESSAGES)

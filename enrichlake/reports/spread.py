@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from enrichlake.functions.text import tidied
 from enrichlake.functions.values import as_finite
-from enrichlake.operators.joins import join_groups
+from enrichlake.operators.joins import join_summary
 from enrichlake.operators.quantiles import medians, percentile, rank_histogram
 from enrichlake.schemas import BIOS, MEASURES, RESULTS
 from enrichlake.scratch import materialize
@@ -55,9 +55,9 @@ def quantiles(results: DataFrame, bios: DataFrame) -> DataFrame:
 def outliers(results: DataFrame, bios: DataFrame) -> DataFrame:
     """The readings that lie too many median absolute deviations from their group's median."""
     stored = materialize(readings(results, bios).drop("n"), "readings")
-    centred = join_groups(stored, medians(stored, _GROUP, F.col("amount"), "group_median"), _GROUP)
+    centred = join_summary(stored, medians(stored, _GROUP, F.col("amount"), "group_median"), _GROUP)
     deviation = F.col("amount") - F.col("group_median")
-    scaled = join_groups(centred, medians(centred, _GROUP, F.abs(deviation), "group_mad"), _GROUP)
+    scaled = join_summary(centred, medians(centred, _GROUP, F.abs(deviation), "group_mad"), _GROUP)
     scored = scaled.withColumn("score", F.try_divide(SCORE_FACTOR * deviation, F.col("group_mad")))
     return scored.where(F.abs("score") > SCORE_LIMIT)
 

@@ -82,6 +82,12 @@ AVERAGES = ("avg_height", "avg_weight")
 BIO_VALUES = ("sex", "height", "weight", "country_noc")
 MEDALS = ("gold", "silver", "bronze")
 
+# Centimetres and kilograms. What lies outside is in other units, or a placeholder.
+PLAUSIBLE = {"height": (100, 250), "weight": (25, 250)}
+
+# All entrants who have not registered share this athlete_id.
+UNREGISTERED_ID = 1
+
 MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_time", *MESSAGE_ID)
 CHANGE_ORDER = ("changed_at", "change_id")

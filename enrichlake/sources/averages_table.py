@@ -1,18 +1,38 @@
 """A stored table of grouped means that can be brought up to date without a rebuild."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from functools import partial, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrichlake.operators.averages import PairAverages, stamped
 from enrichlake.operators.joins import join_groups
 from enrichlake.schemas import Columns
+from enrichlake.scratch import materialize
 from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable, Label
 
+Sides = tuple[DataFrame, DataFrame]
+"""Facts, and the dimension rows that they pair with."""
+
+_SIGN = "_sign"
+
+# A sum that loses more than this multiple of what remains has too few correct digits left.
+_MAX_SHRINKAGE = 1e4
+_HUGE = 1e300
+
+
+def superseding(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows marked for `AveragesTable.revise`: ``before`` to count out, ``after`` to count in."""
+    return before.withColumn(_SIGN, F.lit(-1)).unionByName(after.withColumn(_SIGN, F.lit(1)))
+
 
 class AveragesTable:
     """One row per group: its means, the totals behind them, and when they last changed.
 
     Group columns are text unless ``group_types`` says otherwise. A ``label`` makes a write
-    safe to repeat, as in `KeyedTable`.
+    safe to repeat, and ``n_buckets`` and ``locality`` place the groups, as in `KeyedTable`.
     """
 
     def __init__(
@@ -21,6 +41,8 @@ class AveragesTable:
         path: str,
         rules: PairAverages,
         group_types: Columns | None = None,
+        n_buckets: int = FEW_BUCKETS,
+        locality: Column | None = None,
     ):
         self.rules = rules
         columns = {
@@ -30,7 +52,7 @@ class AveragesTable:
             **rules.total_columns,
             "timestamp": "timestamp",
         }
-        self._table = KeyedTable(spark, path, columns, rules.groups, FEW_BUCKETS)
+        self._table = KeyedTable(spark, path, columns, rules.groups, n_buckets, locality)
 
     def read(self) -> DataFrame:
         """All groups."""
@@ -48,18 +70,52 @@ class AveragesTable:
             label,
         )
 
-    def restate(
-        self, groups: DataFrame, facts: DataFrame, dimension: DataFrame, label: Label = None
-    ) -> None:
-        """Compute some groups afresh from all facts, and delete those that have no pair left.
+    def revise(self, changed: Sides, current: Sides, label: Label = None) -> None:
+        """Count changed pairs out and in, and delete the groups that have no pair left.
 
-        Subtracting the old pairs would be cheaper, but a NaN cannot be taken out of a sum again.
+        One side of ``changed`` comes from `superseding`. A NaN or an absurd value cannot be taken
+        out of a sum again, so the rare groups that lose one are counted afresh from ``current``,
+        the whole tables after the change.
         """
+        self._table.merge(self._difference(*changed), partial(self._adjust, current), label)
+
+    def _difference(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        rules, sign = self.rules, F.col(_SIGN)
+        signed = rules.by(*rules.groups, _SIGN)
+        if _SIGN in dimension.columns:
+            signed = replace(signed, from_dimension=(*rules.from_dimension, _SIGN))
+        net = (F.sum(sign * F.col(name)).alias(name) for name in rules.total_columns)
+        lost = (
+            F.sum(F.when(sign < 0, F.abs(f"sum_{measure}"))).alias(f"lost_{measure}")
+            for measure in rules.measures
+        )
+        return signed.totals_per_key(facts, dimension).groupBy(*rules.groups).agg(*net, *lost)
+
+    def _adjust(self, current: Sides, stored: DataFrame, difference: DataFrame) -> DataFrame:
+        rules = self.rules
+        is_spoilt = reduce(or_, map(_is_spoilt, rules.measures)).alias("is_spoilt")
+        both = stored.unionByName(difference, allowMissingColumns=True)
+        adjusted = materialize(both.groupBy(*rules.groups).agg(*rules.sums(), is_spoilt), "totals")
+        totals = adjusted.where("n_pairs > 0 AND NOT is_spoilt").withColumns(
+            {f"sum_{m}": F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}")) for m in rules.measures}
+        )
+        spoilt = adjusted.where("is_spoilt").select(*rules.groups)
+        if not spoilt.isEmpty():
+            totals = totals.drop("is_spoilt").unionByName(self._recount(spoilt, *current))
+        return self._rows(totals)
+
+    def _recount(self, groups: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         rules = self.rules
         fact_groups = groups.select(*rules.from_facts).distinct()
         relevant = join_groups(facts, fact_groups, rules.from_facts, "left_semi")
-        totals = join_groups(rules.totals(relevant, dimension), groups, rules.groups, "left_semi")
-        self._table.merge(groups, lambda _stored, _groups: self._rows(totals), label)
+        return join_groups(rules.totals(relevant, dimension), groups, rules.groups, "left_semi")
 
     def _rows(self, totals: DataFrame) -> DataFrame:
         return stamped(self.rules.with_means(totals))
+
+
+def _is_spoilt(measure: str) -> Column:
+    # Spark orders NaN above all numbers, so losing a NaN or an infinity exceeds any limit.
+    limit = F.least(F.abs(F.sum(f"sum_{measure}")) * _MAX_SHRINKAGE, F.lit(_HUGE))
+    lost_too_much = F.coalesce(F.sum(f"lost_{measure}") > limit, F.lit(False))
+    return (F.sum(f"n_{measure}") > 0) & lost_too_much

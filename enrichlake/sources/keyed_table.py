@@ -8,6 +8,7 @@ copied. Of two writes that overlap in time, the one that finishes later fails.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
@@ -23,6 +24,8 @@ from enrichlake.sources.tables import empty_table
 # Enough for a table whose keys are categories, so that it does not grow with the data.
 FEW_BUCKETS = 4
 
+MAX_FOLDERS_PER_BUCKET = 16
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Given the stored rows of some keys and the changes to them, the new rows of those keys."""
 
@@ -95,7 +98,11 @@ class KeyedTable:
             self._commit(manifest, rows, range(manifest.n_buckets), label)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Append the rows that equal no stored row, rewriting nothing, and return those."""
+        """Append the rows that equal no stored row, and return those.
+
+        Stored rows are left in place, unless many appends have scattered their bucket.
+        """
+        self._gather_scattered_buckets()
         manifest = self._manifest()
         with cached(rows):
             missing = join_groups(rows, self.lookup(rows), list(self.columns), "left_anti")
@@ -132,6 +139,14 @@ class KeyedTable:
         )
         return [f"{self.path}/{name}" for name in settled if name not in manifest.bucket_of_folder]
 
+    def _gather_scattered_buckets(self) -> None:
+        manifest = self._manifest()
+        n_folders = Counter(manifest.bucket_of_folder.values())
+        scattered = {bucket for bucket, n in n_folders.items() if n >= MAX_FOLDERS_PER_BUCKET}
+        if scattered:
+            rows = self._read_buckets(manifest, scattered)
+            self._commit(manifest, rows, scattered, manifest.label)
+
     def _manifest(self) -> _Manifest:
         if files.exists(self.spark, self._manifest_path(self._last_seen.version + 1)):
             newest = files.list_names(self.spark, f"{self.path}/manifests")[-1]
@@ -148,6 +163,8 @@ class KeyedTable:
     def _buckets_of(self, manifest: _Manifest, rows: DataFrame) -> set[int]:
         if not manifest.bucket_of_folder:
             return set()
+        if manifest.n_buckets == 1:
+            return {0}
         return {row.bucket for row in rows.select(self._bucket(manifest)).distinct().collect()}
 
     def _read_buckets(self, manifest: _Manifest, buckets: Collection[int]) -> DataFrame:

@@ -71,10 +71,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     (
         body.unionByName(headers)
         .repartition("file_name", "part")
-        .withColumn("file", folder_name("file_name"))
-        .sortWithinPartitions("file", "part", "line_no")
-        .select("file", "part", "line_text")
+        .withColumn("file", F.concat_ws("-", folder_name("file_name"), "part"))
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line_text")
         .write.mode("append")
-        .partitionBy("file", "part")
+        .partitionBy("file")
         .text(folder)
     )

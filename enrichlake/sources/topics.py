@@ -34,6 +34,7 @@ class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector.
 
     ``client`` holds Kafka client settings such as ``security.protocol`` or ``sasl.jaas.config``.
+    Reads are split by offset over all cores, however few or uneven the topic's partitions are.
     """
 
     spark: SparkSession
@@ -65,6 +66,7 @@ class KafkaTopic:
             subscribe=self.name,
             startingOffsets="earliest",
             failOnDataLoss=False,
+            minPartitions=self.spark.sparkContext.defaultParallelism,
             **self._connection(),
         )
         native = ("partition", "offset", "key", "value", "timestamp")

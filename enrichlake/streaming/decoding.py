@@ -1,32 +1,13 @@
-"""Streams that turn a topic into columns, and keep the messages that the enrichment loses."""
+"""Streams that turn a topic into columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.functions.json_text import json_object, quote_numbers, strip_escapes
-from enrichlake.operators.cleaning import all_numeric
-from enrichlake.operators.messages import (
-    PAYLOAD,
-    parse_results,
-    stripped_payload,
-    unpack,
-    with_payload,
-)
-from enrichlake.schemas import (
-    BIOS,
-    MESSAGE_COLUMNS,
-    MESSAGE_ID,
-    RESULT_FIELDS,
-    RESULT_MESSAGES,
-    STATS_FIELDS,
-    STATS_MESSAGES,
-    as_text,
-    pick,
-)
-from enrichlake.sources.tables import read_table
+from enrichlake.operators.messages import parse_results, unpack
+from enrichlake.schemas import MESSAGE_ID, RESULT_MESSAGES, STATS_FIELDS, STATS_MESSAGES, as_text
 from enrichlake.sources.topics import Topic, archived_topic
-from enrichlake.streaming.enrichment import join_athletes
 from enrichlake.streaming.runner import Runner, drain_to_table
 
 
@@ -44,22 +25,6 @@ def start_read_back(
     return writer.option("truncate", False).options(**sink_options).start()
 
 
-def dead_letters(topic: Topic, bios: DataFrame) -> DataFrame:
-    """The stream of messages that pair with no valid bio, each with the first ``reason`` why."""
-    messages = with_payload(topic.stream(), stripped_payload(pick(RESULT_FIELDS, "athlete_id")))
-    identified = messages.withColumn("athlete_id", F.col(PAYLOAD)["athlete_id"])
-    athletes = bios.groupBy("athlete_id").agg(F.bool_or(all_numeric()).alias("has_measures"))
-    reason = (
-        F.when(F.coalesce("msg_value", F.lit("")) == "", "empty")
-        .when(F.col(PAYLOAD).isNull(), "broken")
-        .when(F.col("athlete_id").isNull(), "bad_id")
-        .when(F.col("has_measures").isNull(), "unknown_athlete")
-        .when(~F.col("has_measures"), "no_measures")
-    )
-    judged = join_athletes(identified, topic, athletes, "left")
-    return judged.select(*MESSAGE_COLUMNS, reason.alias("reason")).dropna(subset="reason")
-
-
 def parse_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the input topic to a typed table, parsed exactly as the enrichment parses it."""
     fields = ("athlete_id", "sport", "medal", "timestamp")
@@ -71,9 +36,3 @@ def read_back_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the output topic into text columns, to see what was published."""
     topic = archived_topic(spark, data_dir, STATS_MESSAGES)
     return drain_to_table(published_stats(topic), "read-back")
-
-
-def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every message that the enrichment would lose to a table, with the reason."""
-    topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return drain_to_table(dead_letters(topic, read_table(spark, data_dir, BIOS)), "dead-letters")

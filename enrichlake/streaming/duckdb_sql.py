@@ -1,12 +1,14 @@
 """What the streams have produced once their input is drained, as DuckDB SQL for the tests."""
 
 from enrichlake.duckdb_sql import (
+    DECODED,
     MEANS,
     MEDALS,
     MESSAGES,
     STATS,
     VALID_BIOS,
     cleaned,
+    finite,
     gold,
     json_integer,
     json_object,
@@ -166,3 +168,21 @@ SELECT msg_partition, msg_offset, m.athlete_id, sport, medal, change_id, sex, he
 FROM messages m LEFT JOIN inserts i
     ON m.athlete_id = i.athlete_id AND abs(epoch_us(changed_at) - epoch_us(msg_time)) <= 86400000000
 WHERE m.athlete_id IS NOT NULL AND m.athlete_id NOT IN (SELECT athlete_id FROM athlete_bio)"""
+
+ENRICHMENT_LOSSLESS = f"""
+WITH {DECODED}
+SELECT sport, medal, sex, b.country_noc, count(*) AS n_pairs, {MEANS}
+FROM decoded JOIN athlete_bio b USING (athlete_id)
+WHERE {finite("height")} IS NOT NULL AND {finite("weight")} IS NOT NULL GROUP BY ALL"""
+
+DEAD_LETTER_REPLAY = rf"""
+WITH {DECODED}, letters AS ({MESSAGE_DEAD_LETTERS}), current_bios AS ({BIO_APPLY_CHANGES}),
+mended AS (
+    SELECT msg_partition, msg_offset, reason, result_id,
+        TRY_CAST(regexp_extract(doc ->> '$.athlete_id', '^ *([+-]?\d+)(\.0+| *)$', 1) AS BIGINT)
+            AS athlete_id,
+        sport, medal, country_noc, "timestamp"
+    FROM letters JOIN decoded USING (msg_partition, msg_offset))
+SELECT * FROM mended WHERE athlete_id IN (
+    SELECT athlete_id FROM current_bios
+    WHERE TRY_CAST(height AS DOUBLE) IS NOT NULL AND TRY_CAST(weight AS DOUBLE) IS NOT NULL)"""

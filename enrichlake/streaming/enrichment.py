@@ -1,16 +1,17 @@
 """The main streaming job: join result messages with bios and keep running means per group."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.functions.values import as_double
-from enrichlake.operators.averages import STREAM_RULES, stamped
+from enrichlake.operators.averages import STREAM_RULES, PairAverages, stamped
 from enrichlake.operators.cleaning import all_numeric
 from enrichlake.operators.joins import join_stream
-from enrichlake.operators.messages import parse_results, stripped_payload
+from enrichlake.operators.messages import Reader, decode, parse, parse_results, stripped_payload
 from enrichlake.operators.skew import find_hot_keys
 from enrichlake.plans.enrichment import publish_table
 from enrichlake.schemas import (
@@ -19,43 +20,47 @@ from enrichlake.schemas import (
     GROUPS,
     MEASURES,
     MESSAGE_ID,
-    RESULT_FIELDS,
     RESULT_MESSAGES,
     RESULTS,
     pick,
 )
-from enrichlake.scratch import new_folder
+from enrichlake.scratch import cached, new_folder
 from enrichlake.sources.averages_table import AveragesTable
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.tables import read_table, read_tables
 from enrichlake.sources.topics import FolderTopic, Topic, archived_topic
 from enrichlake.streaming.replay import replay_by_year
 from enrichlake.streaming.runner import BatchWriter, Runner, drain_to_table
-from enrichlake.streaming.sinks import SNAPSHOT_COLUMNS, SnapshotSink
+from enrichlake.streaming.sinks import SNAPSHOT_COLUMNS, SnapshotSink, snapshot_columns
 
 
 def join_athletes(
-    stream: DataFrame, topic: Topic, athletes: DataFrame, how: str = "inner"
+    stream: DataFrame,
+    topic: Topic,
+    athletes: DataFrame,
+    how: str = "inner",
+    key: str = "athlete_id",
 ) -> DataFrame:
-    """Join parsed messages of a topic with a static table on ``athlete_id``.
+    """Join parsed messages of a topic with a static table.
 
-    If the table is too large to broadcast, the topic's backlog tells which athletes are hot.
+    If the table is too large to broadcast, the topic's backlog tells which keys are hot.
     """
-    athlete_id = stripped_payload(pick(RESULT_FIELDS, "athlete_id"))["athlete_id"]
+    sent_key = stripped_payload(pick(dict(stream.dtypes), key))[key]
     return join_stream(
         stream,
         athletes,
-        "athlete_id",
-        hot_keys=lambda: find_hot_keys(topic.read(), [athlete_id]),
+        key,
+        hot_keys=lambda: find_hot_keys(topic.read(), [sent_key]),
         spread_by=MESSAGE_ID,
         how=how,
     )
 
 
-def paired_totals(topic: Topic, bios: DataFrame) -> DataFrame:
+def paired_totals(
+    topic: Topic, bios: DataFrame, rules: PairAverages = STREAM_RULES, read: Reader = parse
+) -> DataFrame:
     """The stream of messages, each with the totals that its athlete's valid bios contribute."""
-    results = parse_results(topic.stream(), "athlete_id", "sport", "medal")
-    return join_athletes(results, topic, STREAM_RULES.profiles(bios))
+    return join_athletes(_facts(topic, rules, read), topic, rules.profiles(bios), key=rules.key)
 
 
 def enriched_results(topic: Topic, bios: DataFrame) -> DataFrame:
@@ -64,39 +69,57 @@ def enriched_results(topic: Topic, bios: DataFrame) -> DataFrame:
     valid = bios.where(all_numeric()).select(
         "athlete_id", "sex", "country_noc", *(as_double(F.col(m)).alias(m) for m in MEASURES)
     )
-    return join_athletes(results, topic, valid).select(*MESSAGE_ID, "athlete_id", *GROUPS, *MEASURES)
+    pairs = join_athletes(results, topic, valid)
+    return pairs.select(*MESSAGE_ID, "athlete_id", *GROUPS, *MEASURES)
 
 
 def start_enrichment(
-    topic: Topic, bios: DataFrame, write: BatchWriter, runner: Runner
+    topic: Topic,
+    bios: DataFrame,
+    write: BatchWriter,
+    runner: Runner,
+    rules: PairAverages = STREAM_RULES,
+    read: Reader = parse,
 ) -> StreamingQuery:
     """Keep the running means in Spark's state store, and ``write`` all groups after each batch.
 
-    Bios from a database are read anew for every batch. Of a Parquet table, Spark keeps reading
-    the files that it found at the start; see `start_refreshing_enrichment`.
+    Messages meet the bios as they are at the start; see `start_refreshing_enrichment` for bios
+    that change. ``rules`` name the key, groups and measures, and ``read`` is `parse`, which
+    strips escapes, or `decode`, which honours them.
     """
-    averages = STREAM_RULES.means(STREAM_RULES.add_up(paired_totals(topic, bios)))
+    averages = rules.means(rules.add_up(paired_totals(topic, bios, rules, read)))
     return runner.on_groups(stamped(averages), write, "complete")
 
 
 def start_refreshing_enrichment(
-    topic: Topic, read_bios: Callable[[], DataFrame], write: BatchWriter, runner: Runner
+    topic: Topic,
+    read_bios: Callable[[], DataFrame],
+    write: BatchWriter,
+    runner: Runner,
+    rules: PairAverages = STREAM_RULES,
+    read: Reader = parse,
 ) -> StreamingQuery:
     """`start_enrichment` for a bio table that is rewritten while the stream runs.
 
-    Each batch meets the bios that ``read_bios`` gives at that moment, and earlier messages keep
-    the values that they met. The running totals are a table beside the checkpoint.
+    Each batch meets the bios that ``read_bios`` gives at that moment, in a join that is planned
+    for their size then, and earlier messages keep the values that they met. The running totals
+    are a table beside the checkpoint.
     """
-    results = parse_results(topic.stream(), "athlete_id", "sport", "medal")
-    running = AveragesTable(results.sparkSession, f"{runner.checkpoint}/totals", STREAM_RULES)
+    results = _facts(topic, rules, read).select(rules.key, *rules.from_facts)
+    running = AveragesTable(results.sparkSession, f"{runner.checkpoint}/totals", rules)
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
         running.add(batch, read_bios(), batch_id)
-        write(stamped(running.read()).select(*SNAPSHOT_COLUMNS), batch_id)
+        with cached(stamped(running.read()).select(*snapshot_columns(rules))) as snapshot:
+            write(snapshot, batch_id)
 
     return runner.part("progress").on_rows(results, count_in)
 
 
+def _facts(topic: Topic, rules: PairAverages, read: Reader) -> DataFrame:
+    return read(topic.stream(), {rules.key: "bigint", **dict.fromkeys(rules.from_facts, "string")})
+
+
 def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the input topic into an output topic and a table; returns the last snapshot."""
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
@@ -106,6 +129,16 @@ def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.last_in_table().select(*GROUPS, *AVERAGES)
 
 
+def enrichment_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the enrichment with escapes decoded instead of stripped, and without NaN measures."""
+    topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
+    sink = SnapshotSink.under(spark, new_folder(spark, "snapshots"))
+    bios, runner = read_table(spark, data_dir, BIOS), Runner.from_start(spark)
+    rules = replace(STREAM_RULES, finite=True)
+    start_enrichment(topic, bios, sink.write, runner, rules, decode).awaitTermination()
+    return sink.last_in_table().select(*GROUPS, "n_pairs", *AVERAGES)
+
+
 def publish_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the results table, enrich that topic and read the averages off the output topic."""
     results, bios = read_tables(spark, data_dir, RESULTS, BIOS)

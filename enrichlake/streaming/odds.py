@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from enrichlake.features.examples import EXAMPLE_FEATURES, plausible_bios, won
+from enrichlake.features.examples import athlete_features, won
+from enrichlake.functions.outcomes import contest_block
 from enrichlake.functions.text import tidied
 from enrichlake.functions.times import start_of_year
 from enrichlake.models import logistic
 from enrichlake.models.medals import SPORT, errors, train
-from enrichlake.operators.cleaning import clean_text
 from enrichlake.operators.latest import latest_per_key
 from enrichlake.operators.messages import parse_results
 from enrichlake.schemas import (
@@ -41,11 +41,6 @@ from enrichlake.streaming.runner import Runner, drain_to_table
 _ENTRY = ("result_id", "athlete_id")
 
 
-def athlete_features(bios: DataFrame) -> DataFrame:
-    """What the models know of an athlete, once for each plausible bio."""
-    return clean_text(plausible_bios(bios).select("athlete_id", *EXAMPLE_FEATURES))
-
-
 def past_examples(results: DataFrame, athletes: DataFrame, before_year: int) -> DataFrame:
     """The results held before a UTC year, each with its `athlete_features`."""
     past = results.where(F.col("held_at") < start_of_year(before_year)).dropna(subset="sport")
@@ -79,7 +74,7 @@ class LearningOdds:
         cell = {**sport, **logistic.CELL_KEYS, **logistic.CELL_TOTALS}
         model = {**sport, "model_version": "int", **logistic.MODEL_COLUMNS}
         score = {**pick(model, "model_version", "n_train", "base_rate"), "probability": "double"}
-        self.entries = KeyedTable(spark, f"{root}/entries", entry, _ENTRY)
+        self.entries = KeyedTable(spark, f"{root}/entries", entry, _ENTRY, locality=contest_block())
         self.cells = KeyedTable(spark, f"{root}/cells", cell, SPORT, FEW_BUCKETS)
         self.models = KeyedTable(spark, f"{root}/models", model, SPORT, n_buckets=1)
         self.odds = ParquetLog(spark, f"{root}/odds", {**entry, **score})

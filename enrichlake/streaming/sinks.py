@@ -5,18 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichlake.operators.averages import STREAM_RULES, PairAverages
 from enrichlake.operators.latest import at_greatest
 from enrichlake.operators.messages import decode, encode
-from enrichlake.schemas import AVERAGES, GROUPS
 from enrichlake.sources.batch_log import BATCH_ID, BatchLog, ParquetLog
 from enrichlake.sources.topics import FolderTopic, Topic
 
-SNAPSHOT_COLUMNS = {
-    **dict.fromkeys(GROUPS, "string"),
-    "n_pairs": "bigint",
-    **dict.fromkeys(AVERAGES, "double"),
-    "timestamp": "timestamp",
-}
+
+def snapshot_columns(rules: PairAverages) -> dict[str, str]:
+    """The columns of a snapshot of the averages that the rules describe."""
+    return {
+        **dict.fromkeys(rules.groups, "string"),
+        "n_pairs": "bigint",
+        **{f"avg_{measure}": "double" for measure in rules.measures},
+        "timestamp": "timestamp",
+    }
+
+
+SNAPSHOT_COLUMNS = snapshot_columns(STREAM_RULES)
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,7 @@ class SnapshotSink:
 
     topic: Topic
     table: BatchLog
+    rules: PairAverages = STREAM_RULES
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "SnapshotSink":
@@ -48,6 +55,6 @@ class SnapshotSink:
 
     def last_in_topic(self) -> DataFrame:
         """The last snapshot that the topic has, counted once however often it was sent."""
-        fields = {**SNAPSHOT_COLUMNS, BATCH_ID: "bigint"}
+        fields = {**snapshot_columns(self.rules), BATCH_ID: "bigint"}
         snapshots = decode(self.topic.read(), fields, allow_nan=True).select(*fields)
-        return at_greatest(snapshots, BATCH_ID).dropDuplicates(list(GROUPS))
+        return at_greatest(snapshots, BATCH_ID).dropDuplicates(list(self.rules.groups))

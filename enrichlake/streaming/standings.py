@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from enrichlake.functions.outcomes import is_medal, medal_counts
+from enrichlake.functions.outcomes import contest_block, is_medal, medal_counts
 from enrichlake.functions.values import as_instant
 from enrichlake.operators.cleaning import clean_text
 from enrichlake.operators.joins import join_groups
@@ -33,7 +33,9 @@ class LiveMedalTable:
     def __init__(self, spark: SparkSession, root: str):
         entry_columns = {**_ENTRY_COLUMNS, "medal": "string", "country_noc": "string"}
         columns = {"country_noc": "string", **dict.fromkeys((*MEDALS, "total"), "bigint")}
-        self.entries = KeyedTable(spark, f"{root}/entries", entry_columns, ["result_id"])
+        self.entries = KeyedTable(
+            spark, f"{root}/entries", entry_columns, ["result_id"], locality=contest_block()
+        )
         self.table = KeyedTable(spark, f"{root}/medals", columns, ["country_noc"], n_buckets=1)
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Aggregates over time: by contest day, by sliding week and by burst of messages.
 
-None of them uses a watermark. A watermark drops rows by what happened to be read before them,
+None of them needs a watermark. A watermark drops rows by what happened to be read before them,
 so a replay could give other figures than the live run. Their state grows with the calendar or
 lies in a table, and a straggler simply updates the row that it belongs to.
 """
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.functions.outcomes import is_medal
 from enrichlake.functions.text import tidied
-from enrichlake.functions.times import DAY_MICROS, MINUTE_MICROS, period_number, utc_day
+from enrichlake.functions.times import DAY_MICROS, MINUTE_MICROS, period_number, utc_day, utc_year
 from enrichlake.functions.values import as_instant
 from enrichlake.operators.averages import PairAverages
 from enrichlake.operators.messages import parse_results
@@ -21,7 +21,7 @@ from enrichlake.schemas import AVERAGES, BIOS, MESSAGE_COLUMNS, RESULT_MESSAGES
 from enrichlake.scratch import cached, new_folder
 from enrichlake.sources.averages_table import AveragesTable
 from enrichlake.sources.batch_log import ParquetLog
-from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable
+from enrichlake.sources.keyed_table import KeyedTable
 from enrichlake.sources.tables import read_table
 from enrichlake.sources.topics import Topic, archived_topic
 from enrichlake.streaming.runner import Runner
@@ -29,6 +29,9 @@ from enrichlake.streaming.upserts import upsert
 
 DAILY_RULES = PairAverages(("event_day", "sport", "sex"), from_dimension=("sex",), require_all=True)
 
+# Tables by day keep each year in one of these buckets, so that a batch leaves past years alone.
+_YEAR_BUCKETS = 64
+
 
 class DailyAverages:
     """Mean height and weight per UTC contest day, sport and sex.
@@ -39,7 +42,8 @@ class DailyAverages:
 
     def __init__(self, spark: SparkSession, root: str, max_delay_micros: int = DAY_MICROS):
         self.max_delay_micros = max_delay_micros
-        self.days = AveragesTable(spark, f"{root}/days", DAILY_RULES, {"event_day": "date"})
+        day, year = {"event_day": "date"}, F.year("event_day")
+        self.days = AveragesTable(spark, f"{root}/days", DAILY_RULES, day, _YEAR_BUCKETS, year)
         columns = {**MESSAGE_COLUMNS, "reason": "string"}
         self.set_aside = ParquetLog(spark, f"{root}/set_aside", columns)
 
@@ -71,7 +75,11 @@ class DailyAverages:
 
 
 class SlidingMedalRate:
-    """Each country's share of medal results in the seven days from every UTC midnight."""
+    """Each country's share of medal results in the seven days from every UTC midnight.
+
+    With a ``watermark`` such as ``"30 days"``, Spark forgets windows that ended that long before
+    the newest event. Their rows stay in the table, but later messages no longer count in them.
+    """
 
     COLUMNS = {
         "window_start": "timestamp",
@@ -81,9 +89,10 @@ class SlidingMedalRate:
         "medal_rate": "double",
     }
 
-    def __init__(self, spark: SparkSession, path: str):
-        keys = ["window_start", "country_noc"]
-        self.table = KeyedTable(spark, path, self.COLUMNS, keys, FEW_BUCKETS)
+    def __init__(self, spark: SparkSession, path: str, watermark: str | None = None):
+        self.watermark = watermark
+        keys, year = ["window_start", "country_noc"], utc_year("window_start")
+        self.table = KeyedTable(spark, path, self.COLUMNS, keys, _YEAR_BUCKETS, year)
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following an input topic."""
@@ -92,6 +101,8 @@ class SlidingMedalRate:
             *tidied("country_noc"),
             is_medal().alias("won"),
         )
+        if self.watermark:
+            results = results.withWatermark("event_time", self.watermark)
         counts = results.groupBy(F.window("event_time", "7 days", "1 day"), "country_noc").agg(
             F.count("*").alias("n_messages"), F.count_if("won").alias("n_medals")
         )
@@ -125,7 +136,9 @@ class Bursts:
 
     def __init__(self, spark: SparkSession, path: str, gap_micros: int = 10 * MINUTE_MICROS):
         self.gap_micros = gap_micros
-        self.table = KeyedTable(spark, path, self.COLUMNS, ["msg_key"])
+        # Keys that differ only in their last three digits name contests of the same days.
+        neighbourhood = F.left("msg_key", F.length("msg_key") - 3)
+        self.table = KeyedTable(spark, path, self.COLUMNS, ["msg_key"], locality=neighbourhood)
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following a topic. Only keys and times are read."""

@@ -104,12 +104,19 @@ def test_quote_numbers_touches_only_the_named_fields(spark):
     check(spark, lambda given: json_text.quote_numbers(given, {"a": "double"}), cases)
 
 
-@pytest.mark.parametrize(
-    ("judge", "cases"),
-    [
-        (csv_text.field_count, {"a,,": 3, 'a,"b,\\",c",d': 3, '"' + 'x\\",' * 50_000 + '"': 1}),
-        (csv_text.has_open_quote, {'a,"b': True, '"a\\"': True, 'a,"b"': False, 'a,5"': False}),
-    ],
-)
-def test_csv_outline(spark, judge, cases):
-    check(spark, lambda line: judge(csv_text.outline(line)), cases)
+@pytest.mark.parametrize("n_fields", [1, 2, 3, 4])
+def test_has_fields(spark, n_fields):
+    counts = {"a,,": 3, 'a,"b,\\",c",d': 3, '"' + 'x\\",' * 50_000 + '"': 1, 'a,"b': None}
+    cases = {line: count == n_fields for line, count in counts.items()}
+    check(spark, lambda line: csv_text.has_fields(line, n_fields), cases)
+
+
+def test_has_open_quote(spark):
+    cases = {'a,"b': True, '"a\\"': True, 'a,"b"': False, 'a,5"': False, "," * 50_000: False}
+    check(spark, csv_text.has_open_quote, cases)
+
+
+def test_begins_with_integers(spark):
+    others = dict.fromkeys(["1", "1,,3", "1,2.0", '1,"2,3"', '"1,2"', f"1,{2**63}"], False)
+    cases = others | {"1,2": True, ' -1 ,"2",x': True}
+    check(spark, lambda line: csv_text.begins_with_integers(line, 2), cases)

@@ -58,7 +58,7 @@ def test_inference_never_alters_a_declared_column(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, tmp_path):
     restore_files(lines(spark, long=["n", *map(str, range(25))]), str(tmp_path), lines_per_part=10)
-    parts = [path.read_text().split() for path in sorted(tmp_path.glob("*/*/part-*"))]
+    parts = [path.read_text().split() for path in sorted(tmp_path.glob("*/part-*"))]
     assert [part[0] for part in parts] == ["n"] * 3
     assert [int(n) for part in parts for n in part[1:]] == list(range(25))
     assert_rows(read_declared(spark, str(tmp_path), {"n": "bigint"}), zip(range(25)))
@@ -67,7 +67,7 @@ def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, tmp_p
 def test_every_line_is_either_accepted_or_rejected_for_its_first_fault(spark):
     # The faulty lines are made up for the test.
     file = ["id,name", ' 1 ,"a, \\"b\\""', "", "2,", 'x,"open,', "x", "3,a,", "x,a", ",a", "1.0,a"]
-    accepted, rejected = screen_lines(lines(spark, f=file), {"id": "bigint", "name": "string"}, ("id",))
+    accepted, rejected = screen_lines(lines(spark, f=file), {"id": "bigint", "name": "string"}, 1)
     assert_rows(accepted, [(1, 'a, "b"'), (2, None)])
     reasons = ["open_quote", "field_count", "field_count", "bad_id", "bad_id", "bad_id"]
     assert_rows(rejected, [("f", no, why, file[no - 1]) for no, why in enumerate(reasons, start=5)])

@@ -50,6 +50,7 @@ def test_kafka_is_streamed_from_the_start_with_a_limit_and_past_losses(spark):
         subscribe="results",
         startingOffsets="earliest",
         failOnDataLoss=False,
+        minPartitions=session.sparkContext.defaultParallelism,
         **CONNECTION,
     )
     assert stream.dtypes == list(MESSAGE_COLUMNS.items())
