@@ -3,32 +3,23 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from enrichlake.catalog import JOBS
 from enrichlake.deployment import Deployment
+from enrichlake.live import LIVE_TABLES
+from enrichlake.operators.messages import decode, parse
 from enrichlake.plans.enrichment import publish_table
+from enrichlake.plans.incremental import IncrementalLake
 from enrichlake.plans.medallion import HOPS, Lake
+from enrichlake.schemas import RESULT_COLUMNS
+from enrichlake.sources.landing import read_declared
+from enrichlake.streaming.dead_letters import replay_mended
 from enrichlake.streaming.decoding import start_read_back
 from enrichlake.streaming.enrichment import start_enrichment, start_refreshing_enrichment
-from enrichlake.streaming.frequent_keys import FrequentKeys
-from enrichlake.streaming.runner import Runner
-from enrichlake.streaming.standings import AthleteForm, LiveMedalTable
-from enrichlake.streaming.upserts import ChangedGroups, CurrentStats
-from enrichlake.streaming.windows import Bursts, DailyAverages, SlidingMedalRate
-
-# The tables that `follow` keeps current: the class, its topic and the source tables it joins.
-LIVE_TABLES = {
-    "averages": (ChangedGroups, "input_topic", ["bios"]),
-    "daily-averages": (DailyAverages, "input_topic", ["bios"]),
-    "medal-table": (LiveMedalTable, "input_topic", []),
-    "medal-rate": (SlidingMedalRate, "input_topic", []),
-    "athlete-form": (AthleteForm, "input_topic", []),
-    "bursts": (Bursts, "input_topic", []),
-    "frequent-keys": (FrequentKeys, "input_topic", []),
-    "current-stats": (CurrentStats, "output_topic", []),
-}
+from enrichlake.streaming.runner import Runner, await_all
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,11 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job over a folder of Parquet tables."""
-    rows = JOBS[args.job](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(JOBS[args.job](spark, args.data), args)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,6 +48,20 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
             rows.show(args.show, truncate=False)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the silver and gold tables of an incremental lake up to date."""
+    lake = IncrementalLake(spark, args.root)
+    if args.load:
+        lake.load(*map(spark.read.parquet, args.load))
+    if args.add:
+        lake.add_results(read_declared(spark, args.add, RESULT_COLUMNS))
+    if args.replace:
+        lake.replace_contests(read_declared(spark, args.replace, RESULT_COLUMNS))
+    if args.bio_changes:
+        lake.apply_bio_changes(spark.read.parquet(args.bio_changes))
+    _deliver(lake.gold.read(), args)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the results table to the input topic."""
     deployment = Deployment.load(spark, args.deployment)
@@ -72,16 +73,15 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.publish:
         _publish(spark, args)
     deployment = Deployment.load(spark, args.deployment)
-    topic, write = deployment.topic("input_topic"), deployment.snapshot_sink().write
-    if args.refresh_bios:
-        runner = Runner(deployment.checkpoint("refreshing-enrichment"), args.interval)
-        query = start_refreshing_enrichment(
-            topic, lambda: deployment.source_table("bios"), write, runner
-        )
+    topic, sink = deployment.topic("input_topic"), deployment.snapshot_sink()
+    read_bios = partial(deployment.source_table, "bios")
+    if args.fixed_bios:
+        start, bios, name = start_enrichment, read_bios(), "enrichment"
     else:
-        runner = Runner(deployment.checkpoint("enrichment"), args.interval)
-        query = start_enrichment(topic, deployment.source_table("bios"), write, runner)
-    query.awaitTermination()
+        start, bios, name = start_refreshing_enrichment, read_bios, "refreshing-enrichment"
+    runner = Runner(deployment.checkpoint(name), args.interval)
+    read = decode if args.lossless else parse
+    start(topic, bios, sink.write, runner, sink.rules, read).awaitTermination()
 
 
 def _read_back(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,12 +93,29 @@ def _read_back(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from its topic."""
     deployment = Deployment.load(spark, args.deployment)
-    kind, topic, joined = LIVE_TABLES[args.table]
-    table = kind(spark, args.output)
+    table = LIVE_TABLES[args.table]
     runner = Runner(deployment.checkpoint(args.table), args.interval)
-    inputs = [deployment.topic(topic), *map(deployment.source_table, joined)]
-    table.start(*inputs, runner).awaitTermination()
-    table.read().show(truncate=False)
+    await_all(table.start(deployment, args.folder, runner))
+    table.read(spark, args.folder).show(truncate=False)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the current rows of a live table, or copy them to plain Parquet."""
+    _deliver(LIVE_TABLES[args.table].read(spark, args.folder), args)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the dead letters that can be mended to the retry topic."""
+    deployment = Deployment.load(spark, args.deployment)
+    letters = LIVE_TABLES["dead-letters"].read(spark, args.folder)
+    replay_mended(letters, deployment.source_table("bios"), deployment.topic("retry_topic"))
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,6 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     continuous.add_argument(
         "--interval", help="time between batches, such as '5 seconds'; without it, drain and stop"
     )
+    delivering = argparse.ArgumentParser(add_help=False)
+    delivering.add_argument("--output", help="new folder for the rows; without it, they are shown")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("table", choices=LIVE_TABLES)
+    live.add_argument("--folder", required=True, help="folder of the live table")
 
     def command(name: str, action, *parents) -> argparse.ArgumentParser:
         purpose = action.__doc__
@@ -119,10 +141,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run)
+    run = command("run", _run, delivering)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    run.add_argument("--output", help="new folder for the result; without it, rows are shown")
 
     lake = command("lake", _lake)
     lake.add_argument("--root", required=True, help="folder of the layers")
@@ -131,13 +152,22 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--run-id", help="a failed run resumes when given the same id again")
     lake.add_argument("--show", type=int, default=5, help="rows to print of each written table")
 
+    update = command("update", _update, delivering)
+    update.add_argument("--root", required=True, help="folder of the lake, not shared with `lake`")
+    update.add_argument("--load", nargs=2, metavar=("RESULTS", "BIOS"), help="build from Parquet")
+    update.add_argument("--add", help="folder of CSV results to add, unless silver has them")
+    update.add_argument("--replace", help="folder of CSV results that replace whole contests")
+    update.add_argument("--bio-changes", help="Parquet table of bio changes to apply")
+
     command("publish", _publish, deployed)
     enrich = command("enrich", _enrich, deployed, continuous)
     enrich.add_argument("--publish", action="store_true", help="publish the results table first")
-    enrich.add_argument("--refresh-bios", action="store_true", help="reopen the bios every batch")
+    enrich.add_argument("--fixed-bios", action="store_true", help="read the bios only at the start")
+    enrich.add_argument("--lossless", action="store_true", help="decode escapes, do not strip them")
     command("read-back", _read_back, deployed)
 
-    follow = command("follow", _follow, deployed, continuous)
-    follow.add_argument("table", choices=LIVE_TABLES)
-    follow.add_argument("--output", required=True, help="folder of the live table")
+    command("follow", _follow, live, deployed, continuous)
+    command("export", _export, live, delivering)
+    replay = command("replay", _replay, deployed)
+    replay.add_argument("--folder", required=True, help="folder of the live table dead-letters")
     return parser

@@ -8,17 +8,20 @@ import os
 import re
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrichlake.schemas import GROUPS
+from enrichlake.operators.averages import STREAM_RULES, PairAverages
+from enrichlake.operators.messages import decode
+from enrichlake.schemas import BIO_CHANGE_COLUMNS, CHANGE_ORDER
 from enrichlake.sources.batch_log import BatchLog, ParquetLog
 from enrichlake.sources.database import Database, DatabaseLog
+from enrichlake.sources.tables import stream_parquet
 from enrichlake.sources.topics import FolderTopic, KafkaTopic, Topic
-from enrichlake.streaming.sinks import SNAPSHOT_COLUMNS, SnapshotSink
+from enrichlake.streaming.sinks import SnapshotSink, snapshot_columns
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
@@ -39,56 +42,77 @@ class Deployment:
         """Read a local TOML file."""
         return cls(spark, _expand(tomllib.loads(Path(file).read_text())))
 
+    def entry(self, *keys: str) -> Any:
+        """The value under a key, or under a path of sections and a key."""
+        value = self.entries
+        for key in keys:
+            if key not in value:
+                raise DeploymentError(f"The deployment file lacks {'.'.join(keys)}")
+            value = value[key]
+        return value
+
+    def rules(self) -> PairAverages:
+        """What the enrichment averages: its usual rules, but for what ``[averages]`` sets."""
+        chosen = self.entries.get("averages", {})
+        unknown = chosen.keys() - vars(STREAM_RULES).keys()
+        if unknown:
+            raise DeploymentError(f"The section averages does not take {sorted(unknown)}")
+        return replace(STREAM_RULES, **chosen)
+
     def checkpoint(self, job: str) -> str:
         """The checkpoint folder of a stream."""
-        return f"{self._entry('checkpoints')}/{job}"
+        return f"{self.entry('checkpoints')}/{job}"
 
     def topic(self, section: str) -> Topic:
         """A Kafka topic, or the folder that stands in for it."""
-        entry = self._entry(section)
+        entry = self.entry(section)
         if "path" in entry:
             return FolderTopic(self.spark, entry["path"], entry.get("files_per_batch")).create()
         return KafkaTopic(
             self.spark,
-            self._entry(section, "name"),
-            self._entry("kafka", "servers"),
-            self._entry("kafka").get("client", {}),
+            self.entry(section, "name"),
+            self.entry("kafka", "servers"),
+            self.entry("kafka").get("client", {}),
             entry.get("messages_per_batch"),
         )
 
     def source_table(self, section: str) -> DataFrame:
         """A database table read in parallel ranges, or a Parquet table."""
-        entry = self._entry(section)
+        entry = self.entry(section)
         if "path" in entry:
             return self.spark.read.parquet(entry["path"])
         database = self._database(section)
-        table, column = self._entry(section, "table"), self._entry(section, "split_by")
+        table, column = self.entry(section, "table"), self.entry(section, "split_by")
         if "cuts" in entry:
             return database.read_at_cuts(table, column, entry["cuts"])
         return database.read_in_ranges(table, column, entry.get("ranges", 10), entry.get("bounds"))
 
+    def bio_changes(self) -> DataFrame:
+        """The stream of bio changes, from a Parquet folder or as JSON messages of a topic."""
+        entry = self.entry("bio_changes")
+        if "path" in entry:
+            limit = entry.get("files_per_batch")
+            return stream_parquet(self.spark, entry["path"], BIO_CHANGE_COLUMNS, limit)
+        changes = decode(self.topic("bio_changes").stream(), BIO_CHANGE_COLUMNS)
+        required = ("athlete_id", "change_kind", *CHANGE_ORDER)
+        return changes.select(*BIO_CHANGE_COLUMNS).dropna(subset=required)
+
     def snapshot_sink(self) -> SnapshotSink:
         """The output topic and the output table of the enrichment."""
-        return SnapshotSink(self.topic("output_topic"), self._snapshot_log("output_table"))
+        rules = self.rules()
+        table = self._snapshot_log("output_table", rules)
+        return SnapshotSink(self.topic("output_topic"), table, rules)
 
-    def _snapshot_log(self, section: str) -> BatchLog:
-        entry = self._entry(section)
+    def _snapshot_log(self, section: str, rules: PairAverages) -> BatchLog:
+        entry = self.entry(section)
         if "path" in entry:
-            return ParquetLog(self.spark, entry["path"], SNAPSHOT_COLUMNS)
-        return DatabaseLog(self._database(section), self._entry(section, "table"), GROUPS)
+            return ParquetLog(self.spark, entry["path"], snapshot_columns(rules))
+        return DatabaseLog(self._database(section), self.entry(section, "table"), rules.groups)
 
     def _database(self, section: str) -> Database:
-        options = self._entry("databases", self._entry(section, "database"))
+        options = self.entry("databases", self.entry(section, "database"))
         return Database(self.spark, {key: str(value) for key, value in options.items()})
 
-    def _entry(self, *keys: str) -> Any:
-        value = self.entries
-        for key in keys:
-            if key not in value:
-                raise DeploymentError(f"The deployment file lacks {'.'.join(keys)}")
-            value = value[key]
-        return value
-
 
 def _expand(value: Any) -> Any:
     if isinstance(value, dict):

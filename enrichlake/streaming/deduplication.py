@@ -30,19 +30,31 @@ def on_unseen_rows(stream: DataFrame, write: BatchWriter, runner: Runner) -> Str
     return runner.on_groups(unseen, write, "update", large_state=True)
 
 
-def start_averages_once(
-    topic: Topic, bios: DataFrame, averages: AveragesTable, runner: Runner
-) -> StreamingQuery:
-    """Keep running averages in which messages of equal contest, athlete, sport and medal are one."""
-    identity = ("result_id", "athlete_id", "sport", "medal")
-    results = parse_results(topic.stream(), *identity).select(*identity).dropna(subset="athlete_id")
-    return on_unseen_rows(results, lambda new, batch_id: averages.add(new, bios, batch_id), runner)
+class AveragesOnce:
+    """Running averages in which messages of equal contest, athlete, sport and medal are one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AveragesTable(spark, path, STREAM_RULES)
+
+    def start(self, topic: Topic, bios: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start following an input topic."""
+
+        def count_in(unseen: DataFrame, batch_id: int) -> None:
+            self.table.add(unseen, bios, batch_id)
+
+        identity = ("result_id", "athlete_id", "sport", "medal")
+        results = parse_results(topic.stream(), *identity).select(*identity)
+        return on_unseen_rows(results.dropna(subset="athlete_id"), count_in, runner)
+
+    def read(self) -> DataFrame:
+        """The current averages."""
+        return self.table.read().select(*GROUPS, "n_pairs", *AVERAGES)
 
 
 def stream_avg_stats_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running averages that resent messages and a second publication do not change."""
-    averages = AveragesTable(spark, new_folder(spark, "averages"), STREAM_RULES)
+    averages = AveragesOnce(spark, new_folder(spark, "averages"))
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
     bios = read_table(spark, data_dir, BIOS)
-    start_averages_once(topic, bios, averages, Runner.from_start(spark)).awaitTermination()
-    return averages.read().select(*GROUPS, "n_pairs", *AVERAGES)
+    averages.start(topic, bios, Runner.from_start(spark)).awaitTermination()
+    return averages.read()

@@ -26,7 +26,7 @@ from enrichlake.sources.batch_log import BATCH_ID, ParquetLog
 from enrichlake.sources.tables import read_table
 from enrichlake.sources.topics import FolderTopic, Topic, archived_topic
 from enrichlake.streaming.deduplication import on_unseen_rows
-from enrichlake.streaming.runner import Runner
+from enrichlake.streaming.runner import Runner, await_all
 
 
 class LandingLake:
@@ -48,6 +48,10 @@ class LandingLake:
         rows = landing.stream_declared(self.spark, folder, RESULT_COLUMNS, files_per_batch)
         return runner.on_rows(rows, self._load)
 
+    def read(self) -> DataFrame:
+        """The silver results."""
+        return self.silver.read()
+
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         self.bronze.write(batch, batch_id)
         landed = self.bronze.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
@@ -82,11 +86,14 @@ class TopicLake:
         results = clean_text(parse(self.bronze.stream(), self.FIELDS).select(*self.FIELDS))
         return [copying, on_unseen_rows(results, refine, runner.part("silver-and-gold"))]
 
+    def read(self) -> DataFrame:
+        """The gold averages."""
+        return self.gold.read()
+
 
 def stream_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the input topic through bronze and silver to the gold averages."""
     lake = TopicLake(spark, new_folder(spark, "lake"))
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    for query in lake.start(topic, read_table(spark, data_dir, BIOS), Runner.from_start(spark)):
-        query.awaitTermination()
-    return lake.gold.read().select(*GROUPS, *AVERAGES)
+    await_all(lake.start(topic, read_table(spark, data_dir, BIOS), Runner.from_start(spark)))
+    return lake.read().select(*GROUPS, *AVERAGES)

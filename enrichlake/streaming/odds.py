@@ -119,6 +119,30 @@ class LearningOdds:
             self.models.merge(difference, lambda _stored, _difference: refitted, batch_id)
 
 
+class LiveOdds:
+    """`LearningOdds` fed from the source tables, which train the first models."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.learner = LearningOdds(spark, root)
+
+    def start(
+        self,
+        topic: Topic,
+        results: DataFrame,
+        bios: DataFrame,
+        first_live_year: int,
+        runner: Runner,
+    ) -> StreamingQuery:
+        """Train on the results before the topic's first year, if not done yet, and follow it."""
+        athletes = materialize(athlete_features(bios), "athletes")
+        self.learner.train(past_examples(results, athletes, first_live_year))
+        return self.learner.start(topic, athletes, runner)
+
+    def read(self) -> DataFrame:
+        """Every scored message, with the version of the model that scored it."""
+        return self.learner.odds.read()
+
+
 def _add_cells(stored: DataFrame, difference: DataFrame) -> DataFrame:
     return logistic.add_cells(stored.unionByName(difference), SPORT)
 

@@ -1,6 +1,6 @@
 """Starting streams: where they checkpoint, how often they run and which state store they use."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -82,6 +82,16 @@ class Runner:
             return self.writer(stream, mode).foreachBatch(write_batch).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. The first failure stops the others and is raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def drain_to_table(stream: DataFrame, purpose: str) -> DataFrame:
     """Append all that a stream has to a new Parquet table, and return that table."""
     spark = stream.sparkSession

@@ -5,17 +5,26 @@ from pathlib import Path
 import pytest
 
 from enrichlake.catalog import JOBS
-from enrichlake.cli import LIVE_TABLES, main
+from enrichlake.cli import main
 from enrichlake.deployment import Deployment, DeploymentError
+from enrichlake.live import LIVE_TABLES
 from enrichlake.plans import duckdb_sql
 from enrichlake.plans.medallion import HOPS, restore_delivery
-from enrichlake.schemas import AVERAGES, GROUPS
+from enrichlake.schemas import AVERAGES, GROUPS, RESULT_COLUMNS
 from enrichlake.sources.database import session_database
-from tests.support import assert_matches_sql, assert_rows, bios, results
+from enrichlake.streaming.dead_letters import replayed
+from tests.streams import entry
+from tests.support import assert_matches_sql, assert_rows, at, bios, changes, frame, results
 
 EXAMPLE = str(Path(__file__).parent.parent / "deployment.example.toml")
 
 
+def land(folder: Path, *rows: str) -> str:
+    folder.mkdir()
+    (folder / "results.csv").write_text("\n".join([",".join(RESULT_COLUMNS), *rows]))
+    return str(folder)
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
@@ -34,21 +43,26 @@ def test_a_scheduler_can_run_the_hops_one_by_one(spark, tiny_dir, out):
     assert_matches_sql(gold, tiny_dir, duckdb_sql.MEDALLION_RUN)
 
 
-@pytest.mark.parametrize("flags", [[], ["--refresh-bios"]])
+@pytest.mark.parametrize("flags", [[], ["--fixed-bios"]])
 def test_enrichment_from_database_to_database(spark, tmp_path, flags):
     database, prefix = session_database(spark), f"cli{len(flags)}"
     database.create(results(spark, {"athlete_id": 1, "sport": "Judo"}), f"{prefix}_results")
-    database.create(bios(spark, {"athlete_id": 1, "height": "180", "weight": "80"}), f"{prefix}_bios")
+    people = bios(spark, {"athlete_id": 1, "height": "180", "weight": "80"})
+    database.create(people, f"{prefix}_bios")
     file = tmp_path / "deployment.toml"
     file.write_text(
         f"""
         checkpoints = "{tmp_path}/checkpoints"
         databases.main.url = "{database.options["url"]}"
-        results = {{ database = "main", table = "{prefix}_results", split_by = "result_id", cuts = [5] }}
         bios = {{ database = "main", table = "{prefix}_bios", split_by = "athlete_id" }}
         input_topic.path = "{tmp_path}/input"
         output_topic.path = "{tmp_path}/output"
         output_table = {{ database = "main", table = "{prefix}_stats" }}
+        [results]
+        database = "main"
+        table = "{prefix}_results"
+        split_by = "result_id"
+        cuts = [5]
         """
     )
     main(["enrich", "--deployment", str(file), "--publish", *flags])
@@ -63,13 +77,86 @@ def test_follow_fills_each_live_table(spark, tiny_dir, tmp_path, out, table):
     file.write_text(
         f"""
         checkpoints = "{tmp_path}/checkpoints"
+        landing = "{land(tmp_path / "landing", "1,1")}"
+        first_live_year = 2023
+        results.path = "{tiny_dir}/athlete_event_results.parquet"
         bios.path = "{tiny_dir}/athlete_bio.parquet"
+        bio_changes.path = "{tiny_dir}/bio_changes.parquet"
         input_topic.path = "{tiny_dir}/result_messages.parquet"
         output_topic.path = "{tiny_dir}/stats_messages.parquet"
         """
     )
-    main(["follow", table, "--deployment", str(file), "--output", out])
-    assert not LIVE_TABLES[table][0](spark, out).read().isEmpty()
+    main(["follow", table, "--deployment", str(file), "--folder", out])
+    main(["export", table, "--folder", out, "--output", str(tmp_path / "copy")])
+    assert not spark.read.parquet(str(tmp_path / "copy")).isEmpty()
+
+
+@pytest.mark.parametrize("flags", [[], ["--fixed-bios"]])
+def test_the_enrichment_takes_other_columns(spark, tmp_path, feed, flags):
+    offers = frame(spark, "item int, brand string, price double", [(1, "b", 3.0), (2, "b", 6.0)])
+    offers.write.parquet(str(tmp_path / "offers"))
+    feed.send(*({"item": item, "shop": 'The "Corner"'} for item in (1, 1, 2, 3)))
+    file = tmp_path / "deployment.toml"
+    file.write_text(
+        f"""
+        checkpoints = "{tmp_path}/checkpoints"
+        bios.path = "{tmp_path}/offers"
+        input_topic.path = "{feed.topic.path}"
+        output_topic.path = "{tmp_path}/topic"
+        output_table.path = "{tmp_path}/table"
+        [averages]
+        key = "item"
+        groups = ["shop", "brand"]
+        from_dimension = ["brand"]
+        measures = ["price"]
+        """
+    )
+    main(["enrich", "--deployment", str(file), "--lossless", *flags])
+    sink = Deployment.load(spark, str(file)).snapshot_sink()
+    for last in (sink.last_in_topic(), sink.last_in_table()):
+        assert_rows(last.select("shop", "brand", "avg_price"), [('The "Corner"', "b", 4.0)])
+
+
+def test_mendable_dead_letters_are_replayed_once(spark, tmp_path, feed, out):
+    people = bios(spark, {"athlete_id": 7, "height": "180", "weight": "80"})
+    people.write.parquet(str(tmp_path / "bios"))
+    # The faulty messages are made up for the test.
+    mendable = [entry(1, 7, athlete_name='Cy "Do" Eff'), entry(2, "7"), entry(3, 7.0)]
+    feed.send(*mendable, entry(4, 7), entry(5, 7.5), entry(6, 8), '{"athlete_id":7,"sp', None)
+    file = tmp_path / "deployment.toml"
+    file.write_text(
+        f"""
+        checkpoints = "{tmp_path}/checkpoints"
+        bios.path = "{tmp_path}/bios"
+        input_topic.path = "{feed.topic.path}"
+        retry_topic.path = "{tmp_path}/retries"
+        """
+    )
+    main(["follow", "dead-letters", "--deployment", str(file), "--folder", out])
+    for _ in range(2):
+        main(["replay", "--deployment", str(file), "--folder", out])
+    sent = replayed(Deployment.load(spark, str(file)).topic("retry_topic"))
+    assert_rows(
+        sent.select("result_id", "athlete_id", "reason"),
+        [(1, 7, "broken"), (2, 7, "bad_id"), (3, 7, "bad_id")],
+    )
+
+
+def test_update_keeps_an_incremental_lake_current(spark, tmp_path, out):
+    change = {"change_id": 1, "athlete_id": 2, "changed_at": at("2024-01-01"), "height": "150"}
+    tables = {
+        "results": results(spark, {"athlete_id": 1}),
+        "bios": bios(spark, {"athlete_id": 1, "height": "180"}),
+        "changes": changes(spark, change),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+    update = ["update", "--root", f"{tmp_path}/lake"]
+    main([*update, "--load", f"{tmp_path}/results", f"{tmp_path}/bios"])
+    main([*update, "--add", land(tmp_path / "new", "2,1", "3,1")])
+    main([*update, "--replace", land(tmp_path / "corrected", "1,2")])
+    main([*update, "--bio-changes", f"{tmp_path}/changes", "--output", out])
+    assert_rows(spark.read.parquet(out).select("n_pairs", "avg_height"), [(3, 170.0)])
 
 
 def test_logins_come_from_the_environment(spark, monkeypatch):

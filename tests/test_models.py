@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from enrichlake.duckdb_sql import EXAMPLES, PLACE, tidy, utc
 from enrichlake.models import logistic, medals
 from enrichlake.models.physique import body_types, physique_clusters
+from enrichlake.models.prices import MARGIN, contest_win_odds
 from enrichlake.models.ratings import rate_athletes
 from enrichlake.models.strength import country_strength
 from enrichlake.schemas import RESULTS
@@ -194,6 +195,32 @@ def test_tuning_stores_one_usable_model_per_sport(spark, data_dir, tmp_path):
     assert gain_over_base_rate(scored) > 0
 
 
+def test_every_entrant_is_priced_and_every_book_adds_up(spark, data_dir):
+    priced = contest_win_odds(spark, data_dir)
+    assert_matches_sql(
+        priced.select("result_id", "athlete_id", "n_entrants"),
+        data_dir,
+        f"""SELECT *, count(*) OVER (PARTITION BY result_id) AS n_entrants
+        FROM (SELECT DISTINCT result_id, athlete_id FROM athlete_event_results
+              WHERE NOT is_team AND athlete_id IS NOT NULL AND year({utc("held_at")}) >= 2024)""",
+    )
+    book = priced.toPandas()
+    chance = book["win_probability"]
+    assert (chance > 0).all() and np.allclose(chance.groupby(book["result_id"]).sum(), 1)
+    assert np.allclose(1 / book["decimal_odds"], (chance * (1 + MARGIN)).clip(upper=1))
+    assert np.allclose((chance * book["n_entrants"])[~book["is_modelled"]], 1)
+
+
+def test_prices_foresee_held_out_winners_better_than_equal_chances(spark, sample_dir):
+    winners = sql_frame(
+        sample_dir,
+        f"""SELECT DISTINCT result_id, athlete_id FROM athlete_event_results
+        WHERE {tidy("medal")} = 'gold' AND athlete_id IS NOT NULL""",
+    )
+    won = contest_win_odds(spark, sample_dir).toPandas().merge(winners)
+    assert np.log(won["win_probability"] * won["n_entrants"]).mean() > 0
+
+
 def assert_stable_clusters(points: pd.DataFrame) -> None:
     for _, group in points.groupby("sex", dropna=False):
         builds = group[["height", "weight"]]

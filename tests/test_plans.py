@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from enrichlake import settings
 from enrichlake.catalog import JOBS
 from enrichlake.operators.cleaning import all_numeric
-from enrichlake.operators.joins import join_groups, join_stream
+from enrichlake.operators.joins import join_groups, join_stream, join_summary
 from enrichlake.operators.messages import parse_results
 from enrichlake.operators.ordered import OrderedGroups, Scan, total
 from enrichlake.operators.skew import find_hot_keys
@@ -56,6 +56,12 @@ def test_filters_on_fields_do_not_parse_a_message_again(spark, tiny_dir):
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
+def test_rows_are_not_shuffled_to_meet_a_small_summary(spark):
+    rows = spark.range(10**7).select((F.col("id") % 3).alias("k"), "id")
+    joined = join_summary(rows, rows.groupBy("k").count(), ["k"]).where("id * count < 1")
+    assert "hashpartitioning" not in final_plan(joined)
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate_by_that_key(skewed):
     assert "skew=true" in final_plan(join_groups(skewed, skewed.groupBy("k").count(), ["k"]))
 

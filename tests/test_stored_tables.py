@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrichlake import scratch
+from enrichlake.operators.averages import PairAverages
+from enrichlake.sources import keyed_table
+from enrichlake.sources.averages_table import AveragesTable, superseding
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, frame
+from tests.support import INF, NAN, assert_rows, frame
 
 COLUMNS = {"k": "string", "v": "bigint"}
 
@@ -94,6 +97,36 @@ def test_insert_missing_returns_what_it_added(open_table, rows):
     assert before <= set(table.read().inputFiles())
 
 
+def test_many_appends_do_not_pile_up_files(open_table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS_PER_BUCKET", 2)
+    table = open_table()
+    for n in range(4):
+        assert_rows(table.insert_missing(rows(("a", 0), ("a", n)).distinct()), [("a", n)])
+        assert len(table.read().inputFiles()) <= 2
+    assert_rows(table.read(), [("a", n) for n in range(4)])
+
+
+def test_revised_averages_recover_from_values_that_cannot_be_subtracted(spark, out):
+    wrong = {"plain": 0.7, "nan": NAN, "infinite": -INF, "absurd": 1e200, "large": 1e9}
+    facts = frame(spark, "g string, k string", [(g, k) for g in wrong for k in (g, "stays")])
+    kept = frame(spark, "k string, x double", [("stays", 0.1)])
+    dropped = frame(spark, "k string, x double", wrong.items())
+    averages = AveragesTable(spark, out, PairAverages(["g"], [], "k", ["x"]))
+    averages.rebuild(facts, kept.union(dropped))
+    averages.revise((facts, superseding(dropped, dropped.limit(0))), (facts, kept))
+    assert_rows(averages.read().select("g", "avg_x"), [(g, 0.1) for g in wrong], tolerance=1e-14)
+
+
+def test_a_group_that_lost_its_only_value_starts_afresh(spark, out):
+    facts = frame(spark, "g string, k string", [("g", "k")])
+    nan, null, five = (frame(spark, "k string, x double", [("k", x)]) for x in (NAN, None, 5.0))
+    averages = AveragesTable(spark, out, PairAverages(["g"], [], "k", ["x"]))
+    averages.rebuild(facts, nan)
+    averages.revise((facts, superseding(nan, null)), (facts, null))
+    averages.add(facts, five)
+    assert_rows(averages.read().select("n_pairs", "avg_x"), [(2, 5.0)])
+
+
 def test_a_log_holds_each_batch_once(spark, tmp_path, rows):
     log = ParquetLog(spark, str(tmp_path / "log"), COLUMNS)
     assert_rows(log.read(), [])

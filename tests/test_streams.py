@@ -10,20 +10,19 @@ from pyspark.errors import StreamingQueryException
 
 from enrichlake.duckdb_sql import MESSAGES
 from enrichlake.functions.times import DAY_MICROS
-from enrichlake.operators.averages import STREAM_RULES
 from enrichlake.schemas import BIO_CHANGE_COLUMNS, RESULT_COLUMNS
-from enrichlake.sources.averages_table import AveragesTable
 from enrichlake.sources.tables import stream_parquet
 from enrichlake.streaming.decoding import start_read_back
-from enrichlake.streaming.deduplication import start_averages_once
+from enrichlake.streaming.deduplication import AveragesOnce
 from enrichlake.streaming.enrichment import start_enrichment, start_refreshing_enrichment
 from enrichlake.streaming.frequent_keys import FrequentKeys, stream_frequent_keys
 from enrichlake.streaming.lake import LandingLake, TopicLake
 from enrichlake.streaming.registrations import WaitingRoom
+from enrichlake.streaming.runner import await_all
 from enrichlake.streaming.sinks import SnapshotSink
 from enrichlake.streaming.standings import AthleteForm, LiveMedalTable
 from enrichlake.streaming.upserts import CurrentBios
-from enrichlake.streaming.windows import Bursts, DailyAverages
+from enrichlake.streaming.windows import Bursts, DailyAverages, SlidingMedalRate
 from tests.streams import entry
 from tests.support import assert_rows, at, bios, changes, message, run_sql
 
@@ -98,10 +97,10 @@ def test_read_back_keeps_digits_and_stops_by_itself(spark, feed, runner, out):
 
 def test_resent_messages_count_once_through_crashes(spark, feed, runner, out, drain_with_crashes):
     people = bios(spark, TALL, SHORT)
-    averages = AveragesTable(spark, out, STREAM_RULES)
+    averages = AveragesOnce(spark, out)
     for arriving in ([entry(1, 1)] * 3, [entry(1, 1), entry(None, 2), entry(None, 2)]):
         feed.send(*arriving)
-        drain_with_crashes(lambda: start_averages_once(feed.topic, people, averages, runner))
+        drain_with_crashes(lambda: averages.start(feed.topic, people, runner))
     assert_rows(averages.read().select("n_pairs", "avg_height"), [(2, 175.0)])
 
 
@@ -159,6 +158,28 @@ def test_late_and_undated_messages_are_set_aside_whole(spark, feed, runner, out)
     )
 
 
+@pytest.mark.parametrize(("watermark", "n_counted"), [(None, 2), ("30 days", 1)])
+def test_a_straggler_counts_unless_a_watermark_has_closed_its_windows(
+    spark, feed, runner, out, watermark, n_counted
+):
+    rates = SlidingMedalRate(spark, out, watermark)
+    for day in ("2024-01-10", "2024-06-01", "2024-01-10"):
+        feed.send(entry(1, 1, timestamp=f"{day}T00:00:00Z"))
+        rates.start(feed.topic, runner).awaitTermination()
+    january = rates.read().where("window_start < '2024-03-01'")
+    assert_rows(january.select("n_messages"), [(n_counted,)] * 7)
+
+
+def test_a_failing_stream_stops_the_others_of_its_job(feed, runner, out):
+    feed.send(entry(1, 1))
+    live = replace(runner, interval="1 second")
+    healthy = live.part("healthy").append_to(feed.topic.stream(), out)
+    failing = live.part("failing").on_rows(feed.topic.stream(), Mock(side_effect=OSError("down")))
+    with pytest.raises(StreamingQueryException, match="down"):
+        await_all([healthy, failing])
+    assert not healthy.isActive
+
+
 def test_a_late_change_does_not_revive_a_deleted_athlete(spark, tmp_path, runner, out):
     log, dimension = str(tmp_path / "changes"), CurrentBios(spark, out)
     for number, (kind, day) in enumerate([("delete", "2024-02-01"), ("update", "2024-01-01")]):
