@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take landed CSV files through bronze and silver to gold."""
-    lake = Lake.under(spark, args.root, args.landing)
+    lake = replace(Lake.under(spark, args.root, args.landing), infer_types=not args.declared_types)
     run_folder = args.run_id and f"{args.root}/runs/{args.run_id}"
     for hop in [args.hop] if args.hop else HOPS:
         for rows in lake.run_hop(hop, run_folder).values():
@@ -150,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--landing", help="folder of <table>/*.csv; default <root>/landing")
     lake.add_argument("--hop", choices=HOPS, help="run only this hop")
     lake.add_argument("--run-id", help="a failed run resumes when given the same id again")
+    lake.add_argument("--declared-types", action="store_true", help="skip the inference pass")
     lake.add_argument("--show", type=int, default=5, help="rows to print of each written table")
 
     update = command("update", _update, delivering)

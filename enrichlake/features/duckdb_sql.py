@@ -1,6 +1,15 @@
 """What the feature jobs return, stated as DuckDB SQL for the tests."""
 
-from enrichlake.duckdb_sql import EXAMPLES, MEDALS, MESSAGES, SILVER_PAIRS, finite, silver, tidy, utc
+from enrichlake.duckdb_sql import (
+    EXAMPLES,
+    MEDALS,
+    MESSAGES,
+    SILVER_PAIRS,
+    finite,
+    silver,
+    tidy,
+    utc,
+)
 
 MEDAL_FEATURE_TABLE = f"""
 WITH {EXAMPLES}

@@ -34,7 +34,10 @@ def prior_averages(results: DataFrame, bios: DataFrame, editions: DataFrame) ->
         *group,
         F.coalesce(prior["n_pairs"], F.lit(0)).alias("n_prior"),
         F.try_divide(prior["n_medals"], prior["n_pairs"]).alias("prior_medal_rate"),
-        *(F.try_divide(prior[f"sum_{m}"], prior[f"n_{m}"]).alias(f"prior_avg_{m}") for m in MEASURES),
+        *(
+            F.try_divide(prior[f"sum_{m}"], prior[f"n_{m}"]).alias(f"prior_avg_{m}")
+            for m in MEASURES
+        ),
     )
 
 

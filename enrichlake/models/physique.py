@@ -25,7 +25,8 @@ def impute_weights(results: DataFrame, bios: DataFrame) -> DataFrame:
     """For athletes with a height but no weight, the least-squares weight of their sport and sex."""
     sports = results.select("athlete_id", *tidied("sport")).distinct()
     builds = bios.select("athlete_id", *tidied("sex"), *(plausible(m).alias(m) for m in MEASURES))
-    cases = materialize(sports.join(builds.dropna(subset="height").distinct(), "athlete_id"), "cases")
+    measured = builds.dropna(subset="height").distinct()
+    cases = materialize(sports.join(measured, "athlete_id"), "cases")
     lines = cases.dropna(subset="weight").groupBy("sport", "sex").agg(
         F.count("*").alias("n_train"),
         F.when(F.min("height") < F.max("height"), F.regr_slope("weight", "height")).alias("slope"),
@@ -76,12 +77,14 @@ def _with_squares(builds: DataFrame, n_types: int) -> DataFrame:
 def _cluster(squares: pd.DataFrame, n_types: int) -> pd.DataFrame:
     squares = squares.sort_values("square")
     points, weights = squares[list(MEASURES)].to_numpy(), squares["n"].to_numpy(float)
-    random = np.random.default_rng(0)
-    attempts = (_lloyd(points, weights, min(n_types, len(points)), random) for _ in range(_RESTARTS))
+    k, random = min(n_types, len(points)), np.random.default_rng(0)
+    attempts = (_lloyd(points, weights, k, random) for _ in range(_RESTARTS))
     _, labels, centres = min(attempts, key=lambda attempt: attempt[0])
     numbers = np.argsort(np.lexsort((centres[:, 1], centres[:, 0]))) + 1
     return squares[["sex", "square"]].assign(
-        cluster_no=numbers[labels], centre_height=centres[labels, 0], centre_weight=centres[labels, 1]
+        cluster_no=numbers[labels],
+        centre_height=centres[labels, 0],
+        centre_weight=centres[labels, 1],
     )
 
 

@@ -64,7 +64,7 @@ def rate_athletes(results: DataFrame, small_field: int = SMALL_FIELD) -> DataFra
 
 
 def _outcomes(results: DataFrame) -> DataFrame:
-    """Each entrant with the ``field_size`` and the number of opponents ``beaten``, a tie as half."""
+    """Each entrant with the ``field_size`` and the opponents ``beaten``, a tie as half."""
     placed = results.where(~F.col("is_team")).select(
         *tidied("sport"),
         utc_year("held_at").alias("held_year"),

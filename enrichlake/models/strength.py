@@ -15,7 +15,7 @@ from enrichlake import settings
 from enrichlake.functions.outcomes import place_number
 from enrichlake.functions.text import tidied
 from enrichlake.models.logistic import safe_step
-from enrichlake.operators.joins import join_groups
+from enrichlake.operators.joins import join_summary
 from enrichlake.schemas import RESULTS
 from enrichlake.sources.tables import read_table
 
@@ -32,15 +32,17 @@ def count_games(results: DataFrame) -> DataFrame:
     Each sport's contests are dealt into shards of bounded size, and a shard's games are one
     matrix product, so no row is made for a single game.
     """
-    placed = results.select(*tidied("sport", "country_noc"), "result_id", place_number().alias("place"))
+    place = place_number().alias("place")
+    placed = results.select(*tidied("sport", "country_noc"), "result_id", place)
     standings = (
-        placed.where((F.col("sport") != "") & (F.col("country_noc") != "") & F.col("place").isNotNull())
+        placed.where((F.col("sport") != "") & (F.col("country_noc") != ""))
+        .dropna(subset="place")
         .groupBy("sport", "result_id", "country_noc")
         .agg(F.min("place").alias("place"))
     )
     n_shards = F.ceil(F.count("*") / settings.max_group_rows(results.sparkSession))
     sports = placed.groupBy("sport").agg(n_shards.alias("n_shards"))
-    sharded = join_groups(standings, sports, ["sport"]).select(
+    sharded = join_summary(standings, sports, ["sport"]).select(
         *standings.columns, F.pmod(F.xxhash64("result_id"), "n_shards").alias("shard")
     )
     return (

@@ -8,7 +8,7 @@ from enrichlake.operators.ordered import OrderedGroups
 from enrichlake.operators.timelines import collapse_runs, join_as_of
 from enrichlake.schemas import BIO_CHANGES, BIO_VALUES, BIOS, CHANGE_ORDER, RESULTS
 from enrichlake.scratch import new_folder
-from enrichlake.sources.tables import overwrite_verified, read_table, read_tables
+from enrichlake.sources.tables import read_table, read_tables, write_new
 
 
 def is_delete(kind: str = "change_kind") -> Column:
@@ -79,7 +79,7 @@ def with_bio_as_of(results: DataFrame, bios: DataFrame, changes: DataFrame) -> D
 def bio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of each bio with their validity periods."""
     history = versions(read_table(spark, data_dir, BIO_CHANGES))
-    return overwrite_verified(history, new_folder(spark, "bio-history"))
+    return write_new(history, new_folder(spark, "bio-history"))
 
 
 def results_with_bio_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

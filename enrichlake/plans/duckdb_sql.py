@@ -82,7 +82,8 @@ GOLD_AFTER_BIO_CHANGES = f"""
 WITH {silver()},
 decisive AS (
     SELECT * FROM bio_changes
-    QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY changed_at DESC, change_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY athlete_id
+                               ORDER BY changed_at DESC, change_id DESC) = 1),
 changed_bios AS (
     SELECT athlete_id, sex, height, weight FROM silver_bios ANTI JOIN decisive USING (athlete_id)
     UNION ALL
@@ -133,7 +134,8 @@ kept AS (
     QUALIFY row_number() OVER (PARTITION BY sport, medal, sex, country_noc, snapshot_at
                                ORDER BY msg_partition DESC, msg_offset DESC) = 1),
 marked AS (
-    SELECT *, means IS DISTINCT FROM lag(means) OVER (PARTITION BY grp ORDER BY snapshot_at) AS turns
+    SELECT *,
+        means IS DISTINCT FROM lag(means) OVER (PARTITION BY grp ORDER BY snapshot_at) AS turns
     FROM kept),
 numbered AS (
     SELECT *, count_if(turns) OVER (PARTITION BY grp ORDER BY snapshot_at) AS run FROM marked),

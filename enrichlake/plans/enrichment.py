@@ -15,7 +15,7 @@ from enrichlake.schemas import (
     pick,
 )
 from enrichlake.scratch import new_folder
-from enrichlake.sources.tables import read_table, read_tables
+from enrichlake.sources.tables import read_table, read_tables, spread_small_file, table_path
 from enrichlake.sources.topics import FolderTopic, Topic
 
 
@@ -36,11 +36,17 @@ def widen(
     return facts.join(dimension.withColumnsRenamed({name: prefix + name for name in shared}), key)
 
 
+def results_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """A new topic to which the results table of a data folder has been published."""
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    path = table_path(data_dir, RESULTS)
+    publish_table(spread_small_file(spark.read.parquet(path), path), topic)
+    return topic
+
+
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the results table to a new topic; returns its keys and values as read back."""
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    publish_table(read_table(spark, data_dir, RESULTS), topic)
-    return topic.read().select("msg_key", "msg_value").toDF("key", "value")
+    return results_topic(spark, data_dir).read().select("msg_key", "msg_value").toDF("key", "value")
 
 
 def decode_messages_losslessly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from enrichlake.concurrency import concurrently
 from enrichlake.functions.outcomes import contest_block
 from enrichlake.operators.averages import GOLD_RULES
-from enrichlake.operators.cleaning import clean_text, to_silver
+from enrichlake.operators.cleaning import clean_text, conform, to_silver
 from enrichlake.operators.joins import join_groups
 from enrichlake.plans.bio_changes import apply_changes, last_changes
 from enrichlake.schemas import (
@@ -59,8 +59,8 @@ class IncrementalLake:
         """Build silver and gold from whole bronze tables."""
         concurrently(
             results.sparkSession,
-            partial(self.results.overwrite, to_silver(results)),
-            partial(self.bios.overwrite, to_silver(bios)),
+            partial(self.results.overwrite, to_silver(conform(results, RESULT_COLUMNS))),
+            partial(self.bios.overwrite, to_silver(conform(bios, BIO_COLUMNS))),
         )
         self._rebuild_gold_if_behind()
 

@@ -64,7 +64,8 @@ class Lake:
     """The folders of a lake and the hops between them. Each hop returns what it wrote.
 
     ``tables`` lists the source tables with the column types known in advance, if any. Gold pairs
-    two of them, ``facts`` and ``dimension``, by the ``rules``.
+    two of them, ``facts`` and ``dimension``, by the ``rules``. Without ``infer_types``, the files
+    must have the declared columns in order, and are read once instead of twice.
     """
 
     spark: SparkSession
@@ -76,6 +77,7 @@ class Lake:
     facts: str = RESULTS
     dimension: str = BIOS
     rules: PairAverages = GOLD_RULES
+    infer_types: bool = True
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, landing_folder: str | None = None) -> "Lake":
@@ -84,8 +86,9 @@ class Lake:
         return cls(spark, landing_folder or f"{root}/landing", *layers)
 
     def load_bronze(self, table: str) -> DataFrame:
-        """Copy the CSV files in ``<landing>/<table>`` to bronze, with inferred types."""
-        rows = landing.read_inferred(self.spark, f"{self.landing}/{table}", self.tables[table])
+        """Copy the CSV files in ``<landing>/<table>`` to bronze, typed."""
+        read = landing.read_inferred if self.infer_types else landing.read_declared
+        rows = read(self.spark, f"{self.landing}/{table}", self.tables[table])
         return self.bronze.overwrite(table, rows)
 
     def refine_silver(self, table: str) -> DataFrame:

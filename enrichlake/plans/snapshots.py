@@ -9,7 +9,7 @@ from enrichlake.operators.ordered import OrderedGroups
 from enrichlake.operators.timelines import collapse_runs
 from enrichlake.schemas import AVERAGES, GROUPS, MESSAGE_ID, STATS_MESSAGES
 from enrichlake.scratch import materialize, new_folder
-from enrichlake.sources.tables import overwrite_verified, read_table
+from enrichlake.sources.tables import read_table, write_new
 
 
 def newest(messages: DataFrame) -> DataFrame:
@@ -34,4 +34,4 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log of snapshots as the periods between changes of each group's averages."""
     periods = compact(read_table(spark, data_dir, STATS_MESSAGES))
-    return overwrite_verified(periods, new_folder(spark, "stats-history"))
+    return write_new(periods, new_folder(spark, "stats-history"))

@@ -31,7 +31,8 @@ SELECT table_name, file_name, line_no,
             THEN 'open_quote'
          WHEN len(raw) <> n_fields THEN 'field_count'
          WHEN len([id FOR id IN ids
-                   IF TRY_CAST(id AS BIGINT) IS NULL OR NOT regexp_matches(id, '^ *[+-]?\d+ *$')]) > 0
+                   IF TRY_CAST(id AS BIGINT) IS NULL
+                       OR NOT regexp_matches(id, '^ *[+-]?\d+ *$')]) > 0
             THEN 'bad_id' END AS reason,
     line_text
 FROM lines WHERE reason IS NOT NULL"""
@@ -47,7 +48,8 @@ cells AS (
 SELECT table_name, column_name,
     CASE count(v)
         WHEN 0 THEN 'text'
-        WHEN count(TRY_CAST(v AS BIGINT)) FILTER (regexp_matches(v, '^ *[+-]?\d+ *$')) THEN 'integer'
+        WHEN count(TRY_CAST(v AS BIGINT)) FILTER (regexp_matches(v, '^ *[+-]?\d+ *$'))
+            THEN 'integer'
         WHEN count(TRY_CAST(v AS DOUBLE)) THEN 'double'
         WHEN count(*) FILTER (lower(v) IN ('true', 'false')) THEN 'boolean'
         WHEN count(TRY_CAST(v AS TIMESTAMP)) FILTER (regexp_matches(v, '^\d+-\d\d-\d\d(T|$)'))

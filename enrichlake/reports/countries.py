@@ -7,7 +7,7 @@ from enrichlake.functions.outcomes import medal_counts
 from enrichlake.functions.text import tidied, tidy
 from enrichlake.schemas import EDITIONS, MEDALS, RESULTS
 from enrichlake.scratch import new_folder
-from enrichlake.sources.tables import overwrite_verified, read_table, read_tables
+from enrichlake.sources.tables import read_table, read_tables, write_new
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -63,6 +63,6 @@ def medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_athlete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different athletes of each sport and country from stored per-edition sketches."""
+    """Estimate the different athletes of each sport and country from sketches per edition."""
     sketches = athlete_sketches(read_table(spark, data_dir, RESULTS))
-    return estimate_athletes(overwrite_verified(sketches, new_folder(spark, "athlete-sketches")))
+    return estimate_athletes(write_new(sketches, new_folder(spark, "athlete-sketches")))

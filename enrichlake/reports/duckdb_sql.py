@@ -22,7 +22,8 @@ WITH {SILVER_PAIRS}
 SELECT sport, medal, sex, country_noc, count(*) AS n_athletes,
     avg(height) AS avg_height, avg(weight) AS avg_weight,
     median(height) AS median_height, median(weight) AS median_weight
-FROM (SELECT sport, medal, sex, country_noc, athlete_id, max(height) AS height, max(weight) AS weight
+FROM (SELECT sport, medal, sex, country_noc, athlete_id,
+          max(height) AS height, max(weight) AS weight
       FROM pairs GROUP BY ALL)
 GROUP BY ALL"""
 
@@ -52,7 +53,8 @@ centred AS (
     SELECT *, median(amount) OVER (PARTITION BY sport, sex, measure) AS group_median
     FROM (SELECT DISTINCT * FROM readings)),
 scaled AS (
-    SELECT *, median(abs(amount - group_median)) OVER (PARTITION BY sport, sex, measure) AS group_mad
+    SELECT *,
+        median(abs(amount - group_median)) OVER (PARTITION BY sport, sex, measure) AS group_mad
     FROM centred)
 SELECT *, 0.6745 * (amount - group_median) / group_mad AS score
 FROM scaled WHERE group_mad > 0 AND abs(score) > 3.5"""

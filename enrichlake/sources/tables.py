@@ -1,4 +1,4 @@
-"""Plain Parquet tables: read by name from a data folder, streamed, or overwritten and verified."""
+"""Plain Parquet tables: read by name from a data folder, streamed, written and verified."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,11 @@ from enrichlake import settings
 from enrichlake.schemas import Columns, ddl
 from enrichlake.sources import files
 
+# By default Spark gives a task no less than the first of these sizes of a file. Compressed JSON
+# is worth a task of its own from the second on.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = 256 * 2**10
+
 
 class VerificationError(RuntimeError):
     """A table does not hold what was just written to it."""
@@ -33,6 +38,19 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows read from ``path`` over the cores, ahead of costly work on each row.
+
+    This only happens for a single file that would leave most cores idle, so the shuffle is small.
+    """
+    spark = rows.sparkSession
+    if not files.is_file(spark, path):
+        return rows
+    size, cores = files.size(spark, path), spark.sparkContext.defaultParallelism
+    n_splits, n_tasks = size // _SMALLEST_SPLIT + 1, min(size // _WORTH_A_TASK, cores)
+    return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
+
+
 def stream_parquet(
     spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -42,7 +60,7 @@ def stream_parquet(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+        return spread_small_file(reader.parquet(f"{path[:-1]}[{path[-1]}]"), path)
     return reader.parquet(path)
 
 
@@ -52,6 +70,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, columns: Columns
     return stream_parquet(spark, path, columns, settings.files_per_batch(spark))
 
 
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table to a path that must not exist yet, and return it as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def overwrite_verified(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table, check its types and row count, and return it as read back.
 

@@ -13,17 +13,8 @@ from enrichlake.operators.cleaning import all_numeric
 from enrichlake.operators.joins import join_stream
 from enrichlake.operators.messages import Reader, decode, parse, parse_results, stripped_payload
 from enrichlake.operators.skew import find_hot_keys
-from enrichlake.plans.enrichment import publish_table
-from enrichlake.schemas import (
-    AVERAGES,
-    BIOS,
-    GROUPS,
-    MEASURES,
-    MESSAGE_ID,
-    RESULT_MESSAGES,
-    RESULTS,
-    pick,
-)
+from enrichlake.plans.enrichment import results_topic
+from enrichlake.schemas import AVERAGES, BIOS, GROUPS, MEASURES, MESSAGE_ID, RESULT_MESSAGES, pick
 from enrichlake.scratch import cached, new_folder
 from enrichlake.sources.averages_table import AveragesTable
 from enrichlake.sources.batch_log import ParquetLog
@@ -141,10 +132,8 @@ def enrichment_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the results table, enrich that topic and read the averages off the output topic."""
-    results, bios = read_tables(spark, data_dir, RESULTS, BIOS)
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    topic, bios = results_topic(spark, data_dir), read_table(spark, data_dir, BIOS)
     sink = SnapshotSink.under(spark, new_folder(spark, "snapshots"))
-    publish_table(results, topic)
     start_enrichment(topic, bios, sink.write, Runner.from_start(spark)).awaitTermination()
     return sink.last_in_topic().select(*GROUPS, *AVERAGES)
 

@@ -32,7 +32,7 @@ from enrichlake.schemas import (
 from enrichlake.scratch import cached, materialize, new_folder
 from enrichlake.sources.batch_log import BATCH_ID, ParquetLog
 from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable
-from enrichlake.sources.tables import overwrite_verified, read_tables
+from enrichlake.sources.tables import read_tables, write_new
 from enrichlake.sources.topics import FolderTopic, Topic, archived_topic
 from enrichlake.streaming.enrichment import join_athletes
 from enrichlake.streaming.replay import replay_by_year
@@ -103,9 +103,11 @@ class LearningOdds:
             before = self.entries.lookup(batch)
             with cached(latest_per_key(before.unionByName(batch), _ENTRY, MESSAGE_ORDER)) as after:
                 if not self.models.has_applied(batch_id):
-                    examples = batch.join(athletes, "athlete_id")
+                    examples, retracted, added = (
+                        entries.join(athletes, "athlete_id") for entries in (batch, before, after)
+                    )
                     self.odds.write(logistic.score(examples, self.models.read(), SPORT), batch_id)
-                    self._learn(*(e.join(athletes, "athlete_id") for e in (before, after)), batch_id)
+                    self._learn(retracted, added, batch_id)
                 # Entries go last: until they are written, a repeated batch sees the same before.
                 self.entries.merge(after, label=batch_id)
 
@@ -157,7 +159,7 @@ def stream_medal_odds(spark: SparkSession, data_dir: str, first_live_year: int =
     results, bios = read_tables(spark, data_dir, RESULTS, BIOS)
     athletes = athlete_features(bios)
     trained = train(past_examples(results, athletes, first_live_year))
-    models = overwrite_verified(trained, new_folder(spark, "medal-models"))
+    models = write_new(trained, new_folder(spark, "medal-models"))
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
     return drain_to_table(scored_messages(topic, athletes, models), "odds")
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from enrichlake.scratch import cached, new_folder
+from enrichlake.scratch import new_folder
 from enrichlake.sources.tables import empty_table
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -70,15 +70,16 @@ class Runner:
         (``update``). ``large_state`` is for groups whose number grows with the data.
         """
         spark = stream.sparkSession
+        staging = new_folder(spark, "batch")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # State is committed by computing the batch, which must happen once and in full,
-            # whether the writer then skips the batch or reads it several times.
-            with cached(batch):
-                batch.count()
-                write(_in_session(spark, batch), batch_id)
+            # Computing the batch updates the state, which must happen once and in full, whether
+            # the writer then skips the batch or reads it often. A cache would not ensure that: it
+            # is lost with its executor, and Spark misses it in a plan that names the batch twice.
+            batch.write.mode("overwrite").parquet(staging)
+            write(spark.read.schema(batch.schema).parquet(staging), batch_id)
 
-        with _defaults(spark, _LARGE_STATE if large_state else {}):
+        with _defaults(spark, _LARGE_STATE if large_state else _small_state(spark)):
             return self.writer(stream, mode).foreachBatch(write_batch).start()
 
 
@@ -100,8 +101,14 @@ def drain_to_table(stream: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(path)
 
 
+def _small_state(spark: SparkSession) -> dict[str, str]:
+    # Every partition writes state files in every batch, so Spark's 200 are too many for few cores.
+    n_partitions = min(max(spark.sparkContext.defaultParallelism, 8), 200)
+    return {"spark.sql.shuffle.partitions": str(n_partitions)}
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    # A batch belongs to the stream's own session, where adaptive execution may be switched off.
+    # A batch belongs to the stream's own session, whose settings are those of its checkpoint.
     return empty_table(spark, dict(batch.dtypes)).unionByName(batch)
 
 

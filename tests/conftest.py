@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs are over before the JVM's optimizing compiler would pay off.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -60,7 +60,10 @@ def write_tables(folder: Path, seed: int, size: int = 400) -> str:
     tables = {
         schemas.RESULTS: (schemas.RESULT_COLUMNS, make.with_repeats(make.result, size)),
         schemas.BIOS: (schemas.BIO_COLUMNS, make.with_repeats(make.bio, size // 8)),
-        schemas.BIO_CHANGES: (schemas.BIO_CHANGE_COLUMNS, make.with_repeats(make.change, size // 3)),
+        schemas.BIO_CHANGES: (
+            schemas.BIO_CHANGE_COLUMNS,
+            make.with_repeats(make.change, size // 3),
+        ),
         schemas.EDITIONS: (EDITION_COLUMNS, EDITIONS[:size]),
         schemas.RESULT_MESSAGES: (schemas.MESSAGE_COLUMNS, make.topic(make.result_fields, size)),
         schemas.STATS_MESSAGES: (schemas.MESSAGE_COLUMNS, make.topic(make.stats_fields, size)),

@@ -63,7 +63,8 @@ def changes(spark: SparkSession, *rows: Mapping) -> DataFrame:
 def message(offset: int, value: Mapping | str | None, time: str = "2024-01-01", **more) -> dict:
     """One message, with a mapping as its value encoded as JSON."""
     text = json.dumps(value) if isinstance(value, Mapping) else value
-    return {"msg_partition": 0, "msg_offset": offset, "msg_value": text, "msg_time": at(time)} | more
+    usual = {"msg_partition": 0, "msg_offset": offset, "msg_value": text, "msg_time": at(time)}
+    return usual | more
 
 
 def messages(spark: SparkSession, *rows: Mapping) -> DataFrame:

@@ -53,7 +53,7 @@ def test_as_instant_needs_a_zone(spark):
 
 
 def test_as_timestamp_takes_utc_without_a_zone(spark):
-    cases = {"2024-07-14T09:30": at("2024-07-14T09:30"), "2024-07-14": at("2024-07-14"), "2024": None}
+    cases = {given: at(given) for given in ("2024-07-14T09:30", "2024-07-14")} | {"2024": None}
     check(spark, values.as_timestamp, cases)
 
 

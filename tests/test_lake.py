@@ -1,8 +1,10 @@
 """The batch lake and its incremental upkeep."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from enrichlake.operators.averages import GOLD_RULES
 from enrichlake.plans.incremental import IncrementalLake
@@ -12,7 +14,11 @@ from enrichlake.schemas import AVERAGES, BIOS, GROUPS, RESULTS
 from enrichlake.sources.landing import MissingDelivery, read_declared, read_inferred, restore_files
 from tests.support import assert_rows, at, bios, changes, lines, results, rows_of
 
-RESULT_FILE = "athlete_id,sport,medal,country_noc\n1,Judo,Gold,QAA\n01, JUDO,gold,qaa\n2,Judo,,QAA\n"
+RESULT_FILE = """athlete_id,sport,medal,country_noc
+1,Judo,Gold,QAA
+01, JUDO,gold,qaa
+2,Judo,,QAA
+"""
 BIO_FILE = "athlete_id,sex,height,weight\n1,Male,180,80\n2,Male,170,n/a\npending,Male,1,1\n"
 GOLD = [("judo", "gold", "male", "qaa", 180.0, 80.0), ("judo", None, "male", "qaa", 170.0, None)]
 
@@ -50,6 +56,17 @@ def test_a_failed_run_stops_and_is_resumed_without_loading_again(spark, tmp_path
     assert lake.bronze.read(RESULTS).inputFiles() == loaded
 
 
+def test_declared_types_give_the_same_gold_without_inference(spark, tmp_path):
+    tables = {}
+    for table, text in {"starts": RESULT_FILE, "people": BIO_FILE}.items():
+        land(tmp_path, table, text)
+        header = text.splitlines()[0].split(",")
+        tables[table] = dict.fromkeys(header, "string") | {"athlete_id": "bigint"}
+    lake = Lake.under(spark, str(tmp_path))
+    lake = replace(lake, tables=tables, facts="starts", dimension="people", infer_types=False)
+    assert_rows(lake.run().select(*GROUPS, *AVERAGES), GOLD)
+
+
 def test_inference_never_alters_a_declared_column(spark, tmp_path):
     folder = land(tmp_path, "t", f"id,height,edition,extra\n5.7,+70,1,1.5\n{2**53 + 1},180,2,2\n")
     rows = read_inferred(spark, folder, {"id": "bigint", "height": "string", "edition": "bigint"})
@@ -95,8 +112,9 @@ def result(contest: int, athlete: int, sport: str) -> dict:
 @pytest.fixture
 def lake(spark, tmp_path):
     loaded = IncrementalLake(spark, str(tmp_path))
+    judo = [result(1, 1, "Judo"), result(1, 2, "Judo")]
     loaded.load(
-        results(spark, result(1, 1, "Judo"), result(1, 2, "Judo"), result(2, 3, "Luge"), result(3, 1, "Polo")),
+        results(spark, *judo, result(2, 3, "Luge"), result(3, 1, "Polo")),
         bios(
             spark,
             {"athlete_id": 1, "height": "180"},
@@ -118,10 +136,21 @@ def stamp_of(lake, sport):
     return lake.gold.read().where(f"sport = '{sport}'").first().timestamp
 
 
+def test_a_first_load_takes_bronze_whose_ids_were_inferred_as_text(spark, tmp_path):
+    ids = F.explode(F.lit(["1", "pending"]))
+    loaded = IncrementalLake(spark, str(tmp_path))
+    loaded.load(
+        results(spark, {"sport": "Judo"}).withColumn("athlete_id", ids),
+        bios(spark, {"height": "180"}).withColumn("athlete_id", ids),
+    )
+    assert_rows(heights(loaded), [("judo", 1, 180.0)])
+
+
 def test_redelivered_results_count_once(spark, lake):
     untouched = stamp_of(lake, "polo")
+    delivery = results(spark, result(2, 3, " LUGE"), result(4, 1, "Luge"), result(3, 1, "Polo"))
     for _ in range(2):
-        lake.add_results(results(spark, result(2, 3, " LUGE"), result(4, 1, "Luge"), result(3, 1, "Polo")))
+        lake.add_results(delivery)
     assert_rows(heights(lake).where("sport <> 'judo'"), [("luge", 2, 170.0), ("polo", 1, 180.0)])
     assert stamp_of(lake, "polo") == untouched
 

@@ -30,7 +30,8 @@ from tests.support import (
 )
 
 EXAMPLE_SCHEMA = (
-    "sport string, held_year int, sex string, country_noc string, height double, weight double, won int"
+    "sport string, held_year int, sex string, country_noc string, "
+    "height double, weight double, won int"
 )
 
 
@@ -80,7 +81,8 @@ def test_strengths_solve_their_equations(spark, data_dir):
         data_dir,
         f"""WITH standings AS (
             SELECT {tidy("sport")} AS s, result_id, {tidy("country_noc")} AS c, min({PLACE}) AS best
-            FROM athlete_event_results WHERE s <> '' AND c <> '' GROUP BY ALL HAVING best IS NOT NULL)
+            FROM athlete_event_results WHERE s <> '' AND c <> ''
+            GROUP BY ALL HAVING best IS NOT NULL)
         SELECT s, a.c, b.c, CAST(1 + sign(b.best - a.best) AS DOUBLE) / 2
         FROM standings a JOIN standings b USING (s, result_id) WHERE a.c <> b.c""",
     )
@@ -143,11 +145,11 @@ def test_the_backtest_scores_every_example_that_has_a_past(spark, data_dir):
     )
 
 
-def test_models_beat_the_base_rate_on_held_out_years(spark, sample_dir, tmp_path):
+def test_models_beat_the_base_rate_on_held_out_years(spark, sample_dir, out):
     assert gain_over_base_rate(medals.medal_model_per_sport(spark, sample_dir)) > 0.05
-    backtested = medals.medal_model_backtest(spark, sample_dir, report_path=str(tmp_path))
+    backtested = medals.medal_model_backtest(spark, sample_dir, report_path=out)
     assert gain_over_base_rate(backtested) > 0.05
-    report = spark.read.parquet(str(tmp_path))
+    report = spark.read.parquet(out)
     assert report.agg(F.sum("n_scored")).first()[0] == backtested.count()
 
 
@@ -164,7 +166,8 @@ def test_medals_of_a_year_never_affect_its_probabilities(spark, odd_dir):
 def test_null_and_unseen_categories_are_scored_without_an_effect(spark):
     seen = [("judo", 2020, None, "qaa", 180.0, 80.0, 1)] * 5000
     countries = ["qaa", "new", None]
-    fresh = frame(spark, EXAMPLE_SCHEMA, [("judo", 2024, "new", c, 250.0, 250.0, 0) for c in countries])
+    unseen = [("judo", 2024, "new", country, 250.0, 250.0, 0) for country in countries]
+    fresh = frame(spark, EXAMPLE_SCHEMA, unseen)
     scored = logistic.score(fresh, medals.train(frame(spark, EXAMPLE_SCHEMA, seen)), ["sport"])
     chance = dict(scored.select("country_noc", "probability").collect())
     assert 0.5 < chance["new"] == chance[None] <= chance["qaa"] < 1
@@ -173,8 +176,12 @@ def test_null_and_unseen_categories_are_scored_without_an_effect(spark):
 def test_tuning_finds_the_kind_that_made_the_medals(spark):
     draw = random.Random(4)
     rules = {"tall": lambda h: h > 185, "middling": lambda h: abs(h - 175) < 6}
-    builds = [(draw.randint(2015, 2024), draw.gauss(175, 10), draw.gauss(70, 8)) for _ in range(1500)]
-    rows = [(s, y, None, None, h, w, int(wins(h))) for s, wins in rules.items() for y, h, w in builds]
+    builds = [
+        (draw.randint(2015, 2024), draw.gauss(175, 10), draw.gauss(70, 8)) for _ in range(1500)
+    ]
+    rows = [
+        (s, y, None, None, h, w, int(wins(h))) for s, wins in rules.items() for y, h, w in builds
+    ]
     rows.append(("debut", 2024, None, None, 180.0, 80.0, 1))
     models = {m.sport: m for m in medals.tune(frame(spark, EXAMPLE_SCHEMA, rows)).collect()}
 
@@ -186,11 +193,11 @@ def test_tuning_finds_the_kind_that_made_the_medals(spark):
     assert (models["debut"].kind, models["debut"].log_loss) == ("linear", None)
 
 
-def test_tuning_stores_one_usable_model_per_sport(spark, data_dir, tmp_path):
-    chosen = medals.medal_model_tuning(spark, data_dir, models_path=str(tmp_path))
+def test_tuning_stores_one_usable_model_per_sport(spark, data_dir, out):
+    chosen = medals.medal_model_tuning(spark, data_dir, models_path=out)
     sports = f"WITH {EXAMPLES} SELECT DISTINCT sport FROM examples WHERE held_year IS NOT NULL"
     assert_matches_sql(chosen.select("sport"), data_dir, sports)
-    stored = spark.read.parquet(str(tmp_path))
+    stored = spark.read.parquet(out)
     scored = logistic.score(medals.stored_examples(spark, data_dir), stored, ["sport"], "inner")
     assert gain_over_base_rate(scored) > 0
 
@@ -243,7 +250,8 @@ def test_body_types_are_stable_and_cover_every_build(spark, data_dir):
         clustered.select("athlete_id", "sex", "height", "weight"),
         data_dir,
         f"""FROM (SELECT DISTINCT athlete_id, {tidy("sex")} AS sex,
-            TRY_CAST(height AS DOUBLE) AS height, TRY_CAST(weight AS DOUBLE) AS weight FROM athlete_bio)
+            TRY_CAST(height AS DOUBLE) AS height, TRY_CAST(weight AS DOUBLE) AS weight
+            FROM athlete_bio)
         WHERE height BETWEEN 100 AND 250 AND weight BETWEEN 25 AND 250""",
     )
 

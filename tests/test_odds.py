@@ -10,8 +10,8 @@ from enrichlake.schemas import BIOS, MEDALS, RESULT_MESSAGES, RESULTS
 from enrichlake.sources.tables import read_tables
 from enrichlake.sources.topics import FolderTopic, archived_topic
 from enrichlake.streaming import odds
-from tests.support import assert_matches_sql, assert_rows, at, bios, results, rows_of
 from tests.streams import entry
+from tests.support import assert_matches_sql, assert_rows, at, bios, results, rows_of
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,8 @@ def test_streamed_odds_rank_medallists_higher_and_equal_batch_scores(spark, samp
     streamed = odds.stream_medal_odds(spark, sample_dir)
     scored = streamed.dropna(subset="probability").toPandas()
     won = scored["medal"].isin(MEDALS)
-    area_under_curve = (scored["probability"].rank()[won].mean() - (won.sum() + 1) / 2) / (~won).sum()
+    mean_rank = scored["probability"].rank()[won].mean()
+    area_under_curve = (mean_rank - (won.sum() + 1) / 2) / (~won).sum()
     assert area_under_curve > 0.68
 
     past, people = read_tables(spark, sample_dir, RESULTS, BIOS)
@@ -40,7 +41,8 @@ def test_every_pair_is_streamed_even_without_a_model(spark, odd_dir, as_if_large
         odd_dir,
         f"""WITH {MESSAGES}
         FROM (SELECT msg_partition, msg_offset, athlete_id, {tidy("sport")} AS sport,
-                  {tidy("medal")} AS medal, {tidy("sex")} AS sex, {tidy("b.country_noc")} AS country_noc,
+                  {tidy("medal")} AS medal, {tidy("sex")} AS sex,
+                  {tidy("b.country_noc")} AS country_noc,
                   TRY_CAST(height AS DOUBLE) AS height, TRY_CAST(weight AS DOUBLE) AS weight
               FROM messages JOIN athlete_bio b USING (athlete_id))
         WHERE height BETWEEN 100 AND 250 AND weight BETWEEN 25 AND 250""",
@@ -70,7 +72,8 @@ def test_learning_ends_at_the_model_of_the_corrected_results(
     retrained = train(examples(*history, *corrected)).select(*coefficients)
     assert_rows(learner.models.read().select(*coefficients), rows_of(retrained))
     assert_rows(learner.models.read().select("sport", "model_version"), [("judo", 2), ("luge", 0)])
-    assert_rows(learner.report().select("batch_id", "model_version", "n_scored"), [(0, 0, 2), (1, 1, 3)])
+    scored = learner.report().select("batch_id", "model_version", "n_scored")
+    assert_rows(scored, [(0, 0, 2), (1, 1, 3)])
 
 
 def test_learning_models_beat_the_base_rate_on_what_they_have_not_seen(spark, sample_dir):

@@ -64,7 +64,8 @@ def test_decoding_gives_back_what_was_encoded(spark, rows):
 
 
 def test_stream_and_lake_rules_differ_in_country_and_validity(spark):
-    facts = results(spark, *[{"athlete_id": i, "country_noc": "FOR"} for i in (1, 1, 1, 2, 3, None)])
+    entrants = (1, 1, 1, 2, 3, None)
+    facts = results(spark, *[{"athlete_id": i, "country_noc": "FOR"} for i in entrants])
     people = bios(
         spark,
         {"athlete_id": 1, "height": "180", "weight": "80", "country_noc": "HOME"},
@@ -109,7 +110,9 @@ def test_scans_equal_brute_force(spark, kind):
     draw = random.Random(1)
     keys = ["hot"] * 20 + [None] * 5 + list("abcdefghij")
     unit = 1 if kind == "bigint" else 0.25
-    rows = [(draw.choice(keys), draw.randint(-20, 20) * unit, draw.randint(0, 9)) for _ in range(150)]
+    rows = [
+        (draw.choice(keys), draw.randint(-20, 20) * unit, draw.randint(0, 9)) for _ in range(150)
+    ]
     value = F.col("v")
     scan = Scan(
         F.col("p"),
@@ -147,7 +150,8 @@ def test_as_of_takes_the_same_instant_and_breaks_ties(spark):
     noon, just_before = at("1960-01-01T12:00"), at("1960-01-01T11:59:59.999999")
     probes = [(1, noon), (1, noon), (1, just_before), (1, None), (None, noon)]
     rows = frame(spark, "k int, t timestamp", probes)
-    events = frame(spark, "k int, e timestamp, n int", [(1, noon, 2), (1, noon, 1), (None, noon, 9)])
+    happenings = [(1, noon, 2), (1, noon, 1), (None, noon, 9)]
+    events = frame(spark, "k int, e timestamp, n int", happenings)
     joined = join_as_of(rows, "t", events, ["e", "n"], "k", "last")
     expected = [(*probe, n) for probe, n in zip(probes, [2, 2, None, None, None])]
     assert_rows(joined.select("k", "t", "last.n"), expected)

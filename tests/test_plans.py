@@ -12,7 +12,7 @@ from enrichlake.operators.ordered import OrderedGroups, Scan, total
 from enrichlake.operators.skew import find_hot_keys
 from enrichlake.schemas import RESULT_MESSAGES
 from enrichlake.sources.database import session_database
-from enrichlake.sources.tables import read_table
+from enrichlake.sources.tables import read_table, spread_small_file
 from tests.support import bios, configured, final_plan
 
 N_ROWS = 300_000
@@ -56,6 +56,16 @@ def test_filters_on_fields_do_not_parse_a_message_again(spark, tiny_dir):
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
+def test_only_a_single_file_is_dealt_over_the_cores(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    spark.range(N_ROWS, numPartitions=1).select(F.xxhash64("id")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    dealt = spread_small_file(rows, rows.inputFiles()[0])
+    assert dealt.rdd.getNumPartitions() == (min(cores, 9) if cores > 2 else 1)
+    assert spread_small_file(rows, folder) is rows
+
+
 def test_rows_are_not_shuffled_to_meet_a_small_summary(spark):
     rows = spark.range(10**7).select((F.col("id") % 3).alias("k"), "id")
     joined = join_summary(rows, rows.groupBy("k").count(), ["k"]).where("id * count < 1")

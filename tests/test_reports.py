@@ -51,7 +51,8 @@ def test_rivalries_do_not_depend_on_what_counts_as_large(spark, overlapping_dir,
 
 
 def test_two_mass_starts_are_not_squared(spark):
-    first, second = crowd(spark, 1, range(200_002), False), crowd(spark, 2, range(200_000, 400_000), False)
+    first = crowd(spark, 1, range(200_002), False)
+    second = crowd(spark, 2, range(200_000, 400_000), False)
     assert_rows(rivalries(first.union(second)), [(200_000, 200_001, 2, 2, 0, 0)])
 
 
@@ -61,11 +62,13 @@ def test_team_mates_do_not_depend_on_what_counts_as_large(
 ):
     members = teams.memberships(read_table(spark, overlapping_dir, RESULTS))
     expected = f"SELECT athlete_id, n_teammates FROM ({duckdb_sql.TEAMMATE_GROUPS})"
-    assert_matches_sql(teams.count_teammates(members, small_team, core_teams), overlapping_dir, expected)
+    counted = teams.count_teammates(members, small_team, core_teams)
+    assert_matches_sql(counted, overlapping_dir, expected)
 
 
 def test_two_huge_teams_are_not_squared(spark):
-    both = crowd(spark, 1, range(200_000), True).union(crowd(spark, 2, range(50_000, 260_000), True))
+    first = crowd(spark, 1, range(200_000), True)
+    both = first.union(crowd(spark, 2, range(50_000, 260_000), True))
     counts = teams.count_teammates(teams.memberships(both)).groupBy("n_teammates").count()
     assert_rows(counts, [(199_999, 50_000), (259_999, 150_000), (209_999, 60_000)])
 
@@ -95,7 +98,7 @@ def test_a_sketch_stays_small_and_counts_an_athlete_once_across_editions(spark):
 
 
 @pytest.mark.parametrize("sport", ["", "épée", "canoe, sprint"])
-def test_each_sport_of_a_feature_table_can_be_read_alone(spark, tmp_path, sport):
+def test_each_sport_of_a_feature_table_can_be_read_alone(spark, out, sport):
     rows = [("", 1), ("épée", 2), ("canoe, sprint", 3), ("canoe sprint", 4)]
-    assert_rows(write_by_sport(frame(spark, "sport string, n int", rows), str(tmp_path)), rows)
-    assert_rows(read_sport(spark, str(tmp_path), sport), [row for row in rows if row[0] == sport])
+    assert_rows(write_by_sport(frame(spark, "sport string, n int", rows), out), rows)
+    assert_rows(read_sport(spark, out, sport), [row for row in rows if row[0] == sport])

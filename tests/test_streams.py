@@ -21,7 +21,7 @@ from enrichlake.streaming.registrations import WaitingRoom
 from enrichlake.streaming.runner import await_all
 from enrichlake.streaming.sinks import SnapshotSink
 from enrichlake.streaming.standings import AthleteForm, LiveMedalTable
-from enrichlake.streaming.upserts import CurrentBios
+from enrichlake.streaming.upserts import ChangedGroups, CurrentBios
 from enrichlake.streaming.windows import Bursts, DailyAverages, SlidingMedalRate
 from tests.streams import entry
 from tests.support import assert_rows, at, bios, changes, message, run_sql
@@ -31,14 +31,19 @@ SHORT = {"athlete_id": 2, "height": "160", "weight": "60"}
 
 
 def test_a_restart_goes_on_counting_and_every_snapshot_is_whole(spark, feed, runner, out):
-    sink = SnapshotSink.under(spark, out)
+    sink, people = SnapshotSink.under(spark, out), bios(spark, TALL, SHORT)
     for arriving in ([entry(1, 1), entry(1, 2, sport="Luge")], [entry(2, 2)]):
         feed.send(*arriving)
-        start_enrichment(feed.topic, bios(spark, TALL, SHORT), sink.write, runner).awaitTermination()
+        start_enrichment(feed.topic, people, sink.write, runner).awaitTermination()
     table = sink.table.read()
     assert_rows(
         table.select("batch_id", "sport", "n_pairs", "avg_height"),
-        [(0, "Judo", 1, 190.0), (0, "Luge", 1, 160.0), (1, "Judo", 2, 175.0), (1, "Luge", 1, 160.0)],
+        [
+            (0, "Judo", 1, 190.0),
+            (0, "Luge", 1, 160.0),
+            (1, "Judo", 2, 175.0),
+            (1, "Luge", 1, 160.0),
+        ],
     )
     assert table.select("batch_id", "timestamp").distinct().count() == 2
     assert_rows(sink.topic.read().select("msg_key"), [(None,)] * 4)
@@ -68,12 +73,23 @@ def test_both_sinks_agree_after_a_failure_between_them(spark, feed, runner, out)
         assert_rows(last.select("batch_id", "n_pairs", "avg_height"), [(1, 2, 175.0)])
 
 
+def test_a_batch_passes_through_the_state_once_however_often_it_is_used(spark, feed, runner, out):
+    averages = ChangedGroups(spark, out)
+    for contest in (1, 2):
+        feed.send(entry(contest, 1))
+        query = averages.start(feed.topic, bios(spark, TALL), runner)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 1
+
+
 def test_a_running_stream_meets_rewritten_bios(spark, tmp_path, feed, runner, out):
     path, sink = str(tmp_path / "bios"), SnapshotSink.under(spark, out)
     bios(spark, TALL).write.parquet(path)
     feed.send(entry(1, 1))
     live = replace(runner, interval="0 seconds")
-    query = start_refreshing_enrichment(feed.topic, lambda: spark.read.parquet(path), sink.write, live)
+    query = start_refreshing_enrichment(
+        feed.topic, lambda: spark.read.parquet(path), sink.write, live
+    )
     try:
         query.processAllAvailable()
         bios(spark, TALL | {"height": "170"}).write.parquet(path, mode="overwrite")
@@ -253,7 +269,8 @@ def test_frequent_keys_of_the_sample_topic(spark, sample_dir):
     statement = f"WITH {MESSAGES} SELECT CAST(athlete_id AS TEXT) AS athlete_id, sport, country_noc"
     fields, rows = run_sql(sample_dir, f"{statement} FROM messages")
     counts = Counter(item for row in rows for item in zip(fields, row) if item[1] is not None)
-    found = {(name, value): n for name, value, n in stream_frequent_keys(spark, sample_dir).collect()}
+    frequent = stream_frequent_keys(spark, sample_dir).collect()
+    found = {(name, value): n for name, value, n in frequent}
     assert {key for key, n in counts.items() if n >= 0.02 * len(rows)} <= found.keys()
     for key, estimate in found.items():
         assert counts[key] >= 0.01 * len(rows)

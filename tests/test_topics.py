@@ -15,7 +15,8 @@ CONNECTION = {"kafka.bootstrap.servers": SERVERS, "kafka.sasl.jaas.config": "mad
 
 def test_a_row_becomes_compact_json_without_its_nulls(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
-    row = {"sport": ' É"\\\t', "medal": "", "is_team": False, "held_at": at("2024-07-14T09:30:00.9999")}
+    held_at = at("2024-07-14T09:30:00.9999")
+    row = {"sport": ' É"\\\t', "medal": "", "is_team": False, "held_at": held_at}
     publish_table(results(spark, row), topic)
     value = (
         r'{"result_id":1,"sport":" É\"\\\t","medal":"","is_team":false,'
