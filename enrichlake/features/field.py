@@ -45,7 +45,6 @@ def _ranking(measure: str) -> Scan:
     count, amount = total(F.lit(1)), total(F.col(measure))
     return Scan(
         F.col(measure),
-        stretch=0.1,
         before={f"{measure}_n_less": count, f"{measure}_sum_less": amount},
         tied={f"{measure}_n_equal": count},
         after={f"{measure}_n_more": count, f"{measure}_sum_more": amount},

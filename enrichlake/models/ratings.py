@@ -75,11 +75,7 @@ def _outcomes(results: DataFrame) -> DataFrame:
     entries = placed.dropna().groupBy(*_CONTEST, "athlete_id").agg(F.min("place").alias("place"))
     count = total(F.lit(1))
     standing = Scan(
-        F.col("place"),
-        stretch=10_000,
-        before={"ahead": count},
-        tied={"level": count},
-        after={"behind": count},
+        F.col("place"), before={"ahead": count}, tied={"level": count}, after={"behind": count}
     )
     ranked = OrderedGroups.of(entries, _CONTEST, origin=placed).scan(standing).rows()
     return ranked.select(

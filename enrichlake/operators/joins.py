@@ -17,7 +17,7 @@ _BYTES_PER_FIELD = 16
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which keys match as they do in a grouping, null with null.
+    """An inner, left, semi or anti join in which keys match as in a grouping, null with null.
 
     It is also the join to use against a side that was just aggregated by the same keys. A plain
     join would fuse with that aggregation, and adaptive execution cannot split the skewed
@@ -62,7 +62,7 @@ def join_stream(
     The dimension is stored once, so no batch derives it again and it cannot outgrow the strategy,
     which must be chosen here: stateful streams run without adaptive execution. A dimension that
     is measured as small is broadcast. Otherwise the rows of the ``hot_keys`` are dealt over all
-    cores by their ``spread_by`` columns, and only the dimension rows of those keys are copied to
+    tasks by their ``spread_by`` columns, and only the dimension rows of those keys are copied to
     meet them.
     """
     dimension = materialize(dimension, "dimension")
@@ -71,8 +71,7 @@ def join_stream(
     hot = hot_keys()
     if not hot:
         return stream.join(dimension, key, how)
-    cores = dimension.sparkSession.sparkContext.defaultParallelism
-    n_salts = F.when(hot.include(key), cores).otherwise(1)
+    n_salts = F.when(hot.include(key), settings.parallelism(dimension.sparkSession)).otherwise(1)
     dealt = stream.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [key, _SALT], how).drop(_SALT)

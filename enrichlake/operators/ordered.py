@@ -1,23 +1,27 @@
 """Aggregates over what comes before and after each row of a group, for groups of any size.
 
 A window sorts a whole group in one task. That is the cheapest way for ordinary keys, and they
-take it. A hot key is cut into stretches of its order instead: each stretch is reduced to one
-row, a short window over those rows finds what lies before and after each stretch, and the
-stretches are then scanned in parallel, each starting from that carry.
+take it. A hot key is cut into stretches at quantiles of its order instead: each stretch is
+reduced to one row, a short window over those rows finds what lies before and after each stretch,
+and the stretches are then scanned in parallel, each starting from that carry.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrichlake import settings
 from enrichlake.operators.joins import join_groups
 from enrichlake.operators.skew import find_hot_keys
 from enrichlake.scratch import materialize
 
 _POSITION = "_position"
 _STRETCH = "_stretch"
+_STRETCHES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,6 @@ class Scan:
 
     Attributes:
         position: a number, never null, by which the rows are ordered.
-        stretch: how wide a range of positions one task takes of a hot key.
         before: new columns that aggregate the rows of strictly smaller position.
         tied: new columns that aggregate the rows of equal position, the row itself included.
         after: new columns that aggregate the rows of strictly greater position.
@@ -58,7 +61,6 @@ class Scan:
     """
 
     position: Column
-    stretch: float
     before: Mapping[str, Aggregate] = field(default_factory=dict)
     tied: Mapping[str, Aggregate] = field(default_factory=dict)
     after: Mapping[str, Aggregate] = field(default_factory=dict)
@@ -137,7 +139,7 @@ def _scan_in_stretches(rows: DataFrame, keys: Sequence[str], scan: Scan) -> Data
     reduced = [each.function(name).alias(name) for name, each in scan.aggregates.items()]
     if not scan.unique:
         steps = steps.groupBy(*keys, _POSITION).agg(*reduced)
-    steps = steps.withColumn(_STRETCH, F.floor(F.col(_POSITION) / scan.stretch))
+    steps = _stretches_of(placed).transform(steps)
 
     carries = _accumulate(steps.groupBy(*keys, _STRETCH).agg(*reduced), keys, _STRETCH, scan)
     # A carry has no position, which puts it first in its stretch in both directions.
@@ -149,6 +151,16 @@ def _scan_in_stretches(rows: DataFrame, keys: Sequence[str], scan: Scan) -> Data
     return _finish(scanned, scan)
 
 
+def _stretches_of(placed: DataFrame) -> Bucketizer:
+    """Numbers stretches of about equal row count, however the positions bunch together."""
+    n_stretches = _STRETCHES_PER_TASK * settings.parallelism(placed.sparkSession)
+    ranks = [cut / n_stretches for cut in range(1, n_stretches)]
+    cuts = placed.approxQuantile(_POSITION, ranks, relativeError=1 / n_stretches)
+    # A cut at zero does no harm, and gives the two buckets that a Bucketizer needs at least.
+    splits = sorted({-inf, 0.0, *cuts, inf})
+    return Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_STRETCH)
+
+
 def _accumulate(steps: DataFrame, keys: Sequence[str], order: str, scan: Scan) -> DataFrame:
     earlier = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     frames = (

@@ -13,7 +13,7 @@ from enrichlake.operators.ordered import OrderedGroups, Scan, total
 from enrichlake.scratch import materialize
 
 
-def rank_histogram(histogram: DataFrame, keys: Sequence[str], stretch: float = 0.1) -> DataFrame:
+def rank_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``n_below``, how many values of the group are smaller, and ``n_values``, its size.
 
     The result is what `median` and `percentile` aggregate. A null amount is no value.
@@ -21,7 +21,6 @@ def rank_histogram(histogram: DataFrame, keys: Sequence[str], stretch: float = 0
     n = F.when(F.col("amount").isNotNull(), F.col("n"))
     ranks = Scan(
         F.coalesce("amount", F.lit(float("inf"))),
-        stretch,
         before={"n_below": total(n)},
         after={"_n_above": total(n)},
         unique=True,

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichlake.functions.times import HOUR_MICROS
 from enrichlake.operators.ordered import OrderedGroups, Scan, greatest, least, total
 
 
@@ -20,14 +19,12 @@ def collapse_runs(groups: OrderedGroups, time: str, state: Column) -> DataFrame:
     one = F.lit(1)
     neighbours = Scan(
         position,
-        HOUR_MICROS,
         before={"_previous": greatest(F.struct(time, state.alias("state")))},
         after={"_rows_after": total(one)},
         unique=True,
     )
     other_runs = Scan(
         position,
-        HOUR_MICROS,
         before={"_runs_before": total(F.when(state.isNotNull(), one))},
         after={"valid_to": least(F.col(time)), "_rows_after_next": greatest(F.col("_rows_after"))},
         unique=True,
@@ -60,7 +57,7 @@ def join_as_of(
     timeline = rows.withColumn("_at", F.coalesce(F.unix_micros(time), F.lit(0))).unionByName(
         happenings, allowMissingColumns=True
     )
-    last_event = Scan(F.col("_at"), HOUR_MICROS, before={name: greatest(F.col("_event"))})
+    last_event = Scan(F.col("_at"), before={name: greatest(F.col("_event"))})
     scanned = OrderedGroups.of(timeline, [key]).scan(last_event).rows()
     return scanned.where(F.col("_event").isNull()).select(
         *rows.columns, F.when(F.col(time).isNotNull(), F.col(name)).alias(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichlake.operators.joins import join_groups
 from enrichlake.operators.latest import latest_per_key
 from enrichlake.operators.ordered import OrderedGroups
 from enrichlake.operators.timelines import collapse_runs, join_as_of
@@ -27,12 +28,12 @@ def apply_changes(bios: DataFrame, changes: DataFrame) -> DataFrame:
     A changed athlete has one row or, after a delete, none. Columns that the log lacks, such as
     the name, are kept from their earlier rows.
     """
+    key = ["athlete_id"]
     unlogged = [name for name in bios.columns if name not in changes.columns]
-    earlier = bios.join(changes, "athlete_id", "left_semi").select("athlete_id", *unlogged)
-    renewed = changes.where(~is_delete()).join(
-        earlier.dropDuplicates(["athlete_id"]), "athlete_id", "left"
-    )
-    return renewed.select(*bios.columns).unionByName(bios.join(changes, "athlete_id", "left_anti"))
+    earlier = join_groups(bios, changes.select(*key), key, "left_semi").select(*key, *unlogged)
+    renewed = changes.where(~is_delete()).join(earlier.dropDuplicates(key), key, "left")
+    unchanged = join_groups(bios, changes.select(*key), key, "left_anti")
+    return renewed.select(*bios.columns).unionByName(unchanged)
 
 
 def versions(changes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from enrichlake.functions.text import tidied, tidy
 from enrichlake.operators.averages import GOLD_RULES, STREAM_RULES
 from enrichlake.operators.cleaning import all_numeric, clean_text, stack, text_columns, to_silver
+from enrichlake.operators.joins import join_groups
 from enrichlake.schemas import BIOS, GROUPS, MEASURES, RESULTS
 from enrichlake.scratch import materialize
 from enrichlake.sources.tables import read_table, read_tables
@@ -91,7 +92,7 @@ def conflicting_bios(results: DataFrame, bios: DataFrame) -> DataFrame:
         F.count("*").alias("n_profiles"), F.concat_ws(",", *differing).alias("differing")
     )
     conflicts = materialize(profiles.where(F.col("n_profiles") > 1), "conflicts")
-    their_results = to_silver(results.join(conflicts, "athlete_id", "left_semi"))
+    their_results = to_silver(join_groups(results, conflicts, ["athlete_id"], "left_semi"))
     n_results = F.coalesce("count", F.lit(0))
     return conflicts.join(their_results.groupBy("athlete_id").count(), "athlete_id", "left").select(
         *conflicts.columns,

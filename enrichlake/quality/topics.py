@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.functions.text import tidied
-from enrichlake.functions.times import DAY_MICROS, MINUTE_MICROS
+from enrichlake.functions.times import MINUTE_MICROS
 from enrichlake.functions.values import as_instant
 from enrichlake.operators.cleaning import stack
 from enrichlake.operators.joins import join_groups
@@ -26,14 +26,12 @@ from enrichlake.sources.tables import read_table, read_tables
 # The limits on lateness to compare, from a minute to thirty days.
 LIMITS_IN_MINUTES = (1, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60)
 
-_OFFSETS_PER_STRETCH = 100_000
-
 
 def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The runs of offsets missing between neighbouring messages of each partition."""
     messages = stack(topics, "topic").select("topic", *MESSAGE_ID, "msg_time")
     previous = greatest(F.struct("msg_offset", "msg_time"))
-    scan = Scan(F.col("msg_offset"), _OFFSETS_PER_STRETCH, {"previous": previous}, unique=True)
+    scan = Scan(F.col("msg_offset"), before={"previous": previous}, unique=True)
     neighbours = OrderedGroups.of(messages, ["topic", "msg_partition"]).scan(scan).rows()
     first_missing = F.col("previous.msg_offset") + 1
     return neighbours.where(first_missing < F.col("msg_offset")).select(
@@ -122,7 +120,7 @@ def snapshot_faults(messages: DataFrame) -> DataFrame:
         )
     )
     known = {"n_known": total(F.col("n_new"))}
-    in_order = Scan(F.unix_micros("snapshot_at"), DAY_MICROS, before=known, unique=True)
+    in_order = Scan(F.unix_micros("snapshot_at"), before=known, unique=True)
     scanned = OrderedGroups.of(materialize(snapshots, "snapshots"), ["topic"]).scan(in_order).rows()
     n_missing = F.col("n_known") + F.col("n_new") - F.col("n_groups")
     return scanned.withColumn("n_missing", n_missing).drop("topic", "n_known")

@@ -13,6 +13,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Over how many tasks a hot key is split. Cores alone mislead while a cluster still grows."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, n_partitions)
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size at which a stream's dimension is broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))

@@ -116,7 +116,6 @@ def test_scans_equal_brute_force(spark, kind):
     value = F.col("v")
     scan = Scan(
         F.col("p"),
-        stretch=3,
         before={"sum_before": total(value), "max_before": greatest(value)},
         tied={"sum_tied": total(value)},
         after={"min_after": least(value)},

@@ -86,6 +86,7 @@ def test_a_stream_join_deals_a_hot_key_over_tasks_without_adaptive_execution(spa
         assert largest_share(joined) < 0.3
 
 
-def test_an_ordered_scan_deals_a_hot_key_over_tasks(skewed):
-    scan = Scan(F.col("id"), 1000, before={"n": total(F.lit(1))}, unique=True)
+@pytest.mark.parametrize("position", ["id", "id / 1e12", "id * id * id"])
+def test_an_ordered_scan_deals_a_hot_key_over_tasks(skewed, position):
+    scan = Scan(F.expr(position), before={"n": total(F.lit(1))}, unique=True)
     assert largest_share(OrderedGroups.of(skewed, ["k"]).scan(scan).rows()) < 0.2
