@@ -82,7 +82,7 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
         start, bios, name = start_refreshing_enrichment, read_bios, "refreshing-enrichment"
     runner = Runner(deployment.checkpoint(name), args.interval)
     read = decode if args.lossless else parse
-    start(topic, bios, sink.write, runner, sink.rules, read).awaitTermination()
+    start(topic, bios, sink.writer_for(spark, runner), runner, sink.rules, read).awaitTermination()
 
 
 def _read_back(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,8 +95,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from its topic."""
     deployment = Deployment.load(spark, args.deployment)
     table = LIVE_TABLES[args.table]
-    runner = Runner(deployment.checkpoint(args.table), args.interval)
-    await_all(table.start(deployment, args.folder, runner))
+    await_all(table.start(deployment, args.folder, args.interval))
     table.read(spark, args.folder).show(truncate=False)
 
 

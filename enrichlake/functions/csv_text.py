@@ -6,7 +6,6 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from enrichlake.functions.values import as_integer
 from enrichlake.schemas import Columns, as_text, ddl
 
 CSV_FORMAT = {"sep": ",", "quote": '"', "escape": "\\"}
@@ -39,5 +38,5 @@ def begins_with_integers(line: Column, n_fields: int) -> Column:
     """Whether the first fields are 64-bit integers, quoted or not. The rest is not parsed."""
     head = F.substring_index(line, ",", n_fields)
     fields = (F.split_part(head, F.lit(","), F.lit(n + 1)) for n in range(n_fields))
-    unquoted = (F.regexp_replace(field, r'\A"(.*)"\z', "$1") for field in fields)
-    return reduce(and_, (as_integer(field).isNotNull() for field in unquoted))
+    digits = (F.regexp_extract(field, r'\A("?) *([+-]?\d+) *\1\z', 2) for field in fields)
+    return reduce(and_, (number.try_cast("bigint").isNotNull() for number in digits))

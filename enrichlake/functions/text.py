@@ -20,5 +20,6 @@ def folder_name(text: Column | str) -> Column:
     The text itself will not do: Spark reads an empty partition value back as null, and long or
     accented names are not portable.
     """
-    legible = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(40))
-    return F.concat_ws("-", legible, F.md5(text))
+    legible = F.regexp_extract(text, r"\A[A-Za-z0-9]{0,40}", 0)
+    # The letter in the separator keeps Spark from taking the value for a number.
+    return F.concat_ws("-x", legible, F.hex(F.xxhash64(text)))

@@ -34,8 +34,14 @@ class LiveTable:
         self.kind = kind
         self.inputs = inputs
 
-    def start(self, deployment: Deployment, folder: str, runner: Runner) -> list[StreamingQuery]:
-        """Start the streams that keep the table in a folder current."""
+    def start(
+        self, deployment: Deployment, folder: str, interval: str | None = None
+    ) -> list[StreamingQuery]:
+        """Start the streams that keep the table in a folder current.
+
+        Their checkpoint lies in that folder too, so neither can be reset without the other.
+        """
+        runner = Runner(f"{folder}/_checkpoint", interval)
         inputs = [open_input(deployment) for open_input in self.inputs]
         started = self.kind(deployment.spark, folder).start(*inputs, runner)
         return started if isinstance(started, list) else [started]

@@ -103,7 +103,8 @@ class IncrementalLake:
 def archived_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived result files of a data folder, laid out as CSV again and read from there."""
     folder = new_folder(spark, "landing")
-    landing.restore_files(read_table(spark, data_dir, LINE_ARCHIVES[RESULTS]), folder)
+    lines = read_table(spark, data_dir, LINE_ARCHIVES[RESULTS])
+    landing.restore_files(lines, folder, RESULT_COLUMNS)
     return landing.read_declared(spark, folder, RESULT_COLUMNS)
 
 

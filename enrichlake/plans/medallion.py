@@ -144,7 +144,7 @@ def restore_delivery(spark: SparkSession, data_dir: str, landing_folder: str) ->
 
     def restore(table: str) -> None:
         lines = read_table(spark, data_dir, LINE_ARCHIVES[table])
-        landing.restore_files(lines, f"{landing_folder}/{table}")
+        landing.restore_files(lines, f"{landing_folder}/{table}", SOURCE_TABLES[table])
 
     concurrently(spark, *(partial(restore, table) for table in LINE_ARCHIVES))
 

@@ -9,12 +9,15 @@ from enrichlake.operators.ordered import OrderedGroups
 from enrichlake.operators.timelines import collapse_runs
 from enrichlake.schemas import AVERAGES, GROUPS, MESSAGE_ID, STATS_MESSAGES
 from enrichlake.scratch import materialize, new_folder
-from enrichlake.sources.tables import read_table, write_new
+from enrichlake.sources.tables import write_new
+from enrichlake.sources.topics import read_messages
 
 
 def newest(messages: DataFrame) -> DataFrame:
     """The distinct rows of the snapshot taken last, whether or not all of it has arrived."""
-    return at_greatest(parse_stats(messages).drop(*MESSAGE_ID), "snapshot_at").distinct()
+    # Storing the parsed rows costs far less than parsing them a second time.
+    stats = materialize(parse_stats(messages).drop(*MESSAGE_ID), "snapshots")
+    return at_greatest(stats, "snapshot_at").distinct()
 
 
 def compact(messages: DataFrame) -> DataFrame:
@@ -28,10 +31,10 @@ def compact(messages: DataFrame) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the newest snapshot out of the log of published averages."""
-    return newest(read_table(spark, data_dir, STATS_MESSAGES))
+    return newest(read_messages(spark, data_dir, STATS_MESSAGES))
 
 
 def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log of snapshots as the periods between changes of each group's averages."""
-    periods = compact(read_table(spark, data_dir, STATS_MESSAGES))
+    periods = compact(read_messages(spark, data_dir, STATS_MESSAGES))
     return write_new(periods, new_folder(spark, "stats-history"))

@@ -16,6 +16,7 @@ from enrichlake.schemas import (
     pick,
 )
 from enrichlake.sources.tables import read_table
+from enrichlake.sources.topics import read_messages
 
 
 def faulty_contests(results: DataFrame) -> DataFrame:
@@ -81,4 +82,4 @@ def contest_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries whose place or medal was corrected, so that their bets are settled again."""
-    return corrected_entries(read_table(spark, data_dir, RESULT_MESSAGES))
+    return corrected_entries(read_messages(spark, data_dir, RESULT_MESSAGES))

@@ -21,7 +21,8 @@ from enrichlake.schemas import (
     STATS_MESSAGES,
 )
 from enrichlake.scratch import materialize
-from enrichlake.sources.tables import read_table, read_tables
+from enrichlake.sources.tables import read_table
+from enrichlake.sources.topics import read_messages
 
 # The limits on lateness to compare, from a minute to thirty days.
 LIMITS_IN_MINUTES = (1, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60)
@@ -128,12 +129,12 @@ def snapshot_faults(messages: DataFrame) -> DataFrame:
 
 def message_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of messages each limit on lateness would set aside, to choose that limit."""
-    return lateness(read_table(spark, data_dir, RESULT_MESSAGES))
+    return lateness(read_messages(spark, data_dir, RESULT_MESSAGES))
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find published snapshots that broke off, were sent twice or contradict themselves."""
-    return snapshot_faults(read_table(spark, data_dir, STATS_MESSAGES))
+    return snapshot_faults(read_messages(spark, data_dir, STATS_MESSAGES))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +145,5 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find results that the input topic lost, repeats, or has although the table does not."""
-    return reconcile(*read_tables(spark, data_dir, RESULT_MESSAGES, RESULTS))
+    messages = read_messages(spark, data_dir, RESULT_MESSAGES)
+    return reconcile(messages, read_table(spark, data_dir, RESULTS))

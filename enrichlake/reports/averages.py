@@ -18,12 +18,24 @@ def cube(results: DataFrame, bios: DataFrame) -> DataFrame:
     """The averages of silver tables for every subset of the group columns.
 
     ``rolled_up`` has a bit for each column left out, from 8 for sport to 1 for the country.
+    Spark's own cube would shuffle sixteen copies of the rows to count distinct athletes. Here
+    each athlete's totals are brought together first, and are copied and merged where they lie.
     """
     rules = FINITE_GOLD_RULES
-    levels = rules.totals_per_key(results, bios).cube(*GROUPS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("athlete_id").alias("n_athletes"),
-        *rules.sums(),
+    bits = {name: 2**position for position, name in enumerate(reversed(GROUPS))}
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    levels = (
+        rules.totals_per_key(results, bios)
+        .repartition("athlete_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+        .groupBy("athlete_id", "rolled_up", *GROUPS)
+        .agg(*rules.sums())
+        .groupBy("rolled_up", *GROUPS)
+        .agg(F.count("*").alias("n_athletes"), *rules.sums())
     )
     return rules.means(levels).select("rolled_up", *GROUPS, "n_pairs", "n_athletes", *AVERAGES)
 

@@ -15,6 +15,9 @@ BATCH_ID = "batch_id"
 class BatchLog(Protocol):
     """The target of a ``foreachBatch`` writer, which Spark may call twice for one batch."""
 
+    def create(self, like: DataFrame) -> None:
+        """Make the table for rows like these, unless it exists."""
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Writing it again, after a success or a failure, repeats no row."""
 
@@ -30,6 +33,9 @@ class ParquetLog:
     path: str
     columns: Columns
 
+    def create(self, like: DataFrame) -> None:
+        files.make_folder(self.spark, self.path)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.select(*self.columns).write.mode("overwrite")
         writer.parquet(f"{self.path}/{BATCH_ID}={batch_id}")

@@ -1,6 +1,6 @@
 """The landing zone: CSV files with a header, and the archive that keeps them line by line."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichlake.functions.csv_text import CSV_FORMAT, is_blank
@@ -58,25 +58,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, columns: Columns, lines_per_part: int = LINES_PER_PART
+) -> None:
     """Lay archived lines (``file_name``, ``line_no``, ``line_text``) out as CSV files again.
 
-    A long file is cut into parts that each repeat its header, so no task sorts a whole file.
+    A long file is cut into parts, so no task sorts a whole file. Each part gets the names of
+    ``columns`` as its header, so no data line is lost if the archive lacks a file's first line.
     """
-    body = lines.where(F.col("line_no") != 1).withColumn(
-        "part", F.floor(F.col("line_no") / lines_per_part)
-    )
-    headers = (
-        body.select("file_name", "part")
-        .distinct()
-        .join(lines.where(F.col("line_no") == 1), "file_name")
-    )
+    part = F.floor(F.col("line_no") / lines_per_part)
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_no")) == 1
+    header = F.when(is_first, CSV_FORMAT["sep"].join(columns))
+    data = F.when(F.col("line_no") != 1, F.col("line_text"))
     (
-        body.unionByName(headers)
-        .repartition("file_name", "part")
-        .withColumn("file", F.concat_ws("-", folder_name("file_name"), "part"))
+        lines.withColumn("file", F.concat_ws("-", folder_name("file_name"), part))
+        .withColumn("text", F.concat_ws("\n", header, data))
         .sortWithinPartitions("file", "line_no")
-        .select("file", "line_text")
+        .select("file", "text")
         .write.mode("append")
         .partitionBy("file")
         .text(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from enrichlake import settings
 from enrichlake.schemas import MESSAGE_COLUMNS, ddl
 from enrichlake.sources import files
-from enrichlake.sources.tables import stream_parquet, table_path
+from enrichlake.sources.tables import spread_small_file, stream_parquet, table_path
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -124,3 +124,9 @@ class FolderTopic:
 def archived_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """A table of messages in a data folder, read in place as a topic."""
     return FolderTopic(spark, table_path(data_dir, name), settings.files_per_batch(spark))
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of messages in a data folder, for a batch job that parses them."""
+    topic = archived_topic(spark, data_dir, name)
+    return spread_small_file(topic.read(), topic.path)

@@ -19,8 +19,8 @@ from enrichlake.scratch import cached, new_folder
 from enrichlake.sources.averages_table import AveragesTable
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.tables import read_table, read_tables
-from enrichlake.sources.topics import FolderTopic, Topic, archived_topic
-from enrichlake.streaming.replay import replay_by_year
+from enrichlake.sources.topics import Topic, archived_topic
+from enrichlake.streaming.replay import YearlyReplay
 from enrichlake.streaming.runner import BatchWriter, Runner, drain_to_table
 from enrichlake.streaming.sinks import SNAPSHOT_COLUMNS, SnapshotSink, snapshot_columns
 
@@ -141,18 +141,14 @@ def publish_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the input topic a year per batch, to show how the averages developed."""
     messages, bios = read_tables(spark, data_dir, RESULT_MESSAGES, BIOS)
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    replay, runner = YearlyReplay(messages), Runner.from_start(spark)
     columns = {"batch_year": "int", **SNAPSHOT_COLUMNS}
     history = ParquetLog(spark, new_folder(spark, "snapshots"), columns)
-    runner = Runner.from_start(spark)
-    years = []
 
     def append(snapshot: DataFrame, batch_id: int) -> None:
-        history.write(snapshot.withColumn("batch_year", F.lit(years[batch_id])), batch_id)
+        history.write(snapshot.withColumn("batch_year", F.lit(replay.years[batch_id])), batch_id)
 
-    for year in replay_by_year(messages, topic):
-        years.append(year)
-        start_enrichment(topic, bios, append, runner).awaitTermination()
+    replay.run(lambda topic: start_enrichment(topic, bios, append, runner))
     return history.read().select("batch_year", *GROUPS, "n_pairs", *AVERAGES)
 
 

@@ -33,9 +33,9 @@ from enrichlake.scratch import cached, materialize, new_folder
 from enrichlake.sources.batch_log import BATCH_ID, ParquetLog
 from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable
 from enrichlake.sources.tables import read_tables, write_new
-from enrichlake.sources.topics import FolderTopic, Topic, archived_topic
+from enrichlake.sources.topics import Topic, archived_topic
 from enrichlake.streaming.enrichment import join_athletes
-from enrichlake.streaming.replay import replay_by_year
+from enrichlake.streaming.replay import YearlyReplay
 from enrichlake.streaming.runner import Runner, drain_to_table
 
 _ENTRY = ("result_id", "athlete_id")
@@ -169,10 +169,8 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Replay the input topic year by year while the models learn; returns each version's errors."""
     results, bios, messages = read_tables(spark, data_dir, RESULTS, BIOS, RESULT_MESSAGES)
-    athletes = materialize(athlete_features(bios), "athletes")
-    odds = LearningOdds(spark, new_folder(spark, "learning-odds"))
-    odds.train(past_examples(results, athletes, first_live_year))
-    topic, runner = FolderTopic(spark, new_folder(spark, "topic")), Runner.from_start(spark)
-    for _ in replay_by_year(messages, topic):
-        odds.start(topic, athletes, runner).awaitTermination()
-    return odds.report()
+    odds, runner = LiveOdds(spark, new_folder(spark, "learning-odds")), Runner.from_start(spark)
+    YearlyReplay(messages).run(
+        lambda topic: odds.start(topic, results, bios, first_live_year, runner)
+    )
+    return odds.learner.report()

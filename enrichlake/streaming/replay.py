@@ -1,26 +1,55 @@
 """Feeding an archived topic to a stream in portions, to rebuild how its results developed."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from enrichlake import settings
 from enrichlake.functions.times import start_of_year, utc_year
+from enrichlake.schemas import MESSAGE_ID
 from enrichlake.scratch import new_folder
-from enrichlake.sources.topics import FolderTopic
+from enrichlake.sources import files
+from enrichlake.sources.topics import FolderTopic, Topic
 
 
-def replay_by_year(messages: DataFrame, topic: FolderTopic) -> Iterator[int]:
-    """Send the messages to a topic one UTC year at a time, yielding each year once it is there."""
-    years = sorted(year for (year,) in messages.select(utc_year("msg_time")).distinct().collect())
-    for year in years:
-        portion = messages.where(F.col("msg_time") >= start_of_year(year))
-        if year < years[-1]:
+class YearlyReplay:
+    """Archived messages that a stream takes oldest first: batch n is the UTC year ``years[n]``.
+
+    Every year is written as the same number of files, which is also the topic's limit per batch.
+    """
+
+    def __init__(self, messages: DataFrame, min_messages_per_file: int = 5000):
+        spark = messages.sparkSession
+        sizes = dict(messages.groupBy(utc_year("msg_time")).count().collect())
+        n_files = max(sizes.values(), default=0) // min_messages_per_file
+        limit = max(1, min(n_files, settings.parallelism(spark)))
+        self.years = sorted(sizes)
+        self._messages = messages
+        self._topic = FolderTopic(spark, new_folder(spark, "topic"), files_per_batch=limit)
+
+    def run(self, start: Callable[[Topic], StreamingQuery]) -> None:
+        """Send all years, and wait for the stream that ``start`` gives to drain them.
+
+        A year too small to fill its files would share a batch with the next. Only then is the
+        stream drained in between, and started again from its checkpoint.
+        """
+        for year in self.years:
+            fills_batch = self._send(year) == self._topic.files_per_batch
+            if year == self.years[-1] or not fills_batch:
+                start(self._topic).awaitTermination()
+
+    def _send(self, year: int) -> int:
+        topic = self._topic
+        portion = self._messages.where(F.col("msg_time") >= start_of_year(year))
+        if year < self.years[-1]:
             portion = portion.where(F.col("msg_time") < start_of_year(year + 1))
-        topic.replay(portion)
-        yield year
+        n_before = len(files.list_names(topic.spark, topic.path))
+        topic.replay(portion.repartition(topic.files_per_batch, *MESSAGE_ID))
+        return len(files.list_names(topic.spark, topic.path)) - n_before
 
 
 def topic_in_batches(messages: DataFrame, n_batches: int) -> FolderTopic:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from enrichlake.operators.averages import STREAM_RULES, PairAverages
 from enrichlake.operators.latest import at_greatest
 from enrichlake.operators.messages import decode, encode
+from enrichlake.sources import files
 from enrichlake.sources.batch_log import BATCH_ID, BatchLog, ParquetLog
+from enrichlake.sources.tables import empty_table
 from enrichlake.sources.topics import FolderTopic, Topic
+from enrichlake.streaming.runner import BatchWriter, Runner
 
 
 def snapshot_columns(rules: PairAverages) -> dict[str, str]:
@@ -49,6 +52,20 @@ class SnapshotSink:
         self.topic.publish(encode(snapshot.withColumn(BATCH_ID, F.lit(batch_id))))
         self.table.write(snapshot, batch_id)
 
+    def writer_for(self, spark: SparkSession, runner: Runner) -> BatchWriter:
+        """`write` for a stream whose sink may hold the snapshots of an earlier checkpoint.
+
+        Spark numbers the batches of every new checkpoint from 0, and they would be taken for
+        retries. So they are numbered on from the table's last, which the checkpoint remembers.
+        """
+        record = f"{runner.checkpoint}/first-batch-id"
+        if not files.exists(spark, record):
+            self.table.create(empty_table(spark, snapshot_columns(self.rules)))
+            (last,) = self.table.read().agg(F.max(BATCH_ID)).first()
+            files.write_text(spark, record, str(0 if last is None else last + 1))
+        first = int(files.read_text(spark, record))
+        return lambda snapshot, batch_id: self.write(snapshot, first + batch_id)
+
     def last_in_table(self) -> DataFrame:
         """The last snapshot that the table has."""
         return at_greatest(self.table.read(), BATCH_ID)

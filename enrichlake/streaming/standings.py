@@ -1,8 +1,9 @@
 """Live standings of countries and athletes, which take back what a corrected result revokes.
 
-Both keep the last message of every entry, an athlete in a contest, in a table. A batch
-recomputes only the contests or athletes that it names, with aggregations and joins, so no key's
-history has to fit into one task or one state value.
+Both keep the last message of every entry, an athlete in a contest, in a table that is bucketed
+by contest, so a live batch rewrites little of it. A batch recomputes only the contests or athletes
+that it names, with aggregations and joins, so no key's history has to fit into one task or one
+state value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +89,9 @@ class AthleteForm:
 
     def __init__(self, spark: SparkSession, root: str):
         start_columns = {**_ENTRY_COLUMNS, "started_at": "timestamp", "won": "boolean"}
-        self.starts = KeyedTable(spark, f"{root}/starts", start_columns, ["athlete_id"])
+        self.starts = KeyedTable(
+            spark, f"{root}/starts", start_columns, _ENTRY, locality=contest_block()
+        )
         self.table = KeyedTable(spark, f"{root}/form", self.COLUMNS, ["athlete_id"])
         self.changes = ParquetLog(spark, f"{root}/changes", self.COLUMNS)
 
@@ -111,7 +114,9 @@ class AthleteForm:
             return
         with cached(batch):
             upsert_latest(self.starts, _ENTRY, MESSAGE_ORDER, batch, batch_id)
-            changed = _form(self.starts.lookup(batch)).subtract(self.table.lookup(batch))
+            athletes = batch.select("athlete_id").distinct()
+            starts = join_groups(self.starts.read(), athletes, ["athlete_id"], "left_semi")
+            changed = _form(starts).subtract(self.table.lookup(athletes))
             with cached(changed):
                 self.changes.write(changed, batch_id)
                 self.table.merge(changed, label=batch_id)

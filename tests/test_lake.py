@@ -74,13 +74,19 @@ def test_inference_never_alters_a_declared_column(spark, tmp_path):
 
 
 def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, tmp_path):
-    restore_files(lines(spark, long=["n", *map(str, range(25))]), str(tmp_path), lines_per_part=10)
+    archive = lines(spark, long=["n", *map(str, range(25))])
+    restore_files(archive, str(tmp_path), {"n": "bigint"}, lines_per_part=10)
     parts = [path.read_text().split() for path in sorted(tmp_path.glob("*/part-*"))]
     assert [part[0] for part in parts] == ["n"] * 3
     assert [int(n) for part in parts for n in part[1:]] == list(range(25))
     assert_rows(read_declared(spark, str(tmp_path), {"n": "bigint"}), zip(range(25)))
 
 
+def test_a_file_whose_header_the_archive_lacks_keeps_its_first_row(spark, out):
+    restore_files(lines(spark, f=["n", "1", "2"]).where("line_no > 1"), out, {"n": "bigint"})
+    assert_rows(read_inferred(spark, out, {}), [(1,), (2,)])
+
+
 def test_every_line_is_either_accepted_or_rejected_for_its_first_fault(spark):
     # The faulty lines are made up for the test.
     file = ["id,name", ' 1 ,"a, \\"b\\""', "", "2,", 'x,"open,', "x", "3,a,", "x,a", ",a", "1.0,a"]

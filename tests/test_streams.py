@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from enrichlake.duckdb_sql import MESSAGES
-from enrichlake.functions.times import DAY_MICROS
-from enrichlake.schemas import BIO_CHANGE_COLUMNS, RESULT_COLUMNS
+from enrichlake.functions.times import DAY_MICROS, utc_year
+from enrichlake.schemas import BIO_CHANGE_COLUMNS, GROUPS, RESULT_COLUMNS
+from enrichlake.sources.database import DatabaseLog, session_database
 from enrichlake.sources.tables import stream_parquet
 from enrichlake.streaming.decoding import start_read_back
 from enrichlake.streaming.deduplication import AveragesOnce
@@ -18,13 +19,14 @@ from enrichlake.streaming.enrichment import start_enrichment, start_refreshing_e
 from enrichlake.streaming.frequent_keys import FrequentKeys, stream_frequent_keys
 from enrichlake.streaming.lake import LandingLake, TopicLake
 from enrichlake.streaming.registrations import WaitingRoom
+from enrichlake.streaming.replay import YearlyReplay
 from enrichlake.streaming.runner import await_all
 from enrichlake.streaming.sinks import SnapshotSink
 from enrichlake.streaming.standings import AthleteForm, LiveMedalTable
 from enrichlake.streaming.upserts import ChangedGroups, CurrentBios
 from enrichlake.streaming.windows import Bursts, DailyAverages, SlidingMedalRate
 from tests.streams import entry
-from tests.support import assert_rows, at, bios, changes, message, run_sql
+from tests.support import assert_rows, at, bios, changes, message, messages, rows_of, run_sql
 
 TALL = {"athlete_id": 1, "height": "190", "weight": "90"}
 SHORT = {"athlete_id": 2, "height": "160", "weight": "60"}
@@ -49,6 +51,18 @@ def test_a_restart_goes_on_counting_and_every_snapshot_is_whole(spark, feed, run
     assert_rows(sink.topic.read().select("msg_key"), [(None,)] * 4)
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_new_checkpoint_appends_after_the_old_snapshots(spark, feed, runner, out, in_database):
+    sink = SnapshotSink.under(spark, out)
+    if in_database:
+        sink = replace(sink, table=DatabaseLog(session_database(spark), "reset_stats", GROUPS))
+    for run in (runner.part("old"), runner.part("new"), runner.part("new")):
+        feed.send(entry(1, 1))
+        write = sink.writer_for(spark, run)
+        start_enrichment(feed.topic, bios(spark, TALL), write, run).awaitTermination()
+    assert_rows(sink.table.read().select("batch_id", "n_pairs"), [(0, 1), (1, 2), (2, 3)])
+
+
 def test_the_limit_per_batch_gives_one_snapshot_per_portion(spark, feed, runner, out):
     for contest in range(3):
         feed.send(entry(contest, 1))
@@ -57,6 +71,22 @@ def test_the_limit_per_batch_gives_one_snapshot_per_portion(spark, feed, runner,
     assert_rows(sink.table.read().select("batch_id", "n_pairs"), [(0, 2), (1, 3)])
 
 
+@pytest.mark.parametrize(("middle_size", "n_starts"), [(60, 1), (1, 2)])
+def test_a_replay_gives_each_year_a_batch_of_its_own(spark, runner, middle_size, n_starts):
+    sizes = {2025: 60, 2021: 60, 2022: middle_size}
+    years = Counter(sizes).elements()
+    archive = messages(spark, *(message(n, None, f"{y}-01-01") for n, y in enumerate(years)))
+    batches = []
+
+    def record(batch, batch_id):
+        batches.append(rows_of(batch.groupBy(utc_year("msg_time")).count()))
+
+    start = Mock(side_effect=lambda topic: runner.on_rows(topic.stream(), record))
+    YearlyReplay(archive, min_messages_per_file=20).run(start)
+    assert batches == [[year_and_size] for year_and_size in sorted(sizes.items())]
+    assert start.call_count == n_starts
+
+
 def test_both_sinks_agree_after_a_failure_between_them(spark, feed, runner, out):
     sink, people = SnapshotSink.under(spark, out), bios(spark, TALL, SHORT)
     feed.send(entry(1, 1))
