@@ -86,9 +86,9 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _read_back(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print all that the output topic holds."""
+    """Replay the output topic to the console."""
     topic = Deployment.load(spark, args.deployment).topic("output_topic")
-    start_read_back(topic, Runner.from_start(spark)).awaitTermination()
+    start_read_back(topic, Runner.from_start(spark), numRows=args.show).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument("--publish", action="store_true", help="publish the results table first")
     enrich.add_argument("--fixed-bios", action="store_true", help="read the bios only at the start")
     enrich.add_argument("--lossless", action="store_true", help="decode escapes, do not strip them")
-    command("read-back", _read_back, deployed)
+    read_back = command("read-back", _read_back, deployed)
+    read_back.add_argument("--show", default="50", help="rows to print of each batch")
 
     command("follow", _follow, live, deployed, continuous)
     command("export", _export, live, delivering)

@@ -71,7 +71,7 @@ def join_stream(
     hot = hot_keys()
     if not hot:
         return stream.join(dimension, key, how)
-    n_salts = F.when(hot.include(key), settings.parallelism(dimension.sparkSession)).otherwise(1)
+    n_salts = F.when(hot.list_has(key), settings.parallelism(dimension.sparkSession)).otherwise(1)
     dealt = stream.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [key, _SALT], how).drop(_SALT)

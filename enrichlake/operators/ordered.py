@@ -22,6 +22,7 @@ from enrichlake.scratch import materialize
 _POSITION = "_position"
 _STRETCH = "_stretch"
 _STRETCHES_PER_TASK = 8
+_MAX_STRETCHES = 20_000
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,8 @@ def _scan_in_stretches(rows: DataFrame, keys: Sequence[str], scan: Scan) -> Data
 
 def _stretches_of(placed: DataFrame) -> Bucketizer:
     """Numbers stretches of about equal row count, however the positions bunch together."""
-    n_stretches = _STRETCHES_PER_TASK * settings.parallelism(placed.sparkSession)
+    n_tasks = settings.parallelism(placed.sparkSession)
+    n_stretches = min(_STRETCHES_PER_TASK * n_tasks, _MAX_STRETCHES)
     ranks = [cut / n_stretches for cut in range(1, n_stretches)]
     cuts = placed.approxQuantile(_POSITION, ranks, relativeError=1 / n_stretches)
     # A cut at zero does no harm, and gives the two buckets that a Bucketizer needs at least.

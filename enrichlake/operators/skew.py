@@ -17,19 +17,21 @@ _SIGHTINGS_AT_LIMIT = 200
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys. If there are too many to list, every key counts as hot."""
+    """The hashes of the hot keys, or of the hottest ones if there are too many to list."""
 
     hashes: Sequence[int]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def include(self, *keys: Column | str) -> Column:
-        """Whether a row's key is hot."""
-        if len(self.hashes) > _MAX_LISTED:
-            return F.lit(True)
+    def list_has(self, *keys: Column | str) -> Column:
+        """Whether a row's key is listed. No other hot key has over a thousandth of the rows."""
         return F.xxhash64(*keys).isin(*self.hashes)
 
+    def include(self, *keys: Column | str) -> Column:
+        """Whether a row's key may be hot. If the list is full, any key may."""
+        return F.lit(True) if len(self.hashes) > _MAX_LISTED else self.list_has(*keys)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
     """The keys that may have more rows than the session's limit for a group.
@@ -40,5 +42,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
     limit = settings.max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = sightings.where(F.col("count") > limit * fraction / 2)
+    hot = sightings.where(F.col("count") > limit * fraction / 2).orderBy(F.desc("count"))
     return HotKeys([row.hash for row in hot.take(_MAX_LISTED + 1)])

@@ -30,6 +30,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(EXAMPLE).parent / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_run_writes_a_job_to_a_new_folder(spark, tiny_dir, out):
     main(["run", "valid_athlete_bio", "--data", tiny_dir, "--output", out])
     assert_matches_sql(spark.read.parquet(out), tiny_dir, duckdb_sql.VALID_ATHLETE_BIO)

@@ -104,6 +104,15 @@ def test_a_key_with_a_third_of_the_rows_is_the_only_hot_one(spark):
     assert_rows(rows.where(hot.include("k")).distinct(), [(None,)])
 
 
+def test_of_too_many_hot_keys_the_hottest_are_listed_and_all_may_be_hot(spark):
+    rows = spark.range(9000).select(F.least("id", F.lit(5000)).alias("k"))
+    with configured(spark, {settings.MAX_GROUP_ROWS: 1}):
+        hot = find_hot_keys(rows, ["k"])
+    listed = {k for (k,) in rows.where(hot.list_has("k")).collect()}
+    assert 5000 in listed and len(listed) == 1001
+    assert rows.where(hot.include("k")).count() == 9000
+
+
 @pytest.mark.usefixtures("any_skew")
 @pytest.mark.parametrize("kind", ["bigint", "double"])
 def test_scans_equal_brute_force(spark, kind):
