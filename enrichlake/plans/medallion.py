@@ -87,9 +87,10 @@ class Lake:
 
     def load_bronze(self, table: str) -> DataFrame:
         """Copy the CSV files in ``<landing>/<table>`` to bronze, typed."""
+        folder = f"{self.landing}/{table}"
+        landing.require_delivery(self.spark, folder)
         read = landing.read_inferred if self.infer_types else landing.read_declared
-        rows = read(self.spark, f"{self.landing}/{table}", self.tables[table])
-        return self.bronze.overwrite(table, rows)
+        return self.bronze.overwrite(table, read(self.spark, folder, self.tables[table]))
 
     def refine_silver(self, table: str) -> DataFrame:
         """Clean a bronze table and drop its duplicates.

@@ -26,6 +26,9 @@ FEW_BUCKETS = 4
 
 MAX_FOLDERS_PER_BUCKET = 16
 
+# A hot key makes its bucket large. Adaptive execution merges or splits these shares by their size.
+_WRITERS_PER_BUCKET = 8
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Given the stored rows of some keys and the changes to them, the new rows of those keys."""
 
@@ -182,7 +185,10 @@ class KeyedTable:
     ) -> None:
         version = manifest.version + 1
         write = f"data/{version}-{uuid.uuid4().hex[:8]}"
-        bucketed = rows.select(*self.columns, self._bucket(manifest)).hint("rebalance", "bucket")
+        hashable = (name for name, kind in self.columns.items() if "map<" not in kind)
+        salt = F.pmod(F.hash(*hashable), F.lit(_WRITERS_PER_BUCKET)).alias("_salt")
+        salted = rows.select(*self.columns, self._bucket(manifest), salt)
+        bucketed = salted.hint("rebalance", "bucket", "_salt").drop("_salt")
         bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{write}")
         folders = {
             folder: bucket

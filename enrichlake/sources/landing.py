@@ -1,6 +1,6 @@
 """The landing zone: CSV files with a header, and the archive that keeps them line by line."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichlake.functions.csv_text import CSV_FORMAT, is_blank
@@ -18,6 +18,12 @@ class MissingDelivery(FileNotFoundError):
     """A table has no file in the landing zone."""
 
 
+def require_delivery(spark: SparkSession, folder: str) -> None:
+    """Raise `MissingDelivery` if the folder is missing or empty."""
+    if not files.list_names(spark, folder):
+        raise MissingDelivery(f"No landing file in {folder}")
+
+
 def read_inferred(spark: SparkSession, folder: str, declared: Columns) -> DataFrame:
     """The CSV files below a folder, with the columns of their header and inferred types.
 
@@ -26,21 +32,16 @@ def read_inferred(spark: SparkSession, folder: str, declared: Columns) -> DataFr
     turn all ids into doubles, and a delivery of tidy heights would turn ``180`` into ``180.0``.
     """
     columns = {}
-    for name, kind in _reader(spark, folder).csv(folder, inferSchema=True).dtypes:
+    for name, kind in spark.read.options(**_OPTIONS).csv(folder, inferSchema=True).dtypes:
         inferred = "bigint" if kind == "int" else kind
         columns[name] = inferred if declared.get(name, inferred) == inferred else "string"
-    return _reader(spark, folder).csv(folder, schema=ddl(columns))
+    return spark.read.options(**_OPTIONS).csv(folder, schema=ddl(columns))
 
 
 def read_declared(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """The CSV files below a folder, in one pass. A field that does not fit its type is null."""
-    return conform(_reader(spark, folder).csv(folder, schema=ddl(as_text(columns))), columns)
-
-
-def _reader(spark: SparkSession, folder: str) -> DataFrameReader:
-    if not files.list_names(spark, folder):
-        raise MissingDelivery(f"No landing file in {folder}")
-    return spark.read.options(**_OPTIONS)
+    text = spark.read.options(**_OPTIONS).csv(folder, schema=ddl(as_text(columns)))
+    return conform(text, columns)
 
 
 def stream_declared(
