@@ -48,6 +48,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= settings.max_broadcast_bytes(rows.sparkSession)
 
 
+def looks_large(rows: DataFrame) -> bool:
+    """Whether the planner expects more than fits a broadcast. It is a guess, but costs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) > settings.max_broadcast_bytes(rows.sparkSession)
+
+
+def narrow_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The dimension rows that the facts name, if their keys fit a broadcast; otherwise all.
+
+    For a small batch of facts, a large dimension is then only scanned and not shuffled.
+    """
+    keys = facts.select(key).distinct()
+    if not fits_broadcast(keys):
+        return dimension
+    return dimension.join(F.broadcast(keys), key, "left_semi")
+
+
 def join_stream(
     stream: DataFrame,
     dimension: DataFrame,

@@ -1,5 +1,6 @@
 """A stored table of grouped means that can be brought up to date without a rebuild."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
@@ -8,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.operators.averages import PairAverages, stamped
-from enrichlake.operators.joins import join_groups
+from enrichlake.operators.joins import join_groups, looks_large, narrow_to
 from enrichlake.schemas import Columns
-from enrichlake.scratch import materialize
+from enrichlake.scratch import cached, materialize
 from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable, Label
 
 Sides = tuple[DataFrame, DataFrame]
@@ -64,11 +65,15 @@ class AveragesTable:
 
     def add(self, facts: DataFrame, dimension: DataFrame, label: Label = None) -> None:
         """Count new facts in. Groups without a new pair stay as they are."""
-        self._table.merge(
-            self.rules.totals(facts, dimension),
-            lambda stored, new: self._rows(self.rules.add_up(stored, new)),
-            label,
-        )
+        if self._table.has_applied(label):
+            return
+        rules = self.rules
+        with ExitStack() as held:
+            if looks_large(dimension):
+                facts = held.enter_context(cached(facts.select(rules.key, *rules.from_facts)))
+                dimension = narrow_to(dimension, facts, rules.key)
+            totals = rules.totals(facts, dimension)
+            self._table.merge(totals, lambda old, new: self._rows(rules.add_up(old, new)), label)
 
     def revise(self, changed: Sides, current: Sides, label: Label = None) -> None:
         """Count changed pairs out and in, and delete the groups that have no pair left.

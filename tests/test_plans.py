@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from enrichlake import settings
 from enrichlake.catalog import JOBS
 from enrichlake.operators.cleaning import all_numeric
-from enrichlake.operators.joins import join_groups, join_stream, join_summary
+from enrichlake.operators.joins import (
+    join_groups,
+    join_stream,
+    join_summary,
+    looks_large,
+    narrow_to,
+)
 from enrichlake.operators.messages import parse_results
 from enrichlake.operators.ordered import OrderedGroups, Scan, total
 from enrichlake.operators.skew import find_hot_keys
@@ -72,6 +78,14 @@ def test_rows_are_not_shuffled_to_meet_a_small_summary(spark):
     assert "hashpartitioning" not in final_plan(joined)
 
 
+def test_a_dimension_is_narrowed_only_to_keys_that_fit_a_broadcast(spark):
+    dimension = spark.range(1000)
+    with configured(spark, {settings.MAX_BROADCAST_BYTES: 100}):
+        assert looks_large(dimension) and not looks_large(spark.range(3))
+        assert narrow_to(dimension, spark.range(3), "id").count() == 3
+        assert narrow_to(dimension, spark.range(30), "id") is dimension
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate_by_that_key(skewed):
     assert "skew=true" in final_plan(join_groups(skewed, skewed.groupBy("k").count(), ["k"]))
 
