@@ -1,16 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node moves to the neighbour, or itself, that has the least hash, and edges
-follow their ends. The graph shrinks by a constant factor in expectation, so the number of passes
-is logarithmic however long its chains are, and each pass costs less than the one before. Once
-what is left is within the session's limit for one task, a union-find spares the last passes.
+In each pass every node picks the neighbour with the least hash, and moves to that pick or to the
+pick's own pick, whichever hashes lower. Edges follow their ends, until none is left. The graph
+shrinks by a constant factor in expectation, so the number of passes is logarithmic however long
+its chains are, and the second step lets a star of any size collapse in one pass.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichlake import settings
 from enrichlake.operators.joins import join_groups
 from enrichlake.scratch import materialize
 
@@ -21,15 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are integers. One without neighbours takes part through an edge to itself.
     """
     moves = []
-    while not moves or edges.count() > settings.max_group_rows(edges.sparkSession):
+    while not moves or not edges.isEmpty():
         moves.append(materialize(_choose_moves(edges, seed=len(moves)), "moves"))
         edges = materialize(_contract(edges, moves[-1]), "edges")
 
     # Composing from the last pass backwards keeps all joins but the final one small.
-    labels = _unite_remainder(edges)
+    labels = moves.pop()
     for earlier in reversed(moves):
-        onward = labels.select(F.col("node").alias("target"), F.col("target").alias("onward"))
-        labels = join_groups(earlier, onward, ["target"], "left").select(
+        labels = join_groups(earlier, labels.toDF("target", "onward"), ["target"], "left").select(
             "node", F.coalesce("onward", "target").alias("target")
         )
     return labels.withColumnRenamed("target", "component")
@@ -39,9 +36,12 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node):
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", priority("target")).alias("target"))
+    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
+    best = F.min_by("other", F.when(F.col("other") != F.col("node"), priority("other")))
+    picks = arcs.groupBy("node").agg(F.coalesce(best, "node").alias("pick"))
+    lower = F.when(priority("pick") < priority("second"), F.col("pick")).otherwise(F.col("second"))
+    two_steps = join_groups(picks, picks.toDF("pick", "second"), ["pick"])
+    return two_steps.select("node", lower.alias("target"))
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
@@ -52,20 +52,3 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _unite_remainder(edges: DataFrame) -> DataFrame:
-    def unite(remainder: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in remainder[["a", "b"]].itertuples(index=False):
-            parent[root(a)] = root(b)
-        return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "target"])
-
-    return edges.groupBy().applyInPandas(unite, "node bigint, target bigint")
