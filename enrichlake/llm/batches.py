@@ -39,11 +39,15 @@ def map_rows(rows: DataFrame, step: Callable[[Rows], Rows], schema: str) -> Data
     return rows.mapInArrow(run, spark_schema)
 
 
+def slices(batch: pa.RecordBatch | pa.Array) -> Iterator:
+    """A batch in pieces, for steps that need many times the memory of their input."""
+    return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Rows:
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            columns = batch.slice(start, _ROWS_AT_ONCE).columns
-            yield from zip(*(column.to_pylist() for column in columns))
+        for piece in slices(batch):
+            yield from zip(*(column.to_pylist() for column in piece.columns))
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from enrichlake.llm.batches import Rows, map_rows
+from enrichlake.llm.batches import Rows, map_rows, slices
 from enrichlake.llm.columns import doc_id, text_or_empty
 
 # The split into words that byte-level BPE prescribes. Long runs of white space are taken 64 at
@@ -35,7 +35,6 @@ _SPLIT = (
 # The bytes that stand for themselves in a tokenizer file; the others count on from U+0100.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _LEAST_MARGIN = 16
-_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -163,8 +162,7 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelling = pa.array([*tokens, b""], pa.binary())
         for batch in batches:
-            starts = range(0, len(batch), _ROWS_AT_ONCE)
-            yield pa.concat_arrays([_spell(batch.slice(at, _ROWS_AT_ONCE), spelling) for at in starts])
+            yield pa.concat_arrays([_spell(piece, spelling) for piece in slices(batch)])
 
     return decode(ids)
 

@@ -1,7 +1,5 @@
 """Column expressions for the texts and URLs that several operators read."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,11 +20,14 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only. For pure ASCII, `lower` does the same many times faster."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
+    """Lower-case A to Z only. `translate` would do the same, but looks every character up."""
+
+    def lower_capitals(run: Column) -> Column:
+        return F.when((run >= "A") & (run < "["), F.lower(run)).otherwise(run)
+
+    runs = F.regexp_extract_all(text, F.lit("[A-Z]+|[^A-Z]+"), 0)
+    by_runs = F.array_join(F.transform(runs, lower_capitals), "")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_runs)
 
 
 def url_host(url: Column) -> Column:

@@ -41,7 +41,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     def outline(rows: Rows) -> Rows:
-        return ((host, path, _hashes(read_lines(html))) for host, path, html in rows)
+        return ((host, path, line_hashes(read_lines(html))) for host, path, html in rows)
 
     def extract(rows: Rows) -> Rows:
         for page_id, url, path, html, *adjacent in rows:
@@ -74,7 +74,7 @@ def difference(
     lines: Sequence[Line], partners: Iterable[tuple[str, Sequence[int]]]
 ) -> tuple[str, str | None, int]:
     """The article's text, the first partner that is no copy, and the lines shared with that."""
-    hashes = _hashes(lines)
+    hashes = line_hashes(lines)
     for path, theirs in partners:
         shared = set(aligned_positions(hashes, theirs))
         if not _is_copy(lines, shared):
@@ -82,7 +82,8 @@ def difference(
     return _article(lines, set()), None, 0
 
 
-def _hashes(lines: Sequence[Line]) -> list[int]:
+def line_hashes(lines: Sequence[Line]) -> list[int]:
+    """A signed 32-bit hash of each line's text, which is all that a partner needs to know."""
     return [crc32(line.text.encode()) - 2**31 for line in lines]
 
 

@@ -7,15 +7,16 @@ over hashed features, which grades smoothly where the labellers have hard limits
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichlake.llm.batches import Rows, map_rows
+from enrichlake.llm.batches import slices
 from enrichlake.llm.columns import doc_id, text_or_empty
-from enrichlake.llm.quality_signals import LABELLERS, N_FEATURES, TextReader
+from enrichlake.llm.quality_signals import LABELLERS, N_FEATURES, Words, word_shaper
 from enrichlake.llm.weak_labels import LabelModel, fit_label_model, sigmoid
 from enrichlake.scratch import materialize
 
@@ -40,16 +41,16 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader, weights = TextReader(), np.bincount(buckets, learnt, N_FEATURES)
+            shape_of, weights = word_shaper(), np.bincount(buckets, learnt, N_FEATURES)
 
-            def score_one(text: str | None) -> float:
-                if not text or text.isspace():
-                    return 0.0
-                present, values = reader.features(text)
-                return sigmoid(bias + weights[present] @ values)
+            def scores(texts: pa.Array) -> np.ndarray:
+                words = Words(texts, shape_of)
+                rows, present, values = words.features()
+                log_odds = bias + np.bincount(rows, values * weights[present])
+                return np.where(words.counts > 0, sigmoid(log_odds), 0.0)
 
-            for texts in batches:
-                yield pa.array([score_one(text.as_py()) for text in texts], pa.float64())
+            for batch in batches:
+                yield pa.array(np.concatenate([scores(texts) for texts in slices(batch)]))
 
         return quality_score(F.make_valid_utf8(text))
 
@@ -61,25 +62,30 @@ def fit_quality_model(docs: DataFrame, max_training_texts: int = 20_000) -> Qual
     does not depend on the order or partitioning of the rows. Only counts of vote patterns and the
     features of at most ``max_training_texts`` texts, chosen by hash, leave the executors.
     """
-    # Twice the sample's share gets features, in order to still fill it if half the rows are copies.
+    # Twice the sample's share keeps its features, to still fill it if half the rows are copies.
     draw_limit = 2 * max_training_texts / max(docs.count(), 1) * 2**63
 
-    def read(rows: Rows) -> Rows:
-        reader = TextReader()
-        for draw, text in rows:
-            if text and not text.isspace():
-                features = reader.features(text) if draw < draw_limit else (None, None)
-                yield draw, reader.votes(text), *features
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape_of = word_shaper()
+        for rows in chain.from_iterable(map(slices, batches)):
+            words = Words(rows["text"], shape_of)
+            votes = words.votes()
+            columns = {
+                "draw": rows["draw"],
+                "votes": _lists(np.full(len(votes), len(LABELLERS)), votes.ravel()),
+                **_sampled_features(words, rows["draw"].to_numpy() < draw_limit),
+            }
+            yield pa.record_batch(columns).filter(words.counts > 0)
 
     texts = docs.select(F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), text_or_empty())
     schema = "draw bigint, votes array<tinyint>, buckets array<int>, values array<float>"
-    readings = materialize(map_rows(texts, read, schema), "votes")
+    readings = materialize(texts.mapInArrow(read, schema), "votes")
     patterns = readings.select("draw", "votes").distinct().groupBy("votes").count()
     patterns = sorted(patterns.collect())
     votes = _vote_matrix([row["votes"] for row in patterns])
     labels = fit_label_model(votes, np.array([row["count"] for row in patterns], float))
 
-    sample = readings.where(F.col("buckets").isNotNull()).distinct()
+    sample = readings.where(F.size("buckets") > 0).distinct()
     sample = sample.orderBy("draw").limit(max_training_texts).toArrow()
     targets = labels.posterior(_vote_matrix(sample["votes"].to_pylist()))
     return QualityModel(labels, *_fit_scorer(sample, targets))
@@ -106,6 +112,17 @@ def drop_low_quality(
     return docs.where((model or fit_quality_model(docs)).score(F.col("text")) >= threshold)
 
 
+def _sampled_features(words: Words, is_sampled: np.ndarray) -> dict[str, pa.Array]:
+    texts, buckets, values = words.features()
+    chosen = is_sampled[texts]
+    lengths = np.bincount(texts[chosen], minlength=len(is_sampled))
+    return {"buckets": _lists(lengths, buckets[chosen]), "values": _lists(lengths, values[chosen])}
+
+
+def _lists(lengths: np.ndarray, elements: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), elements)
+
+
 def _vote_matrix(votes: list[list[int]]) -> np.ndarray:
     return np.array(votes, float).reshape(-1, len(LABELLERS))
 

@@ -6,15 +6,14 @@ language that is written with spaces. Scripts without case count as plain words.
 
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import compress
-from operator import eq
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 N_FEATURES = 2**18
 
@@ -22,110 +21,140 @@ _PUNCTUATION = {".": ".?…。？", "!": "!！", ",": ",;:、，；：", "-": "-
 _MARKS = {character: mark for mark, characters in _PUNCTUATION.items() for character in characters}
 # What follows the first of a run of small letters or digits, or the second of any other run.
 _RUN = re.compile(r"(?<=([ax0]))\1+|(?<=(.).)(?<=\2)\2+")
-_PLAIN = re.compile(r'"?(?:A?a|A)(?:-A?a)*"?[.!,]?"?|[x"][x0.!,"]*')
-_NOISY = re.compile(r"#|!!")
+_PLAIN = r'"?(?:A?a|A)(?:-A?a)*"?[.!,]?"?|[x"][x0.!,"]*'
 _LONGEST_SHAPE = 12
 _FEW_WORDS = 12
 
+# An odd number that mixes hashes, and the bits of a key that leave room for a text's number.
+_MIXER = 0x2545F4914F6CDD1D
+_KEY_BITS = 48
+
 
 class Shares(NamedTuple):
-    """The number of a text's words, and the shares of them that are of each sort."""
+    """For each text, the number of its words and the shares of them that are of each sort."""
 
-    n_words: int
-    plain: float
-    noisy: float
-    shouted: float
-    wordless: float
-    stuttered: float
-    echoed: float
-    commonest: float
-    flowing: float
-    sentence_starts: float
+    n_words: np.ndarray
+    plain: np.ndarray
+    noisy: np.ndarray
+    shouted: np.ndarray
+    letterless: np.ndarray
+    stuttered: np.ndarray
+    echoed: np.ndarray
+    commonest: np.ndarray
+    flowing: np.ndarray
+    sentence_starts: np.ndarray
 
 
-def _vote(good: bool = False, bad: bool = False) -> int:
-    return -1 if bad else int(good)
+def _vote(good: np.ndarray | bool = False, bad: np.ndarray | bool = False) -> np.ndarray:
+    return np.where(bad, -1, good)
 
 
-LABELLERS: dict[str, Callable[[Shares], int]] = {
+LABELLERS: dict[str, Callable[[Shares], np.ndarray]] = {
     "plain_words": lambda s: _vote(good=s.plain > 0.8, bad=s.plain < 0.55),
     "symbols": lambda s: _vote(bad=s.noisy > 0.3),
     "shouting": lambda s: _vote(bad=s.shouted > 0.4),
-    "words_without_letters": lambda s: _vote(bad=s.wordless > 0.3),
+    "words_without_letters": lambda s: _vote(bad=s.letterless > 0.3),
     "stutter": lambda s: _vote(bad=s.stuttered > 0.3),
     "repeated_phrases": lambda s: _vote(bad=s.echoed > 0.4),
-    "one_word_dominates": lambda s: _vote(bad=s.n_words > _FEW_WORDS and s.commonest > 0.3),
-    "flow": lambda s: _vote(good=s.flowing > 0.7, bad=s.n_words > 3 and s.flowing < 0.5),
-    "sentences": lambda s: _vote(good=s.sentence_starts > 0.02 and s.flowing > 0.5),
+    "one_word_dominates": lambda s: _vote(bad=(s.n_words > _FEW_WORDS) & (s.commonest > 0.3)),
+    "flow": lambda s: _vote(good=s.flowing > 0.7, bad=(s.n_words > 3) & (s.flowing < 0.5)),
+    "sentences": lambda s: _vote(good=(s.sentence_starts > 0.02) & (s.flowing > 0.5)),
 }
 
 
-class TextReader:
-    """Reads texts within a task, remembering the shapes of recent words."""
+def word_shaper() -> Callable[[str], str]:
+    """A function with a memory, by which ``Hello,`` gives ``Aa,`` and ``BUY!!!`` gives ``AA!!``."""
+    marks = _CharacterMarks()
 
-    def __init__(self):
-        self._marks = _CharacterMarks()
-        self._shape = lru_cache(maxsize=2**18)(self._shape_of)
-        self._bucket = lru_cache(maxsize=2**16)(_bucket_of)
+    @lru_cache(maxsize=2**14)
+    def shortened(spelling: str) -> str:
+        shape = _RUN.sub("", spelling)
+        return shape if len(shape) <= _LONGEST_SHAPE else "".join(dict.fromkeys(shape))
 
-    def votes(self, text: str) -> list[int]:
-        """The vote of each of `LABELLERS`. All abstain on a text without words."""
-        words = text.split()
-        if not words:
-            return [0] * len(LABELLERS)
-        shapes, pairs, stutters, n_echoed = self._count(words)
-        plain = set(filter(_PLAIN.fullmatch, shapes))
+    @lru_cache(maxsize=2**18)
+    def shape_of(word: str) -> str:
+        return shortened(word.translate(marks))
+
+    return shape_of
+
+
+class Words:
+    """The words of a few hundred texts, as arrays with one element per word in reading order."""
+
+    def __init__(self, texts: pa.Array, shape_of: Callable[[str], str]):
+        pieces = pc.utf8_split_whitespace(texts.fill_null(""))
+        is_word = pc.not_equal(pieces.flatten(), "")
+        words = pieces.flatten().filter(is_word).dictionary_encode()
+        spellings = words.dictionary.to_numpy(zero_copy_only=False)
+        shapes = pa.array(list(map(shape_of, spellings)), pa.string()).dictionary_encode()
+
+        self._text = pieces.value_parent_indices().filter(is_word).to_numpy()
+        self._word = words.indices.to_numpy().astype(np.int64)
+        self._shape = shapes.indices.to_numpy()[self._word]
+        self._shapes = shapes.dictionary.to_pylist()
+        self._follows = np.diff(self._text, prepend=-1) == 0
+        self._is_stutter = self._follows & (self._word == _previous(self._word))
+        self.counts = np.bincount(self._text, minlength=len(texts))
+
+    def votes(self) -> np.ndarray:
+        """A row for each text, with the vote of each of `LABELLERS`."""
+        is_plain = self._shaped(_PLAIN)
+        ends_sentence = self._shaped(r".*a\.")
+        texts, _, n_uses = self._tally(self._word)
+        n_commonest = np.zeros_like(self.counts)
+        np.maximum.at(n_commonest, texts, n_uses)
         counts = dict(
-            plain=sum(shapes[shape] for shape in plain),
-            noisy=sum(n for shape, n in shapes.items() if _NOISY.search(shape)),
-            shouted=sum(n for shape, n in shapes.items() if "AA" in shape and "a" not in shape),
-            wordless=sum(n for shape, n in shapes.items() if not {*"Aax"} & {*shape}),
-            stuttered=stutters.total(),
-            echoed=n_echoed,
-            commonest=max(Counter(words).values()),
-            flowing=sum(n for (a, b), n in pairs.items() if a in plain and b in plain)
-            - sum(stutters[shape] for shape in plain),
-            sentence_starts=sum(n for (a, b), n in pairs.items() if a[-2:] == "a." and b[:1] == "A"),
+            plain=self._count(is_plain),
+            noisy=self._count(self._shaped(".*(?:#|!!).*")),
+            shouted=self._count(self._shaped("[^a]*AA[^a]*")),
+            letterless=self._count(self._shaped("[^Aax]*")),
+            stuttered=self._count(self._is_stutter),
+            echoed=self._count_repeated_triples(),
+            commonest=n_commonest,
+            flowing=self._count(self._follows & _previous(is_plain) & is_plain & ~self._is_stutter),
+            sentence_starts=self._count(self._follows & _previous(ends_sentence) & self._shaped("A.*")),
         )
-        shares = Shares(len(words), **{sort: n / len(words) for sort, n in counts.items()})
-        return [labeller(shares) for labeller in LABELLERS.values()]
+        shares = Shares(self.counts, **{sort: n / self.counts.clip(1) for sort, n in counts.items()})
+        return np.column_stack([vote(shares) for vote in LABELLERS.values()]).astype(np.int8)
 
-    def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets and values of a text's features, each bucket once.
+    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A sparse matrix as texts, buckets and values, in the order of the texts.
 
-        A value is the root of a share of the words. It is damped in short texts, which show little.
+        Features are shapes, pairs of shapes, stuttered shapes, repeated triples and different
+        words. A value is the root of a share of the words, damped in short texts, which show little.
         """
-        words = text.split()
-        shapes, pairs, stutters, n_echoed = self._count(words)
-        counts = {
-            **shapes,
-            **pairs,
-            **{("again", shape): n for shape, n in stutters.items()},
-            ("echoed",): n_echoed,
-            ("different",): len(set(words)),
-        }
-        buckets, inverse = np.unique(list(map(self._bucket, counts)), return_inverse=True)
-        totals = np.bincount(inverse, list(counts.values()))
-        values = np.sqrt(totals / (len(words) + _FEW_WORDS))
-        return buckets.astype(np.int32), values.astype(np.float32)
-
-    def _count(self, words: list[str]) -> tuple[Counter, Counter, Counter, int]:
-        """Shapes, pairs of shapes, shapes of words said twice running, and repeated triples."""
-        shapes, following = list(map(self._shape, words)), words[1:]
-        n_triples = len(set(zip(words, following, words[2:])))
-        return (
-            Counter(shapes),
-            Counter(zip(shapes, shapes[1:])),
-            Counter(compress(shapes, map(eq, words, following))),
-            max(len(words) - 2 - n_triples, 0),
-        )
-
-    def _shape_of(self, word: str) -> str:
-        """``Hello,`` gives ``Aa,`` and ``BUY!!!`` gives ``AA!!``."""
-        if word.isalpha() and word.islower():
-            return "a"
-        shape = _RUN.sub("", word.translate(self._marks))
-        return shape if len(shape) <= _LONGEST_SHAPE else "".join(dict.fromkeys(shape))
+        shape = np.array([crc32(name.encode()) for name in self._shapes], np.int64)[self._shape]
+        n_different = np.bincount(self._tally(self._word)[0], minlength=len(self.counts))
+        every_text = np.arange(len(self.counts))
+        parts = [
+            self._tally(shape % N_FEATURES),
+            self._tally(_mixed(_previous(shape), shape) % N_FEATURES, self._follows),
+            self._tally(_mixed(shape, 0) % N_FEATURES, self._is_stutter),
+            (every_text, np.full_like(every_text, 1), self._count_repeated_triples()),
+            (every_text, np.full_like(every_text, 2), n_different),
+        ]
+        texts, buckets, counts = map(np.concatenate, zip(*parts))
+        values = np.sqrt(counts / (self.counts[texts] + _FEW_WORDS))
+        order = np.argsort(texts, kind="stable")
+        return texts[order], buckets[order].astype(np.int32), values[order].astype(np.float32)
+
+    def _shaped(self, pattern: str) -> np.ndarray:
+        return np.array([bool(re.fullmatch(pattern, name)) for name in self._shapes], bool)[self._shape]
+
+    def _count(self, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(self._text[chosen], minlength=len(self.counts))
+
+    def _tally(self, keys: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> tuple:
+        """Each text and key that occur together among the chosen words, and how often."""
+        mask = 2**_KEY_BITS - 1
+        both, counts = np.unique((self._text << _KEY_BITS | keys & mask)[chosen], return_counts=True)
+        return both >> _KEY_BITS, both & mask, counts
+
+    def _count_repeated_triples(self) -> np.ndarray:
+        is_third = self._follows & _previous(self._follows)
+        triples = _mixed(_previous(_mixed(_previous(self._word), self._word)), self._word)
+        texts, _, _ = self._tally(triples, is_third)
+        return self._count(is_third) - np.bincount(texts, minlength=len(self.counts))
 
 
 class _CharacterMarks(dict):
@@ -138,5 +167,9 @@ class _CharacterMarks(dict):
         return self.setdefault(code_point, {"Lu": "A", "Ll": "a"}.get(category, by_kind))
 
 
-def _bucket_of(feature: str | tuple) -> int:
-    return crc32(repr(feature).encode()) % N_FEATURES
+def _previous(values: np.ndarray) -> np.ndarray:
+    return np.roll(values, 1)
+
+
+def _mixed(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    return first * _MIXER + second
