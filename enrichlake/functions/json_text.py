@@ -1,5 +1,7 @@
 """Reading and writing the JSON text of messages."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from enrichlake.schemas import Columns, ddl
 
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
+# A name that no sender can know, which marks the end of a message for the parser.
+_END = f"_{uuid.uuid4().hex[:12]}"
+
 
 def strip_escapes(text: Column) -> Column:
     """Remove every backslash, then one leading and one trailing double quote.
@@ -28,7 +33,24 @@ def json_object(text: Column, fields: Columns, *, allow_nan: bool = False) -> Co
     A field that is absent or of another type is null, and the others are kept. ``allow_nan``
     accepts the NaN and Infinity that `to_json_object` writes for such doubles.
     """
-    return _json_value(text, f"struct<{ddl(fields)}>", allow_nan)
+    kind = f"struct<{ddl({**fields, _END: 'int'})}>"
+    return _json_value(text, kind, allow_nan).dropFields(_END)
+
+
+def json_fields(text: Column) -> Column:
+    """All fields as a map of variants, which is null unless the text is one valid JSON object."""
+    return _json_value(text, "map<string, variant>", allow_nan=False)
+
+
+def json_type(value: Column) -> Column:
+    """What JSON calls a variant. An ``integer`` has no fraction or exponent and fits 64 bits."""
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), "null")
+        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .when(kind == "BIGINT", "integer")
+        .otherwise("number")
+    )
 
 
 def json_string(text: Column) -> Column:
@@ -55,9 +77,12 @@ def to_json_object(*columns: Column | str) -> Column:
 
 
 def _json_value(text: Column, kind: str, allow_nan: bool) -> Column:
-    # On its own, from_json ignores whatever follows the first value and answers broken text
-    # with a struct of nulls. As the element of an array, both make the whole result null.
+    # On its own, from_json ignores whatever follows the first value and answers broken text with
+    # a struct of nulls. So the text goes into an array, where the end mark must follow it directly.
+    mark = f'"{_END}"' if kind == "string" else f'{{"{_END}":0}}'
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", options)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", options)
+    second = F.get(values, 1)
+    is_whole = second == _END if kind == "string" else second[_END].isNotNull()
     # Neither use of the array is conditional, so Spark shares one parse between the two.
-    return F.get(values, F.when(F.size(values) == 1, 0))
+    return F.get(values, F.when(is_whole, 0))

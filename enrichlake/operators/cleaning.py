@@ -40,10 +40,10 @@ def all_numeric(measures: Sequence[str] = MEASURES, *, finite: bool = False) ->
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Give text columns their declared types, with null for values that do not fit."""
+    """Give text columns their declared types, ignoring outer spaces. What does not fit is null."""
     return rows.withColumns(
         {
-            name: READERS[columns[name]](text)
+            name: READERS[columns[name]](F.trim(text))
             for name, text in text_columns(rows).items()
             if columns.get(name, "string") != "string"
         }

@@ -30,12 +30,16 @@ def read_inferred(spark: SparkSession, folder: str, declared: Columns) -> DataFr
     ``declared`` may name any of the columns, or none. Where inference disagrees with it, the
     column stays text, so that no delivered value is altered: one stray ``5.7`` would otherwise
     turn all ids into doubles, and a delivery of tidy heights would turn ``180`` into ``180.0``.
+    Where it agrees, the text is converted as `conform` would later, so that a value never depends
+    on the other lines.
     """
-    columns = {}
-    for name, kind in spark.read.options(**_OPTIONS).csv(folder, inferSchema=True).dtypes:
-        inferred = "bigint" if kind == "int" else kind
-        columns[name] = inferred if declared.get(name, inferred) == inferred else "string"
-    return spark.read.options(**_OPTIONS).csv(folder, schema=ddl(columns))
+    inferred = {
+        name: "bigint" if kind == "int" else kind
+        for name, kind in spark.read.options(**_OPTIONS).csv(folder, inferSchema=True).dtypes
+    }
+    as_read = {name: "string" if name in declared else kind for name, kind in inferred.items()}
+    agreed = dict(inferred.items() & declared.items())
+    return conform(spark.read.options(**_OPTIONS).csv(folder, schema=ddl(as_read)), agreed)
 
 
 def read_declared(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:

@@ -90,12 +90,22 @@ def test_json_object_keeps_the_fields_that_fit(spark):
 def test_json_object_is_null_for_anything_but_one_valid_object(spark):
     broken = ['{"id":1,"na', '{"id":1} x', '{"id":1},{"id":2}', "{'id':1}", '{"id":1,"x":NaN}']
     others = ['[{"id":1}]', "[]", "null", "5", "", None]
-    cases = dict.fromkeys(broken + others)
+    closed_early = ['{"id":1}]', '{"id":1}] junk', '{"id":1},null]', '{"id":1},{}]', '{"id":1}],[']
+    cases = dict.fromkeys(broken + others + closed_early + ['{"id":1},{"x":[1', '{"id":1},'])
     check(spark, lambda given: json_text.json_object(given, {"id": "bigint"}), cases)
+    check(spark, json_text.json_fields, cases)
+
+
+def test_json_type(spark):
+    kinds = {'"1"': "string", "true": "boolean", '{"a":1}': "object", "[]": "array", "null": "null"}
+    kinds |= dict.fromkeys(["-0", "7", str(2**63 - 1)], "integer")
+    kinds |= dict.fromkeys(["7.0", "7e0", "1e999", str(2**63), "9" * 50], "number")
+    cases = {f'{{"x":{value}}}': kind for value, kind in kinds.items()}
+    check(spark, lambda given: json_text.json_type(json_text.json_fields(given)["x"]), cases)
 
 
 def test_json_string(spark):
-    others = dict.fromkeys(['"a" x', '"a","b"', '"a', "{}", "5", None])
+    others = dict.fromkeys(['"a" x', '"a","b"', '"a"]', '"a","b"]', '"a', "{}", "5", None])
     check(spark, json_text.json_string, {r' "a\"é"': 'a"é', '""': ""} | others)
 
 
