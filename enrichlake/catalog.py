@@ -8,9 +8,11 @@ from enrichlake.features import drift, examples, field, history
 from enrichlake.models import medals, physique, prices, ratings, strength
 from enrichlake.plans import bio_changes, incremental, medallion, snapshots, transfers
 from enrichlake.plans import enrichment as batch_enrichment
-from enrichlake.quality import contests, deliveries, layers, measures, topics
+from enrichlake.quality import contests, deliveries, layers, measures, message_schemas, topics
 from enrichlake.reports import averages, countries, rivals, spread, teams
 from enrichlake.streaming import (
+    backlog,
+    bootstrap,
     dead_letters,
     decoding,
     deduplication,
@@ -51,6 +53,8 @@ JOBS: dict[str, Job] = {
         transfers.database_append_stats,
         enrichment.enrichment_stream,
         enrichment.enrichment_lossless,
+        bootstrap.enrichment_bootstrap,
+        backlog.enrichment_rate_limit,
         enrichment.publish_and_enrich,
         enrichment.snapshot_history,
         enrichment.stream_enriched_results,
@@ -83,6 +87,7 @@ JOBS: dict[str, Job] = {
         topics.topic_table_reconciliation,
         topics.message_delay_profile,
         topics.snapshot_completeness,
+        message_schemas.message_schema_drift,
         contests.contest_integrity,
         contests.result_corrections,
         measures.bio_measure_repair,

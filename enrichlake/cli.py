@@ -16,7 +16,10 @@ from enrichlake.plans.enrichment import publish_table
 from enrichlake.plans.incremental import IncrementalLake
 from enrichlake.plans.medallion import HOPS, Lake
 from enrichlake.schemas import RESULT_COLUMNS
+from enrichlake.scratch import temporary_folder
+from enrichlake.sources import files
 from enrichlake.sources.landing import read_declared
+from enrichlake.streaming.bootstrap import BootstrappedAverages
 from enrichlake.streaming.dead_letters import replay_mended
 from enrichlake.streaming.decoding import start_read_back
 from enrichlake.streaming.enrichment import start_enrichment, start_refreshing_enrichment
@@ -82,13 +85,29 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
         start, bios, name = start_refreshing_enrichment, read_bios, "refreshing-enrichment"
     runner = Runner(deployment.checkpoint(name), args.interval)
     read = decode if args.lossless else parse
-    start(topic, bios, sink.writer_for(spark, runner), runner, sink.rules, read).awaitTermination()
+    write, limit = sink.writer_for(spark, runner), deployment.folder_limit("input_topic")
+    start(topic, bios, write, runner, sink.rules, read, limit).awaitTermination()
+
+
+def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Like enrich, but start from the results table and let messages replace its entries."""
+    deployment = Deployment.load(spark, args.deployment)
+    runner = Runner(deployment.checkpoint("bootstrapped-enrichment"), args.interval)
+    averages = BootstrappedAverages(spark, f"{runner.checkpoint}/tables")
+    results, bios = map(deployment.source_table, ("results", "bios"))
+    write = deployment.snapshot_sink().writer_for(spark, runner)
+    averages.start(deployment.topic("input_topic"), results, bios, write, runner).awaitTermination()
 
 
 def _read_back(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replay the output topic to the console."""
+    """Replay the output topic: all of it into files, or the first rows to the console."""
     topic = Deployment.load(spark, args.deployment).topic("output_topic")
-    start_read_back(topic, Runner.from_start(spark), numRows=args.show).awaitTermination()
+    if args.output and not args.checkpoint and files.exists(spark, args.output):
+        raise FileExistsError(f"{args.output} exists; appending to it needs its --checkpoint")
+    to_files = {"sink_format": args.format, "path": args.output}
+    sink = to_files if args.output else {"numRows": args.show}
+    with temporary_folder(spark, "checkpoint") as folder:
+        start_read_back(topic, Runner(args.checkpoint or folder), **sink).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,7 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument("--publish", action="store_true", help="publish the results table first")
     enrich.add_argument("--fixed-bios", action="store_true", help="read the bios only at the start")
     enrich.add_argument("--lossless", action="store_true", help="decode escapes, do not strip them")
-    read_back = command("read-back", _read_back, deployed)
+    command("bootstrap", _bootstrap, deployed, continuous)
+    read_back = command("read-back", _read_back, deployed, delivering)
+    read_back.add_argument("--format", default="parquet", help="file format of --output")
+    read_back.add_argument("--checkpoint", help="folder by which a rerun adds only what is new")
     read_back.add_argument("--show", default="50", help="rows to print of each batch")
 
     command("follow", _follow, live, deployed, continuous)

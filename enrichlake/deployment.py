@@ -76,6 +76,11 @@ class Deployment:
             entry.get("messages_per_batch"),
         )
 
+    def folder_limit(self, section: str) -> int | None:
+        """The ``messages_per_batch`` of a topic in a folder, which its reader must apply itself."""
+        entry = self.entry(section)
+        return entry.get("messages_per_batch") if "path" in entry else None
+
     def source_table(self, section: str) -> DataFrame:
         """A database table read in parallel ranges, or a Parquet table."""
         entry = self.entry(section)

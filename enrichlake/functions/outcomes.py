@@ -1,10 +1,10 @@
-"""What the ``medal``, ``place`` and ``result_id`` of a result say."""
+"""What the ``medal``, ``place`` and ``athlete_name`` of a result say."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from enrichlake.functions.text import tidy
-from enrichlake.schemas import MEDALS
+from enrichlake.functions.text import bare, tidy
+from enrichlake.schemas import MEDALS, UNREGISTERED_ID
 
 
 def is_medal(medal: Column | str = "medal") -> Column:
@@ -30,6 +30,7 @@ def place_number(place: Column | str = "place") -> Column:
     return F.nullif(digits, F.lit("")).cast("int")
 
 
-def contest_block() -> Column:
-    """The number of a contest's block of 4096 ids. Neighbouring contests change together."""
-    return F.shiftright("result_id", 12)
+def unregistered_name() -> Column:
+    """What tells entrants apart whose id is the shared one or is missing; null for all others."""
+    is_unregistered = F.coalesce("athlete_id", F.lit(UNREGISTERED_ID)) == UNREGISTERED_ID
+    return F.when(is_unregistered, bare("athlete_name")).alias("unregistered_name")

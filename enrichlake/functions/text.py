@@ -9,6 +9,11 @@ def tidy(text: Column | str) -> Column:
     return F.trim(F.lower(text))
 
 
+def bare(text: Column | str) -> Column:
+    """Lower-case text and strip all outer white space, tabs and no-break spaces included."""
+    return F.btrim(F.lower(text), F.lit(" \t\r\n\u00a0"))
+
+
 def tidied(*names: str) -> list[Column]:
     """The named columns in tidy form, under their own names."""
     return [tidy(name).alias(name) for name in names]

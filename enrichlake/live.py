@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.deployment import Deployment
 from enrichlake.functions.times import DAY_MICROS
+from enrichlake.sources.batch_log import BATCH_ID
 from enrichlake.sources.topics import Topic
 from enrichlake.streaming.dead_letters import lost_messages
 from enrichlake.streaming.deduplication import AveragesOnce
 from enrichlake.streaming.enrichment import enriched_results
 from enrichlake.streaming.frequent_keys import FrequentKeys
+from enrichlake.streaming.joined import JoinedStream
 from enrichlake.streaming.lake import LandingLake, TopicLake
 from enrichlake.streaming.odds import LiveOdds
 from enrichlake.streaming.registrations import WaitingRoom
@@ -53,15 +55,15 @@ class LiveTable:
 
 @dataclass(frozen=True)
 class _AppendedRows:
-    derive: Callable[[Topic, DataFrame], DataFrame]
+    derive: Callable[[Topic, DataFrame], JoinedStream]
     spark: SparkSession
     path: str
 
     def start(self, topic: Topic, bios: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.append_to(self.derive(topic, bios), self.path)
+        return self.derive(topic, bios).append_to(self.path, runner)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self.path).drop(BATCH_ID)
 
 
 _INPUT = methodcaller("topic", "input_topic")

@@ -91,16 +91,16 @@ class OrderedGroups:
         Hot keys are looked for in the stored table, where that costs a scan of the key columns.
         """
         hot_keys = find_hot_keys(rows if origin is None else origin, keys)
-        if not hot_keys:
+        if hot_keys.isEmpty():
             return cls(keys, rows, None)
-        is_hot = hot_keys.include(*keys)
-        return cls(keys, rows.where(~is_hot), rows.where(is_hot), hot_is_stored=origin is None)
+        ordinary, hot = (join_groups(rows, hot_keys, keys, how) for how in ("anti", "semi"))
+        return cls(keys, ordinary, hot, hot_is_stored=origin is None)
 
     def scan(self, scan: Scan) -> "OrderedGroups":
         """Add the columns of a scan. Ordinary keys are shuffled once for all scans together."""
         hot = self.hot
         if hot is not None:
-            stored = hot if self.hot_is_stored else materialize(hot, "hot-keys")
+            stored = hot if self.hot_is_stored else materialize(hot, "hot-rows")
             hot = _scan_in_stretches(stored, self.keys, scan)
         return OrderedGroups(self.keys, _scan_whole(self.ordinary, self.keys, scan), hot)
 

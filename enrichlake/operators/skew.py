@@ -4,43 +4,24 @@ What is found here only chooses how work is split. Results are the same whicheve
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichlake import settings
+from enrichlake.scratch import materialize
 
-_MAX_LISTED = 1000
 _SIGHTINGS_AT_LIMIT = 200
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the hot keys, or of the hottest ones if there are too many to list."""
-
-    hashes: Sequence[int]
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def list_has(self, *keys: Column | str) -> Column:
-        """Whether a row's key is listed. No other hot key has over a thousandth of the rows."""
-        return F.xxhash64(*keys).isin(*self.hashes)
-
-    def include(self, *keys: Column | str) -> Column:
-        """Whether a row's key may be hot. If the list is full, any key may."""
-        return F.lit(True) if len(self.hashes) > _MAX_LISTED else self.list_has(*keys)
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
-    """The keys that may have more rows than the session's limit for a group.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored table of the keys that may have more rows than the session's limit for a group.
 
     Keys are counted in a thin sample, so next to nothing is shuffled. A key at the limit is
     expected there 200 times and is named from 100 on, which leaves no real chance of a miss.
     """
     limit = settings.max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = sightings.where(F.col("count") > limit * fraction / 2).orderBy(F.desc("count"))
-    return HotKeys([row.hash for row in hot.take(_MAX_LISTED + 1)])
+    sightings = rows.sample(fraction, seed=0).groupBy(*keys).count()
+    hot = sightings.where(F.col("count") > limit * fraction / 2)
+    return materialize(hot.select(*keys), "hot-keys")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.concurrency import concurrently
-from enrichlake.functions.outcomes import contest_block
 from enrichlake.operators.averages import GOLD_RULES
 from enrichlake.operators.cleaning import clean_text, conform, to_silver
 from enrichlake.operators.joins import join_groups
@@ -31,14 +30,19 @@ from enrichlake.sources.tables import read_table, read_tables
 
 def silver_results_table(spark: SparkSession, root: str) -> KeyedTable:
     """The silver results below a lake's root, stored so that single contests can be replaced."""
-    path = f"{root}/silver/{RESULTS}"
-    return KeyedTable(spark, path, RESULT_COLUMNS, ["result_id"], locality=contest_block())
+    return KeyedTable(spark, f"{root}/silver/{RESULTS}", RESULT_COLUMNS, ["result_id"])
 
 
 def merge_contests(silver: KeyedTable, delivery: DataFrame, rejects_path: str) -> None:
-    """Replace every delivered contest as a whole. Rows that name no contest are set aside."""
+    """Replace every delivered contest as a whole.
+
+    Rows that name no contest are set aside in a partition named by the delivery's content, so a
+    delivery that comes again adds none.
+    """
     with cached(delivery):
-        delivery.where(F.col("result_id").isNull()).write.mode("append").parquet(rejects_path)
+        checksum = delivery.agg(F.sum(F.xxhash64(*delivery.columns).cast("decimal(38)"))).first()[0]
+        folder = f"{rejects_path}/delivery=x{int(checksum or 0) % 2**64:016x}"
+        delivery.where(F.col("result_id").isNull()).write.mode("overwrite").parquet(folder)
         silver.merge(to_silver(delivery.where(F.col("result_id").isNotNull())))
 
 

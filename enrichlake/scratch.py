@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enrichlake.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -32,6 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new shared folder that lasts for the length of a block."""
+    return files.folder_for_now(spark, shared_root(spark), purpose)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a new shared folder and return them as read from there.
 

@@ -12,7 +12,7 @@ from enrichlake.operators.averages import PairAverages, stamped
 from enrichlake.operators.joins import join_groups, looks_large, narrow_to
 from enrichlake.schemas import Columns
 from enrichlake.scratch import cached, materialize
-from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable, Label
+from enrichlake.sources.keyed_table import KeyedTable, Label
 
 Sides = tuple[DataFrame, DataFrame]
 """Facts, and the dimension rows that they pair with."""
@@ -33,7 +33,7 @@ class AveragesTable:
     """One row per group: its means, the totals behind them, and when they last changed.
 
     Group columns are text unless ``group_types`` says otherwise. A ``label`` makes a write
-    safe to repeat, and ``n_buckets`` and ``locality`` place the groups, as in `KeyedTable`.
+    safe to repeat, as in `KeyedTable`.
     """
 
     def __init__(
@@ -42,8 +42,6 @@ class AveragesTable:
         path: str,
         rules: PairAverages,
         group_types: Columns | None = None,
-        n_buckets: int = FEW_BUCKETS,
-        locality: Column | None = None,
     ):
         self.rules = rules
         columns = {
@@ -53,7 +51,7 @@ class AveragesTable:
             **rules.total_columns,
             "timestamp": "timestamp",
         }
-        self._table = KeyedTable(spark, path, columns, rules.groups, n_buckets, locality)
+        self._table = KeyedTable(spark, path, columns, rules.groups)
 
     def read(self) -> DataFrame:
         """All groups."""

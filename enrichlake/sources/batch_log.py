@@ -1,9 +1,10 @@
 """Append-only tables that hold each numbered batch once, however often it is written."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrichlake.schemas import Columns, ddl
 from enrichlake.sources import files
@@ -24,6 +25,12 @@ class BatchLog(Protocol):
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The same for one batch, without touching the others."""
+
+    def last_batch_id(self) -> int | None:
+        """The greatest number of a batch that has rows."""
+
 
 @dataclass(frozen=True)
 class ParquetLog:
@@ -37,11 +44,21 @@ class ParquetLog:
         files.make_folder(self.spark, self.path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.select(*self.columns).write.mode("overwrite")
-        writer.parquet(f"{self.path}/{BATCH_ID}={batch_id}")
+        rows.select(*self.columns).write.mode("overwrite").parquet(self.folder_of(batch_id))
 
     def read(self) -> DataFrame:
         columns = {**self.columns, BATCH_ID: "bigint"}
         if not files.exists(self.spark, self.path):
             return empty_table(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(self.path)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        rows = replace(self, path=self.folder_of(batch_id)).read()
+        return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+    def last_batch_id(self) -> int | None:
+        return self.read().agg(F.max(BATCH_ID)).first()[0]
+
+    def folder_of(self, batch_id: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/{BATCH_ID}={batch_id}"

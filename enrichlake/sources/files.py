@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +31,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -50,6 +52,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+@contextmanager
+def folder_for_now(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name, and remove it with its content at the end of the block."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
@@ -61,7 +75,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which appears whole or not at all."""
+    """Create a small text file, which appears whole or not at all.
+
+    Of two writers, one fails wherever renaming is atomic, which it is not on object stores.
+    """
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)

@@ -1,33 +1,33 @@
 """Upserts and deletes on Parquet, which has no MERGE of its own.
 
-Rows are spread over buckets by their key. A write puts the buckets that it touches into a new
-version folder and then publishes a small manifest of the folders that are current. So a write
-is all or nothing, readers are never disturbed, and untouched buckets are neither read nor
-copied. Of two writes that overlap in time, the one that finishes later fails.
+A merge appends its rows, and the keys that they replace, to a new folder, so it writes as much as
+it changes. Reading leaves out the rows whose key a later write replaced, and now and then the
+newest writes are compacted into one.
+
+A write counts once a small manifest names it, so it is all or nothing and never disturbs a reader.
+Of two writes that overlap in time the later fails, wherever renaming a file is atomic. Object
+stores do not promise that, so there a table must have one writer at a time.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.operators.joins import join_groups
-from enrichlake.schemas import Columns, ddl
+from enrichlake.schemas import Columns, ddl, pick
 from enrichlake.scratch import cached
 from enrichlake.sources import files
 from enrichlake.sources.tables import empty_table
 
-# Enough for a table whose keys are categories, so that it does not grow with the data.
-FEW_BUCKETS = 4
-
-MAX_FOLDERS_PER_BUCKET = 16
+MAX_WRITES = 16
 
-# A hot key makes its bucket large. Adaptive execution merges or splits these shares by their size.
-_WRITERS_PER_BUCKET = 8
+_VERSION = "_version"
+_MAX_PUSHED_VALUES = 1000
+_CURRENT_STREAM = "sql.streaming.queryId"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Given the stored rows of some keys and the changes to them, the new rows of those keys."""
@@ -35,39 +35,32 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Label = int | str | None
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A stream wants to write to a table that a stream with another checkpoint has filled."""
+
+
 @dataclass(frozen=True)
 class _Manifest:
-    version: int
-    label: Label
-    n_buckets: int
-    bucket_of_folder: dict[str, int]
+    version: int = 0
+    label: Label = None
+    stream: str | None = None
+    writes: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
     """A table whose rows are replaced key by key. A key may have many rows and may be null.
 
     A write with the same ``label`` as the last one is skipped, so a stream that labels its
-    writes with the batch number can repeat a batch.
-
-    ``n_buckets`` only matters for a new table and defaults to the number of cores. ``locality``
-    is an expression of the keys; keys that agree in it share a bucket.
+    writes with the batch number can repeat a batch. Those numbers mean something only within one
+    checkpoint, so a stream with any other is refused.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        keys: Sequence[str],
-        n_buckets: int | None = None,
-        locality: Column | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str]):
         self.spark = spark
         self.path = path
         self.columns = columns
         self.keys = list(keys)
-        self._bucket_by = self.keys if locality is None else [locality]
-        self._last_seen = _Manifest(0, None, n_buckets or spark.sparkContext.defaultParallelism, {})
+        self._last_seen = _Manifest()
 
     @property
     def version(self) -> int:
@@ -80,37 +73,39 @@ class KeyedTable:
         return self._manifest().label
 
     def has_applied(self, label: Label) -> bool:
-        """Whether the last write carried this label."""
-        return label is not None and label == self.label
+        """Whether the last write carried this label. A foreign stream gets `ForeignCheckpoint`."""
+        manifest, stream = self._manifest(), self._current_stream()
+        if label is not None and stream and manifest.stream not in (None, stream):
+            raise ForeignCheckpoint(f"{self.path} belongs to the checkpoint of {manifest.stream}")
+        return label is not None and label == manifest.label
 
     def read(self) -> DataFrame:
         """All current rows."""
-        manifest = self._manifest()
-        return self._read_buckets(manifest, range(manifest.n_buckets))
+        return self._resolve(self._manifest().writes).drop(_VERSION)
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``rows``. Only their buckets are read."""
-        manifest = self._manifest()
-        stored = self._read_buckets(manifest, self._buckets_of(manifest, rows))
-        return join_groups(stored, rows.select(*self.keys).distinct(), self.keys, "left_semi")
+    def lookup(self, rows: DataFrame, n_keys: int | None = None) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in all keys or the first ``n_keys``."""
+        keys = self.keys[:n_keys]
+        stored = self.read().where(self._may_match(rows)) if self.version else self.read()
+        return join_groups(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
     def overwrite(self, rows: DataFrame, label: Label = None) -> None:
         """Replace all rows."""
         if not self.has_applied(label):
             manifest = self._manifest()
-            self._commit(manifest, rows, range(manifest.n_buckets), label)
+            write = _new_write(manifest)
+            self._store(self._in_key_order(_versioned(rows, self.columns, manifest)), write, "rows")
+            self._commit(manifest, [write], label)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Append the rows that equal no stored row, and return those.
-
-        Stored rows are left in place, unless many appends have scattered their bucket.
-        """
-        self._gather_scattered_buckets()
+        """Append the rows that equal no stored row, and return those."""
         manifest = self._manifest()
+        write = _new_write(manifest)
         with cached(rows):
             missing = join_groups(rows, self.lookup(rows), list(self.columns), "left_anti")
-            self._commit(manifest, missing, (), None)
-        return self._read(self._manifest().bucket_of_folder.keys() - manifest.bucket_of_folder)
+            self._store_delta(missing, manifest, write)
+        self._commit(manifest, [*manifest.writes, write], None)
+        return self._resolve([write]).drop(_VERSION)
 
     def merge(
         self, changes: DataFrame, combine: Combine | None = None, label: Label = None
@@ -122,33 +117,73 @@ class KeyedTable:
         if self.has_applied(label):
             return
         manifest = self._manifest()
+        write = _new_write(manifest)
         with cached(changes):
-            touched = self._buckets_of(manifest, changes)
-            stored = self._read_buckets(manifest, touched)
-            keys = changes.select(*self.keys).distinct()
-            kept = join_groups(stored, keys, self.keys, "left_anti")
-            matched = join_groups(stored, keys, self.keys, "left_semi")
-            renewed = combine(matched, changes) if combine else changes
-            self._commit(manifest, kept.unionByName(renewed.select(*self.columns)), touched, label)
+            if manifest.writes:
+                self._store(_versioned(changes, self.keys, manifest).distinct(), write, "keys")
+            renewed = combine(self.lookup(self._replaced([write])), changes) if combine else changes
+            self._store_delta(renewed, manifest, write)
+        self._commit(manifest, [*manifest.writes, write], label)
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced or failed writes. Nothing here removes them; a retention job may."""
         manifest = self._manifest()
-        settled = (
-            f"data/{write}/{bucket}"
+        return [
+            f"{self.path}/data/{write}"
             for write in files.list_names(self.spark, f"{self.path}/data")
-            if int(write.partition("-")[0]) <= manifest.version
-            for bucket in files.list_names(self.spark, f"{self.path}/data/{write}")
-        )
-        return [f"{self.path}/{name}" for name in settled if name not in manifest.bucket_of_folder]
-
-    def _gather_scattered_buckets(self) -> None:
-        manifest = self._manifest()
-        n_folders = Counter(manifest.bucket_of_folder.values())
-        scattered = {bucket for bucket, n in n_folders.items() if n >= MAX_FOLDERS_PER_BUCKET}
-        if scattered:
-            rows = self._read_buckets(manifest, scattered)
-            self._commit(manifest, rows, scattered, manifest.label)
+            if int(write.partition("-")[0]) <= manifest.version and write not in manifest.writes
+        ]
+
+    def _resolve(self, writes: Sequence[str]) -> DataFrame:
+        rows = self._load([self._folder(write, "rows") for write in writes], self.columns)
+        last = self._replaced(writes[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("_since"))
+        is_current = F.col(_VERSION) >= F.coalesce("_since", F.lit(0))
+        return join_groups(rows, last, self.keys, "left").where(is_current).drop("_since")
+
+    def _replaced(self, writes: Sequence[str]) -> DataFrame:
+        folders = (self._folder(write, "keys") for write in writes)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._load(present, pick(self.columns, *self.keys))
+
+    def _may_match(self, rows: DataFrame) -> Column:
+        """For a small batch, a test of the first key by which Parquet skips most of the table."""
+        first = self.keys[0]
+        if self.columns[first] != "bigint":
+            return F.lit(True)
+        values = [value for (value,) in rows.select(first).distinct().take(_MAX_PUSHED_VALUES + 1)]
+        if len(values) > _MAX_PUSHED_VALUES:
+            return F.lit(True)
+        listed = F.col(first).isin([value for value in values if value is not None])
+        return listed | F.col(first).isNull() if None in values else listed
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """The hash lets the rows of a hot key span several tasks."""
+        hashable = (name for name, kind in self.columns.items() if "map<" not in kind)
+        ranges = rows.repartitionByRange(*self.keys, F.hash(*hashable))
+        return ranges.sortWithinPartitions(self.keys)
+
+    def _compact(self, manifest: _Manifest, writes: list[str]) -> list[str]:
+        """Unite the newest writes, but leave alone those that outweigh all that came after them."""
+        sizes = [files.size(self.spark, f"{self.path}/data/{write}") for write in writes]
+        start = 0
+        while start < len(writes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        united = _new_write(manifest)
+        self._store(self._in_key_order(self._resolve(writes[start:])), united, "rows")
+        if start:
+            replaced = self._replaced(writes[start:]).groupBy(*self.keys)
+            self._store(replaced.agg(F.max(_VERSION).alias(_VERSION)), united, "keys")
+        return [*writes[:start], united]
+
+    def _commit(self, manifest: _Manifest, writes: list[str], label: Label) -> None:
+        if len(writes) > MAX_WRITES:
+            writes = self._compact(manifest, writes)
+        written = replace(manifest, version=manifest.version + 1, label=label, writes=writes)
+        if label is not None:
+            written = replace(written, stream=self._current_stream() or manifest.stream)
+        path = self._manifest_path(written.version)
+        files.write_text(self.spark, path, json.dumps(asdict(written)))
+        self._last_seen = written
 
     def _manifest(self) -> _Manifest:
         if files.exists(self.spark, self._manifest_path(self._last_seen.version + 1)):
@@ -160,43 +195,29 @@ class KeyedTable:
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:012}.json"
 
-    def _bucket(self, manifest: _Manifest) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(manifest.n_buckets)).alias("bucket")
+    def _current_stream(self) -> str | None:
+        """Within a batch writer, the id that the stream keeps for as long as its checkpoint."""
+        return self.spark.sparkContext.getLocalProperty(_CURRENT_STREAM)
 
-    def _buckets_of(self, manifest: _Manifest, rows: DataFrame) -> set[int]:
-        if not manifest.bucket_of_folder:
-            return set()
-        if manifest.n_buckets == 1:
-            return {0}
-        return {row.bucket for row in rows.select(self._bucket(manifest)).distinct().collect()}
+    def _folder(self, write: str, part: str) -> str:
+        return f"{self.path}/data/{write}/{part}"
 
-    def _read_buckets(self, manifest: _Manifest, buckets: Collection[int]) -> DataFrame:
-        folders = manifest.bucket_of_folder
-        return self._read([folder for folder, bucket in folders.items() if bucket in buckets])
+    def _store(self, rows: DataFrame, write: str, part: str) -> None:
+        rows.write.parquet(self._folder(write, part))
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return empty_table(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+    def _store_delta(self, rows: DataFrame, manifest: _Manifest, write: str) -> None:
+        self._store(_versioned(rows, self.columns, manifest).hint("rebalance"), write, "rows")
 
-    def _commit(
-        self, manifest: _Manifest, rows: DataFrame, replaced: Collection[int], label: Label
-    ) -> None:
-        version = manifest.version + 1
-        write = f"data/{version}-{uuid.uuid4().hex[:8]}"
-        hashable = (name for name, kind in self.columns.items() if "map<" not in kind)
-        salt = F.pmod(F.hash(*hashable), F.lit(_WRITERS_PER_BUCKET)).alias("_salt")
-        salted = rows.select(*self.columns, self._bucket(manifest), salt)
-        bucketed = salted.hint("rebalance", "bucket", "_salt").drop("_salt")
-        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{write}")
-        folders = {
-            folder: bucket
-            for folder, bucket in manifest.bucket_of_folder.items()
-            if bucket not in replaced
-        }
-        for name in files.list_names(self.spark, f"{self.path}/{write}"):
-            folders[f"{write}/{name}"] = int(name.removeprefix("bucket="))
-        written = _Manifest(version, label, manifest.n_buckets, folders)
-        files.write_text(self.spark, self._manifest_path(version), json.dumps(asdict(written)))
-        self._last_seen = written
+    def _load(self, folders: Sequence[str], columns: Columns) -> DataFrame:
+        columns = {**columns, _VERSION: "int"}
+        if not folders:
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+
+
+def _new_write(manifest: _Manifest) -> str:
+    return f"{manifest.version + 1}-{uuid.uuid4().hex[:8]}"
+
+
+def _versioned(rows: DataFrame, names: Sequence[str], manifest: _Manifest) -> DataFrame:
+    return rows.select(*names, F.lit(manifest.version + 1).alias(_VERSION))

@@ -22,18 +22,16 @@ from enrichlake.schemas import (
 from enrichlake.scratch import new_folder
 from enrichlake.sources.tables import read_table, read_tables
 from enrichlake.sources.topics import FolderTopic, Topic, archived_topic
-from enrichlake.streaming.enrichment import join_athletes
-from enrichlake.streaming.runner import drain_to_table
+from enrichlake.streaming.joined import JoinedStream
 
-_RESULT = pick(
-    RESULT_FIELDS, "result_id", "athlete_id", "sport", "medal", "country_noc", "timestamp"
-)
+# Times are sent again as they were written.
+_RESULT = {**RESULT_FIELDS, "held_at": "string"}
 
 # The fields of a replayed message: where it first stood, why it was lost, and the result.
 REPLAY_FIELDS = {**pick(MESSAGE_COLUMNS, *MESSAGE_ID), "reason": "string", **_RESULT}
 
 
-def lost_messages(topic: Topic, bios: DataFrame) -> DataFrame:
+def lost_messages(topic: Topic, bios: DataFrame) -> JoinedStream:
     """The stream of messages that pair with no valid bio, each with the first ``reason`` why."""
     messages = with_payload(topic.stream(), stripped_payload(pick(RESULT_FIELDS, "athlete_id")))
     identified = messages.withColumn("athlete_id", F.col(PAYLOAD)["athlete_id"])
@@ -45,15 +43,19 @@ def lost_messages(topic: Topic, bios: DataFrame) -> DataFrame:
         .when(F.col("has_measures").isNull(), "unknown_athlete")
         .when(~F.col("has_measures"), "no_measures")
     )
-    judged = join_athletes(identified, topic, athletes, "left")
-    return judged.select(*MESSAGE_COLUMNS, reason.alias("reason")).dropna(subset="reason")
+
+    def with_reason(judged: DataFrame) -> DataFrame:
+        return judged.select(*MESSAGE_COLUMNS, reason.alias("reason")).dropna(subset="reason")
+
+    return JoinedStream(identified, athletes, how="left", finish=with_reason)
 
 
 def replay_mended(letters: DataFrame, bios: DataFrame, retries: Topic) -> None:
     """Publish the dead letters that now pair with a valid bio, unless ``retries`` has them.
 
     Letters are decoded without loss, and an id is also accepted in quotes or with a ``.0``.
-    Names are not sent again, since quotes in them are what breaks most messages.
+    All fields of the result are sent again. Quotes in names are what breaks most messages, so
+    the consumer of ``retries`` should `decode` too.
     """
     decoded = decode(letters, {**_RESULT, "athlete_id": "string"})
     digits = F.regexp_replace("athlete_id", r"\.0+\z", "")
@@ -72,7 +74,7 @@ def replayed(retries: Topic) -> DataFrame:
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every message that the enrichment would lose to a table, with the reason."""
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return drain_to_table(lost_messages(topic, read_table(spark, data_dir, BIOS)), "dead-letters")
+    return lost_messages(topic, read_table(spark, data_dir, BIOS)).drain("dead-letters")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:

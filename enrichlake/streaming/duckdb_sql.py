@@ -51,6 +51,23 @@ ENRICHMENT_STREAM = f"""
 WITH {MESSAGE_PAIRS}
 SELECT sport, medal, sex, country_noc, {MEANS} FROM pairs GROUP BY ALL"""
 
+ENRICHMENT_BOOTSTRAP = f"""
+WITH {MESSAGES}, {VALID_BIOS},
+sent AS (
+    SELECT result_id, athlete_id, sport, medal FROM messages
+    WHERE result_id IS NOT NULL AND athlete_id IS NOT NULL QUALIFY {_IS_LAST_OF_ENTRY}),
+entries AS (
+    SELECT DISTINCT result_id, athlete_id, sport, medal
+    FROM athlete_event_results ANTI JOIN sent USING (result_id, athlete_id)
+    UNION ALL FROM sent)
+SELECT sport, medal, sex, country_noc, count(*) AS n_pairs, {MEANS}
+FROM entries JOIN valid_bios USING (athlete_id) GROUP BY ALL"""
+
+PAIRS_PER_MESSAGE = f"""
+WITH {MESSAGES}, {VALID_BIOS}
+SELECT msg_partition, msg_offset, count(height) AS n_pairs
+FROM messages LEFT JOIN valid_bios USING (athlete_id) GROUP BY ALL"""
+
 PUBLISH_AND_ENRICH = f"""
 WITH {VALID_BIOS},
 stripped AS (SELECT replace(value, '\\', '') AS text FROM ({PUBLISH_RESULTS})),
@@ -181,7 +198,11 @@ mended AS (
     SELECT msg_partition, msg_offset, reason, result_id,
         TRY_CAST(regexp_extract(doc ->> '$.athlete_id', '^ *([+-]?\d+)(\.0+| *)$', 1) AS BIGINT)
             AS athlete_id,
-        sport, medal, country_noc, "timestamp"
+        athlete_name, {json_integer("edition_id")}, sport, {json_texts("event_name")}, country_noc,
+        {json_texts("place")}, medal,
+        CASE WHEN json_type(doc, '$.is_team') = 'BOOLEAN' THEN (doc ->> '$.is_team') = 'true' END
+            AS is_team,
+        {json_texts("held_at")}, "timestamp"
     FROM letters JOIN decoded USING (msg_partition, msg_offset))
 SELECT * FROM mended WHERE athlete_id IN (
     SELECT athlete_id FROM current_bios

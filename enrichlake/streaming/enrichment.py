@@ -10,58 +10,67 @@ from pyspark.sql.streaming import StreamingQuery
 from enrichlake.functions.values import as_double
 from enrichlake.operators.averages import STREAM_RULES, PairAverages, stamped
 from enrichlake.operators.cleaning import all_numeric
-from enrichlake.operators.joins import join_stream
-from enrichlake.operators.messages import Reader, decode, parse, parse_results, stripped_payload
-from enrichlake.operators.skew import find_hot_keys
+from enrichlake.operators.messages import Reader, decode, parse
 from enrichlake.plans.enrichment import results_topic
-from enrichlake.schemas import AVERAGES, BIOS, GROUPS, MEASURES, MESSAGE_ID, RESULT_MESSAGES, pick
+from enrichlake.schemas import (
+    AVERAGES,
+    BIOS,
+    GROUPS,
+    MEASURES,
+    MESSAGE_ID,
+    MESSAGE_ORDER,
+    RESULT_MESSAGES,
+)
 from enrichlake.scratch import cached, new_folder
+from enrichlake.sources import files
 from enrichlake.sources.averages_table import AveragesTable
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.tables import read_table, read_tables
 from enrichlake.sources.topics import Topic, archived_topic
+from enrichlake.streaming.joined import JoinedStream
+from enrichlake.streaming.portions import in_portions
 from enrichlake.streaming.replay import YearlyReplay
-from enrichlake.streaming.runner import BatchWriter, Runner, drain_to_table
+from enrichlake.streaming.runner import BatchWriter, Runner
 from enrichlake.streaming.sinks import SNAPSHOT_COLUMNS, SnapshotSink, snapshot_columns
 
 
-def join_athletes(
-    stream: DataFrame,
-    topic: Topic,
-    athletes: DataFrame,
-    how: str = "inner",
-    key: str = "athlete_id",
-) -> DataFrame:
-    """Join parsed messages of a topic with a static table.
-
-    If the table is too large to broadcast, the topic's backlog tells which keys are hot.
-    """
-    sent_key = stripped_payload(pick(dict(stream.dtypes), key))[key]
-    return join_stream(
-        stream,
-        athletes,
-        key,
-        hot_keys=lambda: find_hot_keys(topic.read(), [sent_key]),
-        spread_by=MESSAGE_ID,
-        how=how,
-    )
-
-
 def paired_totals(
     topic: Topic, bios: DataFrame, rules: PairAverages = STREAM_RULES, read: Reader = parse
-) -> DataFrame:
+) -> JoinedStream:
     """The stream of messages, each with the totals that its athlete's valid bios contribute."""
-    return join_athletes(_facts(topic, rules, read), topic, rules.profiles(bios), key=rules.key)
+    return JoinedStream(_facts(topic, rules, read), rules.profiles(bios), rules.key)
 
 
-def enriched_results(topic: Topic, bios: DataFrame) -> DataFrame:
+def enriched_results(topic: Topic, bios: DataFrame) -> JoinedStream:
     """The stream of messages, once for each valid bio of their athlete, measures as numbers."""
-    results = parse_results(topic.stream(), "athlete_id", "sport", "medal")
     valid = bios.where(all_numeric()).select(
         "athlete_id", "sex", "country_noc", *(as_double(F.col(m)).alias(m) for m in MEASURES)
     )
-    pairs = join_athletes(results, topic, valid)
-    return pairs.select(*MESSAGE_ID, "athlete_id", *GROUPS, *MEASURES)
+    return JoinedStream(
+        _facts(topic, STREAM_RULES, parse),
+        valid,
+        finish=lambda pairs: pairs.select(*MESSAGE_ID, "athlete_id", *GROUPS, *MEASURES),
+    )
+
+
+def running_averages(
+    spark: SparkSession, folder: str, write: BatchWriter, rules: PairAverages = STREAM_RULES
+) -> BatchWriter:
+    """A writer that adds each batch of totals to those so far, and hands all groups to ``write``.
+
+    The totals after each batch are kept in ``folder``, so a repeated batch gives the same snapshot.
+    """
+    log = ParquetLog(spark, folder, {**snapshot_columns(rules), **rules.total_columns})
+
+    def count_in(totals: DataFrame, batch_id: int) -> None:
+        counted_mark = f"{log.folder_of(batch_id)}/_counted"
+        if not files.exists(spark, counted_mark):
+            so_far = rules.add_up(totals, log.read_batch(batch_id - 1))
+            log.write(stamped(rules.with_means(so_far)), batch_id)
+            files.write_text(spark, counted_mark, "")
+        write(log.read_batch(batch_id).select(*snapshot_columns(rules)), batch_id)
+
+    return count_in
 
 
 def start_enrichment(
@@ -71,15 +80,20 @@ def start_enrichment(
     runner: Runner,
     rules: PairAverages = STREAM_RULES,
     read: Reader = parse,
+    messages_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep the running means in Spark's state store, and ``write`` all groups after each batch.
+    """Keep the running means with the checkpoint, and ``write`` all groups after each batch.
 
     Messages meet the bios as they are at the start; see `start_refreshing_enrichment` for bios
     that change. ``rules`` name the key, groups and measures, and ``read`` is `parse`, which
-    strips escapes, or `decode`, which honours them.
+    strips escapes, or `decode`, which honours them. ``messages_per_batch`` holds however large
+    the topic's files are; its value may change between runs, but not whether there is one.
     """
-    averages = rules.means(rules.add_up(paired_totals(topic, bios, rules, read)))
-    return runner.on_groups(stamped(averages), write, "complete")
+    paired = paired_totals(topic, bios, rules, read)
+    count_in = running_averages(bios.sparkSession, f"{runner.checkpoint}/totals", write, rules)
+    enrich = paired.joining(count_in)
+    limited = in_portions(enrich, messages_per_batch, f"{runner.checkpoint}/taken")
+    return runner.on_rows(paired.stream, limited)
 
 
 def start_refreshing_enrichment(
@@ -89,6 +103,7 @@ def start_refreshing_enrichment(
     runner: Runner,
     rules: PairAverages = STREAM_RULES,
     read: Reader = parse,
+    messages_per_batch: int | None = None,
 ) -> StreamingQuery:
     """`start_enrichment` for a bio table that is rewritten while the stream runs.
 
@@ -96,7 +111,7 @@ def start_refreshing_enrichment(
     for their size then, and earlier messages keep the values that they met. The running totals
     are a table beside the checkpoint.
     """
-    results = _facts(topic, rules, read).select(rules.key, *rules.from_facts)
+    results = _facts(topic, rules, read)
     running = AveragesTable(results.sparkSession, f"{runner.checkpoint}/totals", rules)
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
@@ -104,11 +119,13 @@ def start_refreshing_enrichment(
         with cached(stamped(running.read()).select(*snapshot_columns(rules))) as snapshot:
             write(snapshot, batch_id)
 
-    return runner.part("progress").on_rows(results, count_in)
+    limited = in_portions(count_in, messages_per_batch, f"{runner.checkpoint}/taken")
+    return runner.part("progress").on_rows(results, limited)
 
 
 def _facts(topic: Topic, rules: PairAverages, read: Reader) -> DataFrame:
-    return read(topic.stream(), {rules.key: "bigint", **dict.fromkeys(rules.from_facts, "string")})
+    fields = {rules.key: "bigint", **dict.fromkeys(rules.from_facts, "string")}
+    return read(topic.stream(), fields).select(*MESSAGE_ORDER, *fields)
 
 
 def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +172,4 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each result message to a table with its athlete's sex, country, height and weight."""
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return drain_to_table(enriched_results(topic, read_table(spark, data_dir, BIOS)), "enriched")
+    return enriched_results(topic, read_table(spark, data_dir, BIOS)).drain("enriched")

@@ -29,7 +29,7 @@ class FrequentKeys:
 
     def __init__(self, spark: SparkSession, path: str, counters_per_field: int = 400):
         self.counters_per_field = counters_per_field
-        self.summary = KeyedTable(spark, path, self.COLUMNS, ["field_name"], n_buckets=1)
+        self.summary = KeyedTable(spark, path, self.COLUMNS, ["field_name"])
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following an input topic."""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.features.examples import athlete_features, won
-from enrichlake.functions.outcomes import contest_block
 from enrichlake.functions.text import tidied
 from enrichlake.functions.times import start_of_year
 from enrichlake.models import logistic
@@ -29,14 +28,14 @@ from enrichlake.schemas import (
     RESULTS,
     pick,
 )
-from enrichlake.scratch import cached, materialize, new_folder
+from enrichlake.scratch import cached, new_folder
 from enrichlake.sources.batch_log import BATCH_ID, ParquetLog
-from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable
+from enrichlake.sources.keyed_table import KeyedTable
 from enrichlake.sources.tables import read_tables, write_new
 from enrichlake.sources.topics import Topic, archived_topic
-from enrichlake.streaming.enrichment import join_athletes
+from enrichlake.streaming.joined import JoinedStream
 from enrichlake.streaming.replay import YearlyReplay
-from enrichlake.streaming.runner import Runner, drain_to_table
+from enrichlake.streaming.runner import BatchWriter, Runner, await_all
 
 _ENTRY = ("result_id", "athlete_id")
 
@@ -47,21 +46,26 @@ def past_examples(results: DataFrame, athletes: DataFrame, before_year: int) ->
     return past.select("athlete_id", *tidied("sport"), won()).join(athletes, "athlete_id")
 
 
-def scored_messages(topic: Topic, athletes: DataFrame, models: DataFrame) -> DataFrame:
+def scored_messages(topic: Topic, athletes: DataFrame, models: DataFrame) -> JoinedStream:
     """The stream of messages with `athlete_features` and the ``probability`` of a medal."""
     results = parse_results(topic.stream(), "athlete_id", "sport", "medal").select(
         *MESSAGE_ID, "athlete_id", *tidied("sport", "medal")
     )
-    scored = logistic.score(join_athletes(results, topic, athletes), models, SPORT)
-    return scored.select(*MESSAGE_ID, "athlete_id", *GROUPS, *MEASURES, "probability")
+
+    def score(examples: DataFrame) -> DataFrame:
+        scored = logistic.score(examples, models, SPORT)
+        return scored.select(*MESSAGE_ID, "athlete_id", *GROUPS, *MEASURES, "probability")
+
+    return JoinedStream(results, athletes, finish=score)
 
 
 class LearningOdds:
-    """Scores each batch with the current models, and then lets the models learn from it.
+    """One stream scores messages with the last committed models, while another learns from them.
 
     The last message of an entry is the one that counts: a resent one changes nothing, and a
-    correction takes the earlier outcome out of the training cells. The sports whose cells
-    changed are refitted and swapped in by one commit, which the next batch picks up.
+    correction takes the earlier outcome out of the training cells. The sports that a batch names
+    are refitted and swapped in by one commit. Scoring never waits for that, and picks the new
+    version up with its next batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,9 +78,9 @@ class LearningOdds:
         cell = {**sport, **logistic.CELL_KEYS, **logistic.CELL_TOTALS}
         model = {**sport, "model_version": "int", **logistic.MODEL_COLUMNS}
         score = {**pick(model, "model_version", "n_train", "base_rate"), "probability": "double"}
-        self.entries = KeyedTable(spark, f"{root}/entries", entry, _ENTRY, locality=contest_block())
-        self.cells = KeyedTable(spark, f"{root}/cells", cell, SPORT, FEW_BUCKETS)
-        self.models = KeyedTable(spark, f"{root}/models", model, SPORT, n_buckets=1)
+        self.entries = KeyedTable(spark, f"{root}/entries", entry, _ENTRY)
+        self.cells = KeyedTable(spark, f"{root}/cells", cell, SPORT)
+        self.models = KeyedTable(spark, f"{root}/models", model, SPORT)
         self.odds = ParquetLog(spark, f"{root}/odds", {**entry, **score})
 
     def train(self, examples: DataFrame) -> None:
@@ -85,37 +89,36 @@ class LearningOdds:
             self.cells.overwrite(logistic.count_cells(examples, SPORT))
             self.models.overwrite(_fit_version(self.cells.read(), 0))
 
-    def start(self, topic: Topic, athletes: DataFrame, runner: Runner) -> StreamingQuery:
-        """Start following an input topic. Batch n gives the models of version n + 1."""
-        results = parse_results(topic.stream(), *_ENTRY, "sport", "medal").select(
-            *_ENTRY, *tidied("sport"), won(), *MESSAGE_ORDER
-        )
-        complete = results.dropna(subset=(*_ENTRY, "sport"))
-        return runner.on_rows(complete, partial(self._score_and_learn, athletes))
+    def start_scoring(self, topic: Topic, athletes: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start appending the messages of an input topic to ``odds``."""
+
+        def score(examples: DataFrame, batch_id: int) -> None:
+            self.odds.write(logistic.score(examples, self.models.read(), SPORT), batch_id)
+
+        return _examples(topic, athletes).start(score, runner.part("scoring"))
+
+    def start_learning(self, topic: Topic, athletes: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start learning from an input topic. Batch n gives the models of version n + 1."""
+        examples = _examples(topic, athletes)
+        revise = partial(self._revise_entries, examples.joining(self._learn))
+        return runner.part("learning").on_rows(examples.stream, revise)
 
     def report(self) -> DataFrame:
-        """How each sport's model did in each batch, on messages that it had yet to learn from."""
+        """How each version of each sport's model did on the batches that it scored."""
         odds = self.odds.read().dropna(subset="probability")
         return odds.groupBy("sport", BATCH_ID, "model_version", "n_train").agg(*errors())
 
-    def _score_and_learn(self, athletes: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            before = self.entries.lookup(batch)
+    def _revise_entries(self, learn: BatchWriter, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(self.entries.lookup(batch)) as before:
             with cached(latest_per_key(before.unionByName(batch), _ENTRY, MESSAGE_ORDER)) as after:
                 if not self.models.has_applied(batch_id):
-                    examples, retracted, added = (
-                        entries.join(athletes, "athlete_id") for entries in (batch, before, after)
-                    )
-                    self.odds.write(logistic.score(examples, self.models.read(), SPORT), batch_id)
-                    self._learn(retracted, added, batch_id)
+                    retracted = before.withColumn("sign", F.lit(-1))
+                    learn(retracted.unionByName(after.withColumn("sign", F.lit(1))), batch_id)
                 # Entries go last: until they are written, a repeated batch sees the same before.
                 self.entries.merge(after, label=batch_id)
 
-    def _learn(self, retracted: DataFrame, added: DataFrame, batch_id: int) -> None:
-        difference = logistic.count_cells(added, SPORT).unionByName(
-            logistic.count_cells(retracted, SPORT, sign=-1)
-        )
-        with cached(difference):
+    def _learn(self, examples: DataFrame, batch_id: int) -> None:
+        with cached(logistic.count_cells(examples, SPORT, F.col("sign"))) as difference:
             self.cells.merge(difference, _add_cells, batch_id)
             refitted = _fit_version(self.cells.lookup(difference), batch_id + 1)
             self.models.merge(difference, lambda _stored, _difference: refitted, batch_id)
@@ -134,17 +137,30 @@ class LiveOdds:
         bios: DataFrame,
         first_live_year: int,
         runner: Runner,
-    ) -> StreamingQuery:
-        """Train on the results before the topic's first year, if not done yet, and follow it."""
-        athletes = materialize(athlete_features(bios), "athletes")
+    ) -> list[StreamingQuery]:
+        """Train on the results before the topic's first year, if not done yet, and follow it.
+
+        A runner that drains scores first, so that no model is judged on what it has learnt.
+        """
+        athletes = athlete_features(bios)
         self.learner.train(past_examples(results, athletes, first_live_year))
-        return self.learner.start(topic, athletes, runner)
+        scoring = self.learner.start_scoring(topic, athletes, runner)
+        if not runner.interval:
+            scoring.awaitTermination()
+        return [scoring, self.learner.start_learning(topic, athletes, runner)]
 
     def read(self) -> DataFrame:
         """Every scored message, with the version of the model that scored it."""
         return self.learner.odds.read()
 
 
+def _examples(topic: Topic, athletes: DataFrame) -> JoinedStream:
+    results = parse_results(topic.stream(), *_ENTRY, "sport", "medal").select(
+        *_ENTRY, *tidied("sport"), won(), *MESSAGE_ORDER
+    )
+    return JoinedStream(results.dropna(subset=(*_ENTRY, "sport")), athletes)
+
+
 def _add_cells(stored: DataFrame, difference: DataFrame) -> DataFrame:
     return logistic.add_cells(stored.unionByName(difference), SPORT)
 
@@ -161,7 +177,7 @@ def stream_medal_odds(spark: SparkSession, data_dir: str, first_live_year: int =
     trained = train(past_examples(results, athletes, first_live_year))
     models = write_new(trained, new_folder(spark, "medal-models"))
     topic = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return drain_to_table(scored_messages(topic, athletes, models), "odds")
+    return scored_messages(topic, athletes, models).drain("odds")
 
 
 def stream_model_refresh(
@@ -170,7 +186,6 @@ def stream_model_refresh(
     """Replay the input topic year by year while the models learn; returns each version's errors."""
     results, bios, messages = read_tables(spark, data_dir, RESULTS, BIOS, RESULT_MESSAGES)
     odds, runner = LiveOdds(spark, new_folder(spark, "learning-odds")), Runner.from_start(spark)
-    YearlyReplay(messages).run(
-        lambda topic: odds.start(topic, results, bios, first_live_year, runner)
-    )
+    for topic in YearlyReplay(messages).year_by_year():
+        await_all(odds.start(topic, results, bios, first_live_year, runner))
     return odds.learner.report()

@@ -2,7 +2,8 @@
 
 Spark's outer join of two streams needs watermarks, which silently drop late rows, and it never
 releases its last unmatched rows. Here the waiting messages and the registrations are tables, so
-a late message still meets every registration, and the wait can be ended on purpose.
+a late message still meets every registration, and the wait can be ended on purpose. A batch looks
+up only the athletes that it names, and writes only the messages that begin or end their wait.
 """
 
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.functions.times import DAY_MICROS, period_number
-from enrichlake.operators.joins import join_groups
+from enrichlake.operators.joins import join_groups, looks_large, narrow_to
 from enrichlake.operators.messages import parse_results
 from enrichlake.schemas import (
     BIO_CHANGE_COLUMNS,
@@ -58,9 +59,8 @@ class WaitingRoom:
         self.registrations = KeyedTable(
             spark, f"{root}/registrations", {**_REGISTRATION, BATCH_ID: "bigint"}, ["athlete_id"]
         )
-        self.waiting = KeyedTable(
-            spark, f"{root}/waiting", {**_MESSAGE, "msg_time": "timestamp"}, MESSAGE_ID
-        )
+        dated = {**_MESSAGE, "msg_time": "timestamp"}
+        self.waiting = KeyedTable(spark, f"{root}/waiting", dated, ["athlete_id", *MESSAGE_ID])
         self.output = ParquetLog(spark, f"{root}/output", {**_MESSAGE, **_PROFILE})
 
     def start(
@@ -69,7 +69,7 @@ class WaitingRoom:
         """Start following an input topic and a stream of bio changes, under one checkpoint."""
         messages = parse_results(topic.stream(), *_FIELDS).select(*self.waiting.columns)
         both = messages.unionByName(changes, allowMissingColumns=True).dropna(subset="athlete_id")
-        return runner.on_rows(both, partial(self._apply, bios.select("athlete_id").distinct()))
+        return runner.on_rows(both, partial(self._apply, bios.select("athlete_id")))
 
     def release(self) -> None:
         """Let all waiting messages expire. Call it while the stream is stopped."""
@@ -88,17 +88,23 @@ class WaitingRoom:
         if self.waiting.has_applied(batch_id):
             return
         messages = batch.where(F.col("change_kind").isNull()).select(*self.waiting.columns)
-        unknown = join_groups(messages, known, ["athlete_id"], "left_anti")
-        with cached(batch), cached(unknown):
-            self._register(batch.where(F.col("change_kind") == "insert"), batch_id)
-            waited = self.waiting.read().withColumn("is_new", F.lit(False))
-            held = waited.unionByName(unknown.withColumn("is_new", F.lit(True)))
-            matches = self._meet(held, "inner")
-            new_matches = matches.where(F.col("is_new") | (F.col(BATCH_ID) == batch_id))
-            is_expired = self._is_expired(batch)
-            expired = self._unmatched(held.where(is_expired))
-            self.output.write(new_matches.unionByName(expired), batch_id)
-            self.waiting.overwrite(held.where(~is_expired), batch_id)
+        inserts = batch.where(F.col("change_kind") == "insert")
+        with cached(batch):
+            known = narrow_to(known, messages, "athlete_id") if looks_large(known) else known
+            with cached(join_groups(messages, known.distinct(), ["athlete_id"], "anti")) as unknown:
+                self._register(inserts, batch_id)
+                self._settle(unknown, inserts, self._is_expired(batch), batch_id)
+
+    def _settle(
+        self, new: DataFrame, inserts: DataFrame, is_expired: Column, batch_id: int
+    ) -> None:
+        woken = self.waiting.lookup(inserts, n_keys=1).withColumn("is_new", F.lit(False))
+        matches = self._meet(woken.unionByName(new.withColumn("is_new", F.lit(True))), "inner")
+        new_matches = matches.where(F.col("is_new") | (F.col(BATCH_ID) == batch_id))
+        with cached(self.waiting.read().where(is_expired).unionByName(new)) as moving:
+            expired = self._unmatched(moving.where(is_expired))
+            self.output.write(new_matches.drop("is_new").unionByName(expired), batch_id)
+            self.waiting.merge(moving, lambda _stored, rows: rows.where(~is_expired), batch_id)
 
     def _register(self, inserts: DataFrame, batch_id: int) -> None:
         def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ class WaitingRoom:
         # Joining on the period too keeps an athlete's messages from meeting all their inserts.
         period = period_number("changed_at", self.reach_micros)
         registrations = (
-            self.registrations.read()
+            self.registrations.lookup(messages)
             .withColumnRenamed("athlete_id", "registered_id")
             .withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
         )

@@ -1,7 +1,7 @@
 """Feeding an archived topic to a stream in portions, to rebuild how its results developed."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,12 @@ class YearlyReplay:
         self._messages = messages
         self._topic = FolderTopic(spark, new_folder(spark, "topic"), files_per_batch=limit)
 
+    def year_by_year(self) -> Iterator[Topic]:
+        """The topic, each time with one more year sent, for a caller who drains it in between."""
+        for year in self.years:
+            self._send(year)
+            yield self._topic
+
     def run(self, start: Callable[[Topic], StreamingQuery]) -> None:
         """Send all years, and wait for the stream that ``start`` gives to drain them.
 
@@ -57,5 +63,5 @@ def topic_in_batches(messages: DataFrame, n_batches: int) -> FolderTopic:
     spark = messages.sparkSession
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     topic.replay(messages, messages_per_file=math.ceil(messages.count() / n_batches))
-    n_files = len(topic.read().inputFiles())
+    n_files = topic.read().select("_metadata.file_path").distinct().count()
     return replace(topic, files_per_batch=math.ceil(n_files / n_batches))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.operators.averages import STREAM_RULES, PairAverages
-from enrichlake.operators.latest import at_greatest
+from enrichlake.operators.latest import at_greatest, latest_per_key
 from enrichlake.operators.messages import decode, encode
+from enrichlake.scratch import materialize
 from enrichlake.sources import files
 from enrichlake.sources.batch_log import BATCH_ID, BatchLog, ParquetLog
 from enrichlake.sources.tables import empty_table
@@ -61,17 +62,18 @@ class SnapshotSink:
         record = f"{runner.checkpoint}/first-batch-id"
         if not files.exists(spark, record):
             self.table.create(empty_table(spark, snapshot_columns(self.rules)))
-            (last,) = self.table.read().agg(F.max(BATCH_ID)).first()
+            last = self.table.last_batch_id()
             files.write_text(spark, record, str(0 if last is None else last + 1))
         first = int(files.read_text(spark, record))
         return lambda snapshot, batch_id: self.write(snapshot, first + batch_id)
 
     def last_in_table(self) -> DataFrame:
         """The last snapshot that the table has."""
-        return at_greatest(self.table.read(), BATCH_ID)
+        return self.table.read_batch(self.table.last_batch_id() or 0)
 
     def last_in_topic(self) -> DataFrame:
         """The last snapshot that the topic has, counted once however often it was sent."""
         fields = {**snapshot_columns(self.rules), BATCH_ID: "bigint"}
         snapshots = decode(self.topic.read(), fields, allow_nan=True).select(*fields)
-        return at_greatest(snapshots, BATCH_ID).dropDuplicates(list(self.rules.groups))
+        newest = materialize(latest_per_key(snapshots, self.rules.groups, [BATCH_ID]), "newest")
+        return at_greatest(newest, BATCH_ID)

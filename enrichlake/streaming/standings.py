@@ -1,16 +1,15 @@
 """Live standings of countries and athletes, which take back what a corrected result revokes.
 
-Both keep the last message of every entry, an athlete in a contest, in a table that is bucketed
-by contest, so a live batch rewrites little of it. A batch recomputes only the contests or athletes
-that it names, with aggregations and joins, so no key's history has to fit into one task or one
-state value.
+Both keep the last message of every entry, an athlete in a contest, in a table that a batch appends
+to. A batch looks up and recomputes only the contests or athletes that it names, with aggregations
+and joins, so no key's history has to fit into one task or one state value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from enrichlake.functions.outcomes import contest_block, is_medal, medal_counts
+from enrichlake.functions.outcomes import is_medal, medal_counts
 from enrichlake.functions.values import as_instant
 from enrichlake.operators.cleaning import clean_text
 from enrichlake.operators.joins import join_groups
@@ -34,10 +33,8 @@ class LiveMedalTable:
     def __init__(self, spark: SparkSession, root: str):
         entry_columns = {**_ENTRY_COLUMNS, "medal": "string", "country_noc": "string"}
         columns = {"country_noc": "string", **dict.fromkeys((*MEDALS, "total"), "bigint")}
-        self.entries = KeyedTable(
-            spark, f"{root}/entries", entry_columns, ["result_id"], locality=contest_block()
-        )
-        self.table = KeyedTable(spark, f"{root}/medals", columns, ["country_noc"], n_buckets=1)
+        self.entries = KeyedTable(spark, f"{root}/entries", entry_columns, ["result_id"])
+        self.table = KeyedTable(spark, f"{root}/medals", columns, ["country_noc"])
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following an input topic."""
@@ -89,9 +86,8 @@ class AthleteForm:
 
     def __init__(self, spark: SparkSession, root: str):
         start_columns = {**_ENTRY_COLUMNS, "started_at": "timestamp", "won": "boolean"}
-        self.starts = KeyedTable(
-            spark, f"{root}/starts", start_columns, _ENTRY, locality=contest_block()
-        )
+        by_athlete = ["athlete_id", "result_id"]
+        self.starts = KeyedTable(spark, f"{root}/starts", start_columns, by_athlete)
         self.table = KeyedTable(spark, f"{root}/form", self.COLUMNS, ["athlete_id"])
         self.changes = ParquetLog(spark, f"{root}/changes", self.COLUMNS)
 
@@ -115,7 +111,7 @@ class AthleteForm:
         with cached(batch):
             upsert_latest(self.starts, _ENTRY, MESSAGE_ORDER, batch, batch_id)
             athletes = batch.select("athlete_id").distinct()
-            starts = join_groups(self.starts.read(), athletes, ["athlete_id"], "left_semi")
+            starts = self.starts.lookup(athletes, n_keys=1)
             changed = _form(starts).subtract(self.table.lookup(athletes))
             with cached(changed):
                 self.changes.write(changed, batch_id)

@@ -27,13 +27,12 @@ from enrichlake.schemas import (
     pick,
 )
 from enrichlake.scratch import new_folder
-from enrichlake.sources.keyed_table import FEW_BUCKETS, KeyedTable
+from enrichlake.sources.keyed_table import KeyedTable
 from enrichlake.sources.tables import read_table, read_tables, stream_table
 from enrichlake.sources.topics import Topic, archived_topic
 from enrichlake.streaming.enrichment import paired_totals
 from enrichlake.streaming.replay import topic_in_batches
 from enrichlake.streaming.runner import Runner
-from enrichlake.streaming.sinks import SNAPSHOT_COLUMNS
 
 
 def upsert(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
@@ -60,19 +59,26 @@ class ChangedGroups:
     """The running averages as one row per group; a batch writes only the groups it changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = pick(SNAPSHOT_COLUMNS, *GROUPS, "n_pairs", *AVERAGES)
+        columns = {**pick(STATS_FIELDS, *GROUPS), **STREAM_RULES.total_columns}
         columns["last_msg_time"] = "timestamp"
-        self.table = KeyedTable(spark, path, columns, GROUPS, FEW_BUCKETS)
+        self.table = KeyedTable(spark, path, columns, GROUPS)
 
     def start(self, topic: Topic, bios: DataFrame, runner: Runner) -> StreamingQuery:
         """Start following an input topic."""
-        last_time = F.max("msg_time").alias("last_msg_time")
-        totals = paired_totals(topic, bios).groupBy(*GROUPS).agg(*STREAM_RULES.sums(), last_time)
-        return runner.on_groups(STREAM_RULES.means(totals), partial(upsert, self.table), "update")
+        return paired_totals(topic, bios).start(self._count_in, runner)
 
     def read(self) -> DataFrame:
         """The current averages."""
-        return self.table.read()
+        averages = STREAM_RULES.means(self.table.read())
+        return averages.select(*GROUPS, "n_pairs", *AVERAGES, "last_msg_time")
+
+    def _count_in(self, totals: DataFrame, batch_id: int) -> None:
+        def add_up(rows: DataFrame) -> DataFrame:
+            last_time = F.max("last_msg_time").alias("last_msg_time")
+            return rows.groupBy(*GROUPS).agg(*STREAM_RULES.sums(), last_time)
+
+        changed = add_up(totals.withColumnRenamed("msg_time", "last_msg_time"))
+        self.table.merge(changed, lambda stored, new: add_up(stored.unionByName(new)), batch_id)
 
 
 class CurrentStats:
@@ -84,7 +90,7 @@ class CurrentStats:
             "snapshot_at": "timestamp",
             **pick(MESSAGE_COLUMNS, *MESSAGE_ID),
         }
-        self.table = KeyedTable(spark, path, columns, GROUPS, FEW_BUCKETS)
+        self.table = KeyedTable(spark, path, columns, GROUPS)
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following an output topic."""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrichlake.functions.outcomes import is_medal
 from enrichlake.functions.text import tidied
-from enrichlake.functions.times import DAY_MICROS, MINUTE_MICROS, period_number, utc_day, utc_year
+from enrichlake.functions.times import DAY_MICROS, MINUTE_MICROS, period_number, utc_day
 from enrichlake.functions.values import as_instant
 from enrichlake.operators.averages import PairAverages
 from enrichlake.operators.messages import parse_results
@@ -29,9 +29,6 @@ from enrichlake.streaming.upserts import upsert
 
 DAILY_RULES = PairAverages(("event_day", "sport", "sex"), from_dimension=("sex",), require_all=True)
 
-# Tables by day keep each year in one of these buckets, so that a batch leaves past years alone.
-_YEAR_BUCKETS = 64
-
 
 class DailyAverages:
     """Mean height and weight per UTC contest day, sport and sex.
@@ -42,8 +39,7 @@ class DailyAverages:
 
     def __init__(self, spark: SparkSession, root: str, max_delay_micros: int = DAY_MICROS):
         self.max_delay_micros = max_delay_micros
-        day, year = {"event_day": "date"}, F.year("event_day")
-        self.days = AveragesTable(spark, f"{root}/days", DAILY_RULES, day, _YEAR_BUCKETS, year)
+        self.days = AveragesTable(spark, f"{root}/days", DAILY_RULES, {"event_day": "date"})
         columns = {**MESSAGE_COLUMNS, "reason": "string"}
         self.set_aside = ParquetLog(spark, f"{root}/set_aside", columns)
 
@@ -52,8 +48,8 @@ class DailyAverages:
 
         def route(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                self.set_aside.write(batch.where(F.col("reason").isNotNull()), batch_id)
                 self.days.add(batch.where(F.col("reason").isNull()), bios, batch_id)
+                self.set_aside.write(batch.where(F.col("reason").isNotNull()), batch_id)
 
         return runner.on_rows(self._judge(topic.stream()), route)
 
@@ -91,8 +87,7 @@ class SlidingMedalRate:
 
     def __init__(self, spark: SparkSession, path: str, watermark: str | None = None):
         self.watermark = watermark
-        keys, year = ["window_start", "country_noc"], utc_year("window_start")
-        self.table = KeyedTable(spark, path, self.COLUMNS, keys, _YEAR_BUCKETS, year)
+        self.table = KeyedTable(spark, path, self.COLUMNS, ["window_start", "country_noc"])
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following an input topic."""
@@ -136,9 +131,7 @@ class Bursts:
 
     def __init__(self, spark: SparkSession, path: str, gap_micros: int = 10 * MINUTE_MICROS):
         self.gap_micros = gap_micros
-        # Keys that differ only in their last three digits name contests of the same days.
-        neighbourhood = F.left("msg_key", F.length("msg_key") - 3)
-        self.table = KeyedTable(spark, path, self.COLUMNS, ["msg_key"], locality=neighbourhood)
+        self.table = KeyedTable(spark, path, self.COLUMNS, ["msg_key"])
 
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start following a topic. Only keys and times are read."""

@@ -122,11 +122,33 @@ def test_the_enrichment_takes_other_columns(spark, tmp_path, feed, flags):
         assert_rows(last.select("shop", "brand", "avg_price"), [('The "Corner"', "b", 4.0)])
 
 
+@pytest.mark.parametrize(("command", "n_sent"), [("enrich", 40 + 60), ("bootstrap", 1 + 61)])
+def test_read_back_delivers_every_published_row(spark, tmp_path, feed, out, command, n_sent):
+    people = bios(spark, {"athlete_id": 1, "height": "180", "weight": "80"})
+    people.write.parquet(f"{tmp_path}/bios")
+    results(spark, entry(-1, 1)).write.parquet(f"{tmp_path}/results")
+    feed.send(*(entry(n, 1, sport=str(n)) for n in range(60)))
+    file = tmp_path / "deployment.toml"
+    file.write_text(
+        f"""
+        checkpoints = "{tmp_path}/checkpoints"
+        results.path = "{tmp_path}/results"
+        bios.path = "{tmp_path}/bios"
+        input_topic = {{ path = "{feed.topic.path}", messages_per_batch = 40 }}
+        output_topic.path = "{tmp_path}/topic"
+        output_table.path = "{tmp_path}/table"
+        """
+    )
+    main([command, "--deployment", str(file)])
+    main(["read-back", "--deployment", str(file), "--output", out, "--format", "json"])
+    assert spark.read.json(out).count() == n_sent
+
+
 def test_mendable_dead_letters_are_replayed_once(spark, tmp_path, feed, out):
     people = bios(spark, {"athlete_id": 7, "height": "180", "weight": "80"})
     people.write.parquet(str(tmp_path / "bios"))
     # The faulty messages are made up for the test.
-    mendable = [entry(1, 7, athlete_name='Cy "Do" Eff'), entry(2, "7"), entry(3, 7.0)]
+    mendable = [entry(1, 7, athlete_name='Cy "Do" Eff'), entry(2, "7", place="=3"), entry(3, 7.0)]
     feed.send(*mendable, entry(4, 7), entry(5, 7.5), entry(6, 8), '{"athlete_id":7,"sp', None)
     file = tmp_path / "deployment.toml"
     file.write_text(
@@ -142,8 +164,12 @@ def test_mendable_dead_letters_are_replayed_once(spark, tmp_path, feed, out):
         main(["replay", "--deployment", str(file), "--folder", out])
     sent = replayed(Deployment.load(spark, str(file)).topic("retry_topic"))
     assert_rows(
-        sent.select("result_id", "athlete_id", "reason"),
-        [(1, 7, "broken"), (2, 7, "bad_id"), (3, 7, "bad_id")],
+        sent.select("result_id", "athlete_id", "reason", "place", "athlete_name"),
+        [
+            (1, 7, "broken", None, 'Cy "Do" Eff'),
+            (2, 7, "bad_id", "=3", None),
+            (3, 7, "bad_id", None, None),
+        ],
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrichlake.operators.averages import GOLD_RULES
+from enrichlake.operators.cleaning import conform
 from enrichlake.plans.incremental import IncrementalLake
 from enrichlake.plans.medallion import HopFailed, Lake
 from enrichlake.quality.deliveries import profile_columns, screen_lines
@@ -73,6 +74,21 @@ def test_inference_never_alters_a_declared_column(spark, tmp_path):
     assert_rows(rows, [("5.7", "+70", 1, 1.5), (str(2**53 + 1), "180", 2, 2.0)])
 
 
+@pytest.mark.parametrize("neighbours", [[], ["soon"]])
+def test_a_time_is_read_alike_with_and_without_a_stray_neighbour(spark, tmp_path, neighbours):
+    times = ["2024-07-14T09:30:00Z", "09:30:00", "2024-07-14 09:30:00", *neighbours]
+    folder, declared = land(tmp_path, "t", "\n".join(["at", *times])), {"at": "timestamp"}
+    expected = [at("2024-07-14T09:30")] + [None] * (len(times) - 1)
+    assert_rows(conform(read_inferred(spark, folder, declared), declared), zip(expected))
+
+
+def test_a_repeated_line_with_padded_fields_leaves_gold_unchanged(spark, tmp_path):
+    header, time = "athlete_id,is_team,held_at,sport,medal,country_noc", "2024-07-14T09:30Z"
+    land(tmp_path, RESULTS, f"{header}\n1,False,{time}\n2,False,{time}\n 2, False,{time} \n")
+    land(tmp_path, BIOS, BIO_FILE)
+    assert_rows(Lake.under(spark, str(tmp_path)).run().select("avg_height"), [(175.0,)])
+
+
 def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, tmp_path):
     archive = lines(spark, long=["n", *map(str, range(25))])
     restore_files(archive, str(tmp_path), {"n": "bigint"}, lines_per_part=10)
@@ -174,8 +190,9 @@ def test_bio_changes_mend_a_nan_and_delete_emptied_groups(spark, lake):
     assert_rows(lake.bios.read().select("athlete_id", "full_name"), [(1, None), (2, "ana")])
 
 
-def test_a_delivered_contest_replaces_the_stored_one(spark, lake):
-    lake.replace_contests(results(spark, result(1, 3, "Polo"), result(None, 1, "Lost")))
+def test_a_delivered_contest_replaces_the_stored_one_and_a_repeat_adds_no_reject(spark, lake):
+    for _ in range(2):
+        lake.replace_contests(results(spark, result(1, 3, "Polo"), result(None, 1, "Lost")))
     assert_rows(heights(lake), [("luge", 1, 160.0), ("polo", 2, 170.0)])
     assert_rows(spark.read.parquet(lake.rejects_path).select("sport"), [("Lost",)])
 

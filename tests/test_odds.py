@@ -1,6 +1,7 @@
 """Scoring the stream, and learning from it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import Event
 
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def test_streamed_odds_rank_medallists_higher_and_equal_batch_scores(spark, samp
     athletes = odds.athlete_features(people)
     topic = TopicAsBatch(spark, archived_topic(spark, sample_dir, RESULT_MESSAGES).path)
     batch = odds.scored_messages(topic, athletes, train(odds.past_examples(past, athletes, 2023)))
-    assert_rows(streamed, rows_of(batch))
+    assert_rows(streamed, rows_of(batch.plain()))
 
 
 def test_every_pair_is_streamed_even_without_a_model(spark, odd_dir, as_if_large):
@@ -66,7 +67,8 @@ def test_learning_ends_at_the_model_of_the_corrected_results(
     learner.train(examples(*history))
     for arriving in (mistaken, corrected):
         feed.send(*arriving)
-        drain_with_crashes(lambda: learner.start(feed.topic, athletes, runner))
+        learner.start_scoring(feed.topic, athletes, runner).awaitTermination()
+        drain_with_crashes(lambda: learner.start_learning(feed.topic, athletes, runner))
 
     coefficients = ("sport", "n_train", "base_rate", "slopes.intercept", "slopes.height")
     retrained = train(examples(*history, *corrected)).select(*coefficients)
@@ -76,6 +78,40 @@ def test_learning_ends_at_the_model_of_the_corrected_results(
     assert_rows(scored, [(0, 0, 2), (1, 1, 3)])
 
 
+def test_messages_are_scored_while_a_refit_is_pending(spark, feed, runner, out, monkeypatch):
+    live_odds, is_refitting, may_finish = odds.LiveOdds(spark, out), Event(), Event()
+    swap_in = live_odds.learner.models.merge
+
+    def slow_swap(*args):
+        is_refitting.set()
+        may_finish.wait(300)
+        swap_in(*args)
+
+    def send_and_score(contest: int) -> int:
+        feed.send(entry(contest, 1))
+        # The first wait can be ended by a trigger that looked just before the message was sent.
+        scoring.processAllAvailable()
+        scoring.processAllAvailable()
+        return live_odds.read().where(F.col("result_id") == contest).first().model_version
+
+    monkeypatch.setattr(live_odds.learner.models, "merge", slow_swap)
+    history = results(spark, entry(1, 1, held_at=at("2020-01-01")))
+    people = bios(spark, {"athlete_id": 1, "height": "180", "weight": "80"})
+    live = replace(runner, interval="0 seconds")
+    scoring, learning = live_odds.start(feed.topic, history, people, 2023, live)
+    try:
+        assert send_and_score(2) == 0 and is_refitting.wait(300)
+        assert send_and_score(3) == 0
+        may_finish.set()
+        learning.processAllAvailable()
+        learning.stop()
+        assert send_and_score(4) == 2
+    finally:
+        may_finish.set()
+        scoring.stop()
+        learning.stop()
+
+
 def test_learning_models_beat_the_base_rate_on_what_they_have_not_seen(spark, sample_dir):
     report = odds.stream_model_refresh(spark, sample_dir)
     errors = report.groupBy("batch_id").agg(

@@ -100,17 +100,12 @@ def test_broadcast_check_counts_bytes_and_not_only_rows(spark):
 
 def test_a_key_with_a_third_of_the_rows_is_the_only_hot_one(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("k"))
-    hot = find_hot_keys(rows, ["k"])
-    assert_rows(rows.where(hot.include("k")).distinct(), [(None,)])
+    assert_rows(find_hot_keys(rows, ["k"]), [(None,)])
 
 
-def test_of_too_many_hot_keys_the_hottest_are_listed_and_all_may_be_hot(spark):
-    rows = spark.range(9000).select(F.least("id", F.lit(5000)).alias("k"))
+def test_any_number_of_hot_keys_is_found(spark):
     with configured(spark, {settings.MAX_GROUP_ROWS: 1}):
-        hot = find_hot_keys(rows, ["k"])
-    listed = {k for (k,) in rows.where(hot.list_has("k")).collect()}
-    assert 5000 in listed and len(listed) == 1001
-    assert rows.where(hot.include("k")).count() == 9000
+        assert find_hot_keys(spark.range(9000), ["id"]).count() == 9000
 
 
 @pytest.mark.usefixtures("any_skew")
@@ -174,11 +169,10 @@ def test_medians_are_exact(spark):
     assert_rows(found, [(0, None), *((k, statistics.median(xs)) for k, xs in groups.items())])
 
 
-@pytest.mark.usefixtures("any_skew")
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
-    chain = [(n, n + 1) for n in range(299)]
+    chain = [(n, n + 1) for n in range(-2999, 0)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]
-    edges = frame(spark, "a bigint, b bigint", chain + star + star + [(-5, -5)])
+    edges = frame(spark, "a bigint, b bigint", chain + star + star + [(5, 5)])
     label = dict(connected_components(edges).collect())
     assert all(label[a] == label[b] for a, b in chain + star)
-    assert sorted(Counter(label.values()).values()) == [1, 100, 300]
+    assert sorted(Counter(label.values()).values()) == [1, 100, 3000]

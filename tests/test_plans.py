@@ -1,24 +1,21 @@
 """Properties of the physical plans that the jobs need on large data."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from enrichlake import settings
 from enrichlake.catalog import JOBS
 from enrichlake.operators.cleaning import all_numeric
-from enrichlake.operators.joins import (
-    join_groups,
-    join_stream,
-    join_summary,
-    looks_large,
-    narrow_to,
-)
+from enrichlake.operators.joins import join_groups, join_summary, looks_large, narrow_to
 from enrichlake.operators.messages import parse_results
 from enrichlake.operators.ordered import OrderedGroups, Scan, total
-from enrichlake.operators.skew import find_hot_keys
+from enrichlake.plans.enrichment import publish_table
 from enrichlake.schemas import RESULT_MESSAGES
 from enrichlake.sources.database import session_database
 from enrichlake.sources.tables import read_table, spread_small_file
+from enrichlake.streaming.enrichment import enriched_results
 from tests.support import bios, configured, final_plan
 
 N_ROWS = 300_000
@@ -90,14 +87,28 @@ def test_a_hot_key_is_split_even_against_an_aggregate_by_that_key(skewed):
     assert "skew=true" in final_plan(join_groups(skewed, skewed.groupBy("k").count(), ["k"]))
 
 
-def test_a_stream_join_deals_a_hot_key_over_tasks_without_adaptive_execution(spark, skewed):
-    dimension = spark.range(N_ROWS).toDF("k")
-    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_stream(
-            skewed, dimension, "k", hot_keys=lambda: find_hot_keys(skewed, ["k"]), spread_by=["id"]
-        )
-        assert joined.count() == N_ROWS
-        assert largest_share(joined) < 0.3
+def test_a_key_that_turns_hot_after_a_stream_has_started_is_dealt_over_tasks(
+    spark, skewed, feed, runner
+):
+    people = spark.range(N_ROWS).toDF("athlete_id").withColumns(
+        dict.fromkeys(("sex", "country_noc", "height", "weight"), F.lit("1"))
+    )
+    shares = []
+
+    def measure(pairs, _batch_id):
+        shares.append(largest_share(pairs))
+
+    live = replace(runner, interval="0 seconds")
+    query = enriched_results(feed.topic, people).start(measure, live)
+    try:
+        query.processAllAvailable()
+        publish_table(skewed.toDF("result_id", "athlete_id"), feed.topic)
+        # The first wait can be ended by a trigger that looked just before the messages were sent.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < max(shares) < 0.2
 
 
 @pytest.mark.parametrize("position", ["id", "id / 1e12", "id * id * id"])

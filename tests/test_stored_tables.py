@@ -11,7 +11,7 @@ from enrichlake.sources import keyed_table
 from enrichlake.sources.averages_table import AveragesTable, superseding
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.keyed_table import KeyedTable
-from tests.support import INF, NAN, assert_rows, frame
+from tests.support import INF, NAN, assert_rows, final_plan, frame
 
 COLUMNS = {"k": "string", "v": "bigint"}
 
@@ -23,7 +23,7 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda n_buckets=8: KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], n_buckets)
+    return lambda: KeyedTable(spark, str(tmp_path), COLUMNS, ["k"])
 
 
 def add(stored, changes):
@@ -32,7 +32,7 @@ def add(stored, changes):
 
 def test_merge_replaces_all_rows_of_a_key(open_table, rows):
     open_table().overwrite(rows(("a", 1), ("a", 2), (None, 3), ("", 4)))
-    open_table(n_buckets=3).merge(rows(("a", 5), (None, 6), ("new", 7)))
+    open_table().merge(rows(("a", 5), (None, 6), ("new", 7)))
     assert_rows(open_table().read(), [("a", 5), (None, 6), ("", 4), ("new", 7)])
 
 
@@ -49,15 +49,33 @@ def test_a_repeated_label_changes_nothing(open_table, rows):
     assert_rows(open_table().read(), [("a", 2)])
 
 
-def test_merge_rewrites_only_the_touched_bucket(open_table, rows):
-    table = open_table()
-    table.overwrite(rows(*((str(n), n) for n in range(100))))
+def test_twenty_changes_to_a_large_table_write_twenty_rows_and_move_no_others(spark, out):
+    table = KeyedTable(spark, out, {"k": "bigint", "v": "bigint"}, ["k"])
+    table.overwrite(spark.range(200_000).toDF("k").withColumn("v", F.col("k") + 1))
     snapshot = table.read()
-    table.merge(rows(("7", 0)))
-    (replaced,) = set(snapshot.inputFiles()) - set(table.read().inputFiles())
-    (retired,) = table.retired_folders()
-    assert retired in replaced
-    assert snapshot.where("k = '7'").first().v == 7
+    changes = frame(spark, "k bigint, v bigint", [(n * 9000, 1) for n in range(19)] + [(None, 1)])
+    table.merge(changes, add)
+
+    written = set(table.read().inputFiles()) - set(snapshot.inputFiles())
+    assert spark.read.parquet(*(path for path in written if "/rows/" in path)).count() == 20
+    assert set(snapshot.inputFiles()) < set(table.read().inputFiles())
+    assert (snapshot.count(), table.read().count()) == (200_000, 200_001)
+    assert_rows(table.lookup(changes), [(n * 9000, n * 9000 + 2) for n in range(19)] + [(None, 1)])
+    assert "In(k, " in final_plan(table.lookup(changes))
+    assert "SortMergeJoin" not in final_plan(table.read().where("v % 1000 = 0"))
+
+
+def test_compaction_keeps_deletes_and_spares_a_large_base(spark, open_table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_WRITES", 2)
+    table = open_table()
+    table.overwrite(spark.range(20_000).selectExpr("string(id) AS k", "id AS v"))
+    base = set(table.read().inputFiles())
+    for change in ([("1", -1), ("2", 5)], [("3", -3)], [("3", 4)]):
+        table.merge(rows(*change), add)
+    assert_rows(open_table().read().where("k RLIKE '^[1-4]$'"), [("2", 7), ("3", 4), ("4", 4)])
+    current = table.read().inputFiles()
+    assert base < set(current) and len(table.retired_folders()) == 4
+    assert not any(retired in path for retired in table.retired_folders() for path in current)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(open_table, rows):
@@ -98,7 +116,7 @@ def test_insert_missing_returns_what_it_added(open_table, rows):
 
 
 def test_many_appends_do_not_pile_up_files(open_table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS_PER_BUCKET", 2)
+    monkeypatch.setattr(keyed_table, "MAX_WRITES", 2)
     table = open_table()
     for n in range(4):
         assert_rows(table.insert_missing(rows(("a", 0), ("a", n)).distinct()), [("a", n)])

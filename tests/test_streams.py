@@ -13,6 +13,7 @@ from enrichlake.functions.times import DAY_MICROS, utc_year
 from enrichlake.schemas import BIO_CHANGE_COLUMNS, GROUPS, RESULT_COLUMNS
 from enrichlake.sources.database import DatabaseLog, session_database
 from enrichlake.sources.tables import stream_parquet
+from enrichlake.streaming.bootstrap import BootstrappedAverages
 from enrichlake.streaming.decoding import start_read_back
 from enrichlake.streaming.deduplication import AveragesOnce
 from enrichlake.streaming.enrichment import start_enrichment, start_refreshing_enrichment
@@ -23,10 +24,20 @@ from enrichlake.streaming.replay import YearlyReplay
 from enrichlake.streaming.runner import await_all
 from enrichlake.streaming.sinks import SnapshotSink
 from enrichlake.streaming.standings import AthleteForm, LiveMedalTable
-from enrichlake.streaming.upserts import ChangedGroups, CurrentBios
+from enrichlake.streaming.upserts import CurrentBios
 from enrichlake.streaming.windows import Bursts, DailyAverages, SlidingMedalRate
 from tests.streams import entry
-from tests.support import assert_rows, at, bios, changes, message, messages, rows_of, run_sql
+from tests.support import (
+    assert_rows,
+    at,
+    bios,
+    changes,
+    message,
+    messages,
+    results,
+    rows_of,
+    run_sql,
+)
 
 TALL = {"athlete_id": 1, "height": "190", "weight": "90"}
 SHORT = {"athlete_id": 2, "height": "160", "weight": "60"}
@@ -104,12 +115,12 @@ def test_both_sinks_agree_after_a_failure_between_them(spark, feed, runner, out)
 
 
 def test_a_batch_passes_through_the_state_once_however_often_it_is_used(spark, feed, runner, out):
-    averages = ChangedGroups(spark, out)
+    rates = SlidingMedalRate(spark, out)
     for contest in (1, 2):
-        feed.send(entry(contest, 1))
-        query = averages.start(feed.topic, bios(spark, TALL), runner)
+        feed.send(entry(contest, 1, timestamp="2024-01-01T00:00:00Z"))
+        query = rates.start(feed.topic, runner)
         query.awaitTermination()
-        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 1
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 7
 
 
 def test_a_running_stream_meets_rewritten_bios(spark, tmp_path, feed, runner, out):
@@ -236,6 +247,41 @@ def test_a_late_change_does_not_revive_a_deleted_athlete(spark, tmp_path, runner
     assert_rows(dimension.read().select("athlete_id", "change_id"), [(2, None)])
 
 
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, feed, runner, out):
+    feed.send(None, msg_key="1")
+    Bursts(spark, out).start(feed.topic, runner.part("old")).awaitTermination()
+    feed.send(None, msg_key="2")
+    with pytest.raises(StreamingQueryException, match="ForeignCheckpoint"):
+        Bursts(spark, out).start(feed.topic, runner.part("new")).awaitTermination()
+
+
+def test_a_bootstrap_counts_the_overlap_once_and_loads_its_history_once(
+    spark, feed, runner, out, monkeypatch
+):
+    sink, averages = SnapshotSink.under(spark, out), BootstrappedAverages(spark, f"{out}/tables")
+    history = results(spark, entry(1, 1), entry(1, 1), entry(1, 2, sport="Typo"), entry(1, None))
+
+    def run(*tables):
+        averages.start(feed.topic, *tables, sink.write, runner).awaitTermination()
+
+    feed.send(entry(1, 1), entry(1, 2), time="2024-01-02")
+    run(history, bios(spark, TALL, SHORT))
+    feed.send(entry(1, 2, sport="Stale"), entry(2, 2), time="2024-01-01")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="down"):
+        patched.setattr(averages.entries, "merge", Mock(side_effect=OSError("down")))
+        run(results(spark), bios(spark))
+    run(results(spark), bios(spark))
+    assert_rows(
+        sink.table.read().select("batch_id", "sport", "n_pairs", "avg_height"),
+        [
+            (0, "Judo", 1, 190.0),
+            (0, "Typo", 1, 160.0),
+            (1, "Judo", 2, 175.0),
+            (2, "Judo", 3, 170.0),
+        ],
+    )
+
+
 def test_messages_wait_until_they_match_expire_or_are_released(
     spark, tmp_path, feed, runner, out, drain_with_crashes
 ):
