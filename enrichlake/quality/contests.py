@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichlake.functions.outcomes import medal_name, place_number
-from enrichlake.functions.text import tidy
+from enrichlake.functions.outcomes import medal_name, place_number, unregistered_name
+from enrichlake.functions.text import bare
 from enrichlake.operators.messages import decode
 from enrichlake.schemas import (
     MEDALS,
@@ -12,7 +12,6 @@ from enrichlake.schemas import (
     RESULT_FIELDS,
     RESULT_MESSAGES,
     RESULTS,
-    UNREGISTERED_ID,
     pick,
 )
 from enrichlake.sources.tables import read_table
@@ -36,13 +35,21 @@ def faulty_contests(results: DataFrame) -> DataFrame:
     }
     faults = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     return (
-        results.withColumns({"place": place_number(), "medal": medal_name()})
+        results.withColumns({"place": _place(), "medal": _medal()})
         .groupBy("result_id")
         .agg(faults.alias("faults"), F.count("*").alias("n_rows"))
         .select("result_id", F.explode("faults").alias("fault"), "n_rows")
     )
 
 
+def _place() -> Column:
+    return place_number(bare("place"))
+
+
+def _medal() -> Column:
+    return medal_name(bare("medal"))
+
+
 def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
@@ -52,26 +59,26 @@ def corrected_entries(messages: DataFrame) -> DataFrame:
 
     Unregistered entrants share an id, so they are told apart by ``unregistered_name``. Spelling
     is no correction: places are compared as numbers, and anything but a medal counts as none.
+    A message that lacks the place says nothing about it, while ``DQ`` and the like take it away.
     """
     entry = ("result_id", "athlete_id")
     sent = decode(messages, pick(RESULT_FIELDS, *entry, "athlete_name", "place", "medal"))
-    name = F.when(F.col("athlete_id") == UNREGISTERED_ID, tidy("athlete_name"))
-    outcome = F.struct(place_number().alias("place"), medal_name().alias("medal"))
-    message = F.struct(*MESSAGE_ORDER, outcome.alias("outcome"))
+    order = F.struct(*MESSAGE_ORDER)
+    fields = {
+        "place": (_place(), F.when(bare("place") != "", order)),
+        "medal": (_medal(), order),
+        "time": (F.col("msg_time"), order),
+    }
     ends = (
-        sent.dropna(subset=entry)
-        .groupBy(*entry, name.alias("unregistered_name"))
-        .agg(F.min(message).alias("first"), F.max(message).alias("last"))
+        choose(value, when_stated).alias(f"{end}_{field}")
+        for field, (value, when_stated) in fields.items()
+        for end, choose in (("first", F.min_by), ("last", F.max_by))
     )
-    fields = {"place": "outcome.place", "medal": "outcome.medal", "time": "msg_time"}
-    return ends.where(F.col("first.outcome") != F.col("last.outcome")).select(
-        *entry,
-        "unregistered_name",
-        *(
-            F.col(f"{end}.{path}").alias(f"{end}_{field}")
-            for field, path in fields.items()
-            for end in ("first", "last")
-        ),
+    return (
+        sent.dropna(subset=entry)
+        .groupBy(*entry, unregistered_name())
+        .agg(*ends)
+        .where("NOT (first_place <=> last_place AND first_medal <=> last_medal)")
     )
 
 

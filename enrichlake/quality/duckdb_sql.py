@@ -12,6 +12,7 @@ from enrichlake.duckdb_sql import (
     VALID_BIOS,
     cleaned,
     gold,
+    json_object,
     json_texts,
     silver,
     tidy,
@@ -167,13 +168,17 @@ SELECT snapshot_at, CAST(sum(n) AS BIGINT) AS n_messages, count(*) AS n_groups,
     (SELECT count(*) FROM debuts WHERE debut <= snapshot_at) - count(*) AS n_missing
 FROM sent GROUP BY snapshot_at"""
 
+_UNPADDED = ", ".join(
+    f"trim({name}, ' ' || chr(9) || chr(10) || chr(13) || chr(160)) AS {name}"
+    for name in ("place", "medal", "athlete_name")
+)
 _MEDAL = f"CASE WHEN {tidy('medal')} IN {MEDALS} THEN {tidy('medal')} END"
 
 CONTEST_INTEGRITY = f"""
 WITH entries AS (
     SELECT *, {_MEDAL} AS given,
         CASE {PLACE} WHEN 1 THEN 'gold' WHEN 2 THEN 'silver' WHEN 3 THEN 'bronze' END AS due
-    FROM athlete_event_results),
+    FROM (SELECT * REPLACE ({_UNPADDED}) FROM athlete_event_results)),
 contests AS (
     SELECT result_id, count(*) AS n_rows, count(*) FILTER (due = 'gold') = 0 AS no_winner,
         count(given) FILTER (given IS DISTINCT FROM due) > 0 AS medal_not_earned,
@@ -191,18 +196,52 @@ RESULT_CORRECTIONS = f"""
 WITH {DECODED},
 sent AS (
     SELECT *, CASE WHEN athlete_id = 1 THEN {tidy("athlete_name")} END AS unregistered_name,
-        {PLACE} AS placed, {_MEDAL} AS given
-    FROM (SELECT *, {json_texts("place")} FROM decoded)
+        {PLACE} AS placed, {_MEDAL} AS given,
+        row_number() OVER (ORDER BY msg_time, msg_partition, msg_offset) AS turn
+    FROM (SELECT * REPLACE ({_UNPADDED}) FROM (SELECT *, {json_texts("place")} FROM decoded))
     WHERE result_id IS NOT NULL AND athlete_id IS NOT NULL)
 SELECT result_id, athlete_id, unregistered_name,
-    first(placed) OVER entry AS first_place, placed AS last_place,
-    first(given) OVER entry AS first_medal, given AS last_medal,
-    first(msg_time) OVER entry AS first_time, msg_time AS last_time
-FROM sent
-WINDOW entry AS (PARTITION BY result_id, athlete_id, unregistered_name
-                 ORDER BY msg_time, msg_partition, msg_offset)
-QUALIFY lead(msg_offset) OVER entry IS NULL
-    AND (first_place IS DISTINCT FROM placed OR first_medal IS DISTINCT FROM given)"""
+    first(placed ORDER BY turn) FILTER (place <> '') AS first_place,
+    last(placed ORDER BY turn) FILTER (place <> '') AS last_place,
+    first(given ORDER BY turn) AS first_medal, last(given ORDER BY turn) AS last_medal,
+    min(msg_time) AS first_time, max(msg_time) AS last_time
+FROM sent GROUP BY ALL
+HAVING first_place IS DISTINCT FROM last_place OR first_medal IS DISTINCT FROM last_medal"""
+
+MESSAGE_SCHEMA_DRIFT = f"""
+WITH sent AS (
+    SELECT topic, msg_time, CASE WHEN json_valid(msg_value) THEN msg_value END AS v
+    FROM (SELECT 'result_messages' AS topic, * FROM result_messages
+          UNION ALL SELECT 'stats_messages', * FROM stats_messages)),
+objects AS (
+    SELECT topic, msg_time, {json_object("payload")} AS doc
+    FROM (SELECT *, CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' ELSE v END AS payload
+          FROM sent)),
+fields AS (
+    SELECT topic, msg_time, unnest(json_keys(doc)) AS field_name,
+        unnest(json_extract(doc, '$.*')) AS content
+    FROM objects),
+typed AS (
+    SELECT *, CASE
+        WHEN coalesce(json_type(content), 'NULL') = 'NULL' THEN 'null'
+        WHEN json_type(content) = 'VARCHAR' THEN 'string'
+        WHEN json_type(content) IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(json_type(content))
+        WHEN json_type(content) <> 'DOUBLE' AND TRY_CAST(content::TEXT AS BIGINT) IS NOT NULL
+            THEN 'integer'
+        ELSE 'number' END AS kind,
+        CASE topic WHEN 'result_messages' THEN ['athlete_id', 'sport', 'medal', 'timestamp']
+            ELSE ['sport', 'medal', 'sex', 'country_noc', 'timestamp', 'avg_height', 'avg_weight']
+            END AS declared
+    FROM fields)
+SELECT topic, field_name, kind AS json_type,
+    CASE WHEN NOT list_contains(declared, lower(field_name)) THEN 'undeclared'
+         WHEN NOT list_contains(declared, field_name) THEN 'wrong_case'
+         WHEN kind = 'null' OR CASE WHEN field_name = 'athlete_id' THEN kind = 'integer'
+             WHEN field_name LIKE 'avg%' THEN kind IN ('integer', 'number')
+             ELSE kind = 'string' END THEN 'ok'
+         ELSE 'wrong_type' END AS status,
+    count(*) AS n_messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM typed GROUP BY ALL"""
 
 
 def _repaired(measure: str, unit: str, low: int, high: int) -> str:

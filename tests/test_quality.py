@@ -7,6 +7,7 @@ from enrichlake.features.examples import athlete_features
 from enrichlake.quality.contests import corrected_entries, faulty_contests
 from enrichlake.quality.layers import merged_rows
 from enrichlake.quality.measures import repair_measures
+from enrichlake.quality.message_schemas import sent_fields
 from enrichlake.quality.topics import lateness, snapshot_faults
 from tests.streams import entry
 from tests.support import assert_rows, at, bios, frame, message, messages, results
@@ -35,6 +36,7 @@ def test_rows_that_only_share_their_hash_are_no_duplicates(spark):
 
 def test_a_sound_contest_has_no_fault_and_an_unsound_one_has_each(spark):
     sound = [{"place": "=1", "medal": " GOLD"}, {"place": "4", "medal": "NA"}, {"place": "DNF"}]
+    sound += [{"place": "2", "medal": "Silver\t"}, {"place": "\u00a03", "medal": "Bronze"}]
     unsound = [
         {"place": "2", "edition_id": 1, "is_team": True, "held_at": at("2024-01-01")},
         {"medal": "Gold", "edition_id": 2, "is_team": False, "held_at": at("2024-01-02")},
@@ -49,6 +51,10 @@ def test_only_a_changed_outcome_is_a_correction(spark):
         entry(1, 7, place="DQ"),
         entry(1, 8, place="2", medal="Silver"),
         entry(1, 8, place=" =2", medal="SILVER "),
+        entry(1, 9, place="13"),
+        entry(1, 9),
+        entry(1, 10, place=" ", medal="Bronze\t"),
+        entry(1, 10, place="3", medal="Bronze"),
         entry(1, 1, place="5", athlete_name="Ana"),
         entry(1, 1, place="6", athlete_name='Cy "Do" Eff'),
         entry(1, 1, place="4", athlete_name="ANA"),
@@ -60,6 +66,22 @@ def test_only_a_changed_outcome_is_a_correction(spark):
     )
 
 
+def test_each_sent_field_is_held_against_its_declaration(spark):
+    wrapped = r'"{\"id\": 3, \"new\": {\"id\": true}}"'
+    sent = [{"id": 1, "ID": 2}, wrapped, {"id": 1.0}, {"id": None}, '{"id":1}]', "{}", None]
+    topic = messages(spark, *(message(*pair) for pair in enumerate(sent)))
+    assert_rows(
+        sent_fields(topic, {"id": ["integer"]}).drop("first_seen", "last_seen"),
+        [
+            ("id", "integer", "ok", 2),
+            ("id", "null", "ok", 1),
+            ("id", "number", "wrong_type", 1),
+            ("ID", "integer", "wrong_case", 1),
+            ("new", "object", "undeclared", 1),
+        ],
+    )
+
+
 def test_a_message_exactly_at_the_limit_is_not_late(spark):
     dated = entry(1, 1, timestamp="2024-01-01T00:00:00Z")
     sent = messages(
