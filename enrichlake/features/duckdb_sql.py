@@ -30,15 +30,21 @@ LEFT JOIN dated p ON g.grp IS NOT DISTINCT FROM p.grp AND p.start_date < g.start
 GROUP BY ALL"""
 
 PRIOR_FORM_FEATURES = f"""
-WITH {silver()}
-SELECT result_id, athlete_id, sport, medal, held_at, count(*) OVER earlier AS prior_starts,
-    count(*) FILTER (medal IN {MEDALS}) OVER earlier AS prior_medals,
-    count(*) OVER recent AS recent_starts, max(held_at) OVER earlier AS previous_at
-FROM silver_results WHERE athlete_id IS NOT NULL AND held_at IS NOT NULL
-WINDOW earlier AS (PARTITION BY athlete_id ORDER BY epoch_us(held_at)
-                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-    recent AS (PARTITION BY athlete_id ORDER BY epoch_us(held_at)
-               RANGE BETWEEN 365 * 86400000000 PRECEDING AND 1 PRECEDING)
+WITH {silver()},
+moments AS (
+    SELECT athlete_id, held_at, count(*) AS n, count(*) FILTER (medal IN {MEDALS}) AS medals
+    FROM silver_results GROUP BY ALL),
+records AS (
+    SELECT m.athlete_id, m.held_at, coalesce(sum(p.n), 0)::BIGINT AS prior_starts,
+        coalesce(sum(p.medals), 0)::BIGINT AS prior_medals,
+        coalesce(sum(p.n) FILTER (epoch_us(m.held_at) - epoch_us(p.held_at) <= 365 * 86400000000),
+            0)::BIGINT AS recent_starts,
+        max(p.held_at) AS previous_at
+    FROM moments m LEFT JOIN moments p ON m.athlete_id = p.athlete_id AND p.held_at < m.held_at
+    GROUP BY ALL)
+SELECT result_id, athlete_id, sport, medal, held_at, prior_starts, prior_medals, recent_starts,
+    previous_at
+FROM silver_results JOIN records USING (athlete_id, held_at)
 UNION ALL BY NAME
 SELECT result_id, athlete_id, sport, medal, held_at
 FROM silver_results WHERE athlete_id IS NULL OR held_at IS NULL"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.features.examples import athlete_features, build_examples
+from enrichlake.functions.outcomes import unregistered_name
 from enrichlake.functions.text import tidied
 from enrichlake.functions.times import start_of_year
 from enrichlake.models import logistic
@@ -19,24 +20,26 @@ MARGIN = 0.08
 def price_contests(
     entries: DataFrame, bios: DataFrame, models: DataFrame, margin: float = MARGIN
 ) -> DataFrame:
-    """Each athlete's ``win_probability`` and ``decimal_odds`` in each contest that they enter.
+    """Each entrant's ``win_probability`` and ``decimal_odds`` in each contest.
 
     The models judge entrants one by one, so their chances are scaled to sum to 1 in a contest,
     and the odds imply 1 + ``margin``. An entrant without a plausible bio or a model is not
     ``is_modelled`` and counts as the average of those who are. Odds never fall below 1.
+    Entrants with the shared id, or with none, are told apart by ``unregistered_name``.
     """
-    starts = entries.select("result_id", "athlete_id", *tidied("sport", "country_noc"))
+    entrant = ("result_id", "athlete_id", "unregistered_name")
+    named = entries.withColumn("unregistered_name", unregistered_name())
+    starts = named.select(*entrant, *tidied("sport", "country_noc"))
     builds = athlete_features(bios).drop("country_noc").distinct()
-    known = starts.dropna(subset="athlete_id").distinct().join(builds, "athlete_id", "left")
-    scored = logistic.score(known, models, SPORT).groupBy("result_id", "athlete_id")
+    known = starts.distinct().join(builds, "athlete_id", "left")
+    scored = logistic.score(known, models, SPORT).groupBy(*entrant)
     entrants = materialize(scored.agg(F.avg("probability").alias("chance")), "entrants")
     fields = entrants.groupBy("result_id").agg(
         F.count("*").alias("n_entrants"), F.avg("chance").alias("mean_chance")
     )
     wins = F.coalesce(F.col("chance") / F.col("mean_chance"), F.lit(1.0)) / F.col("n_entrants")
     return join_groups(entrants, fields, ["result_id"]).select(
-        "result_id",
-        "athlete_id",
+        *entrant,
         "n_entrants",
         F.col("chance").isNotNull().alias("is_modelled"),
         wins.alias("win_probability"),

@@ -1,13 +1,14 @@
 """Elo ratings of athletes in each sport, updated once a year from their individual contests.
 
 An entrant gains by the share of the field they beat and loses by the share they were expected
-to beat. Neither needs a row for each pair of entrants: the first follows from ranking the places,
-and the second from a short list of weighted ratings that stands for the whole field.
+to beat. Neither needs a row for each pair of entrants. The first follows from ranking the places.
+The second is an exact sum over the field's different ratings, which come in tiles of bounded
+length, so a large contest is shared by many tasks.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlake.functions.outcomes import place_number
@@ -16,8 +17,9 @@ from enrichlake.functions.times import utc_year
 from enrichlake.operators.joins import join_groups
 from enrichlake.operators.ordered import OrderedGroups, Scan, total
 from enrichlake.schemas import RESULTS
-from enrichlake.scratch import materialize
-from enrichlake.sources.tables import empty_table, read_table
+from enrichlake.scratch import cached, materialize, new_folder
+from enrichlake.sources.batch_log import ParquetLog
+from enrichlake.sources.tables import read_table
 
 # The usual Elo constants: the first rating, the most that one contest can add, and the lead
 # that makes a win ten times as likely as a loss.
@@ -25,42 +27,31 @@ START_RATING = 1500.0
 K_FACTOR = 32.0
 TENFOLD_LEAD = 400.0
 
-SMALL_FIELD = 256
-
-RATING_COLUMNS = {
-    "sport": "string",
-    "athlete_id": "bigint",
-    "rating": "double",
-    "n_contests": "bigint",
-}
+TILE_RATINGS = 256
 
 _ATHLETE = ["sport", "athlete_id"]
 _CONTEST = ["sport", "held_year", "result_id"]
-_GRID_STEP = 10.0
-_STENCIL = range(-3, 5)
+_GAIN_COLUMNS = {"sport": "string", "athlete_id": "bigint", "gain": "double"}
+
 
+def rate_athletes(results: DataFrame, tile_ratings: int = TILE_RATINGS) -> DataFrame:
+    """The final rating and the number of contests of each athlete in each sport.
 
-def rate_athletes(results: DataFrame, small_field: int = SMALL_FIELD) -> DataFrame:
-    """The final rating and the number of contests of each athlete in each sport."""
+    Each year appends its entrants' gains to a log, and adds up only their earlier ones.
+    """
+    spark = results.sparkSession
     entries = materialize(_outcomes(results), "entries", partition_by="held_year")
-    largest_fields = entries.groupBy("held_year").agg(F.max("field_size")).collect()
-    ratings = empty_table(results.sparkSession, RATING_COLUMNS)
-    is_small, gain, grid_points = F.col("field_size") <= small_field, _gain(), _grid_points()
-    sums = [F.sum(name).alias(name) for name in ("rating", "n_contests")]
-    for year, largest_field in sorted(largest_fields):
-        entrants = (
-            entries.where(F.col("held_year") == year)
-            .join(ratings.drop("n_contests"), _ATHLETE, "left")
-            .withColumn("rating", F.coalesce("rating", F.lit(0.0)))
-        )
-        fielded = _with_whole_field(entrants.where(is_small))
-        if largest_field > small_field:
-            large = entrants.where(~is_small)
-            fielded = fielded.unionByName(_with_gridded_field(large, grid_points))
-        gains = fielded.select(*_ATHLETE, gain.alias("rating"), F.lit(1).alias("n_contests"))
-        ratings = materialize(ratings.unionByName(gains).groupBy(*_ATHLETE).agg(*sums), "ratings")
-    # Only differences matter, so ratings are kept relative to the start until here.
-    return ratings.withColumn("rating", F.col("rating") + START_RATING)
+    gains = ParquetLog(spark, new_folder(spark, "gains"), _GAIN_COLUMNS)
+    for (year,) in sorted(entries.select("held_year").distinct().collect()):
+        entrants = entries.where(F.col("held_year") == year)
+        earlier = gains.read().join(entrants.select(*_ATHLETE).distinct(), _ATHLETE, "left_semi")
+        # Only differences matter, so ratings are relative to the start here.
+        ratings = earlier.groupBy(*_ATHLETE).agg(F.sum("gain").alias("rating"))
+        rated = join_groups(entrants, ratings, _ATHLETE, "left").fillna(0.0, "rating")
+        with cached(rated):
+            gains.write(_gains(rated, tile_ratings), year)
+    final = gains.read().groupBy(*_ATHLETE).agg((START_RATING + F.sum("gain")).alias("rating"))
+    return final.join(entries.groupBy(*_ATHLETE).agg(F.count("*").alias("n_contests")), _ATHLETE)
 
 
 def _outcomes(results: DataFrame) -> DataFrame:
@@ -86,48 +77,25 @@ def _outcomes(results: DataFrame) -> DataFrame:
     ).where(F.col("field_size") > 1)
 
 
-def _with_whole_field(entrants: DataFrame) -> DataFrame:
-    point = F.struct("rating", F.lit(1.0).alias("weight"))
-    return entrants.withColumn("field", F.collect_list(point).over(Window.partitionBy(*_CONTEST)))
-
-
-def _grid_points() -> Column:
-    """A rating spread over the eight nearest grid points, by Lagrange interpolation.
-
-    The Elo curve is so smooth that this changes an expected outcome by less than 1e-12.
-    """
-    scaled = F.col("rating") / _GRID_STEP
-    fraction = scaled - F.floor(scaled)
-    points = (
-        F.struct(
-            ((F.floor(scaled) + node) * _GRID_STEP).alias("rating"),
-            math.prod((fraction - o) / (node - o) for o in _STENCIL if o != node).alias("weight"),
-        )
-        for node in _STENCIL
+def _gains(entrants: DataFrame, tile_ratings: int) -> DataFrame:
+    n_tiles = F.ceil(F.col("field_size") / tile_ratings)
+    tiles = (
+        entrants.groupBy(*_CONTEST, F.pmod(F.xxhash64("rating"), n_tiles).alias("tile"), "rating")
+        .count()
+        .groupBy(*_CONTEST, "tile")
+        .agg(F.collect_list(F.struct("rating", "count")).alias("field"))
     )
-    return F.array(*points)
-
-
-def _with_gridded_field(entrants: DataFrame, grid_points: Column) -> DataFrame:
-    """Stand in for a large field by weights on a grid, as long as the range of its ratings."""
-    fields = (
-        entrants.select(*_CONTEST, F.inline(grid_points))
-        .groupBy(*_CONTEST, "rating")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*_CONTEST)
-        .agg(F.collect_list(F.struct("rating", "weight")).alias("field"))
-    )
-    return join_groups(entrants, fields, _CONTEST)
-
+    # The field includes the entrant, who draws against themselves and is expected to.
+    mean_outcome = (F.col("beaten") + 0.5) / F.col("field_size")
 
-def _gain() -> Column:
-    def add_expected_wins(wins: Column, point: Column) -> Column:
-        deficit = (point["rating"] - F.col("rating")) * (math.log(10) / TENFOLD_LEAD)
-        return wins + point["weight"] / (1 + F.exp(deficit))
+    def add_surprise(surprise: Column, others: Column) -> Column:
+        deficit = (others["rating"] - F.col("rating")) * (math.log(10) / TENFOLD_LEAD)
+        return surprise + others["count"] * (mean_outcome - 1 / (1 + F.exp(deficit)))
 
-    # The field includes the entrant, who is expected to win half a game against themselves.
-    expected = F.aggregate("field", F.lit(-0.5), add_expected_wins)
-    return K_FACTOR * (F.col("beaten") - expected) / (F.col("field_size") - 1)
+    gain = K_FACTOR * F.aggregate("field", F.lit(0.0), add_surprise) / (F.col("field_size") - 1)
+    visits = entrants.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    met = join_groups(visits, tiles.hint("shuffle_hash"), [*_CONTEST, "tile"])
+    return met.groupBy(*_ATHLETE).agg(F.sum(gain).alias("gain"))
 
 
 def athlete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,13 @@ WITH {SILVER_PAIRS},
 dated AS (
     SELECT *, CAST(year({utc("held_at")}) AS INTEGER) AS held_year
     FROM pairs WHERE held_at IS NOT NULL),
+lately AS (
+    SELECT [sport, sex] AS grp, held_year + back AS held_year,
+        avg(height) AS height_3y, avg(weight) AS weight_3y
+    FROM (SELECT *, unnest([0, 1, 2]) AS back FROM dated) GROUP BY 1, 2),
 smoothed AS (
-    SELECT *, avg(height) OVER lately AS height_3y, avg(weight) OVER lately AS weight_3y FROM dated
-    WINDOW lately AS (PARTITION BY sport, sex ORDER BY held_year RANGE 2 PRECEDING))
+    SELECT d.*, height_3y, weight_3y FROM dated d
+    JOIN lately l ON [sport, sex] IS NOT DISTINCT FROM grp AND d.held_year = l.held_year)
 SELECT sport, sex, held_year, count(*) AS n_pairs,
     avg(height) FILTER (won = 1) AS medal_height, avg(weight) FILTER (won = 1) AS medal_weight,
     avg(height) FILTER (won = 0) AS other_height, avg(weight) FILTER (won = 0) AS other_weight,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from enrichlake.duckdb_sql import EXAMPLES, PLACE, tidy, utc
 from enrichlake.models import logistic, medals
 from enrichlake.models.physique import body_types, physique_clusters
-from enrichlake.models.prices import MARGIN, contest_win_odds
+from enrichlake.models.prices import MARGIN, contest_win_odds, price_contests
 from enrichlake.models.ratings import rate_athletes
 from enrichlake.models.strength import country_strength
 from enrichlake.schemas import RESULTS
@@ -22,9 +22,11 @@ from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     assert_rows,
+    at,
     bios,
     configured,
     frame,
+    results,
     rows_of,
     run_sql,
 )
@@ -52,8 +54,8 @@ def gain_over_base_rate(scored) -> float:
     return 1 - report.brier_score / report.base_brier_score
 
 
-@pytest.mark.parametrize("small_field", [10_000, 3], ids=["whole fields", "gridded fields"])
-def test_ratings_equal_brute_force(spark, data_dir, small_field):
+@pytest.mark.parametrize("tile_ratings", [10_000, 3], ids=["one tile", "many tiles"])
+def test_ratings_equal_brute_force(spark, data_dir, tile_ratings):
     _, entries = run_sql(
         data_dir,
         f"""SELECT year({utc("held_at")}), {tidy("sport")}, result_id, athlete_id, min({PLACE})
@@ -72,10 +74,23 @@ def test_ratings_equal_brute_force(spark, data_dir, small_field):
                 expected = 1 / (1 + 10 ** ((start[other] - start[own]) / 400))
                 rating[own] += 32 * (outcome - expected) / (len(places) - 1)
 
-    found = rate_athletes(read_table(spark, data_dir, RESULTS), small_field)
+    found = rate_athletes(read_table(spark, data_dir, RESULTS), tile_ratings)
     assert_rows(found, [(*key, rating[key], n) for key, n in n_contests.items()], tolerance=1e-12)
 
 
+def test_ratings_in_a_contest_of_thousands_equal_brute_force(spark):
+    draw, ratings, rows = np.random.default_rng(1), np.full(3000, 1500.0), []
+    for year in (2023, 2024):
+        places = draw.integers(1, 2500, len(ratings))
+        outcomes = (1 + np.sign(places - places[:, None])) / 2
+        expected = 1 / (1 + 10 ** ((ratings - ratings[:, None]) / 400))
+        ratings = ratings + 32 * (outcomes - expected).sum(axis=1) / (len(ratings) - 1)
+        contest = {"sport": "run", "is_team": False, "held_at": at(f"{year}-06-01")}
+        rows += [contest | {"athlete_id": n, "place": str(place)} for n, place in enumerate(places)]
+    found = rate_athletes(results(spark, *rows)).select("athlete_id", "rating")
+    assert_rows(found, enumerate(ratings.tolist()), tolerance=1e-12)
+
+
 def test_strengths_solve_their_equations(spark, data_dir):
     _, games = run_sql(
         data_dir,
@@ -135,13 +150,15 @@ def test_the_backtest_scores_every_example_that_has_a_past(spark, data_dir):
     assert_matches_sql(
         medals.medal_model_backtest(spark, data_dir).drop("probability"),
         data_dir,
-        f"""WITH {EXAMPLES}
-        SELECT sport, held_year, result_id, athlete_id, won,
-            count(*) OVER past AS n_train, avg(won) OVER past AS base_rate
-        FROM examples WHERE held_year IS NOT NULL
-        WINDOW past AS (PARTITION BY sport ORDER BY held_year
-                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        QUALIFY n_train > 0""",
+        f"""WITH {EXAMPLES},
+        years AS (
+            SELECT sport, held_year, count(*) AS n, sum(won) AS wins FROM examples GROUP BY ALL),
+        pasts AS (
+            SELECT sport, later.held_year, sum(past.n) AS n_train, sum(past.wins) AS n_won
+            FROM years later JOIN years past USING (sport)
+            WHERE past.held_year < later.held_year GROUP BY ALL)
+        SELECT sport, held_year, result_id, athlete_id, won, n_train, n_won / n_train AS base_rate
+        FROM examples JOIN pasts USING (sport, held_year)""",
     )
 
 
@@ -207,9 +224,10 @@ def test_every_entrant_is_priced_and_every_book_adds_up(spark, data_dir):
     assert_matches_sql(
         priced.select("result_id", "athlete_id", "n_entrants"),
         data_dir,
-        f"""SELECT *, count(*) OVER (PARTITION BY result_id) AS n_entrants
-        FROM (SELECT DISTINCT result_id, athlete_id FROM athlete_event_results
-              WHERE NOT is_team AND athlete_id IS NOT NULL AND year({utc("held_at")}) >= 2024)""",
+        f"""SELECT result_id, athlete_id, count(*) OVER (PARTITION BY result_id) AS n_entrants
+        FROM (SELECT DISTINCT result_id, athlete_id, CASE WHEN coalesce(athlete_id, 1) = 1
+                  THEN trim(lower(athlete_name), ' ' || chr(9) || chr(160)) END
+              FROM athlete_event_results WHERE NOT is_team AND year({utc("held_at")}) >= 2024)""",
     )
     book = priced.toPandas()
     chance = book["win_probability"]
@@ -218,6 +236,14 @@ def test_every_entrant_is_priced_and_every_book_adds_up(spark, data_dir):
     assert np.allclose((chance * book["n_entrants"])[~book["is_modelled"]], 1)
 
 
+def test_unregistered_entrants_are_priced_one_by_one(spark):
+    entrants = [(1, "Ana"), (1, " ANA\t"), (1, "Bo"), (1, "Cy"), (None, "Di"), (7, "E"), (7, "Ed")]
+    entries = results(spark, *({"athlete_id": key, "athlete_name": name} for key, name in entrants))
+    priced = price_contests(entries, bios(spark), medals.train(frame(spark, EXAMPLE_SCHEMA, [])))
+    names = ["ana", "bo", "cy", "di", None]
+    assert_rows(priced.select("unregistered_name", "win_probability"), [(n, 0.2) for n in names])
+
+
 def test_prices_foresee_held_out_winners_better_than_equal_chances(spark, sample_dir):
     winners = sql_frame(
         sample_dir,
