@@ -103,7 +103,7 @@ class TreeEncoder:
     def _merger(self) -> Encoding:
         reserved = set(self.special.values())
         ranks = {token: rank for rank, token in enumerate(self.tokens) if rank not in reserved}
-        return Encoding("leaves", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+        return Encoding("leaf", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 2**14) -> DataFrame:
@@ -190,7 +190,7 @@ def _is_plain_byte_level(spec: dict) -> bool:
         splitter["add_prefix_space"],
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(each[key] for each in spec["added_tokens"] for key in ("single_word", "lstrip", "rstrip")),
+        *(t["single_word"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]),
     ]
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     return not any(options) and merged == sorted(set(merged))

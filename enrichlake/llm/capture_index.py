@@ -8,7 +8,7 @@ in that. The directory is kept in one part per writing task, so nothing has to h
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import batched, groupby
 from operator import itemgetter
@@ -62,13 +62,13 @@ def write_index(entries: DataFrame, folder: str, block_lines: int) -> None:
 
     def write_part(rows: Rows) -> Rows:
         blocks = (
-            ("".join(f"{key} {value}\n" for key, value in block).encode(), block[0][0], block[-1][0])
+            (_as_lines(map(" ".join, block)), block[0][0], block[-1][0])
             for block in batched(rows, block_lines)
         )
         directory = list(write_members(folder, ".cdx.gz", blocks))
         if directory:
-            lines = "".join(f"{json.dumps(extent)}\n" for extent in directory)
-            part = lines.encode(), _FIRST_KEY(directory[0]), _LAST_KEY(directory[-1])
+            lines = _as_lines(map(json.dumps, directory))
+            part = lines, _FIRST_KEY(directory[0]), _LAST_KEY(directory[-1])
             yield from write_members(folder, ".idx.gz", [part])
 
     in_order = entries.repartitionByRange("key", "value").sortWithinPartitions("key", "value")
@@ -118,6 +118,10 @@ def _overlapping(extents: Sequence[Sequence], low: str, high: str) -> Sequence[S
     return extents[start : bisect_right(extents, high, key=_FIRST_KEY)]
 
 
+def _as_lines(lines: Iterable[str]) -> bytes:
+    return "".join(f"{line}\n" for line in lines).encode()
+
+
 def _read_lines(folder: str, place: Sequence) -> list[str]:
     [(content,)] = read_members(folder, [place])
     return content.decode().split("\n")[:-1]

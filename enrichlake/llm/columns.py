@@ -43,5 +43,5 @@ def url_port(url: Column) -> Column:
 def url_path(url: Column) -> Column:
     """The path, ``/`` at least, followed by the sorted query parameters but not the fragment."""
     path, query = F.regexp_extract(url, _URL, 3), F.regexp_extract(url, _URL, 4)
-    parameters = F.array_join(F.array_sort(F.split(query, "&")), "&")
-    return F.concat_ws("?", F.when(path == "", "/").otherwise(path), F.when(query != "", parameters))
+    parameters = F.when(query != "", F.array_join(F.sort_array(F.split(query, "&")), "&"))
+    return F.concat_ws("?", F.when(path == "", "/").otherwise(path), parameters)

@@ -8,7 +8,7 @@ Dynamic programming over the positions finds the cheapest reading in linear time
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, product
+from itertools import product
 from math import inf, log2
 from typing import NamedTuple
 
@@ -40,7 +40,10 @@ _KEYS = {
 }
 _MOVES = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 # Upper-case letters and look-alikes, and the letters that they stand for. "l" and "i" share "1".
-_DISGUISES = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZl@4310$57!", "abcdefghijkimnopqrstuvwxyziaaeiossti")
+_DISGUISES = str.maketrans(
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZl@4310$57!",
+    "abcdefghijkimnopqrstuvwxyziaaeiossti",
+)
 
 _YEAR = r"(?:19\d\d|20[0-4]\d)"
 _MONTH, _DAY = r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
@@ -82,11 +85,11 @@ class Guesser:
             ending_at[candidate.end].append(candidate)
         per_character = brute_force_bits(password)
         costs, last_segments = [0.0], [None]
-        cheapest_opening = (inf, 0)
+        best_opening = (inf, 0)
         for end in range(1, len(password) + 1):
             # Brute force costs the same for every character, so one best start serves all ends.
-            cheapest_opening = min(cheapest_opening, (costs[-1] - (end - 1) * per_character, end - 1))
-            start = cheapest_opening[1]
+            best_opening = min(best_opening, (costs[-1] - (end - 1) * per_character, end - 1))
+            start = best_opening[1]
             options = [Segment("brute", start, end, (end - start) * per_character), *ending_at[end]]
             best = min(options, key=lambda each: costs[each.start] + each.bits)
             costs.append(costs[best.start] + best.bits + JOINT_BITS)
@@ -100,7 +103,8 @@ class Guesser:
 
     def candidates(self, password: str) -> Iterator[Segment]:
         """Every word, date, repeat and keyboard walk in the password."""
-        return chain(self._words(password), _dates(password), self._repeats(password), _walks(password))
+        for find in (self._words, _dates, self._repeats, _walks):
+            yield from find(password)
 
     def _words(self, password: str) -> Iterator[Segment]:
         plain = password.translate(_DISGUISES)
@@ -128,7 +132,8 @@ class Guesser:
                 if unit not in unit_bits:
                     unit_bits[unit] = total_bits(self.segment(unit))
                 for times in {*range(2, min(most, _MOST_TRIED_REPEATS) + 1), most}:
-                    yield Segment("repeat", end - times * period, end, unit_bits[unit] + log2(times))
+                    bits = unit_bits[unit] + log2(times)
+                    yield Segment("repeat", end - times * period, end, bits)
 
 
 def total_bits(segments: Sequence[Segment]) -> float:

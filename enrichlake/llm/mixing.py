@@ -123,8 +123,8 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence[float]) -> Dat
 def _round_in_tree(rated: DataFrame, most_docs: int, mixture: Mixture) -> DataFrame:
     """The ``source`` and ``position`` of the documents whose fraction becomes a whole copy."""
     words = F.col("size") * (F.col("rate") % 1)
-    stake = F.struct("position", "size", words.alias("words"))
-    stakes = rated.where(words > 0).select("source", "position", stake).toDF("source", "node", "stake")
+    stake = F.struct("position", "size", words.alias("words")).alias("stake")
+    stakes = rated.where(words > 0).select("source", F.col("position").alias("node"), stake)
     winners = []
     while not winners or mixture.fan_in ** len(winners) < most_docs:
         salt = F.xxhash64(F.lit(mixture.seed), F.lit(len(winners)), "source")

@@ -5,7 +5,7 @@ common subsequence, and the shared lines are deleted. What is left shows where t
 
 Two things correct plain differencing. Furniture that changes from page to page, such as adverts and
 comments, is never shared, so it goes by its markup or by lying outside the article. And two
-articles may well share a paragraph, so a shared line stays if it is set as one of the article's own.
+articles may well share a paragraph, so a shared line stays if it is set as the article's own.
 """
 
 from collections import Counter
@@ -65,9 +65,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .agg(F.min("hashes").alias("hashes"))
     )
     adjacent = neighbours(outlines, "host", "path", F.struct("path", "hashes"))
-    paired = located.join(adjacent.hint("shuffle_hash"), ["host", "path"], "left")
+    paired = located.join(adjacent.hint("shuffle_hash"), ["host", "path"], "left").select(
+        "page_id", "url", "path", "html", "before", "after"
+    )
     schema = "page_id bigint, url string, text string, partner_path string, n_shared_lines bigint"
-    return map_rows(paired.select("page_id", "url", "path", "html", "before", "after"), extract, schema)
+    return map_rows(paired, extract, schema)
 
 
 def difference(
@@ -110,7 +112,8 @@ def _article(lines: Sequence[Line], shared: set[int]) -> str:
         return ""
     prose = Counter()
     for line in own.values():
-        prose[line.block.container] += 0 if line.is_links or line.block.tag == "h1" else len(line.text)
+        is_prose = not line.is_links and line.block.tag != "h1"
+        prose[line.block.container] += len(line.text) if is_prose else 0
     [(body, _)] = prose.most_common(1)
     sections = [container for container in prose if container.style == body.style]
     extent = _extent(body, sections, own)

@@ -99,7 +99,7 @@ class Words:
     def votes(self) -> np.ndarray:
         """A row for each text, with the vote of each of `LABELLERS`."""
         is_plain = self._shaped(_PLAIN)
-        ends_sentence = self._shaped(r".*a\.")
+        follows_stop = self._follows & _previous(self._shaped(r".*a\."))
         texts, _, n_uses = self._tally(self._word)
         n_commonest = np.zeros_like(self.counts)
         np.maximum.at(n_commonest, texts, n_uses)
@@ -112,16 +112,17 @@ class Words:
             echoed=self._count_repeated_triples(),
             commonest=n_commonest,
             flowing=self._count(self._follows & _previous(is_plain) & is_plain & ~self._is_stutter),
-            sentence_starts=self._count(self._follows & _previous(ends_sentence) & self._shaped("A.*")),
+            sentence_starts=self._count(follows_stop & self._shaped("A.*")),
         )
-        shares = Shares(self.counts, **{sort: n / self.counts.clip(1) for sort, n in counts.items()})
+        n_words = self.counts.clip(1)
+        shares = Shares(self.counts, **{sort: n / n_words for sort, n in counts.items()})
         return np.column_stack([vote(shares) for vote in LABELLERS.values()]).astype(np.int8)
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix as texts, buckets and values, in the order of the texts.
 
         Features are shapes, pairs of shapes, stuttered shapes, repeated triples and different
-        words. A value is the root of a share of the words, damped in short texts, which show little.
+        words. A value is the root of a share of the words, damped for short texts.
         """
         shape = np.array([crc32(name.encode()) for name in self._shapes], np.int64)[self._shape]
         n_different = np.bincount(self._tally(self._word)[0], minlength=len(self.counts))
@@ -139,7 +140,8 @@ class Words:
         return texts[order], buckets[order].astype(np.int32), values[order].astype(np.float32)
 
     def _shaped(self, pattern: str) -> np.ndarray:
-        return np.array([bool(re.fullmatch(pattern, name)) for name in self._shapes], bool)[self._shape]
+        matches = [bool(re.fullmatch(pattern, shape)) for shape in self._shapes]
+        return np.array(matches, bool)[self._shape]
 
     def _count(self, chosen: np.ndarray) -> np.ndarray:
         return np.bincount(self._text[chosen], minlength=len(self.counts))
@@ -147,7 +149,8 @@ class Words:
     def _tally(self, keys: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> tuple:
         """Each text and key that occur together among the chosen words, and how often."""
         mask = 2**_KEY_BITS - 1
-        both, counts = np.unique((self._text << _KEY_BITS | keys & mask)[chosen], return_counts=True)
+        keyed = self._text << _KEY_BITS | keys & mask
+        both, counts = np.unique(keyed[chosen], return_counts=True)
         return both >> _KEY_BITS, both & mask, counts
 
     def _count_repeated_triples(self) -> np.ndarray:

@@ -82,7 +82,7 @@ def write_shards(rows: DataFrame, layout: Sequence[Shard], path: str, key: str =
     A shard takes as many tasks as it needs. Its files, by name, hold its rows in slot order.
     """
     rows = rows.drop("shard", "slot")
-    order = ["shard", _shuffled_order(key, F.struct(*(rows[i] for i in range(len(rows.columns)))))]
+    order = ["shard", _shuffled_order(key, F.struct(rows["*"]))]
     placed = rows.withColumn("shard", shard_of(layout, key))
     placed.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(
         path, partitionBy="shard"

@@ -140,14 +140,15 @@ def _group_members(docs: DataFrame, hashing: SimHashing) -> DataFrame:
 def _bounded_buckets(fingerprints: DataFrame, hashing: SimHashing) -> DataFrame:
     """Each round halves the bits in which a bucket's members can differ, so there are few."""
     crowded, masks, settled = fingerprints.withColumn("mask", F.lit(0)), [0], []
-    while masks:
+    while True:
         entries = _cover(crowded, masks, hashing.max_distance)
         sizes = entries.groupBy(*_BUCKET).count()
         too_full = materialize(sizes.where(F.col("count") > hashing.max_bucket), "crowded-buckets")
         masks = [row.mask for row in too_full.select("mask").distinct().collect()]
-        settled.append(entries.join(too_full, _BUCKET, "left_anti") if masks else entries)
-        crowded = entries.join(too_full, _BUCKET, "left_semi")
-    return reduce(DataFrame.unionByName, settled)
+        if not masks:
+            return reduce(DataFrame.unionByName, settled, entries)
+        settled.append(entries.join(too_full, _BUCKET, "left_anti"))
+        crowded = materialize(entries.join(too_full, _BUCKET, "left_semi"), "crowded")
 
 
 def _cover(entries: DataFrame, masks: Sequence[int], max_distance: int) -> DataFrame:

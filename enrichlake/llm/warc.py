@@ -86,11 +86,12 @@ class WebArchive:
         return map_rows(places, read, RECORD_SCHEMA)
 
     def read_pages(self, captures: DataFrame) -> DataFrame:
-        """The ``page_id``, ``url`` and ``html`` of the captures, following revisits by the index."""
+        """The ``page_id``, ``url`` and ``html`` of the captures, with revisits followed."""
         records = materialize(self.read_records(captures), "records")
-        wanted = records.select("refers_to_url", "refers_to_record").dropna().toDF("url", "record_id")
+        references = records.select("refers_to_url", "refers_to_record").dropna()
+        wanted = references.toDF("url", "record_id").distinct()
         responses = self.find(url_ranges(wanted)).dropDuplicates(["record_id"])
-        responses = responses.join(wanted.distinct(), "record_id", "left_semi")
+        responses = responses.join(wanted, "record_id", "left_semi")
         originals = self.read_records(responses).select("record_id", "payload")
         originals = originals.toDF("refers_to_record", "original")
         is_revisit = F.col("record_type") == "revisit"

@@ -28,7 +28,8 @@ class Page(NamedTuple):
 
     def record_id(self, digest: str, date: str) -> str:
         """The same for every run, so that a revisit can name a response written elsewhere."""
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.url} {self.page_id} {digest} {date}').urn}>"
+        name = f"{self.url} {self.page_id} {digest} {date}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -36,7 +37,9 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(sha1(payload).digest()).decode()
 
 
-def format_record(page: Page, payload: bytes, date: str, original: Page | None) -> tuple[bytes, str]:
+def format_record(
+    page: Page, payload: bytes, date: str, original: Page | None
+) -> tuple[bytes, str]:
     """A response, or a revisit of the ``original``, which leaves the payload out; and its id."""
     digest = payload_digest(payload)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
