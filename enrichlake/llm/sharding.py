@@ -68,12 +68,8 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     with the same key, null included, share a shard and take neighbouring slots. Texts play no
     part, whether null, empty or long. No rows give no rows.
     """
-    placed = rows.drop("shard", "slot").select(
-        shard_of(layout, key).alias("shard"),
-        _shuffled_order(key).alias("turn"),
-        F.struct("*").alias("row"),
-    )
-    return number_rows(placed, ["shard"], ["turn"], "slot").select("row.*", "shard", "slot")
+    numbered = number_rows(_placed(rows, layout, key), ["shard"], ["turn"], "slot")
+    return numbered.select("row.*", "shard", "slot")
 
 
 def write_shards(rows: DataFrame, layout: Sequence[Shard], path: str, key: str = "doc_id") -> None:
@@ -81,17 +77,17 @@ def write_shards(rows: DataFrame, layout: Sequence[Shard], path: str, key: str =
 
     A shard takes as many tasks as it needs. Its files, by name, hold its rows in slot order.
     """
-    rows = rows.drop("shard", "slot")
-    order = ["shard", _shuffled_order(key, F.struct(rows["*"]))]
-    placed = rows.withColumn("shard", shard_of(layout, key))
-    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(
-        path, partitionBy="shard"
-    )
+    ranges = _placed(rows, layout, key).repartitionByRange("shard", "turn")
+    in_order = ranges.sortWithinPartitions("shard", "turn").select("shard", "row.*")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
-def _shuffled_order(key: str, row: Column | None = None) -> Column:
-    row = F.struct("*") if row is None else row
-    return F.struct(F.xxhash64(F.col(key).cast("bigint")), F.xxhash64(row.cast("string")))
+def _placed(rows: DataFrame, layout: Sequence[Shard], key: str) -> DataFrame:
+    row = F.struct("*")
+    turn = F.struct(F.xxhash64(F.col(key).cast("bigint")), F.xxhash64(row.cast("string")))
+    return rows.drop("shard", "slot").select(
+        shard_of(layout, key).alias("shard"), turn.alias("turn"), row.alias("row")
+    )
 
 
 def _levels(layout: Sequence[Shard]) -> list[list[list[dict]]]:
