@@ -3,8 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate
+from html import unescape
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 # Elements of HTML, by what they mean for the flow of text.
@@ -15,10 +15,11 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea video".split()
+    """audio button canvas iframe noscript object script select style svg template textarea video
+    """.split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_TEXT_BLOCKS = HEADINGS | set("address blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_TEXT_BLOCKS = HEADINGS | {*"address blockquote dd dl dt figcaption figure li ol p pre ul".split()}
 # The open elements that a start tag ends, since their end tags are optional.
 _ENDS = {
     "li": {"li"},
@@ -39,6 +40,18 @@ _FURNITURE_WORDS = set(
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+
+# A comment, an element whose content is no markup, a tag or a declaration. Each may be cut off by
+# the end of the page, so that no match fails after a long search.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    r"|(script|style|textarea)(?=[\s>]).*?(?:</\1[^>]*+>?|\Z)"
+    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
+    r"|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,7 +64,7 @@ class Block:
         tag: its name.
         parent: the block around it.
         style: equal for blocks that have the same tags and classes all the way up.
-        is_named: whether it has a class or an id.
+        is_named: whether it has a class, an id or a role.
         is_furniture: whether it, or a block around it, is marked as no part of an article.
         container: the nearest block, itself included, that groups paragraphs and is none.
         article: the outermost block, itself included, that is marked as an article.
@@ -86,43 +99,50 @@ def read_lines(html: str) -> list[Line]:
     ignored.
     """
     reader = _LineReader()
-    reader.feed(html)
+    parts = _MARKUP.split(html)
+    for text, slash, tag, attributes in zip_longest(*(parts[at::5] for at in (0, 2, 3, 4))):
+        if text:
+            reader.add_text(text)
+        if slash:
+            reader.end_element(tag.lower())
+        elif tag:
+            reader.start_element(tag.lower(), attributes)
     reader.close()
     _spread_furniture(reader.blocks, reader.lines)
     return reader.lines
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True)
+class _Open:
     tag: str
     block: Block
     is_unseen: bool
     is_link: bool
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self):
-        super().__init__()
         root = Block("")
         root.container = root
         self.blocks, self.lines = [root], []
         self.open, self.n_open = [_Open("", root, False, False)], Counter()
         self.pieces, self.n_link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_element(self, tag: str, attributes: str) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block and not (self.open[-1].is_unseen and self.open[-1].tag != tag):
             self._end_line()
             self._end_implied(tag)
-        if tag in _VOID:
+        if tag in _VOID or tag in _UNSEEN and attributes.endswith("/"):
             return
-        around, values = self.open[-1], {name: value or "" for name, value in attrs}
+        around, values = self.open[-1], _values(attributes) if attributes else {}
         is_unseen = around.is_unseen or tag in _UNSEEN or bool(values) and _is_hidden(values)
         block = self._new_block(tag, values) if is_block and not around.is_unseen else around.block
         is_link = "href" in values if tag == "a" else around.is_link
         self.open.append(_Open(tag, block, is_unseen, is_link))
         self.n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         # An inline end tag does not reach out of its block, or it would end paragraphs early.
         if tag in _INLINE and self.open[-1].tag not in _INLINE and not self.open[-1].is_unseen:
             return
@@ -130,14 +150,13 @@ class _LineReader(HTMLParser):
             while self._end_innermost() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, escaped: str) -> None:
         if not self.open[-1].is_unseen:
-            self.pieces.append(data)
+            self.pieces.append(unescape(escaped))
             if self.open[-1].is_link:
-                self.n_link_chars += sum(map(str.isalnum, data))
+                self.n_link_chars += sum(map(str.isalnum, self.pieces[-1]))
 
     def close(self) -> None:
-        super().close()
         while self.open:
             self._end_innermost()
 
@@ -157,19 +176,22 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if not self.pieces:
             return
-        if text := " ".join("".join(self.pieces).split()):
+        text = "".join(self.pieces).strip()
+        # All white space but the plain space is unprintable, so most lines need no splitting.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
             n_linked = self.n_link_chars
             is_links = n_linked > 0 and n_linked >= 0.8 * sum(map(str.isalnum, text))
             self.lines.append(Line(text, self.open[-1].block, is_links))
         self.pieces, self.n_link_chars = [], 0
 
     def _new_block(self, tag: str, values: dict[str, str]) -> Block:
-        parent, classes, role = self.open[-1].block, values.get("class", ""), values.get("role", "")
-        names = f"{classes} {values.get('id', '')} {role}".strip()
-        # A heading's id is usually made of its own words.
-        words = _NAME_WORD.findall(classes if tag in HEADINGS else names)
-        is_marked = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-        block = Block(tag, parent, hash((parent.style, tag, classes)), bool(names), is_marked)
+        parent, role = self.open[-1].block, values.get("role")
+        is_named = "class" in values or "id" in values or role is not None
+        is_marked = tag in _FURNITURE_TAGS or is_named and _is_named_as_furniture(tag, values)
+        style = hash((parent.style, tag, values.get("class")))
+        block = Block(tag, parent, style, is_named, is_marked)
         is_article = "article" in (tag, role) or values.get("itemprop") == "articleBody"
         block.container = parent.container if tag in _TEXT_BLOCKS else block
         block.article = parent.article or (block if is_article else None)
@@ -179,6 +201,17 @@ class _LineReader(HTMLParser):
         return block
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_named_as_furniture(tag: str, values: dict[str, str]) -> bool:
+    # A heading's id is usually made of its own words.
+    keys = ["class"] if tag in HEADINGS else ["class", "id", "role"]
+    names = (values.get(key, "") for key in keys)
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(" ".join(names))))
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
 
