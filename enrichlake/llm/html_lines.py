@@ -64,7 +64,7 @@ class Block:
         tag: its name.
         parent: the block around it.
         style: equal for blocks that have the same tags and classes all the way up.
-        is_named: whether it has a class, an id or a role.
+        naming: equal for blocks that have the same classes and ids all the way up.
         is_furniture: whether it, or a block around it, is marked as no part of an article.
         container: the nearest block, itself included, that groups paragraphs and is none.
         article: the outermost block, itself included, that is marked as an article.
@@ -75,7 +75,7 @@ class Block:
     tag: str
     parent: "Block | None" = None
     style: int = 0
-    is_named: bool = False
+    naming: int = 0
     is_furniture: bool = False
     container: "Block | None" = None
     article: "Block | None" = None
@@ -191,7 +191,9 @@ class _LineReader:
         is_named = "class" in values or "id" in values or role is not None
         is_marked = tag in _FURNITURE_TAGS or is_named and _is_named_as_furniture(tag, values)
         style = hash((parent.style, tag, values.get("class")))
-        block = Block(tag, parent, style, is_named, is_marked)
+        name = values.get("class") or tag not in _TEXT_BLOCKS and values.get("id")
+        naming = hash((parent.naming, name)) if name else parent.naming
+        block = Block(tag, parent, style, naming, is_marked)
         is_article = "article" in (tag, role) or values.get("itemprop") == "articleBody"
         block.container = parent.container if tag in _TEXT_BLOCKS else block
         block.article = parent.article or (block if is_article else None)
@@ -217,12 +219,24 @@ def _is_hidden(values: dict[str, str]) -> bool:
 
 
 def _spread_furniture(blocks: list[Block], lines: list[Line]) -> None:
-    """Pass marks inwards, except from a wrapper: a block with the headline and most of the text."""
+    """Pass marks inwards, except from a wrapper with a name such as ``has-sidebar``.
+
+    A wrapper holds the headline, and with it most of the text or the whole article or main part.
+    """
     n_chars = [0, *accumulate(len(line.text) for line in lines)]
     n_headlines = [0, *accumulate(line.block.tag == "h1" for line in lines)]
+    around_landmarks = set()
+    for block in (each.article or each.main for each in blocks if each.tag == "h1"):
+        while block and block not in around_landmarks:
+            around_landmarks.add(block)
+            block = block.parent
+
+    def is_wrapper(block: Block) -> bool:
+        first, end = block.first_line, block.end_line
+        has_most = 2 * (n_chars[end] - n_chars[first]) > n_chars[-1]
+        return n_headlines[end] > n_headlines[first] and (has_most or block in around_landmarks)
+
     for block in blocks[1:]:
-        if block.is_furniture and block.tag != "header":
-            first, end = block.first_line, block.end_line
-            has_most = 2 * (n_chars[end] - n_chars[first]) > n_chars[-1]
-            block.is_furniture = not (has_most and n_headlines[end] > n_headlines[first])
+        if block.is_furniture and (block.tag == "form" or block.tag not in _FURNITURE_TAGS):
+            block.is_furniture = block.tag not in ("html", "body") and not is_wrapper(block)
         block.is_furniture |= block.parent.is_furniture

@@ -100,7 +100,8 @@ def _is_copy(lines: Sequence[Line], shared: set[int]) -> bool:
 def _is_content(line: Line) -> bool:
     block = line.block
     if block.is_furniture:
-        return block.tag == "h1" and block.article is not None and not block.article.is_furniture
+        landmark = block.article or block.main
+        return block.tag == "h1" and landmark is not None and not landmark.is_furniture
     return not line.is_links or block.tag == "p" or block.tag in HEADINGS
 
 
@@ -115,24 +116,25 @@ def _article(lines: Sequence[Line], shared: set[int]) -> str:
         is_prose = not line.is_links and line.block.tag != "h1"
         prose[line.block.container] += len(line.text) if is_prose else 0
     [(body, _)] = prose.most_common(1)
-    sections = [container for container in prose if container.style == body.style]
-    extent = _extent(body, sections, own)
+    alike = [container for container in prose if container.style == body.style]
+    sections = [body.article] if body.article else alike
+    extent = _span(body.article) if body.article else _from_headline(sections, own)
 
     # Where one container holds the whole page, it does not tell the article from its frame.
     visible = [at for at, line in enumerate(lines) if line.block.tag != "title"]
-    is_flat = not (body.article or body.main) and visible[0] in extent and visible[-1] in extent
-    sheltered = range(min(own), max(own)) if is_flat else extent
-    containers, styles = set(sections), {line.block.style for line in own.values()}
+    if not (body.article or body.main) and {visible[0], visible[-1]} <= {*_span(body)}:
+        inside = range(min(own), max(own))
+    else:
+        inside = {at for part in sections for at in _span(part)}
+    namings = {body.naming, *(line.block.naming for at, line in own.items() if at in inside)}
 
-    def is_set_as_article(block: Block) -> bool:
-        if block.tag == "h1" and block.article:
-            return True
-        return block.container in containers and (not block.is_named or block.style in styles)
+    def is_set_as_own(at: int, block: Block) -> bool:
+        return at in inside and (block.tag == "h1" or block.naming in namings)
 
     return "\n".join(
         line.text
         for at, line in content.items()
-        if at in extent and (at in own or at in sheltered and is_set_as_article(line.block))
+        if at in extent and (at in own or is_set_as_own(at, line.block))
     )
 
 
@@ -143,10 +145,12 @@ def _within_landmark(content: dict[int, Line]) -> dict[int, Line]:
     return in_articles or {at: line for at, line in content.items() if line.block.main} or content
 
 
-def _extent(body: Block, sections: Sequence[Block], own: dict[int, Line]) -> range:
-    """The article's lines: its element, or all from its headline to the end of its last section."""
-    if body.article:
-        return range(body.article.first_line, body.article.end_line)
+def _span(block: Block) -> range:
+    return range(block.first_line, block.end_line)
+
+
+def _from_headline(sections: Sequence[Block], own: dict[int, Line]) -> range:
+    """The lines from an article's headline, if it has one, to the end of its last section."""
     first, end = min(each.first_line for each in sections), max(each.end_line for each in sections)
     headlines = [at for at, line in own.items() if line.block.tag == "h1" and at < end]
     return range(min(first, headlines[-1]) if headlines else first, end)

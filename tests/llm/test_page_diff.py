@@ -87,6 +87,13 @@ def test_without_a_partner_only_telling_markup_suffices(layout):
     assert (extracted(markup)[0] == article) == (layout in ("semantic", "named"))
 
 
+def test_table_cells_that_two_articles_share_stay():
+    def table(name: str) -> str:
+        return f"<p>Site<div class=a><p>About {name}<table><td>Open<td>Yes</table></div><p>End"
+
+    assert extracted(table("Ana"), table("Bo"))[0] == "About Ana\nOpen\nYes"
+
+
 def test_a_copy_is_passed_over_for_the_other_neighbour():
     markup, article = page("flat", 100)
     assert extracted(markup, markup, page("flat", 200)[0]) == (article, "1", 3)
@@ -102,8 +109,9 @@ def test_a_copy_is_passed_over_for_the_other_neighbour():
         ("<p>kept<script>never closed", "kept"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
+        ("<div class=with-ads><article><h1>a</h1></article></div><footer>much more</footer>", "a"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_untidy_markup(markup, text):
     assert extracted(markup)[0] == text
