@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrichlake import settings
 from enrichlake.scratch import materialize
 
 _TILE = ["shard", "block"]
 _MAX_SEGMENT_BITS = 24
+_WAVES = 16
 
 
 def sign_code(vector: Column) -> Column:
@@ -108,14 +110,17 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1")
     items, queries = _stored_codes(items, "codes"), _stored_codes(queries, "queries")
-    n_cores = items.sparkSession.sparkContext.defaultParallelism
+    spark = items.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
     n_blocks = max(ceil(queries.count() / block_rows), 1)
     n_shards = max(ceil(items.count() / shard_rows), ceil(n_cores / n_blocks))
+    # Tiles are few bytes but much work, so adaptive execution must not merge their partitions.
+    n_tasks = min(2 * n_shards * n_blocks, _WAVES * settings.parallelism(spark))
 
     def in_tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("id", "code"), F.lit(n_own)).cast("int"))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.repartition(2 * n_shards * n_blocks, *_TILE).groupBy(*_TILE)
+        return copied.repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(shard.sort_by("id"), block, k)
