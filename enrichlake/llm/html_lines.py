@@ -40,6 +40,8 @@ _FURNITURE_WORDS = set(
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+# Whole class names or ids that are given to the block around an article.
+_CONTENT_NAMES = set("article content entry main main-content post story".split())
 
 # A comment, an element whose content is no markup, a tag or a declaration. Each may be cut off by
 # the end of the page, so that no match fails after a long search.
@@ -52,6 +54,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -66,6 +70,7 @@ class Block:
         style: equal for blocks that have the same tags and classes all the way up.
         naming: equal for blocks that have the same classes and ids all the way up.
         is_furniture: whether it, or a block around it, is marked as no part of an article.
+        is_content: whether it is the main part, or is named as the block around an article.
         container: the nearest block, itself included, that groups paragraphs and is none.
         article: the outermost block, itself included, that is marked as an article.
         main: the nearest one that is marked as the main part of the page.
@@ -77,6 +82,7 @@ class Block:
     style: int = 0
     naming: int = 0
     is_furniture: bool = False
+    is_content: bool = False
     container: "Block | None" = None
     article: "Block | None" = None
     main: "Block | None" = None
@@ -99,7 +105,7 @@ def read_lines(html: str) -> list[Line]:
     ignored.
     """
     reader = _LineReader()
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
     for text, slash, tag, attributes in zip_longest(*(parts[at::5] for at in (0, 2, 3, 4))):
         if text:
             reader.add_text(text)
@@ -130,7 +136,8 @@ class _LineReader:
 
     def start_element(self, tag: str, attributes: str) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN
-        if is_block and not (self.open[-1].is_unseen and self.open[-1].tag != tag):
+        ends_sibling = self.open[-1].tag == tag and (tag == "p" or tag in _ENDS)
+        if ends_sibling or is_block and not self.open[-1].is_unseen:
             self._end_line()
             self._end_implied(tag)
         if tag in _VOID or tag in _UNSEEN and attributes.endswith("/"):
@@ -198,6 +205,8 @@ class _LineReader:
         block.container = parent.container if tag in _TEXT_BLOCKS else block
         block.article = parent.article or (block if is_article else None)
         block.main = block if "main" in (tag, role) else parent.main
+        names = f"{values.get('class', '')} {values.get('id', '')}".split()
+        block.is_content = block.main is block or not _CONTENT_NAMES.isdisjoint(names)
         block.first_line = len(self.lines)
         self.blocks.append(block)
         return block

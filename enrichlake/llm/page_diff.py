@@ -115,14 +115,14 @@ def _article(lines: Sequence[Line], shared: set[int]) -> str:
     for line in own.values():
         is_prose = not line.is_links and line.block.tag != "h1"
         prose[line.block.container] += len(line.text) if is_prose else 0
-    [(body, _)] = prose.most_common(1)
-    alike = [container for container in prose if container.style == body.style]
+    body = _body(prose)
+    alike = [body, *(container for container in prose if container.style == body.style)]
     sections = [body.article] if body.article else alike
     extent = _span(body.article) if body.article else _from_headline(sections, own)
 
     # Where one container holds the whole page, it does not tell the article from its frame.
     visible = [at for at, line in enumerate(lines) if line.block.tag != "title"]
-    if not (body.article or body.main) and {visible[0], visible[-1]} <= {*_span(body)}:
+    if not (body.article or body.is_content) and {visible[0], visible[-1]} <= {*_span(body)}:
         inside = range(min(own), max(own))
     else:
         inside = {at for part in sections for at in _span(part)}
@@ -138,6 +138,17 @@ def _article(lines: Sequence[Line], shared: set[int]) -> str:
     )
 
 
+def _body(prose: Counter) -> Block:
+    """The container with most prose, or one around it that has prose too or is named as content."""
+    [(body, _)] = prose.most_common(1)
+    around = body.parent
+    while around and around.tag not in ("body", "html", ""):
+        if around.is_content or prose[around]:
+            body = around
+        around = around.parent
+    return body
+
+
 def _within_landmark(content: dict[int, Line]) -> dict[int, Line]:
     """The lines of the article that has a headline, else those of the main part, else all."""
     headed = {line.block.article for line in content.values() if line.block.tag == "h1"} - {None}

@@ -109,9 +109,13 @@ def test_a_copy_is_passed_over_for_the_other_neighbour():
         ("<p>kept<script>never closed", "kept"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
+        ("<p>a <svg><g><g><text>no</text></g></g></svg> b<p hidden>no<p>c", "a b\nc"),
+        ("<div><h2>a</h2><section><p>longest</p></section><p>b</p></div><p>c", "a\nlongest\nb"),
+        ("<div id=content><div class=x>longest</div><div class=y>b</div></div>c", "longest\nb"),
         ("<div class=with-ads><article><h1>a</h1></article></div><footer>much more</footer>", "a"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_untidy_markup(markup, text):
     assert extracted(markup)[0] == text
