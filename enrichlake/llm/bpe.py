@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from enrichlake.llm.batches import Rows, map_rows, slices
+from enrichlake.llm.batches import Rows, map_rows
 from enrichlake.llm.columns import doc_id, text_or_empty
 
 # The split into words that byte-level BPE prescribes. Long runs of white space are taken 64 at
@@ -61,8 +61,8 @@ class Vocabulary:
         return cls([by_id[number] for number in range(len(by_id))], special)
 
 
-class TreeEncoder:
-    """Encodes leaves and joins their tokens, within a task."""
+class Codec:
+    """Encodes leaves, joins their tokens and decodes, within a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokens, self.special = vocabulary.tokens, vocabulary.special
@@ -72,6 +72,12 @@ class TreeEncoder:
         """The tokens of a text in one piece."""
         return self._merger.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the known ids, with U+FFFD for bytes that are not UTF-8."""
+        pieces = self._spelling.take(ids[(ids >= 0) & (ids < len(self.tokens))])
+        [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")
+        return joined.as_py().decode(errors="replace")
+
     def concatenate(self, leaves: Sequence[np.ndarray]) -> np.ndarray:
         """The tokens of a text, from those of its consecutive parts."""
         if len(leaves) == 1:
@@ -86,7 +92,7 @@ class TreeEncoder:
             start = self._between_characters(tokens, max(len(left) - reach, 0), -1)
             stop = self._between_characters(tokens, min(len(left) + reach, len(tokens)), 1)
             old = tokens[start:stop]
-            new = self.encode(b"".join(self.tokens[token] for token in old.tolist()).decode())
+            new = self.encode(self.decode(old))
             left_agrees = start == 0 or np.array_equal(new[:margin], old[:margin])
             right_agrees = stop == len(tokens) or np.array_equal(new[-margin:], old[-margin:])
             if left_agrees and right_agrees:
@@ -99,6 +105,10 @@ class TreeEncoder:
             index += step
         return index
 
+    @cached_property
+    def _spelling(self) -> pa.Array:
+        return pa.array(self.tokens, pa.binary())
+
     @cached_property
     def _merger(self) -> Encoding:
         reserved = set(self.special.values())
@@ -106,28 +116,36 @@ class TreeEncoder:
         return Encoding("leaf", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 2**14) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 2**14, *, round_trip: bool = False
+) -> DataFrame:
     """The token ``ids`` of each row of ``doc_id``, ``text``, as the ``tokenizers`` library gives.
 
     Special tokens are recognised in the text, but none is added. A text of up to ``leaf_chars``
     characters is a single leaf and is encoded where it lies. Null and empty texts have no tokens,
     nothing is truncated, and each row gets a row of its own, also if it or its id is repeated or
     the id is null. No rows give no rows.
+
+    ``round_trip`` adds the text that the ids decode to as ``decoded``. That takes half the Python
+    workers, and half their memory, of applying `decoded` to the result.
     """
 
+    def result(codec: Codec, key: int | None, ids: np.ndarray) -> tuple:
+        return (key, ids, codec.decode(ids)) if round_trip else (key, ids)
+
     def encode_whole(rows: Rows) -> Rows:
-        encoder = TreeEncoder(vocabulary)
-        return ((key, encoder.encode(text)) for key, text in rows)
+        codec = Codec(vocabulary)
+        return (result(codec, key, codec.encode(text)) for key, text in rows)
 
     def encode_leaves(rows: Rows) -> Rows:
-        encoder = TreeEncoder(vocabulary)
-        return ((*place, encoder.encode(leaf).tobytes()) for leaf, *place in rows)
+        codec = Codec(vocabulary)
+        return ((*place, codec.encode(leaf).tobytes()) for leaf, *place in rows)
 
     def concatenate(rows: Rows) -> Rows:
-        encoder = TreeEncoder(vocabulary)
+        codec = Codec(vocabulary)
         for key, n_rows, leaves in rows:
-            ids = encoder.concatenate([np.frombuffer(leaf, np.int32) for leaf in leaves])
-            yield from repeat((key, ids), n_rows)
+            ids = codec.concatenate([np.frombuffer(leaf, np.int32) for leaf in leaves])
+            yield from repeat(result(codec, key, ids), n_rows)
 
     texts = docs.select(doc_id(), text_or_empty())
     is_long = F.length("text") > leaf_chars
@@ -146,7 +164,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 2**1
         .agg(F.sort_array(F.collect_list(F.struct("at", "ids")))["ids"].alias("leaves"))
         .drop("digest")
     )
-    schema = "doc_id bigint, ids array<int>"
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
     short = map_rows(texts.where(~is_long), encode_whole, schema)
     return short.union(map_rows(trees, concatenate, schema))
 
@@ -156,24 +174,18 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null stays null. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokens = vocabulary.tokens
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling = pa.array([*tokens, b""], pa.binary())
-        for batch in batches:
-            yield pa.concat_arrays([_spell(piece, spelling) for piece in slices(batch)])
+        codec = Codec(vocabulary)
 
-    return decode(ids)
+        def text_of(row: pa.ListScalar) -> str | None:
+            return codec.decode(row.values.drop_null().to_numpy()) if row.is_valid else None
 
+        for batch in batches:
+            yield pa.array([text_of(row) for row in batch], pa.string())
 
-def _spell(lists: pa.ListArray, spelling: pa.Array) -> pa.Array:
-    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(spelling) - 1
-    pieces = spelling.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
-    texts = [None if raw is None else raw.decode(errors="replace") for raw in joined.to_pylist()]
-    return pa.array(texts, pa.string())
+    return decode(ids)
 
 
 def _halved(text: str, leaf_chars: int) -> Column:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichlake.llm.bpe import Vocabulary, decoded, encode_texts
+from enrichlake.llm.bpe import Vocabulary, encode_texts
 from enrichlake.llm.capture_index import url_ranges
 from enrichlake.llm.exact_dedup import find_exact_duplicates
 from enrichlake.llm.hamming_search import nearest_codes, sign_code
@@ -89,19 +89,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both."""
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return with_token_digests(encoded, vocabulary).drop("ids")
-
-
-def with_token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the number of token ``ids``, their digest, and that of the text which they decode to."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
-            "decoded_sha256": F.sha2(decoded("ids", vocabulary), 256),
-        }
+    return verified_tokens(read_table(spark, data_dir, "documents"), load_vocabulary()).drop("ids")
+
+
+def verified_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's token ``ids``, their number and digest, and the digest of what they decode to."""
+    return encode_texts(docs, vocabulary, round_trip=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from enrichlake.llm import queries
-from enrichlake.llm.bpe import TreeEncoder, Vocabulary, decoded, encode_texts
+from enrichlake.llm.bpe import Codec, Vocabulary, decoded, encode_texts
 from tests.llm.support import LONG, ODD_DOCUMENTS, documents
 from tests.support import assert_rows, frame, run_sql
 
@@ -24,7 +24,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return TreeEncoder(vocabulary)
+    return Codec(vocabulary)
 
 
 @pytest.fixture(scope="module")
@@ -62,10 +62,10 @@ def test_more_white_space_than_a_regex_stack_holds(encoder, library):
 @pytest.mark.parametrize("leaf_chars", [2**14, 100])
 def test_odd_rows_encode_as_a_whole_and_come_back(spark, vocabulary, library, leaf_chars):
     rows = [*ODD_DOCUMENTS, (7, LONG, "a"), (7, LONG[::-1], "a"), (9, "".join(AWKWARD) * 50, "a")]
-    encoded = encode_texts(documents(spark, rows), vocabulary, leaf_chars)
+    encoded = encode_texts(documents(spark, rows), vocabulary, leaf_chars, round_trip=True)
     assert_rows(
         encoded.withColumn("text", decoded("ids", vocabulary)),
-        [(key, whole(library, text), text or "") for key, text, _ in rows],
+        [(key, whole(library, text), text or "", text or "") for key, text, _ in rows],
     )
 
 
