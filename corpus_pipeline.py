@@ -7,11 +7,10 @@ null and repeated ids, repeated rows, further columns and empty tables pass thro
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrichlake.llm.bpe import encode_texts
 from enrichlake.llm.exact_dedup import drop_exact_duplicates
 from enrichlake.llm.mixing import mix_sources
 from enrichlake.llm.quality import drop_low_quality
-from enrichlake.llm.queries import NEAR_COPIES, TRAINING_MIX, load_vocabulary, with_token_digests
+from enrichlake.llm.queries import NEAR_COPIES, TRAINING_MIX, load_vocabulary, verified_tokens
 from enrichlake.llm.simhash import drop_near_duplicates
 from enrichlake.scratch import materialize
 from enrichlake.sources.tables import read_table
@@ -39,8 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats too, its token ``ids`` and the digests that verify them."""
-    vocabulary = load_vocabulary()
-    return with_token_digests(encode_texts(docs, vocabulary), vocabulary)
+    return verified_tokens(docs, load_vocabulary())
 
 
 STAGES = [
