@@ -1,6 +1,7 @@
 """Python steps over the rows of a partition, with Arrow transfer and bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,40 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Rows = Iterable[tuple]
+BatchStep = Callable[[Iterator], Iterator]
 
+_INPUT_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INPUT_BYTES = 2 * 2**20
 _ROWS_AT_ONCE = 256
 _BATCH_ITEMS = 2**20
 _ITEMS_PER_ROW = 128
 _SEQUENCES = (str, bytes, list, np.ndarray)
 
 
+def map_batches(rows: DataFrame, step: BatchStep, schema: StructType | str) -> DataFrame:
+    """`DataFrame.mapInArrow` with a small footprint.
+
+    Unless the session limits the bytes of an Arrow batch, this gives it a limit. Spark's own lets
+    a batch of texts grow to 64 MB, which both the JVM and the worker then hold more than once.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_INPUT_LIMIT, None) is None:
+        settings.set(_INPUT_LIMIT, str(_INPUT_BYTES))
+    return rows.mapInArrow(releasing_memory(step), schema)
+
+
+def releasing_memory(step: BatchStep) -> BatchStep:
+    """The step, after which freed memory goes back to the system, since its worker lives on."""
+
+    @wraps(step)
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def map_rows(rows: DataFrame, step: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Pass each partition through ``step`` as a stream of tuples.
 
@@ -36,7 +64,7 @@ def map_rows(rows: DataFrame, step: Callable[[Rows], Rows], schema: str) -> Data
         if pending:
             yield _batch(pending, arrow_schema)
 
-    return rows.mapInArrow(run, spark_schema)
+    return map_batches(rows, run, spark_schema)
 
 
 def slices(batch: pa.RecordBatch | pa.Array) -> Iterator:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichlake.llm.batches import slices
+from enrichlake.llm.batches import map_batches, releasing_memory, slices
 from enrichlake.llm.columns import doc_id, text_or_empty
 from enrichlake.llm.quality_signals import LABELLERS, N_FEATURES, Words, word_shaper
 from enrichlake.llm.weak_labels import LabelModel, fit_label_model, sigmoid
@@ -40,6 +40,7 @@ class QualityModel:
         learnt, bias = self.weights[buckets], self.bias
 
         @F.arrow_udf("double")
+        @releasing_memory
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             shape_of, weights = word_shaper(), np.bincount(buckets, learnt, N_FEATURES)
 
@@ -79,7 +80,7 @@ def fit_quality_model(docs: DataFrame, max_training_texts: int = 20_000) -> Qual
 
     texts = docs.select(F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), text_or_empty())
     schema = "draw bigint, votes array<tinyint>, buckets array<int>, values array<float>"
-    readings = materialize(texts.mapInArrow(read, schema), "votes")
+    readings = materialize(map_batches(texts, read, schema), "votes")
     patterns = readings.select("draw", "votes").distinct().groupBy("votes").count()
     patterns = sorted(patterns.collect())
     votes = _vote_matrix([row["votes"] for row in patterns])

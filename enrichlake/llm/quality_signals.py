@@ -71,7 +71,7 @@ def word_shaper() -> Callable[[str], str]:
         shape = _RUN.sub("", spelling)
         return shape if len(shape) <= _LONGEST_SHAPE else "".join(dict.fromkeys(shape))
 
-    @lru_cache(maxsize=2**18)
+    @lru_cache(maxsize=2**16)
     def shape_of(word: str) -> str:
         return shortened(word.translate(marks))
 
