@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from enrichlake.llm.batches import map_batches, releasing_memory, slices
 from enrichlake.llm.columns import doc_id, text_or_empty
-from enrichlake.llm.quality_signals import LABELLERS, N_FEATURES, Words, word_shaper
+from enrichlake.llm.quality_signals import LABELLERS, N_FEATURES, Words
 from enrichlake.llm.weak_labels import LabelModel, fit_label_model, sigmoid
 from enrichlake.scratch import materialize
 
@@ -42,10 +42,10 @@ class QualityModel:
         @F.arrow_udf("double")
         @releasing_memory
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shape_of, weights = word_shaper(), np.bincount(buckets, learnt, N_FEATURES)
+            weights = np.bincount(buckets, learnt, N_FEATURES)
 
             def scores(texts: pa.Array) -> np.ndarray:
-                words = Words(texts, shape_of)
+                words = Words(texts)
                 rows, present, values = words.features()
                 log_odds = bias + np.bincount(rows, values * weights[present])
                 return np.where(words.counts > 0, sigmoid(log_odds), 0.0)
@@ -67,9 +67,8 @@ def fit_quality_model(docs: DataFrame, max_training_texts: int = 20_000) -> Qual
     draw_limit = 2 * max_training_texts / max(docs.count(), 1) * 2**63
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape_of = word_shaper()
         for rows in chain.from_iterable(map(slices, batches)):
-            words = Words(rows["text"], shape_of)
+            words = Words(rows["text"])
             votes = words.votes()
             columns = {
                 "draw": rows["draw"],

@@ -7,7 +7,6 @@ language that is written with spaces. Scripts without case count as plain words.
 import re
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -19,8 +18,6 @@ N_FEATURES = 2**18
 
 _PUNCTUATION = {".": ".?…。？", "!": "!！", ",": ",;:、，；：", "-": "-‐'’", '"': '"“”„«»‘()[]¿¡「」'}
 _MARKS = {character: mark for mark, characters in _PUNCTUATION.items() for character in characters}
-# What follows the first of a run of small letters or digits, or the second of any other run.
-_RUN = re.compile(r"(?<=([ax0]))\1+|(?<=(.).)(?<=\2)\2+")
 _PLAIN = r'"?(?:A?a|A)(?:-A?a)*"?[.!,]?"?|[x"][x0.!,"]*'
 _LONGEST_SHAPE = 12
 _FEW_WORDS = 12
@@ -62,31 +59,34 @@ LABELLERS: dict[str, Callable[[Shares], np.ndarray]] = {
 }
 
 
-def word_shaper() -> Callable[[str], str]:
-    """A function with a memory, by which ``Hello,`` gives ``Aa,`` and ``BUY!!!`` gives ``AA!!``."""
-    marks = _CharacterMarks()
+def word_shapes(words: pa.Array) -> pa.DictionaryArray:
+    """The shape of each word: ``Hello,`` gives ``Aa,`` and ``BUY!!!`` gives ``AA!!``.
 
-    @lru_cache(maxsize=2**14)
-    def shortened(spelling: str) -> str:
-        shape = _RUN.sub("", spelling)
-        return shape if len(shape) <= _LONGEST_SHAPE else "".join(dict.fromkeys(shape))
-
-    @lru_cache(maxsize=2**16)
-    def shape_of(word: str) -> str:
-        return shortened(word.translate(marks))
-
-    return shape_of
+    A run of small letters, caseless letters or digits leaves one mark, and any other run two.
+    A shape that is still long leaves each of its marks once.
+    """
+    as_one_list = pa.ListArray.from_arrays([0, len(words)], words)
+    [line] = pc.binary_join(as_one_list, pa.scalar(" ", words.type))
+    marks = _character_marks(line.as_py() + " ")
+    repeats = (marks == _previous(marks)) & (marks != ord(" "))
+    is_surplus = repeats & (np.isin(marks, list(b"ax0"), kind="sort") | _previous(repeats))
+    shortened = pc.split_pattern(marks[~is_surplus].tobytes().decode(), " ").values
+    shortened = shortened[: len(words)].dictionary_encode()
+    shapes = [
+        shape if len(shape) <= _LONGEST_SHAPE else "".join(dict.fromkeys(shape))
+        for shape in shortened.dictionary.to_pylist()
+    ]
+    return pa.array(shapes, pa.string()).dictionary_encode().take(shortened.indices)
 
 
 class Words:
     """The words of a few hundred texts, as arrays with one element per word in reading order."""
 
-    def __init__(self, texts: pa.Array, shape_of: Callable[[str], str]):
+    def __init__(self, texts: pa.Array):
         pieces = pc.utf8_split_whitespace(texts.fill_null(""))
         is_word = pc.not_equal(pieces.flatten(), "")
         words = pieces.flatten().filter(is_word).dictionary_encode()
-        spellings = words.dictionary.to_numpy(zero_copy_only=False)
-        shapes = pa.array(list(map(shape_of, spellings)), pa.string()).dictionary_encode()
+        shapes = word_shapes(words.dictionary)
 
         self._text = pieces.value_parent_indices().filter(is_word).to_numpy()
         self._word = words.indices.to_numpy().astype(np.int64)
@@ -160,14 +160,21 @@ class Words:
         return self._count(is_third) - np.bincount(texts, minlength=len(self.counts))
 
 
-class _CharacterMarks(dict):
-    """For `str.translate`: A and a for cased letters, x for others, 0 for digits, # for symbols."""
+def _character_marks(text: str) -> np.ndarray:
+    """As bytes: A and a for cased letters, x for others, 0 for digits, # for symbols.
 
-    def __missing__(self, code_point: int) -> str:
-        character = chr(code_point)
+    Spaces stay, punctuation gives the mark of its kind, and combining characters give none.
+    """
+    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    mark_of = np.zeros(code_points.max() + 1, np.uint8)
+    mark_of[code_points] = 1
+    for character in map(chr, np.flatnonzero(mark_of)):
         category = unicodedata.category(character)
-        by_kind = {"L": "x", "M": "", "N": "0"}.get(category[0], _MARKS.get(character, "#"))
-        return self.setdefault(code_point, {"Lu": "A", "Ll": "a"}.get(category, by_kind))
+        by_kind = {"L": "x", "M": "\0", "N": "0"}.get(category[0], _MARKS.get(character, "#"))
+        mark_of[ord(character)] = ord({"Lu": "A", "Ll": "a"}.get(category, by_kind))
+    mark_of[ord(" ")] = ord(" ")
+    marks = mark_of[code_points]
+    return marks[marks > 0]
 
 
 def _previous(values: np.ndarray) -> np.ndarray:

@@ -1,10 +1,14 @@
 """The label model against known accuracies, and the classifier against labels it never saw."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from enrichlake.llm import queries
 from enrichlake.llm.quality import classify_quality, drop_low_quality, fit_quality_model
+from enrichlake.llm.quality_signals import word_shapes
 from enrichlake.llm.weak_labels import fit_label_model
 from tests.llm.support import ODD_DOCUMENTS, documents, own_columns, prose
 from tests.support import assert_rows, run_sql
@@ -30,6 +34,30 @@ def model(spark):
     return fit_quality_model(documents(spark, corpus(range(300))), max_training_texts=120)
 
 
+def shapes_of(words: list[str]) -> list[str]:
+    return word_shapes(pa.array(words, pa.string())).to_pylist()
+
+
+def test_shapes_shorten_runs_in_any_script():
+    expected = {
+        "Hello,": "Aa,",
+        "BUY!!!": "AA!!",
+        "2024-07-14": "0-0-0",
+        "e\u0301te\u0301": "a",
+        "\u0301": "",
+        "東京。": "x.",
+        "😀😀😀": "##",
+        "a1" * 20: "a0",
+    }
+    assert shapes_of(list(expected)) == list(expected.values())
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aB7!東\u0301\0", min_size=1)))
+def test_a_shape_does_not_depend_on_the_words_around_it(words):
+    assert shapes_of(words) == [shapes_of([word])[0] for word in words]
+
+
 def test_accuracies_are_found_without_any_true_label():
     draw, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.6, 0.55, 0.3])
     truth = np.where(draw.random((40_000, 1)) < 0.75, 1, -1)
