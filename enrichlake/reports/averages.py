@@ -9,8 +9,10 @@ from enrichlake.functions.times import utc_year
 from enrichlake.functions.values import as_finite
 from enrichlake.operators.averages import FINITE_GOLD_RULES
 from enrichlake.operators.cleaning import to_silver
+from enrichlake.operators.partitions import spread_by
 from enrichlake.operators.quantiles import median, rank_histogram
 from enrichlake.schemas import AVERAGES, BIOS, GROUPS, MEASURES, RESULTS
+from enrichlake.scratch import materialize
 from enrichlake.sources.tables import read_tables
 
 
@@ -20,6 +22,7 @@ def cube(results: DataFrame, bios: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each column left out, from 8 for sport to 1 for the country.
     Spark's own cube would shuffle sixteen copies of the rows to count distinct athletes. Here
     each athlete's totals are brought together first, and are copied and merged where they lie.
+    They are counted beforehand, so that a task gets no more of them than it can hold copies of.
     """
     rules = FINITE_GOLD_RULES
     bits = {name: 2**position for position, name in enumerate(reversed(GROUPS))}
@@ -27,10 +30,11 @@ def cube(results: DataFrame, bios: DataFrame) -> DataFrame:
         name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in bits.items()
     }
+    n_levels = 2 ** len(GROUPS)
+    totals = materialize(rules.totals_per_key(results, bios), "athlete-totals")
     levels = (
-        rules.totals_per_key(results, bios)
-        .repartition("athlete_id")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        spread_by(totals, ["athlete_id"], n_levels * totals.count())
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))))
         .withColumns(kept)
         .groupBy("athlete_id", "rolled_up", *GROUPS)
         .agg(*rules.sums())

@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from enrichlake.duckdb_sql import tidy
 from enrichlake.features.examples import read_sport, write_by_sport
 from enrichlake.reports import duckdb_sql, teams
+from enrichlake.reports.averages import cube
 from enrichlake.reports.countries import approx_athlete_counts, athlete_sketches, estimate_athletes
 from enrichlake.reports.rivals import rivalries
 from enrichlake.schemas import RESULTS
 from enrichlake.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, assert_rows, frame, results, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    bios,
+    configured,
+    frame,
+    results,
+    run_sql,
+    tasks_per_stage,
+)
+
+SMALL_TASKS = {"spark.enrichlake.rowsPerTask": 100}
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +56,16 @@ def crowd(spark, contest: int, athletes: range, is_team: bool):
     )
 
 
+def test_the_cube_takes_more_tasks_for_more_athletes(spark):
+    start = {"sport": "judo", "medal": "gold", "country_noc": "qaa"}
+    starts = results(spark, *(start | {"athlete_id": n} for n in range(400)))
+    builds = bios(spark, *({"athlete_id": n, "height": str(n)} for n in range(400)))
+    with configured(spark, SMALL_TASKS), tasks_per_stage(spark) as stages:
+        found = cube(starts, builds).select("rolled_up", "n_athletes", "avg_height")
+        assert_rows(found, [(level, 400, 199.5) for level in range(16)])
+    assert max(stages) >= 16 * 400 / 100
+
+
 @pytest.mark.parametrize("small_contest", [1, 5, 100])
 def test_rivalries_do_not_depend_on_what_counts_as_large(spark, overlapping_dir, small_contest):
     found = rivalries(read_table(spark, overlapping_dir, RESULTS), small_contest)
