@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from enrichlake.functions.outcomes import place_number
 from enrichlake.operators.joins import join_groups
+from enrichlake.operators.partitions import spread_by
 from enrichlake.schemas import RESULTS
 from enrichlake.scratch import materialize
 from enrichlake.sources.tables import read_table
@@ -60,8 +61,17 @@ def _set_largest_aside(entries: DataFrame, small_contest: int) -> DataFrame:
     return marked.where(~F.col("result_id").eqNullSafe(F.col("aside.result_id")))
 
 
+def _count_meetings(entries: DataFrame) -> int:
+    sizes = entries.groupBy("result_id").agg(F.count("*").alias("size"))
+    return (sizes.agg(F.sum(F.col("size") * (F.col("size") - 1))).first()[0] or 0) // 2
+
+
 def _tally(kept: DataFrame, small_contest: int) -> DataFrame:
-    """The record of each pair in the kept entries. What is left of a large contest is tiled."""
+    """The record of each pair in the kept entries. What is left of a large contest is tiled.
+
+    A pair's meetings lie in different contests, so adding them up ahead of the shuffle would hold
+    nearly all of them in memory to merge a few. They go straight to the task of their pair.
+    """
     n_tiles = F.coalesce(F.ceil(F.col("size") / small_contest), F.lit(1))
     sized = _with_large_size(kept, small_contest)
     tiles = {
@@ -79,9 +89,9 @@ def _tally(kept: DataFrame, small_contest: int) -> DataFrame:
         for side, tile in tiles.items()
     )
     places = F.col("place_a"), F.col("place_b")
+    met = side_a.join(side_b, ["result_id", "tile"]).where(F.col("athlete_a") < F.col("athlete_b"))
     return (
-        side_a.join(side_b, ["result_id", "tile"])
-        .where(F.col("athlete_a") < F.col("athlete_b"))
+        spread_by(met, _PAIR, _count_meetings(kept))
         .groupBy(*_PAIR, "aside_a", "aside_b")
         .agg(*(F.count_if(applies(*places)).alias(name) for name, applies in _TALLIES.items()))
     )
@@ -90,7 +100,8 @@ def _tally(kept: DataFrame, small_contest: int) -> DataFrame:
 def _add_missed_meeting(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Count the smaller of a pair's two set-aside contests, if the other athlete was in it too.
 
-    The larger cannot be shared, as it would then be the largest contest of both.
+    The larger cannot be shared, as it would then be the largest contest of both. Pairs that
+    have no such contest stay out of the join.
     """
     a_is_smaller = F.col("aside_a") <= F.col("aside_b")
     contest = F.when(a_is_smaller, F.col("aside_a.result_id")).when(
@@ -98,19 +109,21 @@ def _add_missed_meeting(records: DataFrame, entries: DataFrame) -> DataFrame:
     )
     other = F.when(a_is_smaller, F.col("athlete_b")).otherwise(F.col("athlete_a"))
     hopeful = records.where((sum(map(F.col, _TALLIES)) > 1) | contest.isNotNull())
-    looked_up = hopeful.join(
+    stored = materialize(hopeful, "records")
+    looked_up = stored.where(contest.isNotNull()).join(
         entries, (contest == F.col("result_id")) & (other == F.col("athlete_id")), "left"
     )
     places = (
         F.when(a_is_smaller, F.col("aside_a.place")).otherwise(F.col("place")),
         F.when(a_is_smaller, F.col("place")).otherwise(F.col("aside_b.place")),
     )
-    return looked_up.withColumns(
+    completed = looked_up.withColumns(
         {
             name: F.col(name) + F.when(applies(*places), 1).otherwise(0)
             for name, applies in _TALLIES.items()
         }
     )
+    return stored.where(contest.isNull()).unionByName(completed.select(*stored.columns))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:

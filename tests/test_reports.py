@@ -72,6 +72,14 @@ def test_rivalries_do_not_depend_on_what_counts_as_large(spark, overlapping_dir,
     assert_matches_sql(found, overlapping_dir, duckdb_sql.HEAD_TO_HEAD)
 
 
+def test_rivalries_take_more_tasks_for_more_meetings(spark):
+    twice = crowd(spark, 1, range(60), False).union(crowd(spark, 2, range(60), False))
+    expected = [(a, b, 2, 2, 0, 0) for b in range(60) for a in range(b)]
+    with configured(spark, SMALL_TASKS), tasks_per_stage(spark) as stages:
+        assert_rows(rivalries(twice.coalesce(1)), expected)
+    assert max(stages) >= 2 * len(expected) / 100
+
+
 def test_two_mass_starts_are_not_squared(spark):
     first = crowd(spark, 1, range(200_002), False)
     second = crowd(spark, 2, range(200_000, 400_000), False)
