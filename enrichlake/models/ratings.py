@@ -1,23 +1,23 @@
 """Elo ratings of athletes in each sport, updated once a year from their individual contests.
 
 An entrant gains by the share of the field they beat and loses by the share they were expected
-to beat. Neither needs a row for each pair of entrants. The first follows from ranking the places.
+to beat. Neither shuffles pairs of entrants. The first follows from ranking the places.
 The second is an exact sum over the field's different ratings, which come in tiles of bounded
 length, so a large contest is shared by many tasks.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichlake.functions.outcomes import place_number
-from enrichlake.functions.text import tidied
+from enrichlake.functions.text import tidied, tidy
 from enrichlake.functions.times import utc_year
 from enrichlake.operators.joins import join_groups
 from enrichlake.operators.ordered import OrderedGroups, Scan, total
 from enrichlake.schemas import RESULTS
-from enrichlake.scratch import cached, materialize, new_folder
+from enrichlake.scratch import materialize, new_folder
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.tables import read_table
 
@@ -29,41 +29,74 @@ TENFOLD_LEAD = 400.0
 
 TILE_RATINGS = 256
 
-_ATHLETE = ["sport", "athlete_id"]
-_CONTEST = ["sport", "held_year", "result_id"]
-_GAIN_COLUMNS = {"sport": "string", "athlete_id": "bigint", "gain": "double"}
+# The ids come first, since a sort is quickest when its first key tells most rows apart.
+_ATHLETE = ["athlete_id", "sport_no"]
+_CONTEST = ["result_id", "sport_no", "held_year"]
+_RATING_COLUMNS = {
+    "sport_no": "bigint",
+    "athlete_id": "bigint",
+    "rating": "double",
+    "n_contests": "bigint",
+    "next_year": "int",
+}
 
 
 def rate_athletes(results: DataFrame, tile_ratings: int = TILE_RATINGS) -> DataFrame:
     """The final rating and the number of contests of each athlete in each sport.
 
-    Each year appends its entrants' gains to a log, and adds up only their earlier ones.
+    A rating is logged with the next year in which its athlete competes. So a year shuffles at most
+    one rating for each of its own athletes, however long the history. One without a year is final.
     """
     spark = results.sparkSession
-    entries = materialize(_outcomes(results), "entries", partition_by="held_year")
-    gains = ParquetLog(spark, new_folder(spark, "gains"), _GAIN_COLUMNS)
-    for (year,) in sorted(entries.select("held_year").distinct().collect()):
-        entrants = entries.where(F.col("held_year") == year)
-        earlier = gains.read().join(entrants.select(*_ATHLETE).distinct(), _ATHLETE, "left_semi")
+    sports = _numbered_sports(results)
+    entries = materialize(_outcomes(results, sports), "entries", "held_year", rebalance=False)
+    seasons = materialize(_seasons(entries), "seasons", "held_year", rebalance=False)
+    log = ParquetLog(spark, new_folder(spark, "ratings"), _RATING_COLUMNS)
+    for (year,) in sorted(seasons.select("held_year").distinct().collect()):
+        in_year = F.col("held_year") == year
+        opening = log.read().where(F.col("next_year") == year).select(*_ATHLETE, "rating")
+        rated = join_groups(entries.where(in_year), opening.hint("shuffle_hash"), _ATHLETE, "left")
         # Only differences matter, so ratings are relative to the start here.
-        ratings = earlier.groupBy(*_ATHLETE).agg(F.sum("gain").alias("rating"))
-        rated = join_groups(entrants, ratings, _ATHLETE, "left").fillna(0.0, "rating")
-        with cached(rated):
-            gains.write(_gains(rated, tile_ratings), year)
-    final = gains.read().groupBy(*_ATHLETE).agg((START_RATING + F.sum("gain")).alias("rating"))
-    return final.join(entries.groupBy(*_ATHLETE).agg(F.count("*").alias("n_contests")), _ATHLETE)
+        closing = _closing_ratings(rated.fillna(0.0, "rating"), tile_ratings)
+        log.write(seasons.where(in_year).join(closing.hint("shuffle_hash"), _ATHLETE), year)
+    final = log.read().where(F.col("next_year").isNull()).join(sports, "sport_no")
+    rating = (START_RATING + F.col("rating")).alias("rating")
+    return final.select("sport", "athlete_id", rating, "n_contests")
+
+
+def _numbered_sports(results: DataFrame) -> DataFrame:
+    """A stored number for each sport, which is cheaper to hash, sort and shuffle than its name."""
+    names = results.select("sport").distinct().select(*tidied("sport")).distinct()
+    return materialize(names.withColumn("sport_no", F.monotonically_increasing_id()), "sports")
+
+
+def _seasons(entries: DataFrame) -> DataFrame:
+    """Each year of each athlete, with the contests up to its end and the athlete's next year."""
+    career = Window.partitionBy(*_ATHLETE).orderBy("held_year")
+    so_far = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    yearly = entries.groupBy(*_ATHLETE, "held_year").agg(F.count("*").alias("n_contests"))
+    return yearly.withColumns(
+        {
+            "n_contests": F.sum("n_contests").over(so_far),
+            "next_year": F.lead("held_year").over(career),
+        }
+    )
 
 
-def _outcomes(results: DataFrame) -> DataFrame:
+def _outcomes(results: DataFrame, sports: DataFrame) -> DataFrame:
     """Each entrant with the ``field_size`` and the opponents ``beaten``, a tie as half."""
-    placed = results.where(~F.col("is_team")).select(
-        *tidied("sport"),
+    known = results.where(~F.col("is_team")).dropna(subset=["athlete_id", "result_id", "held_at"])
+    numbered = known.withColumn("sport", tidy("sport")).join(sports, "sport")
+    placed = numbered.select(
+        "sport_no",
         utc_year("held_at").alias("held_year"),
         "result_id",
         "athlete_id",
         place_number().alias("place"),
     )
-    entries = placed.dropna().groupBy(*_CONTEST, "athlete_id").agg(F.min("place").alias("place"))
+    # Filtered after the grouping, a place is parsed only once.
+    best = placed.groupBy(*_CONTEST, "athlete_id").agg(F.min("place").alias("place"))
+    entries = best.where(F.col("place").isNotNull())
     count = total(F.lit(1))
     standing = Scan(
         F.col("place"), before={"ahead": count}, tied={"level": count}, after={"behind": count}
@@ -77,25 +110,25 @@ def _outcomes(results: DataFrame) -> DataFrame:
     ).where(F.col("field_size") > 1)
 
 
-def _gains(entrants: DataFrame, tile_ratings: int) -> DataFrame:
+def _closing_ratings(entrants: DataFrame, tile_ratings: int) -> DataFrame:
+    """Each athlete's rating after the contests of one year."""
+    tile = ["result_id", "sport_no", "tile"]
     n_tiles = F.ceil(F.col("field_size") / tile_ratings)
-    tiles = (
-        entrants.groupBy(*_CONTEST, F.pmod(F.xxhash64("rating"), n_tiles).alias("tile"), "rating")
+    # This one shuffle serves both the count and the join.
+    fields = (
+        entrants.withColumn("tile", F.pmod(F.xxhash64("rating"), n_tiles))
+        .repartition(*tile)
+        .groupBy(*tile, F.col("rating").alias("opposed"))
         .count()
-        .groupBy(*_CONTEST, "tile")
-        .agg(F.collect_list(F.struct("rating", "count")).alias("field"))
     )
+    visits = entrants.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     # The field includes the entrant, who draws against themselves and is expected to.
     mean_outcome = (F.col("beaten") + 0.5) / F.col("field_size")
-
-    def add_surprise(surprise: Column, others: Column) -> Column:
-        deficit = (others["rating"] - F.col("rating")) * (math.log(10) / TENFOLD_LEAD)
-        return surprise + others["count"] * (mean_outcome - 1 / (1 + F.exp(deficit)))
-
-    gain = K_FACTOR * F.aggregate("field", F.lit(0.0), add_surprise) / (F.col("field_size") - 1)
-    visits = entrants.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    met = join_groups(visits, tiles.hint("shuffle_hash"), [*_CONTEST, "tile"])
-    return met.groupBy(*_ATHLETE).agg(F.sum(gain).alias("gain"))
+    deficit = (F.col("opposed") - F.col("rating")) * (math.log(10) / TENFOLD_LEAD)
+    surprise = F.col("count") * (mean_outcome - 1 / (1 + F.exp(deficit)))
+    gain = K_FACTOR * F.sum(surprise / (F.col("field_size") - 1))
+    met = visits.join(fields.hint("shuffle_hash"), tile)
+    return met.groupBy(*_ATHLETE).agg((F.first("rating") + gain).alias("rating"))
 
 
 def athlete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from tests.support import (
     results,
     rows_of,
     run_sql,
+    tasks_per_stage,
 )
 
 EXAMPLE_SCHEMA = (
@@ -91,6 +92,33 @@ def test_ratings_in_a_contest_of_thousands_equal_brute_force(spark):
     assert_rows(found, enumerate(ratings.tolist()), tolerance=1e-12)
 
 
+def duels(spark, *meetings: tuple[int, int, int]):
+    """One contest for each year, winner and loser."""
+    rows = (
+        {"result_id": contest, "athlete_id": athlete, "place": str(place), "sport": "judo"}
+        | {"is_team": False, "held_at": at(f"{year}-06-01")}
+        for contest, (year, *athletes) in enumerate(meetings)
+        for place, athlete in enumerate(athletes, 1)
+    )
+    return results(spark, *rows)
+
+
+def test_a_rating_waits_through_the_years_that_its_athlete_skips(spark):
+    found = rate_athletes(duels(spark, (1896, 1, 2), (1900, 3, 4), (1900, 3, 4), (2024, 2, 1)))
+    upset = 32 * (1 - 1 / (1 + 10 ** (32 / 400)))
+    ratings = {1: 1516 - upset, 2: 1484 + upset, 3: 1532.0, 4: 1468.0}
+    assert_rows(found, [("judo", athlete, rating, 2) for athlete, rating in ratings.items()])
+
+
+def test_a_further_year_of_ratings_takes_few_stages(spark, as_if_large):
+    def n_stages(n_years: int) -> int:
+        with tasks_per_stage(spark) as stages:
+            rate_athletes(duels(spark, *((2000 + n, 1, 2) for n in range(n_years)))).collect()
+        return len(stages)
+
+    assert 0 < n_stages(3) - n_stages(2) <= 8
+
+
 def test_strengths_solve_their_equations(spark, data_dir):
     _, games = run_sql(
         data_dir,
