gold_incremental_refresh: load each silver table in one shuffle

Symptom: On 0.05 GB of input the job wrote 573 MB of shuffle and read 736 MB.
Evidence: The load shuffled both tables to drop copies (158 MB), read that again to sample key ranges, then shuffled them into those ranges (164 MB).
Fix: One shuffle by key and one sort now drop the copies and order the files. Hot keys, found by a scan of the key column, are still spread over tasks. A file holds whole keys in order, but no longer one range of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 1298 s, shuffle 6.21 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.14 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5297 -> 3488 s, shuffle 37.66 -> 18.00 GB, spill 6.22 -> 0.00 GB, read 11.17 -> 12.85 GB, longest task 66 -> 19 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1422 -> 1307 s, shuffle 6.65 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.60 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from enrichlake.functions.text import tidy
 from enrichlake.functions.values import READERS, as_double, as_finite
+from enrichlake.operators.skew import find_hot_keys
 from enrichlake.schemas import MEASURES, Columns
 
 
@@ -27,9 +28,14 @@ def clean_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: tidy(text) for name, text in text_columns(rows).items()})
 
 
-def to_silver(rows: DataFrame) -> DataFrame:
-    """Clean the text, then keep equal rows once. Copies are merged before the shuffle."""
-    return clean_text(rows).distinct()
+def to_silver(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Clean the text, then keep equal rows once. Many copies of a row never burden one task.
+
+    With a ``key``, the same shuffle arranges the rows for a table that is stored by that key.
+    They should then come from a stored table, whose key column is searched for hot keys first.
+    """
+    cleaned = clean_text(rows)
+    return _distinct_in_key_order(cleaned, key) if key else cleaned.distinct()
 
 
 def all_numeric(measures: Sequence[str] = MEASURES, *, finite: bool = False) -> Column:
@@ -54,3 +60,20 @@ def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     """The rows of all tables behind a column that names their table. Missing columns are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+
+
+def _distinct_in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Hot keys are not kept whole: their copies are merged first, and the rest is spread out."""
+    hot_keys = find_hot_keys(rows, [key]).toDF("_hot")
+    if hot_keys.isEmpty():
+        return _first_copies(rows, key)
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    ordinary, hot = (rows.join(hot_keys, is_hot, how) for how in ("anti", "semi"))
+    return _first_copies(ordinary, key).union(hot.distinct())
+
+
+def _first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Copies share their key, so one sort both orders the keys and puts copies side by side."""
+    others = ("`" + name.replace("`", "``") + "`" for name in rows.columns if name != key)
+    copy = F.row_number().over(Window.partitionBy(key, *others).orderBy(key))
+    return rows.repartition(key).withColumn("_copy", copy).where("_copy = 1").drop("_copy")

@@ -63,8 +63,8 @@ class IncrementalLake:
         """Build silver and gold from whole bronze tables."""
         concurrently(
             results.sparkSession,
-            partial(self.results.overwrite, to_silver(conform(results, RESULT_COLUMNS))),
-            partial(self.bios.overwrite, to_silver(conform(bios, BIO_COLUMNS))),
+            partial(_load_silver, self.results, conform(results, RESULT_COLUMNS)),
+            partial(_load_silver, self.bios, conform(bios, BIO_COLUMNS)),
         )
         self._rebuild_gold_if_behind()
 
@@ -104,6 +104,10 @@ class IncrementalLake:
         return f"results {self.results.version}, bios {self.bios.version}"
 
 
+def _load_silver(silver: KeyedTable, bronze: DataFrame) -> None:
+    silver.overwrite(to_silver(bronze, key=silver.keys[0]), arranged=True)
+
+
 def archived_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived result files of a data folder, laid out as CSV again and read from there."""
     folder = new_folder(spark, "landing")

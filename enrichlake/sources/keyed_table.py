@@ -89,12 +89,13 @@ class KeyedTable:
         stored = self.read().where(self._may_match(rows)) if self.version else self.read()
         return join_groups(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
-    def overwrite(self, rows: DataFrame, label: Label = None) -> None:
-        """Replace all rows."""
+    def overwrite(self, rows: DataFrame, label: Label = None, *, arranged: bool = False) -> None:
+        """Replace all rows. Those that come ``arranged`` by key are stored without a shuffle."""
         if not self.has_applied(label):
             manifest = self._manifest()
             write = _new_write(manifest)
-            self._store(self._in_key_order(_versioned(rows, self.columns, manifest)), write, "rows")
+            rows = _versioned(rows, self.columns, manifest)
+            self._store(rows if arranged else self._in_key_order(rows), write, "rows")
             self._commit(manifest, [write], label)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from enrichlake import settings
 from enrichlake.schemas import (
@@ -143,6 +144,19 @@ def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
     counts += [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
 
 
+@contextmanager
+def planned_writes() -> Iterator[dict[str, str]]:
+    """By its path, the physical plan with which each Parquet write in the block starts."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after computing the rows."""
     rows.collect()

@@ -6,14 +6,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from enrichlake import settings
 from enrichlake.operators.averages import GOLD_RULES
-from enrichlake.operators.cleaning import conform
+from enrichlake.operators.cleaning import conform, to_silver
 from enrichlake.plans.incremental import IncrementalLake
 from enrichlake.plans.medallion import HopFailed, Lake
 from enrichlake.quality.deliveries import profile_columns, screen_lines
 from enrichlake.schemas import AVERAGES, BIOS, GROUPS, RESULTS
 from enrichlake.sources.landing import MissingDelivery, read_declared, read_inferred, restore_files
-from tests.support import assert_rows, at, bios, changes, lines, results, rows_of
+from tests.support import (
+    assert_rows,
+    at,
+    bios,
+    changes,
+    configured,
+    lines,
+    planned_writes,
+    results,
+    rows_of,
+)
 
 RESULT_FILE = """athlete_id,sport,medal,country_noc
 1,Judo,Gold,QAA
@@ -168,6 +179,36 @@ def test_a_first_load_takes_bronze_whose_ids_were_inferred_as_text(spark, tmp_pa
     assert_rows(heights(loaded), [("judo", 1, 180.0)])
 
 
+def test_a_load_shuffles_each_silver_table_once_and_stores_it_in_key_order(spark, out):
+    loaded = IncrementalLake(spark, out)
+    bronze = results(spark, *(result(n * 7 % 20, n, "Judo") for n in range(60)))
+    with planned_writes() as plans:
+        loaded.load(bronze, bios(spark, {"athlete_id": 1}))
+    assert [plan.count("Exchange") for path, plan in plans.items() if "/silver/" in path] == [1, 1]
+    for path in loaded.results.read().inputFiles():
+        contests = rows_of(spark.read.parquet(path).select("result_id"))
+        assert contests == sorted(contests)
+
+
+@pytest.mark.parametrize("max_group_rows", [4, 1000])
+def test_silver_by_key_keeps_each_row_once_whatever_its_nulls_and_names(spark, max_group_rows):
+    sports = ["Judo", " JUDO ", "", None, None]
+    copies = [result(key, who, s) for key in (None, 0) for who in (None, 1) for s in sports]
+    bronze = results(spark, *copies, result(2, 1, "Luge"), result(2, 1, "luge"), {})
+    bronze = bronze.withColumn("odd.`name", F.lit(1))
+    with configured(spark, {settings.MAX_GROUP_ROWS: max_group_rows}):
+        assert_rows(to_silver(bronze, "result_id"), rows_of(to_silver(bronze)))
+        assert_rows(to_silver(results(spark), "result_id"), [])
+
+
+def test_silver_by_key_spreads_a_hot_key_over_tasks(spark):
+    bronze = results(spark, *(result(1, n, "Judo") for n in range(200)))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, {settings.MAX_GROUP_ROWS: 20, **unmerged}):
+        sizes = to_silver(bronze, "result_id").groupBy(F.spark_partition_id()).count()
+        assert max(size for _, size in sizes.collect()) < 50
+
+
 def test_redelivered_results_count_once(spark, lake):
     untouched = stamp_of(lake, "polo")
     delivery = results(spark, result(2, 3, " LUGE"), result(4, 1, "Luge"), result(3, 1, "Polo"))
