gold_incremental_refresh: skip stored rows outside a delivery's range

Symptom: Adding a delivery shuffled the whole silver table, however few of its rows could match.
Evidence: One stage scanned 2.0 million stored results and shuffled 105 MB, of which the next join kept 178,000 rows.
Fix: A stored copy must lie within the delivery's least and greatest ids and times, so the scan now filters by those, minding nulls. Nothing new is broadcast. A delivery that spans the whole history gains nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 1298 s, shuffle 6.21 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.14 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5297 -> 3488 s, shuffle 37.66 -> 18.00 GB, spill 6.22 -> 0.00 GB, read 11.17 -> 12.85 GB, longest task 66 -> 19 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1422 -> 1307 s, shuffle 6.65 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.60 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -27,6 +27,7 @@ MAX_WRITES = 16
 
 _VERSION = "_version"
 _MAX_PUSHED_VALUES = 1000
+_BOUNDED_TYPES = ("bigint", "timestamp")
 _CURRENT_STREAM = "sql.streaming.queryId"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -103,7 +104,8 @@ class KeyedTable:
         manifest = self._manifest()
         write = _new_write(manifest)
         with cached(rows):
-            missing = join_groups(rows, self.lookup(rows), list(self.columns), "left_anti")
+            stored = self.lookup(rows).where(self._within_bounds(rows))
+            missing = join_groups(rows, stored, list(self.columns), "left_anti")
             self._store_delta(missing, manifest, write)
         self._commit(manifest, [*manifest.writes, write], None)
         return self._resolve([write]).drop(_VERSION)
@@ -157,6 +159,24 @@ class KeyedTable:
         listed = F.col(first).isin([value for value in values if value is not None])
         return listed | F.col(first).isNull() if None in values else listed
 
+    def _within_bounds(self, rows: DataFrame) -> Column:
+        """Whether a row's integers and times lie in the ranges of ``rows``, as a copy's must.
+
+        The test runs in the scan, so a recent batch of any size leaves older rows unshuffled.
+        """
+        kinds = {name: kind for name, kind in self.columns.items() if kind in _BOUNDED_TYPES}
+        within = F.lit(True)
+        if not (kinds and self.version):
+            return within
+        ranges = rows.agg(*(_range_of(name, kind) for name, kind in kinds.items())).first()
+        for (name, kind), (low, high, has_null) in zip(kinds.items(), ranges, strict=True):
+            low, high = F.lit(low).cast("bigint"), F.lit(high).cast("bigint")
+            if kind == "timestamp":
+                low, high = F.timestamp_micros(low), F.timestamp_micros(high)
+            in_range = F.col(name).between(low, high)
+            within &= in_range | F.col(name).isNull() if has_null else in_range
+        return within
+
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
         """The hash lets the rows of a hot key span several tasks."""
         hashable = (name for name, kind in self.columns.items() if "map<" not in kind)
@@ -220,5 +240,11 @@ def _new_write(manifest: _Manifest) -> str:
     return f"{manifest.version + 1}-{uuid.uuid4().hex[:8]}"
 
 
+def _range_of(name: str, kind: str) -> Column:
+    # Times travel as numbers, because Python's own are local and end with the year 9999.
+    value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+    return F.struct(F.min(value), F.max(value), F.bool_or(value.isNull()))
+
+
 def _versioned(rows: DataFrame, names: Sequence[str], manifest: _Manifest) -> DataFrame:
     return rows.select(*names, F.lit(manifest.version + 1).alias(_VERSION))

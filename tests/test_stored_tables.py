@@ -1,5 +1,6 @@
 """Keyed tables, batch logs and working folders."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from enrichlake.sources import keyed_table
 from enrichlake.sources.averages_table import AveragesTable, superseding
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.sources.keyed_table import KeyedTable
-from tests.support import INF, NAN, assert_rows, final_plan, frame
+from tests.support import INF, NAN, assert_rows, final_plan, frame, planned_writes
 
 COLUMNS = {"k": "string", "v": "bigint"}
 
@@ -115,6 +116,33 @@ def test_insert_missing_returns_what_it_added(open_table, rows):
     assert before <= set(table.read().inputFiles())
 
 
+@pytest.fixture
+def timed_rows(spark):
+    time = F.timestamp_micros("t").alias("t")
+    return lambda *pairs: frame(spark, "k bigint, t bigint", pairs).select("k", time)
+
+
+@pytest.fixture
+def timed_table(spark, out):
+    return KeyedTable(spark, out, {"k": "bigint", "t": "timestamp"}, ["k"])
+
+
+def test_insert_missing_scans_only_the_time_that_its_rows_span(timed_table, timed_rows):
+    timed_table.overwrite(timed_rows(*((1, t) for t in range(10))))
+    with planned_writes() as plans:
+        added = timed_table.insert_missing(timed_rows((1, 8), (1, 9), (1, 10)))
+    assert_rows(added.select("k", F.unix_micros("t")), [(1, 10)])
+    (plan,) = plans.values()
+    assert re.search(r"Filter .*t#\d+ >= [^)]*\.000008\).*t#\d+ <= [^)]*\.00001\)", plan)
+
+
+@pytest.mark.parametrize("again", [[], [0], [1, 2], [0, 1, 2, 3, 3, 4]])
+def test_insert_missing_knows_rows_with_nulls_and_extreme_values(timed_table, timed_rows, again):
+    stored = [(None, None), (None, 1), (0, None), (-(2**63), -1), (2**63 - 1, 3 * 10**17)]
+    timed_table.overwrite(timed_rows(*stored))
+    assert_rows(timed_table.insert_missing(timed_rows(*(stored[n] for n in again))), [])
+
+
 def test_many_appends_do_not_pile_up_files(open_table, rows, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_WRITES", 2)
     table = open_table()
