@@ -46,7 +46,7 @@ def work_off(
         paired = replace(paired_totals(topic, bios), how="left")
         enrich = paired.joining(record_and_count)
         limited = in_portions(enrich, messages_per_batch, f"{folder}/taken")
-        Runner(folder).on_rows(paired.stream, limited).awaitTermination()
+        Runner(folder).on_rows(paired.stream.drop("msg_time"), limited).awaitTermination()
 
 
 def enrichment_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:

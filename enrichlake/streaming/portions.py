@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichlake.operators.joins import join_summary
+from enrichlake import settings
+from enrichlake.operators.joins import join_groups, join_summary
 from enrichlake.operators.ordered import OrderedGroups, Scan, total
+from enrichlake.scratch import materialize
 from enrichlake.sources import files
 from enrichlake.streaming.runner import BatchWriter
 
+OFFSETS_PER_BLOCK = 4096
+
+_BLOCK = ("msg_partition", "_block")
+
 
 def in_portions(write: BatchWriter, limit: int | None, folder: str) -> BatchWriter:
     """A writer that hands each batch to ``write`` in portions of at most ``limit`` messages.
@@ -32,7 +38,7 @@ def in_portions(write: BatchWriter, limit: int | None, folder: str) -> BatchWrit
             # Files may vanish at any time, so the source is read once and never again.
             batch.write.mode("overwrite").parquet(f"{own}/whole")
             whole = spark.read.schema(batch.schema).parquet(f"{own}/whole")
-            portions = _with_portion(whole, limit, first).hint("rebalance", "portion")
+            portions = _with_portion(whole, limit, first)
             portions.write.mode("overwrite").partitionBy("portion").parquet(f"{own}/portions")
             n_portions = len(files.list_names(spark, f"{own}/portions"))
             files.write_text(spark, f"{own}/end", str(first + n_portions))
@@ -46,10 +52,32 @@ def in_portions(write: BatchWriter, limit: int | None, folder: str) -> BatchWrit
 
 
 def _with_portion(messages: DataFrame, limit: int, first: int) -> DataFrame:
-    earlier = Scan(F.col("msg_offset"), before={"_rank": total(F.lit(1))}, unique=True)
-    ranked = OrderedGroups.of(messages, ["msg_partition"]).scan(earlier).rows()
-    start = F.sum("count").over(Window.orderBy("msg_partition")) - F.col("count")
-    starts = messages.groupBy("msg_partition").count().withColumn("_start", start).drop("count")
-    portion = F.expr(f"(_start + _rank) div {limit}") + first
-    placed = join_summary(ranked, starts, ["msg_partition"])
-    return placed.select(*messages.columns, portion.alias("portion"))
+    """The messages with their ``portion``, in a task per portion or per piece of a large one.
+
+    A block of offsets joins a portion as a whole. Only one in which a portion ends is sorted.
+    """
+    blocked = messages.withColumn("_block", F.expr(f"msg_offset div {OFFSETS_PER_BLOCK}"))
+    blocks = materialize(blocked.groupBy(*_BLOCK).agg(F.count("*").alias("_size")), "blocks")
+    placed = join_summary(blocked, _with_rank(blocks), _BLOCK)
+    is_cut = F.col("_rank") % limit + F.col("_size") > limit
+    within = F.rank().over(Window.partitionBy(*_BLOCK).orderBy("msg_offset")) - 1
+    cut = placed.where(is_cut).withColumn("_rank", F.col("_rank") + within)
+    ranked = placed.where(~is_cut).unionByName(cut)
+
+    n_messages = blocks.agg(F.sum("_size")).first()[0] or 0
+    per_task = min(limit, settings.max_group_rows(messages.sparkSession))
+    task = F.expr(f"_rank div {per_task}").cast("int")
+    spread = ranked.repartitionById(n_messages // per_task + 1, task)
+    portion = F.expr(f"_rank div {limit}") + first
+    return spread.select(*messages.columns, portion.alias("portion"))
+
+
+def _with_rank(blocks: DataFrame) -> DataFrame:
+    """Add the number of messages in all earlier blocks and partitions, as ``_rank``."""
+    earlier = Scan(F.col("_block"), before={"_rank": total(F.col("_size"))}, unique=True)
+    ranked = OrderedGroups.of(blocks, ["msg_partition"]).scan(earlier).rows()
+    partitions = blocks.groupBy("msg_partition").agg(F.sum("_size").alias("_size"))
+    start = F.sum("_size").over(Window.orderBy("msg_partition")) - F.col("_size")
+    starts = partitions.select("msg_partition", start.alias("_start"))
+    placed = join_groups(ranked, starts, ["msg_partition"])
+    return placed.select(*blocks.columns, (F.col("_start") + F.col("_rank")).alias("_rank"))

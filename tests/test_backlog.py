@@ -5,18 +5,21 @@ import os
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from enrichlake.operators.ordered import OrderedGroups
 from enrichlake.scratch import shared_root
 from enrichlake.sources import files
 from enrichlake.sources.batch_log import ParquetLog
 from enrichlake.streaming.backlog import LEDGER_COLUMNS, enrichment_rate_limit, work_off
 from enrichlake.streaming.duckdb_sql import PAIRS_PER_MESSAGE
 from enrichlake.streaming.enrichment import start_enrichment
+from enrichlake.streaming.portions import in_portions
 from tests.streams import entry
-from tests.support import assert_matches_sql, assert_rows, bios, rows_of
+from tests.support import assert_matches_sql, assert_rows, bios, frame, rows_of
 
 
 @pytest.fixture
@@ -39,6 +42,41 @@ def test_batches_keep_the_limit_and_the_order_of_offsets(spark, odd_dir, as_if_l
     assert in_offset_order == sorted(in_offset_order)
 
 
+def portions_of(messages, limit: int, folder: str) -> list[Counter]:
+    taken = []
+    in_portions(lambda rows, _: taken.append(Counter(rows_of(rows))), limit, folder)(messages, 0)
+    return taken
+
+
+def test_a_backlog_is_cut_exactly_without_ranking_every_message(spark, out):
+    ids = [(part, offset) for part in (0, 1) for offset in range(20_000) if offset % 7]
+    messages = frame(spark, "msg_partition bigint, msg_offset bigint", reversed(ids))
+    with patch.object(OrderedGroups, "of", wraps=OrderedGroups.of) as ranked:
+        taken = portions_of(messages, 15_000, out)
+    assert taken == [Counter(ids[n : n + 15_000]) for n in range(0, len(ids), 15_000)]
+    assert ranked.call_args.args[0].count() < len(ids) / 100
+
+
+@pytest.mark.parametrize(
+    "expected",
+    [
+        [],
+        [[(None, 7), (0, -(2**40))], [(0, -1), (0, 0)], [(0, 2**62), (1, 0)], [(1, 1)]],
+        [[(0, 0), (0, 1), (0, 1)], [(0, 2)], [(0, 9000), (0, 9000)]],
+        [[(0, None), (0, 0)], [(0, 1)]],
+    ],
+)
+def test_portions_take_sparse_repeated_and_null_ids_in_order(spark, out, expected):
+    messages = frame(spark, "msg_partition bigint, msg_offset bigint", sum(expected, []))
+    assert portions_of(messages, 2, out) == [Counter(ids) for ids in expected]
+
+
+def test_portions_carry_no_message_times(spark, feed, people, runner, ledger):
+    feed.send(entry(1, 6))
+    work_off(feed.topic, people, lambda *_: None, ledger, 2, runner.checkpoint)
+    assert "msg_time" not in spark.read.parquet(f"{runner.checkpoint}/taken/0/portions").columns
+
+
 def test_one_file_is_split_and_a_failed_run_goes_on_with_its_portion(feed, people, runner, ledger):
     feed.send(entry(1, 6), "ping", entry(2, 9), entry(3, 9), entry(4, 6))
     snapshots, outages = [], [1]
