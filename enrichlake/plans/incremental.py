@@ -30,7 +30,8 @@ from enrichlake.sources.tables import read_table, read_tables
 
 def silver_results_table(spark: SparkSession, root: str) -> KeyedTable:
     """The silver results below a lake's root, stored so that single contests can be replaced."""
-    return KeyedTable(spark, f"{root}/silver/{RESULTS}", RESULT_COLUMNS, ["result_id"])
+    path = f"{root}/silver/{RESULTS}"
+    return KeyedTable(spark, path, RESULT_COLUMNS, ["result_id"], in_ranges=False)
 
 
 def merge_contests(silver: KeyedTable, delivery: DataFrame, rejects_path: str) -> None:
@@ -43,7 +44,8 @@ def merge_contests(silver: KeyedTable, delivery: DataFrame, rejects_path: str) -
         checksum = delivery.agg(F.sum(F.xxhash64(*delivery.columns).cast("decimal(38)"))).first()[0]
         folder = f"{rejects_path}/delivery=x{int(checksum or 0) % 2**64:016x}"
         delivery.where(F.col("result_id").isNull()).write.mode("overwrite").parquet(folder)
-        silver.merge(to_silver(delivery.where(F.col("result_id").isNotNull())))
+        accepted = delivery.where(F.col("result_id").isNotNull())
+        silver.merge(to_silver(accepted), keys_from=accepted)
 
 
 class IncrementalLake:

@@ -12,6 +12,7 @@ stores do not promise that, so there a table must have one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,13 +55,25 @@ class KeyedTable:
     A write with the same ``label`` as the last one is skipped, so a stream that labels its
     writes with the batch number can repeat a batch. Those numbers mean something only within one
     checkpoint, so a stream with any other is refused.
+
+    A whole table is written sorted by key. ``in_ranges`` also gives each file its own range of
+    keys, which lets small lookups skip the most, but takes a further pass to find the ranges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        keys: Sequence[str],
+        *,
+        in_ranges: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.columns = columns
         self.keys = list(keys)
+        self.in_ranges = in_ranges
         self._last_seen = _Manifest()
 
     @property
@@ -111,21 +124,28 @@ class KeyedTable:
         return self._resolve([write]).drop(_VERSION)
 
     def merge(
-        self, changes: DataFrame, combine: Combine | None = None, label: Label = None
+        self,
+        changes: DataFrame,
+        combine: Combine | None = None,
+        label: Label = None,
+        *,
+        keys_from: DataFrame | None = None,
     ) -> None:
         """Replace the rows of every key in ``changes``, by those rows or by what ``combine`` gives.
 
-        A key for which ``combine`` gives no row is deleted.
+        A key for which ``combine`` gives no row is deleted. ``keys_from`` offers the same keys in
+        rows that are cheap to read. The changes are then not cached, and are stored as their last
+        shuffle left them.
         """
         if self.has_applied(label):
             return
         manifest = self._manifest()
         write = _new_write(manifest)
-        with cached(changes):
+        with cached(changes) if keys_from is None else nullcontext(keys_from) as keyed:
             if manifest.writes:
-                self._store(_versioned(changes, self.keys, manifest).distinct(), write, "keys")
+                self._store(_versioned(keyed, self.keys, manifest).distinct(), write, "keys")
             renewed = combine(self.lookup(self._replaced([write])), changes) if combine else changes
-            self._store_delta(renewed, manifest, write)
+            self._store_delta(renewed, manifest, write, rebalance=keys_from is None)
         self._commit(manifest, [*manifest.writes, write], label)
 
     def retired_folders(self) -> list[str]:
@@ -178,7 +198,9 @@ class KeyedTable:
         return within
 
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        """The hash lets the rows of a hot key span several tasks."""
+        """Rebalancing, or else the hash, lets the rows of a hot key span several tasks."""
+        if not self.in_ranges:
+            return rows.hint("rebalance", *self.keys).sortWithinPartitions(self.keys)
         hashable = (name for name, kind in self.columns.items() if "map<" not in kind)
         ranges = rows.repartitionByRange(*self.keys, F.hash(*hashable))
         return ranges.sortWithinPartitions(self.keys)
@@ -226,8 +248,11 @@ class KeyedTable:
     def _store(self, rows: DataFrame, write: str, part: str) -> None:
         rows.write.parquet(self._folder(write, part))
 
-    def _store_delta(self, rows: DataFrame, manifest: _Manifest, write: str) -> None:
-        self._store(_versioned(rows, self.columns, manifest).hint("rebalance"), write, "rows")
+    def _store_delta(
+        self, rows: DataFrame, manifest: _Manifest, write: str, rebalance: bool = True
+    ) -> None:
+        rows = _versioned(rows, self.columns, manifest)
+        self._store(rows.hint("rebalance") if rebalance else rows, write, "rows")
 
     def _load(self, folders: Sequence[str], columns: Columns) -> DataFrame:
         columns = {**columns, _VERSION: "int"}

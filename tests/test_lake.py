@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from enrichlake import settings
 from enrichlake.operators.averages import GOLD_RULES
 from enrichlake.operators.cleaning import conform, to_silver
-from enrichlake.plans.incremental import IncrementalLake
+from enrichlake.plans.incremental import IncrementalLake, merge_contests, silver_results_table
 from enrichlake.plans.medallion import HopFailed, Lake
 from enrichlake.quality.deliveries import profile_columns, screen_lines
 from enrichlake.schemas import AVERAGES, BIOS, GROUPS, RESULTS
@@ -238,6 +238,32 @@ def test_a_delivered_contest_replaces_the_stored_one_and_a_repeat_adds_no_reject
     assert_rows(spark.read.parquet(lake.rejects_path).select("sport"), [("Lost",)])
 
 
+def test_silver_rows_are_computed_once_on_their_way_to_the_table(spark, out):
+    silver = silver_results_table(spark, out)
+    with planned_writes() as plans:
+        silver.overwrite(to_silver(results(spark, result(1, 1, "Judo"))))
+        merge_contests(silver, results(spark, result(1, 2, "Judo")), f"{out}/rejected")
+    base, delta = (plan for path, plan in plans.items() if path.endswith("/rows"))
+    assert "rangepartitioning" not in base
+    assert (delta.count("Exchange"), delta.count("InMemoryRelation")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("delivered", "expected"),
+    [
+        ([], [(1, 1, "judo")]),
+        ([(None, 2, "Lost")] * 2, [(1, 1, "judo")]),
+        ([(1, None, None)] * 2 + [(1, 2, " "), (1, 2, "")], [(1, None, None), (1, 2, "")]),
+    ],
+)
+def test_odd_deliveries_leave_stored_rows_without_a_contest_alone(spark, out, delivered, expected):
+    silver = silver_results_table(spark, out)
+    silver.overwrite(results(spark, result(1, 1, "judo"), result(None, 1, "polo")))
+    merge_contests(silver, results(spark, *(result(*row) for row in delivered)), f"{out}/rejected")
+    stored = silver.read().select("result_id", "athlete_id", "sport")
+    assert_rows(stored, [*expected, (None, 1, "polo")])
+
+
 def test_gold_catches_up_after_a_run_died_between_silver_and_gold(spark, tmp_path, lake):
     delivery = results(spark, result(4, 1, "luge"))
     lake.results.insert_missing(delivery)
